@@ -19,6 +19,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(nulls).limit(0)
 
 
+def listing(spark: SparkSession, column: str, names: list[str]) -> DataFrame:
+    """One row per name. Added to the input of a grouping, it makes every name appear."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(names)).alias(column))
+
+
 def row_per_entry(entries: Mapping[str, Column], name: str, value: str) -> Column:
     """Selected from a row, gives one row per entry with the columns ``name`` and ``value``."""
     pairs = [F.struct(F.lit(key).alias(name), entry.alias(value)) for key, entry in entries.items()]

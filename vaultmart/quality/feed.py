@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions.amounts import count_sum
-from vaultmart.operators.frames import row_per_entry, union_all
+from vaultmart.operators.frames import listing, row_per_entry, union_all
 from vaultmart.staging.cleaning import clean
 from vaultmart.staging.rules import is_dropped, is_staged
 from vaultmart.storage.scratch import materialize
@@ -29,9 +29,7 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     cells = row_per_entry({name: as_text(name) for name in types}, "column_name", "value")
     counted = rows.select(cells).groupBy("column_name", "value").count()
-    every_column = rows.sparkSession.range(1).select(
-        F.explode(F.lit(list(types))).alias("column_name")
-    )
+    every_column = listing(rows.sparkSession, "column_name", list(types))
 
     value = F.col("value")
     is_text = F.col("column_name").isin([name for name in types if types[name] == "string"])

@@ -1,5 +1,6 @@
 """The persistent staging area: cleaned lines with every key that the vault needs."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,18 +9,19 @@ from pyspark.sql import functions as F
 from vaultmart.functions.dates import time_literal
 from vaultmart.functions.keys import hash_key
 from vaultmart.runs import RECORD_SOURCE, run_id
-from vaultmart.schemas import HUB_BUSINESS_KEYS, LINKED_HUBS, TABLES, hub_key, link_key
+from vaultmart.schemas import HUB_BUSINESS_KEYS, LINE_KEY, LINKED_HUBS, TABLES, hub_key, link_key
 from vaultmart.staging.cleaning import clean, dedupe
 from vaultmart.staging.rules import enforce_contract, quarantined_lines
 from vaultmart.storage.warehouse import Warehouse
 
 
-def with_hash_keys(lines: DataFrame) -> DataFrame:
-    """Add the hub and link keys that cleaned lines lack. Keys that nobody reads cost nothing."""
-    hubs = {hub_key(hub): hash_key(*columns) for hub, columns in HUB_BUSINESS_KEYS.items()}
-    links = {link_key(*pair): hash_key(*map(hub_key, pair)) for pair in LINKED_HUBS}
-    for keys in (hubs, links):
-        lines = lines.withColumns({name: keys[name] for name in keys if name not in lines.columns})
+def with_hash_keys(lines: DataFrame, wanted: Sequence[str] = (LINE_KEY,)) -> DataFrame:
+    """Add those hub and link keys among the ``wanted`` columns that cleaned lines lack."""
+    hubs = {hub_key(hub): columns for hub, columns in HUB_BUSINESS_KEYS.items()}
+    links = {link_key(*pair): tuple(map(hub_key, pair)) for pair in LINKED_HUBS}
+    lacking = set(wanted) - set(lines.columns)
+    for parts in (hubs, links):
+        lines = lines.withColumns({key: hash_key(*parts[key]) for key in parts if key in lacking})
     return lines
 
 
@@ -31,10 +33,11 @@ def stage(
     Their load time is ``run_time`` or, if that is None, the time of each line's own delivery.
     """
     load_time = time_literal(run_time) if run_time else F.col("delivered_at")
+    columns = TABLES["psa"].columns
     return (
-        with_hash_keys(lines)
+        with_hash_keys(lines, columns)
         .withColumns({"load_datetime": load_time, "record_source": F.lit(record_source)})
-        .select(TABLES["psa"].columns)
+        .select(columns)
     )
 
 

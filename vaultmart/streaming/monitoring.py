@@ -92,6 +92,8 @@ def start_anomaly_alerts(
 
 def _append_gauges(warehouse: Warehouse, deliveries: DataFrame) -> None:
     counts = materialize(deliveries)
+    if counts.isEmpty():
+        return
     before = warehouse.read("feed_gauges").agg(*map(F.max, COUNTERS)).first()
     # One row per delivery of this batch.
     so_far = Window.orderBy("delivered_at")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from vaultmart.functions.dates import day_of_week, newest_first
 from vaultmart.operators.frames import union_all
 from vaultmart.operators.selection import least_per_key
-from vaultmart.schemas import HUBS, LINE_KEY, LINE_VALUES, LINKS, TABLES, VAULT_TABLES
+from vaultmart.schemas import LINE_KEY, LINE_VALUES, TABLES, VAULT_TABLES
+from vaultmart.staging.cleaning import LINE_IDENTITY
 from vaultmart.staging.psa import with_hash_keys
 from vaultmart.storage.warehouse import Warehouse
 
@@ -25,6 +26,19 @@ LINE_TABLES = tuple(spec.name for spec in VAULT_TABLES if spec.bucket_by)
 
 LOAD_COLUMNS = ("load_datetime", "record_source")
 
+# The staged columns of which a table takes each combination once.
+_GRAINS = {
+    "hub_product": ("stock_code",),
+    "hub_customer": ("customer_id",),
+    "hub_time": ("invoice_date",),
+    "hub_country": ("country",),
+    "link_invoice_product": (LINE_KEY, "stock_code"),
+    "link_invoice_customer": (LINE_KEY, "customer_id"),
+    "link_invoice_time": (LINE_KEY, "invoice_date"),
+    "link_invoice_country": (LINE_KEY, "country"),
+    "link_customer_country": ("customer_id", "country"),
+}
+
 
 def load_vault(warehouse: Warehouse, staged: DataFrame, tables: Sequence[str] = ALL_TABLES) -> None:
     """Append to each table the keys that it lacks. ``staged`` holds PSA rows of one source."""
@@ -32,20 +46,31 @@ def load_vault(warehouse: Warehouse, staged: DataFrame, tables: Sequence[str] =
     with _bucketed(warehouse, staged) if worth_sharing else nullcontext(staged) as lines:
 
         def load(table: str) -> None:
-            source = lines if table in LINE_TABLES else staged
+            source = staged if "description" in TABLES[table].columns else lines
             warehouse[table].append_missing(offered_rows(source, table))
 
         warehouse.for_each(tables, load)
 
 
 def offered_rows(staged: DataFrame, table: str) -> DataFrame:
-    """The rows that staged lines would give an empty vault table."""
-    columns = TABLES[table].columns
-    if table in _OWN_RULES:
-        rows = _OWN_RULES[table](staged)
-    else:
-        rows = _first_seen(staged, *[name for name in columns if name not in LOAD_COLUMNS])
-    return rows.withColumn("effective_from", F.col("load_datetime")).select(columns)
+    """The rows that staged lines would give an empty vault table.
+
+    Of the staged hash keys only the line key is carried through the aggregation. The other nine
+    would make every shuffled row five times as wide, so they are derived again from what is left.
+    """
+    match table:
+        case "hub_invoice":
+            rows = _invoice_hub(staged)
+        case "sat_invoice":
+            rows = _invoice_satellite(staged)
+        case "sat_product":
+            rows = _product_satellite(staged)
+        case "sat_time":
+            rows = _time_satellite(staged)
+        case _:
+            rows = _first_seen(staged, *_GRAINS[table])
+    keyed = with_hash_keys(rows, TABLES[table].columns)
+    return keyed.withColumn("effective_from", F.col("load_datetime")).select(TABLES[table].columns)
 
 
 def latest_descriptions(lines: DataFrame, *keys: str) -> DataFrame:
@@ -57,13 +82,16 @@ def latest_descriptions(lines: DataFrame, *keys: str) -> DataFrame:
 
 def keys_per_load(warehouse: Warehouse) -> DataFrame:
     """How many keys each vault table gained at each load time."""
-    return union_all(
-        warehouse.read(spec.name)
-        .groupBy(F.lit(spec.name).alias("table_name"), "load_datetime")
-        # Counted together with the bucket column, keys are told apart without a shuffle.
-        .agg(F.count_distinct(spec.key[0], spec.bucket_by or spec.key[0]).alias("keys_added"))
-        for spec in VAULT_TABLES
-    )
+
+    def keys_of(table: str) -> DataFrame:
+        rows = warehouse.read(table)
+        if table == "hub_invoice":
+            # The only table to which a load can give several rows of one key.
+            rows = rows.select(LINE_KEY, "load_datetime").distinct()
+        return rows.select(F.lit(table).alias("table_name"), "load_datetime")
+
+    keys = union_all(map(keys_of, ALL_TABLES))
+    return keys.groupBy("table_name", "load_datetime").agg(F.count("*").alias("keys_added"))
 
 
 @contextmanager
@@ -71,16 +99,16 @@ def _bucketed(warehouse: Warehouse, staged: DataFrame) -> Iterator[DataFrame]:
     """The distinct staged lines, partitioned once like the line tables and kept for all of them.
 
     Copies are merged before the rows are sent to their bucket, so a line that was sent very often
-    does not overload one. Only the line key travels along: the other nine would make each row
-    five times as wide, and are cheaper to hash again.
+    does not overload one.
     """
-    other_keys = [spec.key[0] for spec in HUBS + LINKS if spec.key[0] != LINE_KEY]
-    lines = staged.drop("description", *other_keys).distinct()
+    lines = staged.select(
+        LINE_KEY, *LINE_IDENTITY, "customer_id", "country", *LINE_VALUES, *LOAD_COLUMNS
+    ).distinct()
     buckets = warehouse["hub_invoice"].version().buckets
     lines = lines.repartition(buckets, LINE_KEY) if buckets else lines.repartition(LINE_KEY)
     try:
         lines.persist().count()
-        yield with_hash_keys(lines)
+        yield lines
     finally:
         lines.unpersist()
 
@@ -104,12 +132,12 @@ def _invoice_satellite(staged: DataFrame) -> DataFrame:
 
 
 def _product_satellite(staged: DataFrame) -> DataFrame:
-    per_load = latest_descriptions(staged, "hub_product_hash_key", *LOAD_COLUMNS)
-    return least_per_key(per_load, ["hub_product_hash_key"], ["load_datetime"])
+    per_load = latest_descriptions(staged, "stock_code", *LOAD_COLUMNS)
+    return least_per_key(per_load, ["stock_code"], ["load_datetime"])
 
 
 def _time_satellite(staged: DataFrame) -> DataFrame:
-    return _first_seen(staged, "hub_time_hash_key", "invoice_date").withColumns(
+    return _first_seen(staged, "invoice_date").withColumns(
         {
             "date": F.to_date("invoice_date"),
             "year": F.year("invoice_date"),
@@ -117,12 +145,3 @@ def _time_satellite(staged: DataFrame) -> DataFrame:
             "day_of_week": day_of_week("invoice_date"),
         }
     )
-
-
-# All other tables take each distinct combination of their columns.
-_OWN_RULES = {
-    "hub_invoice": _invoice_hub,
-    "sat_invoice": _invoice_satellite,
-    "sat_product": _product_satellite,
-    "sat_time": _time_satellite,
-}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vaultmart.data_folder import DataFolder
 from vaultmart.operators.frames import union_all
 from vaultmart.runs import DEFAULT_RUN_TIME, split_by_delivery
-from vaultmart.schemas import HUBS, LINKS, TABLES
+from vaultmart.schemas import HUBS, LINKS
 from vaultmart.sources.tables import STORED_VAULT_NAMES, read_stored, read_stored_vault
 from vaultmart.staging.psa import with_hash_keys
 from vaultmart.storage.warehouse import Warehouse
@@ -82,12 +82,7 @@ def vault_append_new(
     warehouse = Warehouse.in_scratch(spark, buckets=0)
     warehouse.for_each(stored, lambda table: warehouse[table].replace(stored[table]))
     loading.load_vault(warehouse, staged, list(stored))
-    balance = union_all(
-        audit.key_balance(before, staged, warehouse.read(table), TABLES[table].key[0]).select(
-            F.lit(table).alias("table_name"), "*"
-        )
-        for table, before in stored.items()
-    )
+    balance = audit.key_balance(stored, staged, {table: warehouse.read(table) for table in stored})
     return balance.replace(STORED_VAULT_NAMES, subset="table_name")
 
 
