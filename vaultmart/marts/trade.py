@@ -2,7 +2,7 @@
 
 Their columns are ``source_table``, ``sale_id``, ``invoice_no``, ``stock_code``, ``customer_id``,
 ``country_name``, ``invoice_time``, ``sales_date``, ``quantity``, ``unit_price`` and
-``total_amount``. They come either from a stored star schema or straight from cleaned lines, and
+``total_amount``. They come either from a stored star schema or straight from raw lines, and
 for the same lines both ways give the same rows.
 """
 
@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from vaultmart.functions.dates import month_of
 from vaultmart.functions.keys import hash_key
 from vaultmart.marts.facts import MEASURES, read_facts, table_for
-from vaultmart.operators.selection import REPEATED, mark_repeated
+from vaultmart.operators.skew import DEFAULT_PROBE, CrowdProbe
 from vaultmart.schemas import LINE_VALUES, RETURNS_TABLE, SALES_TABLE, UNKNOWN_CUSTOMER
-from vaultmart.staging.cleaning import is_known_customer
+from vaultmart.staging.cleaning import LINE_TEXT, clean, is_known_customer, with_line_text
 from vaultmart.storage.scratch import materialize
 from vaultmart.storage.warehouse import Warehouse
 
@@ -30,8 +30,13 @@ COLUMNS = (
     *MEASURES,
 )
 
-# The text that a line key hashes. It identifies a line just as well, and needs no hashing.
-_LINE = ["number_and_code", "invoice_date"]
+# A line has a fact row for each combination of these columns, which come from the named ones.
+_PARTIES = {
+    "number_cut": "cut",
+    "code_cut": "cut",
+    "country": "country",
+    "customer_id": "customer_id",
+}
 
 
 def is_sale() -> Column:
@@ -67,26 +72,25 @@ def from_warehouse(warehouse: Warehouse) -> DataFrame:
     return rows.fillna({"customer_id": UNKNOWN_CUSTOMER}).select(*COLUMNS)
 
 
-def from_lines(lines: DataFrame) -> DataFrame:
-    """The trade lines that one load of these cleaned lines would give, without building a vault.
+def from_raw(raw: DataFrame, probe: CrowdProbe = DEFAULT_PROBE) -> DataFrame:
+    """The trade lines that one load of these raw lines would give, without building a vault.
 
-    A line that was sent once is its own fact row. Only the few that were sent several times go
-    through the vault's rules. The result reads from scratch space and is cheap to use repeatedly.
+    One shuffle brings the few rows of each line together. A line that was sent too often for
+    that is found by the ``probe`` and put together from joins instead.
     """
-    number_and_code = F.concat("invoice_no", "stock_code")
-    needed = lines.select(
-        "invoice_no", "stock_code", "invoice_date", "customer_id", "country", *LINE_VALUES
-    )
-    marked = materialize(
-        mark_repeated(needed, number_and_code, "invoice_date"), partition_by=REPEATED
-    ).withColumn("number_and_code", number_and_code)
-
-    single = marked.where(~F.col(REPEATED)).drop(REPEATED)
-    return single.unionByName(materialize(_resolve(marked.where(REPEATED)))).select(
+    sendings = _sendings(raw)
+    crowded = probe.crowded_keys(_sendings(probe.sample(raw)), LINE_TEXT)
+    if crowded is None:
+        rows = _combine_in_place(sendings)
+    else:
+        rows = _combine_in_place(sendings.join(crowded, LINE_TEXT, "left_anti")).unionByName(
+            _combine_by_joins(sendings.join(crowded, LINE_TEXT, "left_semi"))
+        )
+    return rows.select(
         table_for(~is_known_customer()).alias("source_table"),
-        hash_key(*_LINE).alias("sale_id"),
-        "invoice_no",
-        "stock_code",
+        hash_key(*LINE_TEXT).alias("sale_id"),
+        F.left("number_and_code", "number_cut").alias("invoice_no"),
+        F.substr("number_and_code", F.col("code_cut") + 1).alias("stock_code"),
         "customer_id",
         F.col("country").alias("country_name"),
         F.col("invoice_date").alias("invoice_time"),
@@ -108,17 +112,35 @@ def with_dimension_keys(trade: DataFrame) -> DataFrame:
     )
 
 
-def _resolve(rivals: DataFrame) -> DataFrame:
+def _sendings(raw: DataFrame) -> DataFrame:
+    """Cleaned lines with the ``cut``: where in ``number_and_code`` the invoice number ends."""
+    return with_line_text(clean(raw)).select(
+        *LINE_TEXT, *LINE_VALUES, F.length("invoice_no").alias("cut"), "customer_id", "country"
+    )
+
+
+def _combine_in_place(sendings: DataFrame) -> DataFrame:
     """A line's winning values, under every number, code, customer and country it was sent with."""
-    lines = rivals.groupBy(_LINE).agg(
-        F.min(F.struct(*LINE_VALUES)).alias("winner"),
-        # At most one pair for each position at which the line's text can be cut in two.
-        F.collect_set(F.struct("invoice_no", "stock_code")).alias("readings"),
+    variants = F.collect_set(F.struct(*LINE_VALUES, "cut", "customer_id", "country"))
+    rows = sendings.groupBy(LINE_TEXT).agg(variants.alias("variants"))
+    varies = F.size("variants") > 1
+    for name, field in _PARTIES.items():
+        sent = F.col("variants")[field]
+        rows = rows.withColumn(name, F.explode(F.when(varies, F.array_distinct(sent)).otherwise(sent)))
+    return rows.withColumn("winner", F.array_min("variants")).select(
+        *LINE_TEXT, "winner.*", *_PARTIES
     )
-    return (
-        lines.withColumn("invoice_no", F.explode("readings.invoice_no"))
-        .withColumn("stock_code", F.explode("readings.stock_code"))
-        .select(*_LINE, "invoice_no", "stock_code", "winner.*")
-        .join(rivals.select(*_LINE, "country").distinct(), _LINE)
-        .join(rivals.select(*_LINE, "customer_id").distinct(), _LINE)
+
+
+def _combine_by_joins(sendings: DataFrame) -> DataFrame:
+    """The same without gathering a line's customers or countries."""
+    variants = materialize(
+        sendings.groupBy(*LINE_TEXT, "cut", "customer_id", "country").agg(
+            F.min(F.struct(*LINE_VALUES)).alias("winner")
+        )
     )
+    rows = variants.groupBy(LINE_TEXT).agg(F.min("winner").alias("winner"))
+    for name, field in _PARTIES.items():
+        sent = variants.select(*LINE_TEXT, F.col(field).alias(name)).distinct()
+        rows = materialize(rows).join(materialize(sent), LINE_TEXT)
+    return rows.select(*LINE_TEXT, "winner.*", *_PARTIES)

@@ -12,6 +12,9 @@ from vaultmart.staging.rules import RAW_COLUMNS, is_staged
 CANCELLATION_MARK = "C"
 LINE_IDENTITY = HUB_BUSINESS_KEYS["invoice"]
 
+LINE_TEXT = ["number_and_code", "invoice_date"]
+"""What a line key hashes. It tells lines apart exactly as the key does, and needs no hashing."""
+
 
 def clean(raw: DataFrame) -> DataFrame:
     """The lines that satisfy the staging contract, in their warehouse types. Repeats stay.
@@ -37,6 +40,11 @@ def clean(raw: DataFrame) -> DataFrame:
     )
 
 
+def with_line_text(lines: DataFrame) -> DataFrame:
+    """Give cleaned lines the columns of ``LINE_TEXT``."""
+    return lines.withColumn("number_and_code", F.concat("invoice_no", "stock_code"))
+
+
 def is_known_customer() -> Column:
     """Whether a cleaned line was billed to an account."""
     return F.col("customer_id") != UNKNOWN_CUSTOMER
