@@ -1,59 +1,26 @@
-"""The warehouse's layers derived on the spot from a data folder, for the ``queries`` modules."""
+"""The first layers of a warehouse, derived on the spot from a data folder."""
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultmart.marts import trade
-from vaultmart.runs import split_by_delivery
 from vaultmart.sources.tables import read_raw_lines
 from vaultmart.staging.cleaning import clean
 from vaultmart.staging.psa import stage
 from vaultmart.storage.warehouse import Warehouse
-from vaultmart.vault.loading import latest_descriptions, load_vault
+from vaultmart.vault.loading import load_vault
 
 
-class DataFolder:
-    """What a first load of the folder's ``raw_lines`` would give, built only as far as asked.
+def read_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's raw lines, cleaned."""
+    return clean(read_raw_lines(spark, data_dir))
 
-    ``lines`` are the cleaned lines: all of them, or those ``delivered_before`` a moment.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, delivered_before: datetime | None = None):
-        raw = read_raw_lines(spark, path)
-        if delivered_before:
-            raw, _ = split_by_delivery(raw, delivered_before)
-        self.spark = spark
-        self.lines = clean(raw)
-
-    def staged(self, run_time: datetime | None) -> DataFrame:
-        """The rows of the staging table; see ``stage`` for the meaning of ``run_time``."""
-        return stage(self.lines, run_time)
-
-    def vault(self, tables: Sequence[str], run_time: datetime | None) -> Warehouse:
-        """A scratch warehouse with these vault tables loaded."""
-        warehouse = Warehouse.in_scratch(self.spark)
-        load_vault(warehouse, self.staged(run_time), tables)
-        return warehouse
-
-    @cached_property
-    def trade(self) -> DataFrame:
-        """The rows of all three fact tables, with the values behind their keys."""
-        return trade.from_lines(self.lines)
-
-    @property
-    def sales(self) -> DataFrame:
-        """The trade lines of the sales fact."""
-        return self.trade.where(trade.is_sale())
-
-    @property
-    def returns(self) -> DataFrame:
-        """The trade lines of the returns fact."""
-        return self.trade.where(trade.is_return())
-
-    @property
-    def products(self) -> DataFrame:
-        """Each ``stock_code`` with the ``description`` that the product dimension gives it."""
-        return latest_descriptions(self.lines, "stock_code")
+def scratch_vault(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], run_time: datetime | None
+) -> Warehouse:
+    """A scratch warehouse with these vault tables loaded; see ``stage`` for ``run_time``."""
+    warehouse = Warehouse.in_scratch(spark)
+    load_vault(warehouse, stage(read_clean_lines(spark, data_dir), run_time), tables)
+    return warehouse

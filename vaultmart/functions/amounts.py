@@ -9,15 +9,8 @@ MONEY_SUM = "decimal(20,4)"
 # The smallest magnitude that rounds to 1,000,000 at four places and so overflows MONEY.
 MONEY_LIMIT = 999_999.99995
 
-
-def fits_money(value: Column) -> Column:
-    """Whether a double can be stored as MONEY. NaN cannot: Spark orders it above all numbers."""
-    return F.abs(value) < MONEY_LIMIT
-
-
-def line_total() -> Column:
-    """Quantity times the unrounded unit price of a raw line."""
-    return F.col("quantity") * F.col("unit_price")
+LINE_TOTAL = "quantity * unit_price"
+"""The total of a raw line, from its unrounded price."""
 
 
 def money_sum(amount: Column | str) -> Column:

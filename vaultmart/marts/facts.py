@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from vaultmart.operators.frames import union_all
 from vaultmart.schemas import (
     FACT_TABLES,
     LINE_KEY,
+    LINE_VALUES,
     NORMAL,
     RETURN,
     RETURNS_TABLE,
@@ -23,7 +25,9 @@ from vaultmart.schemas import (
     UNKNOWN_CUSTOMER,
     UNKNOWN_CUSTOMER_TABLE,
     hub_key,
+    linked_keys,
 )
+from vaultmart.storage.scratch import cached
 from vaultmart.storage.warehouse import Warehouse
 from vaultmart.vault.loading import LINE_TABLES
 from vaultmart.vault.satellites import current_rows
@@ -46,20 +50,17 @@ def from_vault(vault: Mapping[str, DataFrame]) -> DataFrame:
     """The fact rows of the six line tables, given by name, with their ``sales_month``.
 
     A line gives one row for each combination of the invoice numbers and hub keys linked to it,
-    which is nearly always one. Every step is keyed by the line, so on bucketed tables the whole
-    plan runs without a shuffle. Rows that a store holds twice multiply nothing.
+    which is nearly always one. All joins are on the line key, so on bucketed tables the whole plan
+    runs without a shuffle. Tables that may hold a row twice must pass ``without_repeats`` first.
     """
-    numbers = (
-        vault["hub_invoice"]
-        .groupBy(LINE_KEY, "invoice_no")
-        .agg(F.min("invoice_date").alias("invoice_date"))
-    )
-    rows = current_rows(vault["sat_invoice"].drop("record_source"), LINE_KEY).join(numbers, LINE_KEY)
-    for hub in DIMENSION_HUBS:
-        link = vault[f"link_invoice_{hub}"]
-        rows = rows.join(link.select(LINE_KEY, hub_key(hub)).distinct(), LINE_KEY)
-
-    source_table = table_for(F.col(hub_key("customer")) == hash_key(F.lit(UNKNOWN_CUSTOMER)))
+    rows = vault["sat_invoice"].select(LINE_KEY, *LINE_VALUES)
+    parts = [vault["hub_invoice"].select(LINE_KEY, "invoice_no", "invoice_date")]
+    parts += [vault[f"link_invoice_{hub}"].select(LINE_KEY, hub_key(hub)) for hub in DIMENSION_HUBS]
+    for part in parts:
+        # Every table has a row per line, so none of them is worth a broadcast.
+        rows = rows.join(part.hint("merge"), LINE_KEY)
+
+    source_table = table_for(F.col(hub_key("customer")) == hash_key(str(UNKNOWN_CUSTOMER)))
     return rows.select(
         source_table.alias("source_table"),
         F.col(LINE_KEY).alias("sale_id"),
@@ -67,7 +68,16 @@ def from_vault(vault: Mapping[str, DataFrame]) -> DataFrame:
         *[F.col(hub_key(hub)).alias(f"{hub}_key") for hub in DIMENSION_HUBS],
         *MEASURES,
         month_of("invoice_date").alias("sales_month"),
-    ).where(F.col("source_table").isNotNull())
+    )
+
+
+def without_repeats(table: str, rows: DataFrame) -> DataFrame:
+    """What ``from_vault`` needs of a line table whose store did not enforce keys."""
+    if table == "sat_invoice":
+        return current_rows(rows.drop("record_source"), LINE_KEY)
+    if table == "hub_invoice":
+        return rows.groupBy(LINE_KEY, "invoice_no").agg(F.min("invoice_date").alias("invoice_date"))
+    return rows.select(*linked_keys(table)).distinct()
 
 
 def rows_of(fact_rows: DataFrame, table: str) -> DataFrame:
@@ -79,17 +89,24 @@ def write_facts(
     warehouse: Warehouse, fact_rows: DataFrame, tables: Sequence[str] = FACT_TABLES
 ) -> None:
     """Replace fact tables by their share of ``fact_rows``, which are computed once for all."""
-    try:
-        if len(tables) > 1:
-            fact_rows.persist().count()
-        warehouse.for_each(tables, lambda name: warehouse[name].replace(rows_of(fact_rows, name)))
-    finally:
-        fact_rows.unpersist()
+    with cached(fact_rows) if len(tables) > 1 else nullcontext(fact_rows) as rows:
+        warehouse.for_each(tables, lambda name: warehouse[name].replace(rows_of(rows, name)))
+
+
+def from_warehouse_vault(warehouse: Warehouse) -> DataFrame:
+    """The fact rows that the warehouse's own vault gives now."""
+
+    def read(name: str) -> DataFrame:
+        table = warehouse[name]
+        # Only a table that the vault load filled from its first row on has buckets and no repeats.
+        return table.read() if table.version().buckets else without_repeats(name, table.read())
+
+    return from_vault({name: read(name) for name in LINE_TABLES})
 
 
 def rebuild_facts(warehouse: Warehouse, tables: Sequence[str] = FACT_TABLES) -> None:
     """Replace fact tables from the warehouse's own vault."""
-    write_facts(warehouse, from_vault({name: warehouse.read(name) for name in LINE_TABLES}), tables)
+    write_facts(warehouse, from_warehouse_vault(warehouse), tables)
 
 
 def read_facts(warehouse: Warehouse) -> DataFrame:

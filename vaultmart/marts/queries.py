@@ -3,13 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vaultmart.data_folder import DataFolder
-from vaultmart.functions.dates import month_of
+from vaultmart.data_folder import scratch_vault
 from vaultmart.marts import dimensions, facts, trade
 from vaultmart.runs import DEFAULT_PREVIOUS_RUN_TIME, DEFAULT_RUN_TIME, split_by_delivery
 from vaultmart.schemas import RETURNS_TABLE, SALES_TABLE, UNKNOWN_CUSTOMER_TABLE
-from vaultmart.sources.tables import read_stored_vault
+from vaultmart.sources.tables import read_raw_lines, read_stored_vault
 from vaultmart.storage.warehouse import Warehouse
 from vaultmart.vault.loading import LINE_TABLES
 
@@ -51,8 +51,10 @@ def anomaly_customer_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facts_from_stored_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all three fact tables from the stored vault alone, and list their rows together."""
+    stored = read_stored_vault(spark, data_dir)
+    vault = {table: facts.without_repeats(table, rows) for table, rows in stored.items()}
     warehouse = Warehouse.in_scratch(spark)
-    facts.write_facts(warehouse, facts.from_vault(read_stored_vault(spark, data_dir)))
+    facts.write_facts(warehouse, facts.from_vault(vault))
     return facts.read_facts(warehouse).withColumnRenamed("source_table", "target_table")
 
 
@@ -63,28 +65,29 @@ def fact_sales_restate_month(
     stored_until: datetime = DEFAULT_PREVIOUS_RUN_TIME,
 ) -> DataFrame:
     """Store the sales known at ``stored_until``, restate one month, and compare all months."""
-    lines = DataFolder(spark, data_dir).lines
-    earlier, _ = split_by_delivery(lines, stored_until)
+    raw = read_raw_lines(spark, data_dir)
+    earlier, _ = split_by_delivery(raw, stored_until)
     warehouse = Warehouse.in_scratch(spark)
     facts.write_facts(warehouse, _fact_rows(earlier), [SALES_TABLE])
     before = warehouse.read(SALES_TABLE)
     # A line key includes the invoice time, so a month's facts depend on its own lines only.
-    facts.restate_month(warehouse, _fact_rows(lines.where(month_of("invoice_date") == month)), month)
+    of_month = raw.where(F.col("invoice_date").startswith(month))
+    facts.restate_month(warehouse, _fact_rows(of_month), month)
     return facts.monthly_change(before, warehouse.read(SALES_TABLE))
 
 
 def _dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     sources = dimensions.DIMENSIONS[name].sources
-    warehouse = DataFolder(spark, data_dir).vault(sources, DEFAULT_RUN_TIME)
+    warehouse = scratch_vault(spark, data_dir, sources, DEFAULT_RUN_TIME)
     dimensions.rebuild_dimension(warehouse, name)
     return warehouse.read(name)
 
 
 def _fact(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    warehouse = DataFolder(spark, data_dir).vault(LINE_TABLES, DEFAULT_RUN_TIME)
+    warehouse = scratch_vault(spark, data_dir, LINE_TABLES, DEFAULT_RUN_TIME)
     facts.rebuild_facts(warehouse, [name])
     return warehouse.read(name).drop("sales_month")
 
 
-def _fact_rows(lines: DataFrame) -> DataFrame:
-    return trade.with_dimension_keys(trade.from_lines(lines))
+def _fact_rows(raw: DataFrame) -> DataFrame:
+    return trade.with_dimension_keys(trade.from_raw(raw))

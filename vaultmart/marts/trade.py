@@ -1,9 +1,7 @@
 """Trade lines: fact rows with the values behind their keys. Reports and models read these.
 
-Their columns are ``source_table``, ``sale_id``, ``invoice_no``, ``stock_code``, ``customer_id``,
-``country_name``, ``invoice_time``, ``sales_date``, ``quantity``, ``unit_price`` and
-``total_amount``. They come either from a stored star schema or straight from raw lines, and
-for the same lines both ways give the same rows.
+They have the ``COLUMNS`` below and come either from a stored star schema or straight from raw
+lines. For the same lines both ways give the same rows.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +9,8 @@ from pyspark.sql import functions as F
 
 from vaultmart.functions.dates import month_of
 from vaultmart.functions.keys import hash_key
-from vaultmart.marts.facts import MEASURES, read_facts, table_for
-from vaultmart.operators.skew import DEFAULT_PROBE, CrowdProbe
+from vaultmart.marts.facts import MEASURES, table_for
+from vaultmart.operators.skew import DEFAULT_PROBE, HotKeyProbe
 from vaultmart.schemas import LINE_VALUES, RETURNS_TABLE, SALES_TABLE, UNKNOWN_CUSTOMER
 from vaultmart.staging.cleaning import LINE_TEXT, clean, is_known_customer, with_line_text
 from vaultmart.storage.scratch import materialize
@@ -30,14 +28,6 @@ COLUMNS = (
     *MEASURES,
 )
 
-# A line has a fact row for each combination of these columns, which come from the named ones.
-_PARTIES = {
-    "number_cut": "cut",
-    "code_cut": "cut",
-    "country": "country",
-    "customer_id": "customer_id",
-}
-
 
 def is_sale() -> Column:
     """Whether a fact row or trade line is a sale to a known customer."""
@@ -49,42 +39,45 @@ def is_return() -> Column:
     return F.col("source_table") == RETURNS_TABLE
 
 
-def from_warehouse(warehouse: Warehouse) -> DataFrame:
-    """The trade lines of a stored star schema.
+def from_facts(warehouse: Warehouse, fact_rows: DataFrame) -> DataFrame:
+    """The trade lines of stored fact rows, looked up in the warehouse's dimensions.
 
     Each dimension is reduced to one row per key, so the several countries of a customer multiply
     nothing. That also lets Spark drop the join with any dimension whose value is not used.
     """
-    time_hub = warehouse.read("hub_time").withColumnsRenamed(
+    times = warehouse.read("hub_time").withColumnsRenamed(
         {"hub_time_hash_key": "time_key", "invoice_date": "invoice_time"}
     )
-    dates = warehouse.read("dim_time").withColumnRenamed("date", "sales_date")
     lookups = (
-        (dates, "time_key", "sales_date"),
-        (time_hub, "time_key", "invoice_time"),
+        (times, "time_key", "invoice_time"),
         (warehouse.read("dim_product"), "product_key", "stock_code"),
         (warehouse.read("dim_customer"), "customer_key", "customer_id"),
         (warehouse.read("dim_country"), "country_key", "country_name"),
     )
-    rows = read_facts(warehouse)
+    rows = fact_rows
     for dimension, key, value in lookups:
-        rows = rows.join(dimension.groupBy(key).agg(F.min(value).alias(value)), key, "left")
-    return rows.fillna({"customer_id": UNKNOWN_CUSTOMER}).select(*COLUMNS)
+        # Spark splits the hot keys of a join only if it does not sit directly on an aggregation.
+        values = dimension.groupBy(key).agg(F.min(value).alias(value)).hint("rebalance")
+        rows = rows.join(values, key, "left")
+    dated = rows.withColumn("sales_date", F.to_date("invoice_time"))
+    return dated.fillna({"customer_id": UNKNOWN_CUSTOMER}).select(*COLUMNS)
 
 
-def from_raw(raw: DataFrame, probe: CrowdProbe = DEFAULT_PROBE) -> DataFrame:
+def from_raw(raw: DataFrame, probe: HotKeyProbe = DEFAULT_PROBE) -> DataFrame:
     """The trade lines that one load of these raw lines would give, without building a vault.
 
-    One shuffle brings the few rows of each line together. A line that was sent too often for
-    that is found by the ``probe`` and put together from joins instead.
+    A line has the smallest of the values that it was sent with, and a row for each combination of
+    its invoice numbers, stock codes, customers and countries. One shuffle brings the few rows of
+    each line together. A line that was sent too often for that is found by the ``probe`` and put
+    together by joins instead.
     """
     sendings = _sendings(raw)
-    crowded = probe.crowded_keys(_sendings(probe.sample(raw)), LINE_TEXT)
-    if crowded is None:
+    hot = probe.hot_keys(_sendings(probe.sample(raw)), LINE_TEXT)
+    if hot is None:
         rows = _combine_in_place(sendings)
     else:
-        rows = _combine_in_place(sendings.join(crowded, LINE_TEXT, "left_anti")).unionByName(
-            _combine_by_joins(sendings.join(crowded, LINE_TEXT, "left_semi"))
+        rows = _combine_in_place(sendings.join(hot, LINE_TEXT, "left_anti")).unionByName(
+            _combine_by_joins(sendings.join(hot, LINE_TEXT, "left_semi"))
         )
     return rows.select(
         table_for(~is_known_customer()).alias("source_table"),
@@ -114,33 +107,46 @@ def with_dimension_keys(trade: DataFrame) -> DataFrame:
 
 def _sendings(raw: DataFrame) -> DataFrame:
     """Cleaned lines with the ``cut``: where in ``number_and_code`` the invoice number ends."""
-    return with_line_text(clean(raw)).select(
-        *LINE_TEXT, *LINE_VALUES, F.length("invoice_no").alias("cut"), "customer_id", "country"
-    )
+    return with_line_text(clean(raw)).withColumn("cut", F.length("invoice_no"))
 
 
 def _combine_in_place(sendings: DataFrame) -> DataFrame:
-    """A line's winning values, under every number, code, customer and country it was sent with."""
+    def each(field: str) -> Column:
+        sent = f"variants.{field}"
+        return F.expr(f"explode(if(size(variants) = 1, {sent}, array_distinct({sent})))")
+
     variants = F.collect_set(F.struct(*LINE_VALUES, "cut", "customer_id", "country"))
-    rows = sendings.groupBy(LINE_TEXT).agg(variants.alias("variants"))
-    varies = F.size("variants") > 1
-    for name, field in _PARTIES.items():
-        sent = F.col("variants")[field]
-        rows = rows.withColumn(name, F.explode(F.when(varies, F.array_distinct(sent)).otherwise(sent)))
-    return rows.withColumn("winner", F.array_min("variants")).select(
-        *LINE_TEXT, "winner.*", *_PARTIES
+    return _combinations(
+        sendings.groupBy(LINE_TEXT)
+        .agg(variants.alias("variants"))
+        .withColumn("customer_id", each("customer_id"))
+        .withColumn("country", each("country"))
+        .withColumn("winner", F.array_min("variants")),
+        each("cut"),
     )
 
 
 def _combine_by_joins(sendings: DataFrame) -> DataFrame:
-    """The same without gathering a line's customers or countries."""
     variants = materialize(
         sendings.groupBy(*LINE_TEXT, "cut", "customer_id", "country").agg(
             F.min(F.struct(*LINE_VALUES)).alias("winner")
         )
     )
-    rows = variants.groupBy(LINE_TEXT).agg(F.min("winner").alias("winner"))
-    for name, field in _PARTIES.items():
-        sent = variants.select(*LINE_TEXT, F.col(field).alias(name)).distinct()
+    # A line has no more cuts than its text has characters.
+    rows = variants.groupBy(LINE_TEXT).agg(
+        F.min("winner").alias("winner"), F.collect_set("cut").alias("cuts")
+    )
+    for party in ("country", "customer_id"):
+        sent = variants.select(*LINE_TEXT, party).distinct()
         rows = materialize(rows).join(materialize(sent), LINE_TEXT)
-    return rows.select(*LINE_TEXT, "winner.*", *_PARTIES)
+    return _combinations(rows, F.explode("cuts"))
+
+
+def _combinations(rows: DataFrame, each_cut: Column) -> DataFrame:
+    """Pair every invoice number of a line with every stock code, and unpack its ``winner``."""
+    values = [f"winner.{name}" for name in LINE_VALUES]
+    return (
+        rows.withColumn("number_cut", each_cut)
+        .withColumn("code_cut", each_cut)
+        .select(*LINE_TEXT, *values, "number_cut", "code_cut", "customer_id", "country")
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vaultmart.storage.scratch import materialize
 
+SALE = ("sale_id", "invoice_no", "stock_code", "customer_id", "country_name")
 # For each measure, the smallest value that is told apart from zero.
 FLOORS = {"unit_price": 0.0001, "quantity": 0.01}
 # The least spread of a measure's logarithm, so that a product with one price tolerates a discount.
@@ -24,7 +25,7 @@ def line_anomaly_scores(sales: DataFrame) -> DataFrame:
     quartiles keep the faults themselves from shaping the norm. ``score`` is the distance in
     standard deviations; above about 5 a line deserves a look. ``reason`` names the larger part.
     """
-    lines = sales.withColumns(
+    lines = materialize(sales.select(*SALE, *FLOORS)).withColumns(
         {f"{name}_log": F.log(F.greatest(name, F.lit(floor))) for name, floor in FLOORS.items()}
     )
     product_norms = lines.groupBy("stock_code").agg(
@@ -42,11 +43,7 @@ def line_anomaly_scores(sales: DataFrame) -> DataFrame:
         F.abs(price) > F.abs(quantity), F.when(price > 0, "high_price").otherwise("low_price")
     ).otherwise(F.when(quantity > 0, "high_quantity").otherwise("low_quantity"))
     return lines.select(
-        "sale_id",
-        "invoice_no",
-        "stock_code",
-        "customer_id",
-        "country_name",
+        *SALE,
         *FLOORS,
         *[F.exp(log).alias(f"expected_{name}") for name, log in expected.items()],
         F.hypot(price, quantity).alias("score"),

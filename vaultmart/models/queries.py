@@ -1,8 +1,8 @@
-"""The models, learned from the raw lines of a data folder."""
+"""The models, run on the ``path`` of a loaded warehouse or of a data folder with raw lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultmart.data_folder import DataFolder
+from vaultmart.marts.trade_sources import open_trade
 from vaultmart.models import (
     attribution,
     forecast,
@@ -14,37 +14,36 @@ from vaultmart.models import (
 )
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, path: str) -> DataFrame:
     """Cluster the customers into five segments by recency, frequency and money spent."""
-    return segments.customer_segments(DataFolder(spark, data_dir).sales)
+    return segments.customer_segments(open_trade(spark, path).sales())
 
 
-def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_model(spark: SparkSession, path: str) -> DataFrame:
     """Predict who buys again within 90 days, beside what happened in the last 90."""
-    return repeat_purchase.repeat_purchase_odds(DataFolder(spark, data_dir).sales)
+    return repeat_purchase.repeat_purchase_odds(open_trade(spark, path).sales())
 
 
-def return_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_risk_model(spark: SparkSession, path: str) -> DataFrame:
     """Predict which recent sales are returned within 30 days, beside what happened."""
-    folder = DataFolder(spark, data_dir)
-    return return_risk.return_risk(folder.sales, folder.returns)
+    return return_risk.return_risk(open_trade(spark, path).lines())
 
 
-def country_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_sales_forecast(spark: SparkSession, path: str) -> DataFrame:
     """Forecast each country's daily sales of the last four weeks, beside the real ones."""
-    return forecast.country_forecast(DataFolder(spark, data_dir).sales)
+    return forecast.country_forecast(open_trade(spark, path).sales())
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, path: str) -> DataFrame:
     """Choose ten new products for each customer, from all but the last 90 days of sales."""
-    return recommendations.recommend(DataFolder(spark, data_dir).sales)
+    return recommendations.recommend(open_trade(spark, path).sales())
 
 
-def line_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_anomaly_scores(spark: SparkSession, path: str) -> DataFrame:
     """Score every sale by how unusual its price and quantity are for product and customer."""
-    return line_scores.line_anomaly_scores(DataFolder(spark, data_dir).sales)
+    return line_scores.line_anomaly_scores(open_trade(spark, path).sales())
 
 
-def unknown_customer_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_customer_attribution(spark: SparkSession, path: str) -> DataFrame:
     """Suggest the most likely account for every invoice without a customer id."""
-    return attribution.attribute_invoices(DataFolder(spark, data_dir).trade)
+    return attribution.attribute_invoices(open_trade(spark, path).lines())

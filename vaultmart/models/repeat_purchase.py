@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultmart.reports.customers import purchase_dates
 from vaultmart.reports.periods import SalesSpan
 from vaultmart.storage.scratch import materialize
 
@@ -20,8 +21,9 @@ def repeat_purchase_odds(
     The model learns from earlier cutoffs, whose outcomes were all known by this one.
     ``bought_again`` is the real outcome, as far as the held-out days show it.
     """
-    cutoff = SalesSpan.of(sales).days_before_end(holdout_days)
-    standings = materialize(_standings(sales, cutoff, horizon_days))
+    purchases = materialize(purchase_dates(sales))
+    cutoff = SalesSpan.of(purchases).days_before_end(holdout_days)
+    standings = materialize(_standings(purchases, cutoff, horizon_days))
     standings = standings.withColumn("features", _features())
     training = standings.where(F.col("periods_back") > 0).select(
         "features", F.col("bought_again").cast("double").alias("label")
@@ -40,14 +42,13 @@ def repeat_purchase_odds(
     )
 
 
-def _standings(sales: DataFrame, cutoff: Column, horizon_days: int) -> DataFrame:
+def _standings(purchases: DataFrame, cutoff: Column, horizon_days: int) -> DataFrame:
     """Each customer's history at the cutoff and at the earlier ones, with what followed."""
     age = F.col("age")
     past_age = F.when(age >= 0, age)
+    every_cutoff = F.explode(F.sequence(F.lit(0), F.lit(TRAINING_PERIODS)))
     return (
-        sales.select("customer_id", "sales_date")
-        .distinct()
-        .withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_PERIODS))))
+        purchases.withColumn("periods_back", every_cutoff)
         .withColumn("age", F.datediff(cutoff, "sales_date") - F.col("periods_back") * horizon_days)
         .groupBy("customer_id", "periods_back")
         .agg(

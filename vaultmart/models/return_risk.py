@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions.dates import SECONDS_PER_DAY
+from vaultmart.operators.selection import with_keys_of
 from vaultmart.operators.temporal import join_trailing_min
 from vaultmart.reports.periods import SalesSpan
-from vaultmart.reports.returns import PURCHASE
+from vaultmart.reports.returns import PURCHASE, sales_and_returns
 from vaultmart.storage.scratch import materialize
 
 # Every product and customer starts as if this many expected returns had all happened, which keeps
@@ -14,15 +15,14 @@ from vaultmart.storage.scratch import materialize
 PRIOR_RETURNS = 1.5
 
 
-def return_risk(
-    sales: DataFrame, returns: DataFrame, return_days: int = 30, holdout_days: int = 120
-) -> DataFrame:
+def return_risk(trade: DataFrame, return_days: int = 30, holdout_days: int = 120) -> DataFrame:
     """The ``probability`` of a return within ``return_days`` for the sales after the cutoff.
 
     The expected number of returns is the overall rate times a factor for the product and one for
     the customer. They are learned from sales whose outcome was settled by the cutoff. Only sales
     whose outcome is settled by now are scored, so that ``returned`` can be held against the score.
     """
+    sales, returns = sales_and_returns(trade, "sale_id", *PURCHASE, "invoice_time", "sales_date")
     span, day = SalesSpan.of(sales), F.col("sales_date")
     outcomes = with_outcomes(sales, returns, return_days)
     record = materialize(
@@ -59,15 +59,17 @@ def with_outcomes(sales: DataFrame, returns: DataFrame, return_days: int) -> Dat
     """Add ``returned``: whether the customer returned that product within ``return_days``."""
     # With time running backwards, the days after a sale are the range that ends with it.
     backwards = (-F.unix_seconds("invoice_time")).alias("second")
+    moment = [*PURCHASE, "invoice_time"]
     matched = join_trailing_min(
-        sales.select("*", backwards),
+        with_keys_of(sales, returns, PURCHASE).select(*moment, backwards),
         returns.select(*PURCHASE, backwards, F.lit(True).alias("returned")),
         PURCHASE,
         "second",
         "returned",
         return_days * SECONDS_PER_DAY,
     )
-    return matched.fillna({"returned": False}).drop("second")
+    returned = materialize(matched.where("returned").drop("second").distinct())
+    return sales.join(returned, moment, "left").fillna({"returned": False})
 
 
 def _factors(record: DataFrame, key: str, expected: Column, name: str) -> DataFrame:

@@ -7,22 +7,23 @@ from pyspark.sql import functions as F
 
 from vaultmart.storage.scratch import materialize
 
-REPEATED = "repeated"
-
 
 def least_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **aggregates: Column
 ) -> DataFrame:
     """The one whole row of each key that is smallest by ``order``, plus named ``aggregates``.
 
-    This is an aggregation, not a window: every task reduces a key to one row before the shuffle.
+    The remaining columns break ties. This is an aggregation, not a window: every task reduces a
+    key to one row before the shuffle.
     """
-    others = [name for name in rows.columns if name not in keys]
+    placed = {*keys, *[name for name in order if isinstance(name, str)]}
+    remaining = [name for name in rows.columns if name not in placed]
     grouped = rows.groupBy(*keys).agg(
-        F.min_by(F.struct(*others), F.struct(*order)).alias("least"),
+        F.min(F.struct(*order, *remaining)).alias("least"),
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],
     )
-    return grouped.select(*keys, "least.*", *aggregates).select(*rows.columns, *aggregates)
+    columns = [name if name in keys else f"least.{name}" for name in rows.columns]
+    return grouped.select(*columns, *aggregates)
 
 
 def top_per_key(
@@ -37,19 +38,18 @@ def top_per_key(
     return rows.withColumn(rank, number).where(F.col(rank) <= count)
 
 
-def mark_repeated(rows: DataFrame, *key: Column | str) -> DataFrame:
-    """Add the column ``repeated``, which is false only for rows whose key occurs once.
+def only_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Leave out the rows whose key is known to occur once.
 
-    Where most keys are unique, this lets the many simple rows bypass the work that the others
-    need. Keys are counted by their 64-bit hash, which keeps the shuffle narrow; a collision only
-    sends two more rows the long way.
+    Where most keys are unique, this spares them the work that only the others need. Keys are
+    counted by their 64-bit hash, which keeps the shuffle narrow; a collision merely lets two
+    unique rows through.
     """
     hashed = rows.withColumn("key_hash", F.xxhash64(*key))
-    repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1)
-    marked = hashed.join(materialize(repeated), "key_hash", "left")
-    return marked.select(*rows.columns, F.col("count").isNotNull().alias(REPEATED))
+    repeated = hashed.groupBy("key_hash").count().where(F.col("count") > 1).drop("count")
+    return hashed.join(materialize(repeated), "key_hash", "left_semi").drop("key_hash")
 
 
-def only_repeated(rows: DataFrame, *key: Column | str) -> DataFrame:
-    """Leave out rows whose key is known to occur once; see ``mark_repeated``."""
-    return mark_repeated(rows, *key).where(REPEATED).drop(REPEATED)
+def with_keys_of(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key also occurs in ``others``. The key may be hot on both sides."""
+    return rows.join(materialize(others.select(*key).distinct()), list(key), "left_semi")

@@ -10,11 +10,11 @@ from vaultmart.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
-class CrowdProbe:
-    """Calls a key *crowded* if a sample of that ``rate`` holds it at least ``min_hits`` times.
+class HotKeyProbe:
+    """Calls a key *hot* if a sample of that ``rate`` holds it at least ``min_hits`` times.
 
-    The verdict only chooses between two exact ways of processing a key, so results never depend
-    on it. With the defaults, a key of 100,000 rows goes unnoticed with a chance below 1e-22.
+    The probe only chooses between two exact ways of processing all rows of a key, so results never
+    depend on it. With the defaults, a key of 100,000 rows goes unnoticed with a chance below 1e-22.
     """
 
     rate: float = 0.001
@@ -24,10 +24,10 @@ class CrowdProbe:
         """The rows to judge by. Take them early, so that only they go through costly steps."""
         return rows.sample(self.rate, seed=0)
 
-    def crowded_keys(self, sample: DataFrame, key: Sequence[str]) -> DataFrame | None:
-        """The crowded keys as a table, or None if there are none."""
-        crowded = sample.groupBy(*key).count().where(F.col("count") >= self.min_hits).drop("count")
-        return None if crowded.isEmpty() else materialize(crowded)
+    def hot_keys(self, sample: DataFrame, key: Sequence[str]) -> DataFrame | None:
+        """The hot keys as a table, or None if there are none."""
+        hot = sample.groupBy(*key).count().where(F.col("count") >= self.min_hits).drop("count")
+        return None if hot.isEmpty() else materialize(hot)
 
 
-DEFAULT_PROBE = CrowdProbe()
+DEFAULT_PROBE = HotKeyProbe()

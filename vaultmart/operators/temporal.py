@@ -14,6 +14,9 @@ from vaultmart.functions.dates import SECONDS_PER_DAY
 from vaultmart.operators.frames import union_all
 from vaultmart.storage.scratch import materialize
 
+# However many rows a key has, a block holds at most 1.2 million of its moments.
+BLOCK_SECONDS = 14 * SECONDS_PER_DAY
+
 
 def join_latest(
     left: DataFrame, right: DataFrame, keys: Sequence[str], second: str, value: str
@@ -22,27 +25,30 @@ def join_latest(
 
     Both sides have the ``keys`` and a whole number of seconds in the column ``second``. Among
     right rows of the same second the smallest value wins. Without a match the value is null.
+    The left side is read twice.
     """
     moments = materialize(_moments(left, right, keys, second, value)).withColumns(
         {
-            "day": F.floor(F.col(second) / SECONDS_PER_DAY),
+            "block": F.floor(F.col(second) / BLOCK_SECONDS),
             "offer": F.when(F.col(value).isNotNull(), F.struct(second, value)),
         }
     )
-    earlier_days = (
-        Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = (
+        Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     )
     carried = (
-        moments.groupBy(*keys, "day")
-        .agg(F.max("offer").alias("offer"))
-        .select(*keys, "day", F.max("offer").over(earlier_days).alias("carried"))
+        moments.groupBy(*keys, "block")
+        .agg(F.max("offer").alias("offer"), F.bool_or("asked").alias("asked"))
+        .withColumn("carried", F.max("offer").over(earlier_blocks))
+        .where("asked")
+        .select(*keys, "block", "carried")
     )
-    same_day = Window.partitionBy(*keys, "day").orderBy(second)
+    same_block = Window.partitionBy(*keys, "block").orderBy(second)
     answers = (
-        moments.withColumn("same_day", F.max("offer").over(same_day))
+        moments.withColumn("in_block", F.max("offer").over(same_block))
         .where("asked")
-        .join(carried, [*keys, "day"])
-        .select(*keys, second, F.coalesce("same_day", "carried")[value].alias(value))
+        .join(carried, [*keys, "block"])
+        .select(*keys, second, F.coalesce("in_block", "carried")[value].alias(value))
     )
     return left.join(materialize(answers), [*keys, second], "left")
 
@@ -54,7 +60,7 @@ def join_trailing_min(
 
     Both ends of the range count, and without a right row in it the value is null. Time is cut
     into blocks of ``width``, so a range is the head of one block plus the tail of the one before,
-    and each of the two is a running minimum.
+    and each of the two is a running minimum. The left side is read twice.
     """
     now = F.col(second)
     # Each moment is visited twice: forwards for the head, and backwards for the tail, where a
@@ -73,7 +79,7 @@ def join_trailing_min(
         .select("*", F.inline(visits))
         .where(F.when(F.col("asks"), F.col("asked")).otherwise(F.col(value).isNotNull()))
         .withColumn("least", F.min(F.when(~F.col("asks"), F.col(value))).over(sweep))
-        .where("asks")
+        .where(F.col("asks") & F.col("least").isNotNull())
         .groupBy(*keys, second)
         .agg(F.min("least").alias(value))
     )
@@ -86,34 +92,34 @@ def value_periods(points: DataFrame, key: str, time: str, value: str) -> DataFra
     Returns the key, ``period_no`` from 1, the value, ``valid_from``, ``valid_to`` (the start of
     the next period, null for the last) and ``point_count``. Values must not be null.
     """
-    in_day = Window.partitionBy(key, "day").orderBy(time)
+    in_block = Window.partitionBy(key, "block").orderBy(time)
     pieces = materialize(
-        points.withColumn("day", F.to_date(time))
-        .withColumn("changed", F.col(value) != F.lag(value).over(in_day))
-        .withColumn("changes", F.count_if("changed").over(in_day))
-        .groupBy(key, "day", "changes", value)
+        points.withColumn("block", F.floor(F.unix_seconds(time) / BLOCK_SECONDS))
+        .withColumn("changed", F.col(value) != F.lag(value).over(in_block))
+        .withColumn("changes", F.count_if("changed").over(in_block))
+        .groupBy(key, "block", "changes", value)
         .agg(F.min(time).alias("start"), F.count("*").alias("point_count"))
     )
 
-    by_day = Window.partitionBy(key).orderBy("day")
-    opens_period = ~F.col("opening").eqNullSafe(F.lag("closing").over(by_day))
-    first_period = F.sum(F.col("opens") + F.col("changes")).over(by_day) - F.col("changes")
-    days = (
-        pieces.groupBy(key, "day")
+    by_block = Window.partitionBy(key).orderBy("block")
+    opens_period = ~F.col("opening").eqNullSafe(F.lag("closing").over(by_block))
+    first_period = F.sum(F.col("opens") + F.col("changes")).over(by_block) - F.col("changes")
+    blocks = (
+        pieces.groupBy(key, "block")
         .agg(
             F.min_by(value, "changes").alias("opening"),
             F.max_by(value, "changes").alias("closing"),
             F.max("changes").alias("changes"),
         )
         .withColumn("opens", opens_period.cast("int"))
-        .select(key, "day", first_period.alias("first_period"))
+        .select(key, "block", first_period.alias("first_period"))
     )
 
     # A piece is part of its own period, and its start is a bound for the period before.
     own = F.col("steps_back") == 0
     period_no = F.col("first_period") + F.col("changes") - F.col("steps_back")
     return (
-        pieces.join(days, [key, "day"])
+        pieces.join(blocks, [key, "block"])
         .withColumn("steps_back", F.explode(F.lit([0, 1])))
         .groupBy(key, period_no.cast("int").alias("period_no"))
         .agg(
@@ -129,14 +135,11 @@ def value_periods(points: DataFrame, key: str, time: str, value: str) -> DataFra
 def _moments(
     left: DataFrame, right: DataFrame, keys: Sequence[str], second: str, value: str
 ) -> DataFrame:
-    """One row per key that both sides know and second: its least value, and if it is asked for."""
-    keys = list(keys)
+    """One row per key and second of either side: its least value, and whether it is asked for."""
     questions = left.select(*keys, second, F.lit(True).alias("asked"))
     offers = right.select(*keys, second, value, F.lit(False).alias("asked"))
-    shared_keys = materialize(left.select(keys).distinct().join(right.select(keys).distinct(), keys))
     return (
         union_all([questions, offers])
-        .join(shared_keys, keys)
         .groupBy(*keys, second)
         .agg(F.min(value).alias(value), F.bool_or("asked").alias("asked"))
     )

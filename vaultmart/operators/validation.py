@@ -2,8 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 
@@ -34,11 +33,10 @@ def enforce_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     ]
     if wrong:
         raise ContractError("; ".join(wrong))
-    return rows.select([_guarded(field) for field in schema])
+    return rows.selectExpr(*map(_guarded, schema))
 
 
-def _guarded(field: StructField) -> Column:
+def _guarded(field: StructField) -> str:
     if field.nullable:
-        return F.col(field.name)
-    failure = F.raise_error(f"{field.name} must not be null")
-    return F.coalesce(field.name, failure).alias(field.name)
+        return field.name
+    return f"coalesce({field.name}, raise_error('{field.name} must not be null')) AS {field.name}"

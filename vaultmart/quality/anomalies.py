@@ -51,7 +51,8 @@ def price_outliers(sales: DataFrame, factor: int = 5, min_sales: int = 10) -> Da
     only products with at least ``min_sales`` of them are judged.
     """
     price, median = F.col("unit_price"), F.col("median")
-    priced = sales.where(price > 0)
+    needed = ("sale_id", "invoice_no", "stock_code", "customer_id", "country_name", "invoice_time")
+    priced = materialize(sales.where(price > 0).select(*needed, price))
     medians = (
         money_statistics(priced, "stock_code", "unit_price")
         .where(F.col("count") >= min_sales)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from vaultmart.functions.amounts import count_sum
 from vaultmart.operators.frames import listing, row_per_entry, union_all
-from vaultmart.staging.cleaning import clean
+from vaultmart.operators.selection import only_repeated
+from vaultmart.staging.cleaning import LINE_TEXT, clean, with_line_text
 from vaultmart.staging.rules import is_dropped, is_staged
 from vaultmart.storage.scratch import materialize
 
@@ -70,27 +71,28 @@ def delivery_audit(raw: DataFrame, normal_delay_days: int = 1) -> DataFrame:
         )
     )
 
-    line = ["number_and_code", "invoice_date"]
+    # A row whose line occurs once brings a new key, so only the repeated lines need a closer look.
     sendings = materialize(
-        clean(raw)
-        .withColumn("number_and_code", F.concat("invoice_no", "stock_code"))
-        .select(*line, "delivered_at")
-        .distinct()
+        only_repeated(with_line_text(clean(raw)), LINE_TEXT)
+        .groupBy(*LINE_TEXT, "delivered_at")
+        .agg(F.count("*").alias("copies"))
     )
-    first_sendings = sendings.groupBy(line).agg(F.min("delivered_at").alias("delivered_at"))
-
-    def per_delivery(lines: DataFrame, name: str) -> DataFrame:
-        return lines.groupBy("delivered_at").agg(F.count("*").alias(name))
-
-    return (
-        row_counts.join(per_delivery(sendings, "sent"), "delivered_at", "left")
-        .join(per_delivery(first_sendings, "new"), "delivered_at", "left")
-        .select(
-            *row_counts.columns,
-            F.zeroifnull("new").alias("new_keys"),
-            (F.zeroifnull("sent") - F.zeroifnull("new")).alias("resent_keys"),
+    first_sendings = sendings.groupBy(LINE_TEXT).agg(F.min("delivered_at").alias("delivered_at"))
+    repeats = (
+        union_all([sendings, first_sendings])
+        .groupBy("delivered_at")
+        .agg(
+            F.sum("copies").alias("rows"),
+            F.count("copies").alias("keys"),
+            F.count_if(F.col("copies").isNull()).alias("first_keys"),
         )
     )
+    first_keys = F.col("first_keys")
+    return row_counts.join(repeats, "delivered_at", "left").select(
+        *row_counts.columns,
+        (F.col("staged_rows") - F.zeroifnull(F.col("rows") - first_keys)).alias("new_keys"),
+        F.zeroifnull(F.col("keys") - first_keys).alias("resent_keys"),
+    )
 
 
 def frequent_keys(lines: DataFrame, share: float = 0.002) -> DataFrame:

@@ -1,50 +1,53 @@
-"""The quality jobs, run on a data folder. Tables are written to a scratch warehouse."""
+"""The quality jobs as queries. Tables are written to a scratch warehouse.
+
+A ``path`` is a data folder or the root of a loaded warehouse; a ``data_dir`` is a data folder.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from vaultmart.data_folder import DataFolder
+from vaultmart.data_folder import read_clean_lines
 from vaultmart.marts.trade import with_dimension_keys
+from vaultmart.marts.trade_sources import RawTrade, open_trade
 from vaultmart.quality import anomalies, checks, feed, metrics, reconciliation, summary
 from vaultmart.runs import DEFAULT_PREVIOUS_RUN_TIME, DEFAULT_RUN_TIME, split_by_delivery
 from vaultmart.sources.tables import read_raw_lines, read_stored
 from vaultmart.storage.warehouse import Warehouse
 
 
-def anomaly_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_invoice(spark: SparkSession, path: str) -> DataFrame:
     """Write the sales with a price of at most 0 or a quantity above 1000."""
     warehouse = Warehouse.in_scratch(spark)
-    anomalies.mark_anomalies(warehouse, with_dimension_keys(DataFolder(spark, data_dir).sales))
+    anomalies.mark_anomalies(warehouse, with_dimension_keys(open_trade(spark, path).sales()))
     return warehouse.read("anomaly_invoice")
 
 
-def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_outliers(spark: SparkSession, path: str) -> DataFrame:
     """List the sales priced more than five times above or below their product's median."""
-    return anomalies.price_outliers(DataFolder(spark, data_dir).sales)
+    return anomalies.price_outliers(open_trade(spark, path).sales())
 
 
 def data_quality(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, path: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Record the run's quality check: the missing-customer ratio and both anomaly counts."""
     warehouse = Warehouse.in_scratch(spark)
-    checks.record_check(warehouse, DataFolder(spark, data_dir).trade, run_time)
+    checks.record_check(warehouse, open_trade(spark, path).lines(), run_time)
     return warehouse.read("data_quality").drop("written_at")
 
 
-def data_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_quality_by_day(spark: SparkSession, path: str) -> DataFrame:
     """Break the quality check down by invoice date and country."""
-    return checks.check_by_day(DataFolder(spark, data_dir).trade)
+    return checks.check_by_day(open_trade(spark, path).lines())
 
 
 def sales_summary(
-    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession, path: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Record each day's smallest, largest, median, average and summed line amount."""
     warehouse = Warehouse.in_scratch(spark)
-    summary.record_summary(warehouse, DataFolder(spark, data_dir).sales, run_time)
+    summary.record_summary(warehouse, open_trade(spark, path).sales(), run_time)
     return warehouse.read("sales_summary").drop("written_at")
 
 
@@ -55,23 +58,10 @@ def sales_summary_upsert(
     warehouse = Warehouse.in_scratch(spark)
     stored = read_stored(spark, data_dir, "sales_summary")
     warehouse["sales_summary"].replace(summary.last_writes(stored, "sales_date"))
-    sales = DataFolder(spark, data_dir).sales
-    summary.record_summary(warehouse, sales, run_time)
-
-    def dates_of(rows: DataFrame, flag: str) -> DataFrame:
-        return rows.select("sales_date", F.lit(True).alias(flag)).distinct()
-
-    action = (
-        F.when(F.col("in_run").isNull(), "kept")
-        .when(F.col("was_stored"), "replaced")
-        .otherwise("inserted")
-    )
-    after = warehouse.read("sales_summary")
-    return (
-        after.join(dates_of(sales, "in_run"), "sales_date", "left")
-        .join(dates_of(stored, "was_stored"), "sales_date", "left")
-        .select(*after.columns, action.alias("action"))
-    )
+    before = warehouse.read("sales_summary")
+    sales = RawTrade(read_raw_lines(spark, data_dir)).sales()
+    written = summary.record_summary(warehouse, sales, run_time)
+    return summary.upsert_actions(before, written, warehouse.read("sales_summary"))
 
 
 def sales_summary_refresh(
@@ -81,21 +71,18 @@ def sales_summary_refresh(
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
     """Store the summary known at ``stored_until``, refresh it, and show the touched dates."""
-    warehouse = Warehouse.in_scratch(spark)
-    summary.record_summary(warehouse, DataFolder(spark, data_dir, stored_until).sales, stored_until)
-    before = warehouse.read("sales_summary").select(
-        "sales_date", F.col("volume").alias("old_volume")
-    )
-    lines = DataFolder(spark, data_dir).lines
-    _, new_lines = split_by_delivery(lines, stored_until)
-    touched = summary.refresh_summary(warehouse, lines, new_lines, run_time)
+    raw, warehouse = read_raw_lines(spark, data_dir), Warehouse.in_scratch(spark)
+    earlier, later = split_by_delivery(raw, stored_until)
+    summary.record_summary(warehouse, RawTrade(earlier).sales(), stored_until)
+    before = warehouse.read("sales_summary").selectExpr("sales_date", "volume AS old_volume")
+    touched = summary.refresh_summary(warehouse, raw, later, run_time)
     after = warehouse.read("sales_summary").drop("written_at")
     return touched.join(before, "sales_date", "left").join(after, "sales_date", "left")
 
 
-def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_anomalies(spark: SparkSession, path: str) -> DataFrame:
     """Judge each day's volume against the same weekday of the eight weeks before."""
-    return summary.volume_anomalies(DataFolder(spark, data_dir).sales)
+    return summary.volume_anomalies(open_trade(spark, path).sales())
 
 
 def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +103,12 @@ def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     """Compare rows and amounts of staging, vault and marts for every invoice month."""
-    folder = DataFolder(spark, data_dir)
-    return reconciliation.reconcile_layers(folder.lines, folder.trade)
+    warehouse = Warehouse(spark, path)
+    if "psa" in warehouse:
+        return reconciliation.reconcile_warehouse(warehouse)
+    return reconciliation.reconcile_raw(read_raw_lines(spark, path))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,4 +123,4 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate which products, customers and countries are on at least 0.2% of all lines."""
-    return feed.frequent_keys(DataFolder(spark, data_dir).lines)
+    return feed.frequent_keys(read_clean_lines(spark, data_dir))

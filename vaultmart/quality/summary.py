@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from vaultmart.functions.amounts import money_sum, ratio
 from vaultmart.functions.dates import newest_first, time_literal
-from vaultmart.marts import trade
+from vaultmart.marts.trade_sources import RawTrade
 from vaultmart.operators.ordered import money_statistics
 from vaultmart.operators.selection import least_per_key
+from vaultmart.staging.cleaning import clean
 from vaultmart.storage.scratch import materialize
 from vaultmart.storage.warehouse import Warehouse
 
@@ -36,25 +37,49 @@ def last_writes(history: DataFrame, date_column: str) -> DataFrame:
 
 def record_summary(
     warehouse: Warehouse, sales: DataFrame, run_time: datetime, dates: DataFrame | None = None
-) -> None:
-    """Upsert the summary of ``sales``. Any of ``dates`` that has no sales loses its stored row."""
-    rows = daily_summary(sales).withColumn("written_at", time_literal(run_time))
+) -> DataFrame:
+    """Upsert the summary of ``sales`` and return the rows written.
+
+    Any of ``dates`` that has no sales loses its stored row.
+    """
+    rows = materialize(daily_summary(sales).withColumn("written_at", time_literal(run_time)))
     warehouse["sales_summary"].upsert(rows, stale_keys=dates)
+    return rows
+
+
+def upsert_actions(before: DataFrame, written: DataFrame, after: DataFrame) -> DataFrame:
+    """The summary ``after`` an upsert, each date marked as kept, replaced or inserted."""
+
+    def dates_of(rows: DataFrame, flag: str) -> DataFrame:
+        return rows.select("sales_date", F.lit(True).alias(flag))
+
+    action = (
+        F.when(F.col("was_written").isNull(), "kept")
+        .when(F.col("was_stored"), "replaced")
+        .otherwise("inserted")
+    )
+    return (
+        after.join(dates_of(written, "was_written"), "sales_date", "left")
+        .join(dates_of(before, "was_stored"), "sales_date", "left")
+        .select(*after.columns, action.alias("action"))
+    )
 
 
 def refresh_summary(
-    warehouse: Warehouse, lines: DataFrame, new_lines: DataFrame, run_time: datetime
+    warehouse: Warehouse, raw: DataFrame, new_raw: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """Recompute only the dates that ``new_lines`` touch, and return those dates.
+    """Recompute only the dates that the lines of ``new_raw`` touch, and return those dates.
 
-    A median cannot be patched, so a touched date is computed again from all its cleaned
-    ``lines``, which include the new ones.
+    A median cannot be patched, so a touched date is computed again from all its ``raw`` lines,
+    which include the new ones.
     """
-    sales_date = F.to_date("invoice_date").alias("sales_date")
-    touched = materialize(new_lines.select(sales_date).distinct())
+    touched = materialize(
+        clean(new_raw).select(F.to_date("invoice_date").alias("sales_date")).distinct()
+    )
+    is_touched = F.col("invoice_date").try_cast("date") == F.col("sales_date")
     # At most one row per day of the four centuries that the staging contract allows.
-    affected = lines.select("*", sales_date).join(F.broadcast(touched), "sales_date", "left_semi")
-    record_summary(warehouse, trade.from_lines(affected).where(trade.is_sale()), run_time, touched)
+    affected = raw.join(F.broadcast(touched), is_touched, "left_semi")
+    record_summary(warehouse, RawTrade(affected).sales(), run_time, touched)
     return touched
 
 

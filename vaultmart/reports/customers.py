@@ -13,17 +13,26 @@ from vaultmart.operators.frames import row_per_entry, union_all
 from vaultmart.operators.ordered import running_totals
 from vaultmart.operators.similarity import similar_sets
 from vaultmart.reports.periods import SalesSpan
+from vaultmart.reports.returns import PURCHASE, sales_and_returns
 from vaultmart.storage.scratch import materialize
 
 RFM_LEVELS = 5
 
 
-def customer_summary(sales: DataFrame, returns: DataFrame) -> DataFrame:
+def purchase_dates(sales: DataFrame) -> DataFrame:
+    """The distinct dates on which each customer bought."""
+    return sales.select("customer_id", "sales_date").distinct()
+
+
+def customer_summary(trade: DataFrame) -> DataFrame:
     """Each buying customer's lifetime figures, usual days between purchases and main country."""
-    previous_date = F.lag("sales_date").over(Window.partitionBy("customer_id").orderBy("sales_date"))
+    sales, returns = sales_and_returns(
+        trade, *PURCHASE, "invoice_no", "country_name", "sales_date", "total_amount"
+    )
+    by_date = Window.partitionBy("customer_id").orderBy("sales_date")
     rhythm = (
-        _purchase_dates(sales)
-        .withColumn("gap", F.datediff("sales_date", previous_date))
+        purchase_dates(sales)
+        .withColumn("gap", F.datediff("sales_date", F.lag("sales_date").over(by_date)))
         .groupBy("customer_id")
         .agg(
             F.min("sales_date").alias("first_sale_date"),
@@ -84,16 +93,18 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
     the customers themselves are never sorted.
     """
     customers = rfm_values(sales)
-    customer_count = customers.count()
+    customer_count = max(customers.count(), 1)
     merits = {
         "r_score": -F.col("recency_days"),
         "f_score": F.col("frequency"),
         "m_score": F.col("monetary"),
     }
-    values = customers.select(row_per_entry(merits, "name", "merit")).groupBy("name", "merit").count()
-    ranked = running_totals(values, ["name", "merit"], reached=F.col("count"))
+    entry = ["name", "merit"]
+    values = customers.select(row_per_entry(merits, *entry)).groupBy(entry).count()
+    ranked = running_totals(values, entry, reached=F.col("count"))
     # Every customer occurs once under each name, so the count starts over at each multiple.
-    score = F.expr(f"1 + {RFM_LEVELS} * ((reached - count) % {customer_count}) div {customer_count}")
+    worse = f"(reached - count) % {customer_count}"
+    score = F.expr(f"1 + {RFM_LEVELS} * ({worse}) div {customer_count}")
     thresholds = ranked.groupBy("name", score.alias("score")).agg(F.min("merit")).collect()
 
     def scored(name: str) -> Column:
@@ -138,11 +149,12 @@ def active_customers(sales: DataFrame, days: int = 30) -> DataFrame:
     A purchase keeps its customer active until the next one, but for ``days`` at most. Such spells
     do not overlap, so they can be added up without a distinct count per date.
     """
-    span = SalesSpan.of(sales)
+    purchases = materialize(purchase_dates(sales))
+    span = SalesSpan.of(purchases)
     by_date = Window.partitionBy("customer_id").orderBy("sales_date")
     gap_before = F.datediff("sales_date", F.lag("sales_date").over(by_date))
     gap_after = F.datediff(F.lead("sales_date").over(by_date), "sales_date")
-    spells = _purchase_dates(sales).select(
+    spells = purchases.select(
         "sales_date",
         gap_before.isNull().alias("is_first"),
         (gap_before > days).alias("is_comeback"),
@@ -183,7 +195,3 @@ def similar_customers(sales: DataFrame, threshold: float = 0.5, min_products: in
     ranges = sales.select(F.col("customer_id").alias("owner"), F.col("stock_code").alias("item"))
     pairs = similar_sets(materialize(ranges.distinct()), threshold, min_products)
     return pairs.toDF("customer_a", "customer_b", "shared_products", "similarity")
-
-
-def _purchase_dates(sales: DataFrame) -> DataFrame:
-    return sales.select("customer_id", "sales_date").distinct()

@@ -10,6 +10,8 @@ from vaultmart.operators.selection import top_per_key
 from vaultmart.reports.periods import SalesSpan
 from vaultmart.storage.scratch import materialize
 
+PERIOD_DAYS = 30
+
 
 def best_sellers_first() -> list[Column | str]:
     """The order of every product ranking: by amount, ties to the smaller stock code."""
@@ -18,16 +20,22 @@ def best_sellers_first() -> list[Column | str]:
 
 def daily_trend(sales: DataFrame) -> DataFrame:
     """Amount, units, lines, and exact numbers of invoices and customers for each sales date."""
-    return sales.groupBy("sales_date").agg(
-        money_sum("total_amount").alias("sales_amount"),
+    # Spark repeats every row for each distinct count, so the lines are reduced first.
+    invoices = sales.groupBy("sales_date", "invoice_no", "customer_id").agg(
+        F.sum("total_amount").alias("amount"),
         F.sum("quantity").alias("units"),
-        F.count("*").alias("line_count"),
+        F.count("*").alias("lines"),
+    )
+    return invoices.groupBy("sales_date").agg(
+        money_sum("amount").alias("sales_amount"),
+        F.sum("units").alias("units"),
+        F.sum("lines").alias("line_count"),
         F.count_distinct("invoice_no").alias("invoice_count"),
         F.count_distinct("customer_id").alias("customer_count"),
     )
 
 
-def country_ranking(sales: DataFrame, days: int = 30) -> DataFrame:
+def country_ranking(sales: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
     """Countries by their sales in the last ``days``, with their share. Ties share a rank."""
     recent = _last_days(sales, days)
     totals = materialize(
@@ -43,25 +51,30 @@ def country_ranking(sales: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
-def top_products(sales: DataFrame, products: DataFrame, days: int = 30, top: int = 10) -> DataFrame:
+def top_products(
+    sales: DataFrame, products: DataFrame, days: int = PERIOD_DAYS, top: int = 10
+) -> DataFrame:
     """The best-selling products of the last ``days``, with their descriptions."""
     totals = (
         _last_days(sales, days)
         .groupBy("stock_code", "as_of")
         .agg(money_sum("total_amount").alias("sales_amount"), F.sum("quantity").alias("units"))
     )
-    # The limit comes first, so the window and the broadcast see no more than ``top`` rows.
-    best = totals.orderBy(*best_sellers_first()).limit(top)
-    ranked = best.withColumn("sales_rank", F.row_number().over(Window.orderBy(*best_sellers_first())))
-    return products.join(F.broadcast(ranked), "stock_code").select(
+    best = materialize(totals.orderBy(*best_sellers_first()).limit(top))
+    # Only these ``top`` rows are numbered, and only their descriptions are looked for.
+    rank = F.row_number().over(Window.partitionBy("as_of").orderBy(*best_sellers_first()))
+    listed = products.where(F.col("stock_code").isin([row.stock_code for row in best.collect()]))
+    return listed.join(best.withColumn("sales_rank", rank), "stock_code").select(
         "sales_rank", "stock_code", "description", "sales_amount", "units", "as_of"
     )
 
 
-def top_products_history(sales: DataFrame, days: int = 30, top: int = 10) -> DataFrame:
+def top_products_history(sales: DataFrame, days: int = PERIOD_DAYS, top: int = 10) -> DataFrame:
     """What ``top_products`` would have shown on every date, with the rank of the day before."""
-    last = date_literal(SalesSpan.of(sales).last)
-    daily = sales.groupBy("stock_code", "sales_date").agg(F.sum("total_amount").alias("amount"))
+    daily = materialize(
+        sales.groupBy("stock_code", "sales_date").agg(F.sum("total_amount").alias("amount"))
+    )
+    last = date_literal(SalesSpan.of(daily).last)
 
     # A product's sum changes only when a day's sales enter the period or leave it. Between these
     # steps, at most two per date, it is repeated instead of being summed again.

@@ -1,123 +1,121 @@
-"""The reports, run on the raw lines of a data folder."""
+"""The reports, run on the ``path`` of a loaded warehouse or of a data folder with raw lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultmart.data_folder import DataFolder
+from vaultmart.marts.trade_sources import open_trade
 from vaultmart.reports import baskets, customers, dashboard, estimates, products, returns, revenue
 from vaultmart.storage.warehouse import Warehouse
 
 
-def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_trend(spark: SparkSession, path: str) -> DataFrame:
     """Amount, units, lines, invoices and customers of every sales date."""
-    return dashboard.daily_trend(DataFolder(spark, data_dir).sales)
+    return dashboard.daily_trend(open_trade(spark, path).sales())
 
 
-def country_ranking_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_ranking_30d(spark: SparkSession, path: str) -> DataFrame:
     """Countries ranked by their sales in the last 30 days."""
-    return dashboard.country_ranking(DataFolder(spark, data_dir).sales)
+    return dashboard.country_ranking(open_trade(spark, path).recent_sales(dashboard.PERIOD_DAYS))
 
 
-def top_products_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_30d(spark: SparkSession, path: str) -> DataFrame:
     """The ten best-selling products of the last 30 days."""
-    folder = DataFolder(spark, data_dir)
-    return dashboard.top_products(folder.sales, folder.products)
+    trade = open_trade(spark, path)
+    return dashboard.top_products(trade.recent_sales(dashboard.PERIOD_DAYS), trade.products())
 
 
-def top_products_30d_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_30d_history(spark: SparkSession, path: str) -> DataFrame:
     """The 30-day top ten products of every past date, with their rank of the day before."""
-    return dashboard.top_products_history(DataFolder(spark, data_dir).sales)
+    return dashboard.top_products_history(open_trade(spark, path).sales())
 
 
-def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_totals(spark: SparkSession, path: str) -> DataFrame:
     """An invoice header with totals for each invoice number in each fact table."""
-    return revenue.invoice_totals(DataFolder(spark, data_dir).trade)
+    return revenue.invoice_totals(open_trade(spark, path).lines())
 
 
-def net_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_sales_rollup(spark: SparkSession, path: str) -> DataFrame:
     """Sales, returns and net sales by month, year and country, with subtotals."""
-    return revenue.net_sales_rollup(DataFolder(spark, data_dir).trade)
+    return revenue.net_sales_rollup(open_trade(spark, path).lines())
 
 
-def sales_calendar_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_calendar_trend(spark: SparkSession, path: str) -> DataFrame:
     """Each country's gap-free daily sales with 7-day mean, month to date and last year's day."""
-    return revenue.calendar_trend(DataFolder(spark, data_dir).sales)
+    return revenue.calendar_trend(open_trade(spark, path).sales())
 
 
-def weekday_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_sales_by_country(spark: SparkSession, path: str) -> DataFrame:
     """Each country's yearly sales, with a column for every weekday."""
-    return revenue.weekday_sales(DataFolder(spark, data_dir).sales)
+    return revenue.weekday_sales(open_trade(spark, path).sales())
 
 
-def top_products_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_per_country(spark: SparkSession, path: str) -> DataFrame:
     """The ten best-selling products of every country and month."""
-    return products.top_products_per_country(DataFolder(spark, data_dir).sales)
+    return products.top_products_per_country(open_trade(spark, path).sales())
 
 
-def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc_classes(spark: SparkSession, path: str) -> DataFrame:
     """All products ranked by sales and classed A, B or C by cumulative share."""
-    return products.abc_classes(DataFolder(spark, data_dir).sales)
+    return products.abc_classes(open_trade(spark, path).sales())
 
 
-def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_return_rates(spark: SparkSession, path: str) -> DataFrame:
     """Each product's returned units and amount against those sold."""
-    folder = DataFolder(spark, data_dir)
-    return returns.return_rates(folder.trade, folder.products)
+    trade = open_trade(spark, path)
+    return returns.return_rates(trade.lines(), trade.products())
 
 
-def returns_matched_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def returns_matched_to_sales(spark: SparkSession, path: str) -> DataFrame:
     """Each return with the customer's latest earlier purchase of that product, if any."""
-    folder = DataFolder(spark, data_dir)
-    return returns.match_returns(folder.sales, folder.returns)
+    return returns.match_returns(open_trade(spark, path).lines())
 
 
-def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_summary(spark: SparkSession, path: str) -> DataFrame:
     """Each customer's lifetime sales, returns, buying rhythm and main country."""
-    folder = DataFolder(spark, data_dir)
-    return customers.customer_summary(folder.sales, folder.returns)
+    return customers.customer_summary(open_trade(spark, path).lines())
 
 
-def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rfm(spark: SparkSession, path: str) -> DataFrame:
     """Each customer's scores from 1 to 5 for recency, frequency and money spent."""
-    return customers.rfm_scores(DataFolder(spark, data_dir).sales)
+    return customers.rfm_scores(open_trade(spark, path).sales())
 
 
-def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
     """How many customers of each first-purchase month bought in every later month."""
-    return customers.cohort_retention(DataFolder(spark, data_dir).sales)
+    return customers.cohort_retention(open_trade(spark, path).sales())
 
 
-def active_customers_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_customers_30d(spark: SparkSession, path: str) -> DataFrame:
     """Active, new, reactivated and lapsed customers of every date, over 30 days."""
-    return customers.active_customers(DataFolder(spark, data_dir).sales)
+    return customers.active_customers(open_trade(spark, path).sales())
 
 
-def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_customers(spark: SparkSession, path: str) -> DataFrame:
     """Pairs of customers who share at least half of the products that either has bought."""
-    return customers.similar_customers(DataFolder(spark, data_dir).sales)
+    return customers.similar_customers(open_trade(spark, path).sales())
 
 
-def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Pairs of products bought together at least five times, with confidence and lift."""
-    return baskets.product_pairs(DataFolder(spark, data_dir).sales)
+    return baskets.product_pairs(open_trade(spark, path).sales())
 
 
-def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_product_sets(spark: SparkSession, path: str) -> DataFrame:
     """Sets of two to four products that are often ordered together."""
-    return baskets.frequent_product_sets(DataFolder(spark, data_dir).sales)
+    return baskets.frequent_product_sets(open_trade(spark, path).sales())
 
 
-def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_centrality(spark: SparkSession, path: str) -> DataFrame:
     """Each product's PageRank in the network of joint purchases."""
-    return baskets.product_centrality(DataFolder(spark, data_dir).sales)
+    return baskets.product_centrality(open_trade(spark, path).sales())
 
 
-def approx_daily_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_quantiles(spark: SparkSession, path: str) -> DataFrame:
     """Estimated median, 95th and 99th percentile of each day's line amounts."""
-    return estimates.daily_quantiles(DataFolder(spark, data_dir).sales)
+    return estimates.daily_quantiles(open_trade(spark, path).sales())
 
 
-def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_rollup(spark: SparkSession, path: str) -> DataFrame:
     """Distinct customers, invoices and products per period and country, from stored sketches."""
     warehouse = Warehouse.in_scratch(spark)
-    estimates.record_sketches(warehouse, DataFolder(spark, data_dir).sales)
+    estimates.record_sketches(warehouse, open_trade(spark, path).sales())
     return estimates.distinct_rollup(warehouse.read("monthly_sketches"))

@@ -3,7 +3,7 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmart.functions.amounts import MONEY_SUM, money_sum, ratio
@@ -20,31 +20,29 @@ DAYS_IN_52_WEEKS = 364
 def invoice_totals(trade: DataFrame) -> DataFrame:
     """A header for each invoice number in each fact table, with the product of its largest line."""
     header = ["source_table", "invoice_no"]
-    per_product = trade.groupBy(*header, "stock_code").agg(
+    # One row per product of an invoice and one per customer, which are then only counted.
+    parts = trade.groupingSets(
+        [[*header, "stock_code"], [*header, "customer_id"]], *header, "stock_code", "customer_id"
+    ).agg(
         F.min("invoice_time").alias("invoice_time"),
         F.count("*").alias("lines"),
         F.sum("quantity").alias("units"),
         F.sum("total_amount").alias("amount"),
         F.max(F.abs("total_amount")).alias("largest"),
     )
-    totals = per_product.groupBy(header).agg(
+
+    def of_products(value: Column) -> Column:
+        return F.when(F.col("stock_code").isNotNull(), value)
+
+    largest_first = F.struct(-F.col("largest"), "stock_code")
+    return parts.groupBy(header).agg(
         F.min("invoice_time").alias("invoice_time"),
-        F.sum("lines").alias("line_count"),
-        F.count("*").alias("product_count"),
-        F.sum("units").alias("units"),
-        money_sum("amount").alias("invoice_amount"),
-        F.min_by("stock_code", F.struct(-F.col("largest"), "stock_code")).alias("top_stock_code"),
-    )
-    customers = trade.groupBy(header).agg(F.count_distinct("customer_id").alias("customer_count"))
-    return totals.join(customers, header).select(
-        *header,
-        "invoice_time",
-        "line_count",
-        "product_count",
-        "customer_count",
-        "units",
-        "invoice_amount",
-        "top_stock_code",
+        F.sum(of_products(F.col("lines"))).alias("line_count"),
+        F.count("stock_code").alias("product_count"),
+        F.count("customer_id").alias("customer_count"),
+        F.sum(of_products(F.col("units"))).alias("units"),
+        money_sum(of_products(F.col("amount"))).alias("invoice_amount"),
+        F.min(of_products(largest_first))["stock_code"].alias("top_stock_code"),
     )
 
 

@@ -294,3 +294,8 @@ LIVE_TABLES = (
 """Tables that only streams write."""
 
 TABLES = {spec.name: spec for spec in CORE_TABLES + SUPPORT_TABLES + DERIVED_TABLES + LIVE_TABLES}
+
+
+def linked_keys(link: str) -> list[str]:
+    """The names of the two hub key columns of a link table, in the order that its key hashes."""
+    return TABLES[link].columns[1:3]

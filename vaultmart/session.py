@@ -2,22 +2,23 @@
 
 from pyspark.sql import SparkSession
 
-# Applied only where the session's owner has not chosen a value.
+# Applied to any session in which its owner has not chosen a value. None of them changes a result.
 PREFERRED_SETTINGS = {
     # Split a join's hot partitions even when that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Cleaning and hashing are CPU-bound, so even a file of a few megabytes is worth splitting.
-    "spark.sql.files.openCostInBytes": "262144",
-    # Unlike the default INT96, this encoding has statistics that let scans skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Cleaning and hashing are CPU-bound, so even a few megabytes are worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "256k",
 }
 
-# Settings that Spark reads only when it starts.
+# Applied only to sessions that this library starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # A load runs several hundred distinct stages, and a stream repeats them in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Unlike the default INT96, this encoding has statistics that let scans skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

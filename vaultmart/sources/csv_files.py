@@ -8,7 +8,7 @@ are read as lines of text instead. They stay splittable, and parsing stays in th
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultmart.functions.amounts import count_sum, line_total
+from vaultmart.functions.amounts import LINE_TOTAL, count_sum
 from vaultmart.storage.scratch import materialize
 from vaultmart.storage.warehouse import Warehouse
 
@@ -112,7 +112,7 @@ def landed_records(judged: DataFrame) -> DataFrame:
     """The well-formed records of accepted files, as rows of the raw table."""
     return judged.where(F.col("is_record") & F.col("reason").isNull()).select(
         *HEADER_NAMES,
-        line_total().alias("total_amount"),
+        F.expr(LINE_TOTAL).alias("total_amount"),
         F.lit(None).cast("timestamp").alias("delivered_at"),
         "file_name",
     )
@@ -146,8 +146,10 @@ def landed_per_file(raw: DataFrame) -> DataFrame:
 def land_files(warehouse: Warehouse, folder: str, run_id: str) -> None:
     """Replace the raw table by the records below ``folder`` and quarantine what cannot land."""
     judged = judge_lines(read_lines(warehouse.spark, folder))
-    warehouse["landing_quarantine"].replace_partition(run_id, unusable_lines(judged))
-    warehouse["raw_retail"].replace(landed_records(judged))
+    warehouse.side_by_side(
+        lambda: warehouse["landing_quarantine"].replace_partition(run_id, unusable_lines(judged)),
+        lambda: warehouse["raw_retail"].replace(landed_records(judged)),
+    )
 
 
 def _headers(lines: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultmart.functions.amounts import MONEY, line_total
+from vaultmart.functions.amounts import LINE_TOTAL, MONEY
 from vaultmart.operators.selection import least_per_key
 from vaultmart.operators.validation import require_columns
 from vaultmart.schemas import HUB_BUSINESS_KEYS, NORMAL, RETURN, UNKNOWN_CUSTOMER
-from vaultmart.staging.rules import RAW_COLUMNS, is_staged
+from vaultmart.staging.rules import INVOICE_TIME, RAW_COLUMNS, is_staged
 
 CANCELLATION_MARK = "C"
 LINE_IDENTITY = HUB_BUSINESS_KEYS["invoice"]
@@ -24,18 +24,18 @@ def clean(raw: DataFrame) -> DataFrame:
     total is computed before the price is rounded.
     """
     require_columns(raw, RAW_COLUMNS)
-    is_return = F.col("invoice_no").startswith(CANCELLATION_MARK) | (F.col("quantity") < 0)
-    return raw.where(is_staged()).select(
-        F.replace("invoice_no", F.lit(CANCELLATION_MARK)).alias("invoice_no"),
+    is_return = f"startswith(invoice_no, '{CANCELLATION_MARK}') OR quantity < 0"
+    return raw.where(is_staged()).selectExpr(
+        f"replace(invoice_no, '{CANCELLATION_MARK}') AS invoice_no",
         "stock_code",
         "description",
         "quantity",
-        F.col("invoice_date").try_cast("timestamp").alias("invoice_date"),
-        F.col("unit_price").try_cast(MONEY).alias("unit_price"),
-        line_total().try_cast(MONEY).alias("total_amount"),
-        F.coalesce("customer_id", F.lit(UNKNOWN_CUSTOMER)).alias("customer_id"),
+        f"{INVOICE_TIME} AS invoice_date",
+        f"try_cast(unit_price AS {MONEY}) AS unit_price",
+        f"try_cast({LINE_TOTAL} AS {MONEY}) AS total_amount",
+        f"coalesce(customer_id, {UNKNOWN_CUSTOMER}) AS customer_id",
         "country",
-        F.when(is_return, RETURN).otherwise(NORMAL).alias("return_status"),
+        f"if({is_return}, '{RETURN}', '{NORMAL}') AS return_status",
         "delivered_at",
     )
 

@@ -11,7 +11,8 @@ from vaultmart.functions.keys import hash_key
 from vaultmart.runs import RECORD_SOURCE, run_id
 from vaultmart.schemas import HUB_BUSINESS_KEYS, LINE_KEY, LINKED_HUBS, TABLES, hub_key, link_key
 from vaultmart.staging.cleaning import clean, dedupe
-from vaultmart.staging.rules import enforce_contract, quarantined_lines
+from vaultmart.staging.rules import contract_report, quarantined_lines
+from vaultmart.storage.scratch import materialize
 from vaultmart.storage.warehouse import Warehouse
 
 
@@ -51,19 +52,37 @@ def load_psa(
     raw: DataFrame,
     run_time: datetime,
     *,
-    strict: bool = False,
     drop_duplicates: bool = False,
     record_source: str = RECORD_SOURCE,
 ) -> None:
     """Replace the PSA by the clean lines of ``raw`` and quarantine the others.
 
-    A ``strict`` load raises ``ContractError`` and leaves the PSA as it is if any line is rejected.
     ``drop_duplicates`` stages one row per invoice number, stock code and time.
     """
-    lines = clean(raw)
-    quarantine(warehouse, raw, run_time)
-    if strict:
-        enforce_contract(raw)
-    if drop_duplicates:
-        lines = dedupe(lines)
-    warehouse["psa"].replace(stage(lines, run_time, record_source))
+    lines = dedupe(clean(raw)) if drop_duplicates else clean(raw)
+    warehouse.side_by_side(
+        lambda: quarantine(warehouse, raw, run_time),
+        lambda: warehouse["psa"].replace(stage(lines, run_time, record_source)),
+    )
+
+
+def load_psa_if_valid(
+    warehouse: Warehouse,
+    raw: DataFrame,
+    run_time: datetime,
+    *,
+    drop_duplicates: bool = False,
+    record_source: str = RECORD_SOURCE,
+) -> DataFrame:
+    """The strict ``load_psa``: if any line would be rejected, the PSA stays as it is.
+
+    Either way, the lines at fault are quarantined and the ``contract_report`` is returned.
+    """
+    report = materialize(contract_report(raw))
+    if report.where(~F.col("passed")).isEmpty():
+        load_psa(
+            warehouse, raw, run_time, drop_duplicates=drop_duplicates, record_source=record_source
+        )
+    else:
+        quarantine(warehouse, raw, run_time)
+    return report

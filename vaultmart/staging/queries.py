@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultmart.runs import DEFAULT_RUN_TIME
 from vaultmart.sources.tables import read_raw_lines
-from vaultmart.staging import cleaning, psa, rules
+from vaultmart.staging import cleaning, psa
 from vaultmart.storage.warehouse import Warehouse
 
 
@@ -33,9 +33,12 @@ def psa_build(
     return warehouse.read("psa")
 
 
-def psa_contract_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the violations of each staging rule: the report on which a strict load stops."""
-    return rules.contract_report(read_raw_lines(spark, data_dir))
+def psa_contract_gate(
+    spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Stage the raw lines only if none breaks a rule, and report the violations of each rule."""
+    raw = read_raw_lines(spark, data_dir)
+    return psa.load_psa_if_valid(Warehouse.in_scratch(spark), raw, run_time)
 
 
 def psa_quarantine(

@@ -1,16 +1,13 @@
 """The staging contract: what a raw line must satisfy to enter the warehouse.
 
-Each rule is a named expression that is true for a row that breaks it and never null. Cleaning,
-the quarantine and the gate all use these same expressions, so their counts always add up.
+Each rule is a named SQL condition that is true for a row that breaks it. Cleaning, the quarantine
+and the gate all use these same conditions, so their counts always add up.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultmart.functions.amounts import fits_money, line_total
+from vaultmart.functions.amounts import LINE_TOTAL, MONEY_LIMIT
 from vaultmart.operators.frames import row_per_entry
 from vaultmart.operators.validation import ContractError, require_columns
 
@@ -28,39 +25,36 @@ RAW_COLUMNS = (
 
 # yyyy-MM-dd HH:mm:ss in the years 1900 to 2299.
 TIME_PATTERN = r"\A(19|2[0-2])\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
-
-
-def key_rules() -> dict[str, Column]:
-    """Rules whose breach *drops* a line: without these values it cannot be identified."""
-    return {
-        "null_invoice_date": F.col("invoice_date").isNull(),
-        "null_stock_code": F.col("stock_code").isNull(),
-    }
-
-
-def value_rules() -> dict[str, Column]:
-    """Rules whose breach *rejects* a line that was not dropped."""
-    time, price, total = F.col("invoice_date"), F.col("unit_price"), line_total()
-    return {
-        "bad_invoice_date": ~(time.rlike(TIME_PATTERN) & time.try_cast("timestamp").isNotNull()),
-        "bad_total_amount": total.isNotNull() & ~fits_money(total),
-        "bad_unit_price": price.isNotNull() & ~fits_money(price),
-        "negative_customer_id": F.zeroifnull("customer_id") < 0,
-        "null_country": F.col("country").isNull(),
-        "null_invoice_no": F.col("invoice_no").isNull(),
-        "null_quantity": F.col("quantity").isNull(),
-        "null_unit_price": price.isNull(),
-    }
+INVOICE_TIME = "try_cast(invoice_date AS timestamp)"
+
+KEY_RULES = {
+    "null_invoice_date": "invoice_date IS NULL",
+    "null_stock_code": "stock_code IS NULL",
+}
+"""Rules whose breach *drops* a line: without these values it cannot be identified."""
+
+VALUE_RULES = {
+    "bad_invoice_date": f"invoice_date NOT RLIKE r'{TIME_PATTERN}' OR {INVOICE_TIME} IS NULL",
+    # Spark orders NaN above all numbers, so these two catch it as well.
+    "bad_total_amount": f"abs({LINE_TOTAL}) >= {MONEY_LIMIT}D",
+    "bad_unit_price": f"abs(unit_price) >= {MONEY_LIMIT}D",
+    "negative_customer_id": "customer_id < 0",
+    "null_country": "country IS NULL",
+    "null_invoice_no": "invoice_no IS NULL",
+    "null_quantity": "quantity IS NULL",
+    "null_unit_price": "unit_price IS NULL",
+}
+"""Rules whose breach *rejects* a line that was not dropped."""
 
 
 def is_dropped() -> Column:
     """Whether a raw line breaks a key rule."""
-    return reduce(operator.or_, key_rules().values())
+    return _breaks_any(KEY_RULES)
 
 
 def is_staged() -> Column:
     """Whether a raw line breaks no rule at all."""
-    return ~reduce(operator.or_, value_rules().values(), is_dropped())
+    return ~_breaks_any(KEY_RULES | VALUE_RULES)
 
 
 def quarantined_lines(raw: DataFrame) -> DataFrame:
@@ -69,31 +63,34 @@ def quarantined_lines(raw: DataFrame) -> DataFrame:
     return raw.where(~is_staged()).select(
         *RAW_COLUMNS,
         F.when(dropped, "dropped").otherwise("rejected").alias("outcome"),
-        F.when(dropped, _broken(key_rules())).otherwise(_broken(value_rules())).alias("reasons"),
+        F.when(dropped, _broken(KEY_RULES)).otherwise(_broken(VALUE_RULES)).alias("reasons"),
     )
 
 
 def contract_report(raw: DataFrame) -> DataFrame:
     """Count, in one pass, the violations of each value rule among lines that are not dropped."""
     require_columns(raw, RAW_COLUMNS)
-    rules = value_rules()
     counts = raw.where(~is_dropped()).agg(
         F.count("*").alias("checked_rows"),
-        *[F.count_if(broken).alias(name) for name, broken in rules.items()],
+        *[F.count_if(F.expr(rule)).alias(name) for name, rule in VALUE_RULES.items()],
     )
-    per_rule = row_per_entry({name: F.col(name) for name in rules}, "rule_name", "violations")
+    per_rule = row_per_entry({name: F.col(name) for name in VALUE_RULES}, "rule_name", "violations")
     return counts.select("checked_rows", per_rule).select(
         "rule_name", "checked_rows", "violations", (F.col("violations") == 0).alias("passed")
     )
 
 
-def enforce_contract(raw: DataFrame) -> None:
-    """Raise ``ContractError`` if any line would be rejected."""
-    failed = contract_report(raw).where(~F.col("passed")).collect()
+def enforce_contract(report: DataFrame) -> None:
+    """Raise ``ContractError`` if a ``contract_report`` shows any violation."""
+    failed = report.where(~F.col("passed")).collect()
     if failed:
         found = ", ".join(f"{row.rule_name}: {row.violations}" for row in failed)
         raise ContractError(f"lines break the staging contract ({found})")
 
 
-def _broken(rules: dict[str, Column]) -> Column:
-    return F.concat_ws(",", *[F.when(rules[name], name) for name in sorted(rules)])
+def _breaks_any(rules: dict[str, str]) -> Column:
+    return F.expr(" OR ".join(f"({rule}) IS TRUE" for rule in rules.values()))
+
+
+def _broken(rules: dict[str, str]) -> Column:
+    return F.concat_ws(",", *[F.when(F.expr(rules[name]), name) for name in sorted(rules)])

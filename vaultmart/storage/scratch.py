@@ -53,7 +53,7 @@ def scratch_scope() -> Iterator[None]:
             folder.file_system.cancelDeleteOnExit(folder.location)
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into shared scratch space, and return them as a plain table scan.
 
     This cuts the lineage and survives lost executors. It also helps a later join twice: Spark
@@ -62,5 +62,15 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{new_scratch_folder(spark)}/rows"
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once for all jobs in the block. They keep their partitioning and lineage."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()

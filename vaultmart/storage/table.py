@@ -1,7 +1,8 @@
 """Parquet tables whose writes become visible all at once.
 
-Spark writes each change into a folder of its own. When that has succeeded, a small numbered
-version file lists the folders that now make up the table::
+Spark's own overwrite empties a table first and its append shows file by file, so a stopped job
+leaves readers a wrong table. Here Spark writes each change into a folder of its own, and when that
+has succeeded, a small numbered version file lists the folders that now make up the table::
 
     fact_sales/_versions/00000001.json
     fact_sales/write_id=5c0f.../sales_month=2023-11/part-00000.parquet
@@ -11,11 +12,9 @@ stopped write shows no rows, and a DataFrame keeps the content it had when it wa
 changed or removed. A table expects one writer at a time.
 """
 
-import dataclasses
-import hashlib
 import json
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -23,13 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultmart.operators.frames import no_rows
-from vaultmart.operators.validation import enforce_schema
+from vaultmart.operators.validation import ContractError, enforce_schema
 from vaultmart.schemas import TableSpec
-from vaultmart.storage.folders import Folder
+from vaultmart.storage.buckets import WRITE_ID, BucketedFiles
+from vaultmart.storage.folders import PARQUET_OPTIONS, Folder
 from vaultmart.storage.scratch import materialize
 
-WRITE_ID = "write_id"
-
 
 class Batch(NamedTuple):
     """One micro-batch of a named stream."""
@@ -44,10 +42,13 @@ class Version:
 
     number: int
     columns: str
-    buckets: int
+    buckets: int = 0
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
+    def successor(self, **changes: object) -> "Version":
+        return replace(self, number=self.number + 1, **changes)
+
 
 class Table:
     """A table at ``path`` with the columns that ``spec`` declares.
@@ -56,8 +57,6 @@ class Table:
     which makes it an exactly-once sink for ``foreachBatch``.
     """
 
-    buckets = 0
-
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, batch: Batch | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -68,24 +67,41 @@ class Table:
         """Create the table empty, unless it exists."""
         version = self.version()
         if version.number < 0:
-            self._publish(dataclasses.replace(version, number=0))
+            self.publish(version.successor())
+
+    def use_buckets(self, count: int) -> None:
+        """Store the table in ``count`` hash buckets, unless it has rows or buckets already.
+
+        From then on, rows with the same key must have the same value in the bucket column.
+        """
+        version = self.version()
+        if not version.folders and not version.buckets:
+            self.publish(version.successor(buckets=count))
 
     def version(self) -> Version:
         """The newest published state; its number is -1 while the table does not exist."""
         columns = self.spec.schema.simpleString()
         number = self.folder.count("_versions/*.json") - 1
         if number < 0:
-            return Version(number, columns, self.buckets)
+            return Version(number, columns)
         version = Version(**json.loads(self.folder.read_text(_version_file(number))))
         if version.columns != columns:
-            raise ValueError(f"{self.folder.path} holds {version.columns}, expected {columns}")
+            raise ContractError(f"{self.folder.path} holds {version.columns}, expected {columns}")
         return version
 
+    def publish(self, version: Version) -> None:
+        """Show a new state to readers. Raises ``FileExistsError`` if another writer was faster."""
+        self.folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
+
     def read(self) -> DataFrame:
         """The table's rows as they are now."""
         version = self.version()
         return self._rows(version, version.folders)
 
+    def partitions(self) -> list[str]:
+        """The sorted values of the partition column that have rows. No file is opened."""
+        return sorted({_folder_value(folder) for folder in self.version().folders})
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content."""
         self._change(lambda version: (rows, []))
@@ -96,11 +112,7 @@ class Table:
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows whose key the table lacks. Stored rows never change."""
-
-        def plan(version: Version) -> tuple[DataFrame, list[str]]:
-            return (self._missing(rows, version) if version.folders else rows), version.folders
-
-        self._change(plan)
+        self._change(lambda version: (self._missing(rows, version), version.folders))
 
     def replace_partition(self, value: str, rows: DataFrame) -> None:
         """Make ``rows``, which may be none, the content of one partition and keep the others."""
@@ -133,6 +145,13 @@ class Table:
 
         self._change(plan)
 
+    def compact(self) -> None:
+        """Rewrite the same rows into few files, after many small appends."""
+        partition = [self.spec.partition_by] if self.spec.partition_by else []
+        self._change(
+            lambda version: (self._rows(version, version.folders).hint("rebalance", *partition), [])
+        )
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, for a retention job to deal with."""
         used = {folder.split("/")[0] for folder in self.version().folders}
@@ -145,11 +164,9 @@ class Table:
         if self._has_taken_batch(version):
             return
         rows, kept = plan(version)
-        written = self._write(rows, uuid4().hex, version)
+        written = self._write(rows, version)
         batches = version.batches | (dict([self.batch]) if self.batch else {})
-        self._publish(
-            Version(version.number + 1, version.columns, version.buckets, kept + written, batches)
-        )
+        self.publish(version.successor(folders=kept + written, batches=batches))
 
     def _has_taken_batch(self, version: Version) -> bool:
         if self.batch is None:
@@ -162,91 +179,42 @@ class Table:
             )
         return self.batch.number == last
 
-    def _publish(self, version: Version) -> None:
-        text = json.dumps(dataclasses.asdict(version), indent=1)
-        self.folder.create_text(_version_file(version.number), text)
-
     def _rows(self, version: Version, folders: list[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.spec.schema)
-        return self._scan(version, folders).select(self.spec.columns)
-
-    def _scan(self, version: Version, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.spec.ddl}, {WRITE_ID} string")
-        paths = [f"{self.folder.path}/{folder}" for folder in folders]
-        return reader.option("basePath", self.folder.path).parquet(*paths)
-
-    def _write(self, rows: DataFrame, write_id: str, version: Version) -> list[str]:
         if version.buckets:
-            raise ValueError(f"{self.folder.path} is bucketed and must be opened with buckets.")
-        name, partition = f"{WRITE_ID}={write_id}", self.spec.partition_by
-        checked = enforce_schema(rows, self.spec.schema)
-        checked.write.parquet(f"{self.folder.path}/{name}", partitionBy=partition)
+            rows = self._bucketed(version).read([_folder_value(folder) for folder in folders])
+        else:
+            reader = self.spark.read.schema(f"{self.spec.ddl}, {WRITE_ID} string")
+            paths = [f"{self.folder.path}/{folder}" for folder in folders]
+            rows = reader.option("basePath", self.folder.path).parquet(*paths)
+        return rows.drop(WRITE_ID)
+
+    def _write(self, rows: DataFrame, version: Version) -> list[str]:
+        write_id, partition = uuid4().hex, self.spec.partition_by
+        name = f"{WRITE_ID}={write_id}"
+        if version.buckets:
+            # One file per bucket. Spark skips this shuffle if the rows are partitioned so already.
+            placed = rows.repartition(version.buckets, self.spec.bucket_by)
+            self._bucketed(version).write(enforce_schema(placed, self.spec.schema), write_id)
+            return [name]
+        writer = enforce_schema(rows, self.spec.schema).write.options(**PARQUET_OPTIONS)
+        writer.parquet(f"{self.folder.path}/{name}", partitionBy=partition)
         if not partition:
             return [name]
         return [f"{name}/{child}" for child in self.folder.names(f"{name}/{partition}=*")]
 
     def _missing(self, rows: DataFrame, version: Version) -> DataFrame:
-        return rows.join(self._rows(version, version.folders), list(self.spec.key), "left_anti")
-
-
-class BucketedTable(Table):
-    """A table stored in hash buckets, so that joins on the bucket column need no shuffle.
-
-    Spark knows about buckets only through its catalog, so the folder is registered there as an
-    external table with one partition per write. The bucket count is fixed when the table is
-    created. Rows with the same key must have the same value in the bucket column.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        spec: TableSpec,
-        buckets: int,
-        batch: Batch | None = None,
-    ):
-        super().__init__(spark, path, spec, batch)
-        self.buckets = buckets
-
-    def _register(self, version: Version) -> str:
-        if not version.buckets:
-            raise ValueError(f"{self.folder.path} has no buckets and must be opened without.")
-        place = hashlib.sha256(self.folder.path.encode()).hexdigest()[:16]
-        name = f"vaultmart_{self.spec.name}_{version.buckets}_{place}"
-        location = self.folder.path.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {name} ({self.spec.ddl}, {WRITE_ID} string)
-            USING parquet
-            PARTITIONED BY ({WRITE_ID})
-            CLUSTERED BY ({self.spec.bucket_by}) INTO {version.buckets} BUCKETS
-            LOCATION '{location}'"""
-        )
-        return name
-
-    def _scan(self, version: Version, folders: list[str]) -> DataFrame:
-        name = self._register(version)
-        write_ids = [_folder_value(folder) for folder in folders]
-        partitions = " ".join(f"PARTITION ({WRITE_ID} = '{write_id}')" for write_id in write_ids)
-        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
-        return self.spark.table(name).where(F.col(WRITE_ID).isin(write_ids))
-
-    def _write(self, rows: DataFrame, write_id: str, version: Version) -> list[str]:
-        name = self._register(version)
-        # One file per bucket. Spark skips this shuffle if the rows are partitioned so already.
-        placed = rows.repartition(version.buckets, self.spec.bucket_by)
-        checked = enforce_schema(placed, self.spec.schema)
-        checked.withColumn(WRITE_ID, F.lit(write_id)).write.insertInto(name)
-        return [f"{WRITE_ID}={write_id}"]
-
-    def _missing(self, rows: DataFrame, version: Version) -> DataFrame:
-        bucket_column = self.spec.bucket_by
-        if self.spec.key == (bucket_column,):
-            return super()._missing(rows, version)
-        # Narrowed down bucket by bucket first, the stored table stays out of the shuffle.
-        stored = self._rows(version, version.folders)
-        nearby = stored.join(rows.select(bucket_column), bucket_column, "left_semi")
-        return rows.join(nearby, list(self.spec.key), "left_anti")
+        if not version.folders:
+            return rows
+        stored, bucket_column = self._rows(version, version.folders), self.spec.bucket_by
+        if version.buckets and self.spec.key != (bucket_column,):
+            # Narrowed down bucket by bucket first, the stored table stays out of the shuffle.
+            stored = stored.join(rows.select(bucket_column), bucket_column, "left_semi")
+        return rows.join(stored, list(self.spec.key), "left_anti")
+
+    def _bucketed(self, version: Version) -> BucketedFiles:
+        return BucketedFiles(self.spark, self.folder.path, self.spec, version.buckets)
 
 
 def _version_file(number: int) -> str:

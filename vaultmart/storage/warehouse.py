@@ -4,6 +4,7 @@ import copy
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultmart.schemas import CORE_TABLES, SUPPORT_TABLES, TABLES
 from vaultmart.session import prepare
 from vaultmart.storage.scratch import new_scratch_folder
-from vaultmart.storage.table import Batch, BucketedTable, Table
+from vaultmart.storage.table import Batch, Table
 
 
 class Warehouse:
     """The tables at ``root``, addressed by name: ``warehouse["fact_sales"].read()``.
 
-    ``buckets`` is the bucket count that the line-level vault tables get when they are created.
-    It defaults to the cluster's core count; 0 stores them without buckets. ``parallel_writes`` is
-    how many independent tables are written at the same time.
+    ``buckets`` is the bucket count that the line-level vault tables get with their first load; by
+    default it follows the size of that load. ``parallel_writes`` is how many independent tables
+    are written at the same time.
     """
 
     def __init__(
@@ -27,21 +28,21 @@ class Warehouse:
     ):
         self.spark = prepare(spark)
         self.root = root.rstrip("/")
-        self.buckets = spark.sparkContext.defaultParallelism if buckets is None else buckets
+        self.buckets = buckets
         self.parallel_writes = parallel_writes
         self.batch: Batch | None = None
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession, buckets: int | None = None) -> "Warehouse":
+    def in_scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in shared scratch space, for results that need not outlive the run."""
-        return cls(spark, new_scratch_folder(spark), buckets)
+        return cls(spark, new_scratch_folder(spark))
 
     def __getitem__(self, name: str) -> Table:
         spec = TABLES[name]
-        path = f"{self.root}/{spec.layer}/{name}"
-        if spec.bucket_by and self.buckets:
-            return BucketedTable(self.spark, path, spec, self.buckets, self.batch)
-        return Table(self.spark, path, spec, self.batch)
+        return Table(self.spark, f"{self.root}/{spec.layer}/{name}", spec, self.batch)
+
+    def __contains__(self, name: str) -> bool:
+        return self[name].version().number >= 0
 
     def read(self, name: str) -> DataFrame:
         """The rows that a table holds now."""
@@ -54,7 +55,8 @@ class Warehouse:
     def register_views(self) -> None:
         """Offer the present content of every table to Spark SQL as a temporary view."""
         for name in TABLES:
-            self.read(name).createOrReplaceTempView(name)
+            if name in self:
+                self.read(name).createOrReplaceTempView(name)
 
     def for_batch(self, batch: Batch) -> "Warehouse":
         """This warehouse with tables that take the write of a stream's batch exactly once."""
@@ -62,19 +64,23 @@ class Warehouse:
         guarded.batch = batch
         return guarded
 
-    def for_each[T](self, items: Iterable[T], write: Callable[[T], None]) -> None:
-        """Run one independent write per item, side by side, and raise the first failure.
+    def side_by_side(self, *writes: Callable[[], object]) -> None:
+        """Run independent writes at the same time, wait for all and raise the first failure.
 
         Small tables cannot fill a cluster on their own, so their jobs overlap with the others.
         """
-        if self.parallel_writes == 1:
-            for item in items:
-                write(item)
+        if self.parallel_writes == 1 or len(writes) == 1:
+            for write in writes:
+                write()
             return
         with ThreadPoolExecutor(self.parallel_writes) as pool:
             jobs = [
-                pool.submit(copy_context().run, inheritable_thread_target(self.spark)(write), item)
-                for item in items
+                pool.submit(copy_context().run, inheritable_thread_target(self.spark)(write))
+                for write in writes
             ]
         for job in jobs:
             job.result()
+
+    def for_each[T](self, items: Iterable[T], write: Callable[[T], object]) -> None:
+        """Run one write per item, ``side_by_side``."""
+        self.side_by_side(*[partial(write, item) for item in items])

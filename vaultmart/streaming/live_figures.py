@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions.amounts import money_sum, ratio
+from vaultmart.operators.selection import with_keys_of
 from vaultmart.operators.temporal import join_trailing_min
 from vaultmart.reports.returns import PURCHASE
 from vaultmart.schemas import RETURN, TABLES
@@ -79,10 +80,9 @@ def flag_unmatched_returns(
     """
     second = F.unix_seconds("invoice_date").alias("second")
     returns = fresh.where((F.col("return_status") == RETURN) & is_known_customer())
-    purchases = (
-        fresh.unionByName(passed_since(warehouse, returns, period))
-        .where(is_known_sale())
-        .select(*PURCHASE, second, F.col("delivered_at").alias("known_since"))
+    sales = fresh.unionByName(passed_since(warehouse, returns, period)).where(is_known_sale())
+    purchases = with_keys_of(sales, returns, PURCHASE).select(
+        *PURCHASE, second, F.col("delivered_at").alias("known_since")
     )
     judged = join_trailing_min(
         returns.select("*", second),

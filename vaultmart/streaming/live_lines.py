@@ -36,20 +36,15 @@ def start_live_lines(
     Each of the ``followers`` (see ``live_figures``) is given the new lines of every batch.
     """
 
-    def pass_on(target: Warehouse, raw: DataFrame) -> None:
+    def sort_out(target: Warehouse, raw: DataFrame) -> None:
         lines = clean(raw)
         too_late = F.col("delivered_at") > F.col("invoice_date") + max_delay
-        target["late_lines"].append(lines.where(too_late))
+        target.side_by_side(
+            lambda: _pass_on(target, lines.where(~too_late), followers),
+            lambda: target["late_lines"].append(lines.where(too_late)),
+        )
 
-        timely = lines.where(~too_late)
-        firsts = least_per_key(timely, LINE_IDENTITY, ["delivered_at", *duplicate_order()])
-        fresh = firsts.join(passed_since(target, timely), list(LINE_IDENTITY), "left_anti")
-        if followers:
-            fresh = materialize(fresh)
-            target.for_each(followers, lambda follow: follow(target, fresh))
-        target["live_lines"].append(fresh.withColumn("invoice_month", month_of("invoice_date")))
-
-    return start_stream(warehouse, "live_lines", read_deliveries(warehouse, inbox), pass_on, every)
+    return start_stream(warehouse, "live_lines", read_deliveries(warehouse, inbox), sort_out, every)
 
 
 def passed_since(
@@ -59,3 +54,13 @@ def passed_since(
     first_month = lines.agg(month_of(F.min("invoice_date") - margin)).first()[0]
     passed = warehouse.read("live_lines")
     return passed.where(F.col("invoice_month") >= first_month).drop("invoice_month")
+
+
+def _pass_on(warehouse: Warehouse, timely: DataFrame, followers: Sequence[BatchWriter]) -> None:
+    firsts = least_per_key(timely, LINE_IDENTITY, ["delivered_at", *duplicate_order()])
+    fresh = firsts.join(passed_since(warehouse, timely), list(LINE_IDENTITY), "left_anti")
+    if followers:
+        fresh = materialize(fresh)
+        warehouse.for_each(followers, lambda follow: follow(warehouse, fresh))
+    # Last, because after this write a repeat of the batch finds no fresh line.
+    warehouse["live_lines"].append(fresh.withColumn("invoice_month", month_of("invoice_date")))

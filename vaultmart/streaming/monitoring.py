@@ -27,19 +27,16 @@ def start_feed_gauges(
     every: str | None = None,
     limits: AnomalyLimits = DEFAULT_LIMITS,
 ) -> StreamingQuery:
-    """After each delivery, append the quality gauges over everything delivered so far."""
-    # A delivery is complete within its batch, so its counts are emitted once and then forgotten.
-    per_delivery = (
-        clean(read_deliveries(warehouse, inbox))
-        .withWatermark("delivered_at", "0 seconds")
-        .groupBy("delivered_at")
-        .agg(
-            F.count("*").alias("staged_rows"),
-            F.count_if(~is_known_customer()).alias("unknown_rows"),
-            *limits.counts(is_known_sale()),
-        )
-    )
-    return start_stream(warehouse, "feed_gauges", per_delivery, _append_gauges, every, "update")
+    """After each delivery, append the quality gauges over everything delivered so far.
+
+    A delivery is complete within its batch, so the newest stored row is all the state there is.
+    """
+
+    def append(target: Warehouse, raw: DataFrame) -> None:
+        table = target["feed_gauges"]
+        table.append(_running_gauges(clean(raw), table.read(), limits))
+
+    return start_stream(warehouse, "feed_gauges", read_deliveries(warehouse, inbox), append, every)
 
 
 def start_anomaly_alerts(
@@ -90,18 +87,20 @@ def start_anomaly_alerts(
     return start_stream(warehouse, "anomaly_alerts", alerts, append, every)
 
 
-def _append_gauges(warehouse: Warehouse, deliveries: DataFrame) -> None:
-    counts = materialize(deliveries)
-    if counts.isEmpty():
-        return
-    before = warehouse.read("feed_gauges").agg(*map(F.max, COUNTERS)).first()
+def _running_gauges(lines: DataFrame, earlier: DataFrame, limits: AnomalyLimits) -> DataFrame:
+    counts = lines.groupBy("delivered_at").agg(
+        F.count("*").alias("staged_rows"),
+        F.count_if(~is_known_customer()).alias("unknown_rows"),
+        *limits.counts(is_known_sale()),
+    )
+    before = earlier.agg(*map(F.max, COUNTERS)).first()
     # One row per delivery of this batch.
     so_far = Window.orderBy("delivered_at")
     totals = counts.withColumns(
         {name: F.sum(name).over(so_far) + (start or 0) for name, start in zip(COUNTERS, before)}
     )
     missing = ratio("unknown_rows", F.col("staged_rows") - F.col("unknown_rows"))
-    warehouse["feed_gauges"].append(totals.withColumn("missing_customer_id_ratio", missing))
+    return totals.withColumn("missing_customer_id_ratio", missing)
 
 
 def _throttle(quiet_period: timedelta) -> Callable:

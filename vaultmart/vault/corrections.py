@@ -1,7 +1,7 @@
 """Lines that were sent again with other values.
 
 The invoice satellite keeps what it saw first. This module shows what it ignored, and keeps a
-second table in which the latest delivery wins. Both take cleaned lines with their line key.
+second table in which the latest delivery wins. Both take cleaned lines.
 """
 
 from pyspark.sql import DataFrame
@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from vaultmart.functions.amounts import MONEY_SUM
 from vaultmart.functions.dates import month_of, newest_first
+from vaultmart.functions.keys import hash_key
 from vaultmart.operators.selection import least_per_key, only_repeated
 from vaultmart.schemas import LINE_KEY, LINE_VALUES
+from vaultmart.staging.cleaning import LINE_TEXT, with_line_text
+from vaultmart.staging.psa import with_hash_keys
 from vaultmart.storage.scratch import materialize
 from vaultmart.storage.warehouse import Warehouse
 
@@ -18,17 +21,17 @@ from vaultmart.storage.warehouse import Warehouse
 def ignored_corrections(lines: DataFrame) -> DataFrame:
     """One row per line and later delivery whose values differ from those of its first delivery."""
     offers = materialize(
-        only_repeated(lines, LINE_KEY)
-        .groupBy(LINE_KEY, "delivered_at")
+        only_repeated(with_line_text(lines), LINE_TEXT)
+        .groupBy(*LINE_TEXT, "delivered_at")
         .agg(F.min(F.struct(*LINE_VALUES)).alias("offered"))
     )
-    first_offers = offers.groupBy(LINE_KEY).agg(F.min_by("offered", "delivered_at").alias("kept"))
+    first_offers = offers.groupBy(LINE_TEXT).agg(F.min_by("offered", "delivered_at").alias("kept"))
     kept, offered = F.col("kept"), F.col("offered")
     return (
-        offers.join(materialize(first_offers), LINE_KEY)
+        offers.join(materialize(first_offers), LINE_TEXT)
         .where(offered != kept)
         .select(
-            LINE_KEY,
+            hash_key(*LINE_TEXT).alias(LINE_KEY),
             "delivered_at",
             kept["quantity"].alias("kept_quantity"),
             offered["quantity"].alias("offered_quantity"),
@@ -47,7 +50,7 @@ def merge_current_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     The latest delivery of a line wins wherever it comes from, so deliveries may be merged in any
     order and any number of times.
     """
-    incoming = lines.select(
+    incoming = with_hash_keys(lines).select(
         LINE_KEY, *LINE_VALUES, "delivered_at", month_of("invoice_date").alias("invoice_month")
     )
 

@@ -6,18 +6,19 @@ be repeated. Staged rows may carry several load times. The result is then the sa
 been loaded on its own, in time order, which is how backfills and streams use this module.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmart.functions.dates import day_of_week, newest_first
-from vaultmart.operators.frames import union_all
+from vaultmart.operators.frames import listing, union_all
 from vaultmart.operators.selection import least_per_key
 from vaultmart.schemas import LINE_KEY, LINE_VALUES, TABLES, VAULT_TABLES
 from vaultmart.staging.cleaning import LINE_IDENTITY
 from vaultmart.staging.psa import with_hash_keys
+from vaultmart.storage.buckets import bucket_count_for
+from vaultmart.storage.scratch import cached, materialize
 from vaultmart.storage.warehouse import Warehouse
 
 ALL_TABLES = tuple(spec.name for spec in VAULT_TABLES)
@@ -26,8 +27,9 @@ LINE_TABLES = tuple(spec.name for spec in VAULT_TABLES if spec.bucket_by)
 
 LOAD_COLUMNS = ("load_datetime", "record_source")
 
-# The staged columns of which a table takes each combination once.
+# The staged columns that stand for the key of each table.
 _GRAINS = {
+    "hub_invoice": (LINE_KEY,),
     "hub_product": ("stock_code",),
     "hub_customer": ("customer_id",),
     "hub_time": ("invoice_date",),
@@ -37,19 +39,49 @@ _GRAINS = {
     "link_invoice_time": (LINE_KEY, "invoice_date"),
     "link_invoice_country": (LINE_KEY, "country"),
     "link_customer_country": ("customer_id", "country"),
+    "sat_invoice": (LINE_KEY,),
+    "sat_product": ("stock_code",),
+    "sat_time": ("invoice_date",),
 }
 
 
 def load_vault(warehouse: Warehouse, staged: DataFrame, tables: Sequence[str] = ALL_TABLES) -> None:
     """Append to each table the keys that it lacks. ``staged`` holds PSA rows of one source."""
-    worth_sharing = len(set(tables) & set(LINE_TABLES)) > 1
-    with _bucketed(warehouse, staged) if worth_sharing else nullcontext(staged) as lines:
+    line_tables = [table for table in tables if table in LINE_TABLES]
+    buckets = _settle_buckets(warehouse, staged, line_tables) if line_tables else 0
+    if len(line_tables) > 1:
+        with cached(_in_buckets(staged, buckets)) as lines:
+            _append(warehouse, tables, staged, lines)
+    else:
+        _append(warehouse, tables, staged, staged)
 
-        def load(table: str) -> None:
-            source = staged if "description" in TABLES[table].columns else lines
-            warehouse[table].append_missing(offered_rows(source, table))
 
-        warehouse.for_each(tables, load)
+def load_line_tables(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """Load the ``LINE_TABLES`` and account for the distinct keys of each.
+
+    ``keys_before`` and ``keys_after`` are read from the table. ``keys_added`` and ``keys_skipped``
+    split the staged keys into those that it lacked and those that it had.
+    """
+
+    def stored_keys() -> dict[str, DataFrame]:
+        return {table: warehouse.read(table).select(*TABLES[table].key) for table in LINE_TABLES}
+
+    before = _count_distinct(stored_keys(), "keys_before")
+    with cached(_in_buckets(staged, _settle_buckets(warehouse, staged, LINE_TABLES))) as lines:
+        _append(warehouse, LINE_TABLES, staged, lines)
+        staged_keys = {table: lines.select(*_GRAINS[table]) for table in LINE_TABLES}
+        offered = materialize(_count_distinct(staged_keys, "keys_offered"))
+    after = _count_distinct(stored_keys(), "keys_after")
+
+    added = F.col("keys_after") - F.col("keys_before")
+    counts = before.join(offered, "table_name").join(after, "table_name")
+    return counts.select(
+        "table_name",
+        "keys_before",
+        (F.col("keys_offered") - added).alias("keys_skipped"),
+        added.alias("keys_added"),
+        "keys_after",
+    )
 
 
 def offered_rows(staged: DataFrame, table: str) -> DataFrame:
@@ -94,23 +126,46 @@ def keys_per_load(warehouse: Warehouse) -> DataFrame:
     return keys.groupBy("table_name", "load_datetime").agg(F.count("*").alias("keys_added"))
 
 
-@contextmanager
-def _bucketed(warehouse: Warehouse, staged: DataFrame) -> Iterator[DataFrame]:
-    """The distinct staged lines, partitioned once like the line tables and kept for all of them.
+def _settle_buckets(warehouse: Warehouse, staged: DataFrame, tables: Sequence[str]) -> int:
+    """The bucket count that all line tables share. The first load of any of them decides it."""
+    in_use = max(warehouse[table].version().buckets for table in LINE_TABLES)
+    buckets = in_use or warehouse.buckets or bucket_count_for(staged)
+    warehouse.for_each(tables, lambda table: warehouse[table].use_buckets(buckets))
+    return buckets
 
-    Copies are merged before the rows are sent to their bucket, so a line that was sent very often
-    does not overload one.
+
+def _in_buckets(staged: DataFrame, buckets: int) -> DataFrame:
+    """All that the line tables need of the staged rows, partitioned as they are.
+
+    Only the first offer of a line per customer and country can reach the vault. The others are
+    left out before the rows go to their bucket, so a line that was sent very often overloads none.
     """
-    lines = staged.select(
-        LINE_KEY, *LINE_IDENTITY, "customer_id", "country", *LINE_VALUES, *LOAD_COLUMNS
-    ).distinct()
-    buckets = warehouse["hub_invoice"].version().buckets
-    lines = lines.repartition(buckets, LINE_KEY) if buckets else lines.repartition(LINE_KEY)
-    try:
-        lines.persist().count()
-        yield lines
-    finally:
-        lines.unpersist()
+    variant = [LINE_KEY, *LINE_IDENTITY, "customer_id", "country", "record_source"]
+    offer = ["load_datetime", *LINE_VALUES]
+    firsts = least_per_key(staged.select(*variant, *offer), variant, offer)
+    return firsts.repartition(buckets, LINE_KEY)
+
+
+def _append(
+    warehouse: Warehouse, tables: Sequence[str], staged: DataFrame, lines: DataFrame
+) -> None:
+    """Load ``tables`` from ``lines``, which may lack the descriptions that ``staged`` has."""
+
+    def load(table: str) -> None:
+        source = staged if "description" in TABLES[table].columns else lines
+        warehouse[table].append_missing(offered_rows(source, table))
+
+    warehouse.for_each(tables, load)
+
+
+def _count_distinct(keys: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """The number of distinct rows of each frame, by ``table_name``."""
+    found = union_all(
+        rows.distinct().select(F.lit(table).alias("table_name"), F.lit(True).alias("found"))
+        for table, rows in keys.items()
+    )
+    every_table = listing(found.sparkSession, "table_name", list(keys))
+    return union_all([found, every_table]).groupBy("table_name").agg(F.count("found").alias(name))
 
 
 def _first_seen(staged: DataFrame, *columns: str) -> DataFrame:

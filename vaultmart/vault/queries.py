@@ -5,12 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultmart.data_folder import DataFolder
+from vaultmart.data_folder import read_clean_lines, scratch_vault
 from vaultmart.operators.frames import union_all
 from vaultmart.runs import DEFAULT_RUN_TIME, split_by_delivery
 from vaultmart.schemas import HUBS, LINKS
 from vaultmart.sources.tables import STORED_VAULT_NAMES, read_stored, read_stored_vault
-from vaultmart.staging.psa import with_hash_keys
+from vaultmart.staging.psa import stage
 from vaultmart.storage.warehouse import Warehouse
 from vaultmart.vault import audit, corrections, history, loading, same_as, satellites
 
@@ -21,7 +21,7 @@ def vault_load_hubs(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Load the five hubs and list their rows together, with the business keys as text."""
-    warehouse = DataFolder(spark, data_dir).vault([hub.name for hub in HUBS], run_time)
+    warehouse = scratch_vault(spark, data_dir, [hub.name for hub in HUBS], run_time)
     return union_all(
         warehouse.read(hub.name).select(
             F.lit(hub.name).alias("hub_name"),
@@ -37,7 +37,7 @@ def vault_load_links(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Load the five links and list their rows together."""
-    warehouse = DataFolder(spark, data_dir).vault([link.name for link in LINKS], run_time)
+    warehouse = scratch_vault(spark, data_dir, [link.name for link in LINKS], run_time)
     return union_all(
         warehouse.read(link.name)
         .toDF("link_hash_key", "first_hub_key", "second_hub_key", *loading.LOAD_COLUMNS)
@@ -50,45 +50,42 @@ def sat_invoice(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Load the invoice satellite: one quantity, price, amount and status per line."""
-    return DataFolder(spark, data_dir).vault(["sat_invoice"], run_time).read("sat_invoice")
+    return scratch_vault(spark, data_dir, ["sat_invoice"], run_time).read("sat_invoice")
 
 
 def sat_product(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Load the product satellite: the most recently used description of each product."""
-    return DataFolder(spark, data_dir).vault(["sat_product"], run_time).read("sat_product")
+    return scratch_vault(spark, data_dir, ["sat_product"], run_time).read("sat_product")
 
 
 def sat_time(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Load the time satellite: date, year, month and weekday of each invoice time."""
-    return DataFolder(spark, data_dir).vault(["sat_time"], run_time).read("sat_time")
+    return scratch_vault(spark, data_dir, ["sat_time"], run_time).read("sat_time")
 
 
 def vault_backfill_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole vault in one go, as if delivery by delivery; return the invoice satellite."""
-    return DataFolder(spark, data_dir).vault(loading.ALL_TABLES, None).read("sat_invoice")
+    return scratch_vault(spark, data_dir, loading.ALL_TABLES, None).read("sat_invoice")
 
 
 def vault_append_new(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Load the lines into a copy of the stored vault, and count the keys skipped and added."""
-    stored = read_stored_vault(spark, data_dir)
-    staged = DataFolder(spark, data_dir).staged(run_time)
-    # No buckets: they rely on a link key telling its line, and stored link keys may be wrong.
-    warehouse = Warehouse.in_scratch(spark, buckets=0)
+    stored, warehouse = read_stored_vault(spark, data_dir), Warehouse.in_scratch(spark)
     warehouse.for_each(stored, lambda table: warehouse[table].replace(stored[table]))
-    loading.load_vault(warehouse, staged, list(stored))
-    balance = audit.key_balance(stored, staged, {table: warehouse.read(table) for table in stored})
+    staged = stage(read_clean_lines(spark, data_dir), run_time)
+    balance = loading.load_line_tables(warehouse, staged)
     return balance.replace(STORED_VAULT_NAMES, subset="table_name")
 
 
 def satellite_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a copy of the stored invoice satellite to the newest write of each version."""
-    table = Warehouse.in_scratch(spark, buckets=0)["sat_invoice"]
+    table = Warehouse.in_scratch(spark)["sat_invoice"]
     table.replace(read_stored(spark, data_dir, "sat_invoice"))
     return satellites.compact(table)
 
@@ -101,20 +98,19 @@ def vault_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the line keys under which different lines, values, customers or countries were sent."""
-    return audit.line_key_conflicts(with_hash_keys(DataFolder(spark, data_dir).lines))
+    return audit.line_key_conflicts(read_clean_lines(spark, data_dir))
 
 
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """List later deliveries that changed a line, which the insert-once satellite never shows."""
-    return corrections.ignored_corrections(with_hash_keys(DataFolder(spark, data_dir).lines))
+    return corrections.ignored_corrections(read_clean_lines(spark, data_dir))
 
 
 def merge_corrected_lines(
     spark: SparkSession, data_dir: str, merge_from: datetime = DEFAULT_MERGE_TIME
 ) -> DataFrame:
     """Merge the deliveries from ``merge_from`` on into the current lines of the earlier ones."""
-    lines = with_hash_keys(DataFolder(spark, data_dir).lines)
-    earlier, later = split_by_delivery(lines, merge_from)
+    earlier, later = split_by_delivery(read_clean_lines(spark, data_dir), merge_from)
     warehouse = Warehouse.in_scratch(spark)
     corrections.merge_current_lines(warehouse, earlier)
     before = warehouse.read("current_lines")
@@ -125,7 +121,7 @@ def merge_corrected_lines(
 def sat_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every version of every product description, with its hash and validity."""
     table = Warehouse.in_scratch(spark)["sat_product_history"]
-    table.replace(history.description_versions(DataFolder(spark, data_dir).lines))
+    table.replace(history.description_versions(read_clean_lines(spark, data_dir)))
     return table.read()
 
 
@@ -133,20 +129,20 @@ def product_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each product's description and last price as known at the start of every month."""
     versions = sat_product_history(spark, data_dir)
     table = Warehouse.in_scratch(spark)["product_point_in_time"]
-    table.replace(history.monthly_product_snapshots(DataFolder(spark, data_dir).lines, versions))
+    table.replace(history.monthly_product_snapshots(read_clean_lines(spark, data_dir), versions))
     return table.read()
 
 
 def customer_country_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each customer's history into periods with one billing country."""
-    return history.country_periods(DataFolder(spark, data_dir).lines)
+    return history.country_periods(read_clean_lines(spark, data_dir))
 
 
 def product_relisting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the stock codes that shared names connect: one product under several codes."""
-    return same_as.relisted_products(DataFolder(spark, data_dir).lines)
+    return same_as.relisted_products(read_clean_lines(spark, data_dir))
 
 
 def customer_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that shared invoice lines connect: one customer under several ids."""
-    return same_as.linked_accounts(with_hash_keys(DataFolder(spark, data_dir).lines))
+    return same_as.linked_accounts(read_clean_lines(spark, data_dir))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from vaultmart.operators.graphs import connected_groups
 from vaultmart.operators.selection import only_repeated
-from vaultmart.schemas import LINE_KEY, NORMAL
-from vaultmart.staging.cleaning import is_known_customer
+from vaultmart.schemas import NORMAL
+from vaultmart.staging.cleaning import LINE_TEXT, is_known_customer, with_line_text
 from vaultmart.storage.scratch import materialize
 
 
@@ -19,19 +19,18 @@ def relisted_products(lines: DataFrame) -> DataFrame:
     would tie unrelated products together. Names are compared without outer spaces or ASCII case.
     """
     is_priced_sale = (F.col("return_status") == NORMAL) & (F.col("unit_price") > 0)
-    described = materialize(
-        lines.select("stock_code", F.when(is_priced_sale, F.col("description")).alias("name"))
-        .distinct()
-    )
+    typed_name = F.when(is_priced_sale, F.col("description")).alias("name")
+    described = materialize(lines.select("stock_code", typed_name).distinct())
     name = F.translate(F.trim("name"), string.ascii_lowercase, string.ascii_uppercase)
     names = described.withColumn("name", name).where(F.col("name") != "")
-    groups = connected_groups(described.select("stock_code").distinct(), names, "stock_code", "name")
+    codes = described.select("stock_code").distinct()
+    groups = connected_groups(codes, names, "stock_code", "name")
     return groups.withColumnRenamed("group", "group_code")
 
 
-def linked_accounts(staged: DataFrame) -> DataFrame:
-    """Group the known customers to whom the same invoice line was billed."""
-    known = staged.where(is_known_customer())
-    customers = known.select("customer_id").distinct()
-    groups = connected_groups(customers, only_repeated(known, LINE_KEY), "customer_id", LINE_KEY)
+def linked_accounts(lines: DataFrame) -> DataFrame:
+    """Group the known customers of cleaned lines to whom the same invoice line was billed."""
+    known = with_line_text(lines.where(is_known_customer()))
+    billed = only_repeated(known, LINE_TEXT).withColumn("line", F.struct(*LINE_TEXT))
+    groups = connected_groups(known.select("customer_id").distinct(), billed, "customer_id", "line")
     return groups.withColumnRenamed("group", "group_id")
