@@ -3,21 +3,21 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Start and length of the five groups of hex digits in a UUID.
-UUID_GROUPS = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
+UUID_DIGITS = 32
+UUID_DASH_POSITIONS = (9, 14, 19, 24)
 
 
 def hash_key(*parts: str) -> Column:
     """The first 16 bytes of the SHA-256 of some columns or SQL expressions, as a dashed UUID.
 
     Their texts are joined without a separator, so ("1", "12") and ("11", "2") share a key.
-    A null part counts as empty text. Use the key in a projection, where Spark computes the digest
-    once for all five groups.
+    A null part counts as empty text.
     """
     texts = ", ".join(f"string({part})" for part in parts)
     # Cutting bytes is cheaper than cutting text, which has to be scanned for character bounds.
-    digits = f"binary(sha2(concat_ws('', {texts}), 256))"
-    groups = [f"substr({digits}, {start}, {length})" for start, length in UUID_GROUPS]
-    dashed = ", binary('-'), ".join(groups)
+    key = f"substr(binary(sha2(concat_ws('', {texts}), 256)), 1, {UUID_DIGITS})"
+    # Inserting the dashes names the digest once. Five substrings could compute it five times.
+    for position in UUID_DASH_POSITIONS:
+        key = f"overlay({key}, binary('-'), {position}, 0)"
     # Known to be non-null, the key is not computed a second time for the null check of a join.
-    return F.expr(f"coalesce(string(concat({dashed})), '')")
+    return F.expr(f"coalesce(string({key}), '')")

@@ -4,7 +4,7 @@ They have the ``COLUMNS`` below and come either from a stored star schema or str
 lines. For the same lines both ways give the same rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmart.functions.dates import month_of
@@ -71,11 +71,12 @@ def from_raw(raw: DataFrame, probe: HotKeyProbe = DEFAULT_PROBE) -> DataFrame:
     each line together. A line that was sent too often for that is found by the ``probe`` and put
     together by joins instead.
     """
-    sendings = _sendings(raw)
-    hot = probe.hot_keys(_sendings(probe.sample(raw)), LINE_TEXT)
-    if hot is None:
-        rows = _combine_in_place(sendings)
+    sendings, sample = _sendings(raw), _sendings(probe.sample(raw))
+    if probe.hot_keys(sample, ["invoice_date"]).isEmpty():
+        # With no crowded second, whole invoices can stay together, which later steps profit from.
+        rows = _combine_in_place(sendings.repartition("invoice_date"))
     else:
+        hot = materialize(probe.hot_keys(sample, LINE_TEXT))
         rows = _combine_in_place(sendings.join(hot, LINE_TEXT, "left_anti")).unionByName(
             _combine_by_joins(sendings.join(hot, LINE_TEXT, "left_semi"))
         )
@@ -112,18 +113,19 @@ def _sendings(raw: DataFrame) -> DataFrame:
 
 def _combine_in_place(sendings: DataFrame) -> DataFrame:
     def each(field: str) -> Column:
-        sent = f"variants.{field}"
-        return F.expr(f"explode(if(size(variants) = 1, {sent}, array_distinct({sent})))")
-
-    variants = F.collect_set(F.struct(*LINE_VALUES, "cut", "customer_id", "country"))
-    return _combinations(
-        sendings.groupBy(LINE_TEXT)
-        .agg(variants.alias("variants"))
+        sent = f"sent.{field}"
+        return F.expr(f"explode(if(size(sent) = 1, {sent}, array_distinct({sent})))")
+
+    by_values = Window.partitionBy("invoice_date", "number_and_code").orderBy(*LINE_VALUES)
+    whole_line = by_values.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sent = F.collect_list(F.struct("cut", "customer_id", "country")).over(whole_line)
+    rows = (
+        sendings.withColumns({"place": F.row_number().over(by_values), "sent": sent})
+        .where(F.col("place") == 1)
         .withColumn("customer_id", each("customer_id"))
         .withColumn("country", each("country"))
-        .withColumn("winner", F.array_min("variants")),
-        each("cut"),
     )
+    return _with_cuts(rows, each("cut"))
 
 
 def _combine_by_joins(sendings: DataFrame) -> DataFrame:
@@ -139,14 +141,13 @@ def _combine_by_joins(sendings: DataFrame) -> DataFrame:
     for party in ("country", "customer_id"):
         sent = variants.select(*LINE_TEXT, party).distinct()
         rows = materialize(rows).join(materialize(sent), LINE_TEXT)
-    return _combinations(rows, F.explode("cuts"))
+    return _with_cuts(rows.select("*", "winner.*"), F.explode("cuts"))
 
 
-def _combinations(rows: DataFrame, each_cut: Column) -> DataFrame:
-    """Pair every invoice number of a line with every stock code, and unpack its ``winner``."""
-    values = [f"winner.{name}" for name in LINE_VALUES]
+def _with_cuts(rows: DataFrame, each_cut: Column) -> DataFrame:
+    """Combine every invoice number of a line with every stock code. Nearly all lines have one."""
     return (
         rows.withColumn("number_cut", each_cut)
         .withColumn("code_cut", each_cut)
-        .select(*LINE_TEXT, *values, "number_cut", "code_cut", "customer_id", "country")
+        .select(*LINE_TEXT, *LINE_VALUES, "number_cut", "code_cut", "customer_id", "country")
     )

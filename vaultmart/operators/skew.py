@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmart.storage.scratch import materialize
-
 
 @dataclass(frozen=True)
 class HotKeyProbe:
@@ -24,10 +22,9 @@ class HotKeyProbe:
         """The rows to judge by. Take them early, so that only they go through costly steps."""
         return rows.sample(self.rate, seed=0)
 
-    def hot_keys(self, sample: DataFrame, key: Sequence[str]) -> DataFrame | None:
-        """The hot keys as a table, or None if there are none."""
-        hot = sample.groupBy(*key).count().where(F.col("count") >= self.min_hits).drop("count")
-        return None if hot.isEmpty() else materialize(hot)
+    def hot_keys(self, sample: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The values of ``key`` that the sample shows to be hot."""
+        return sample.groupBy(*key).count().where(F.col("count") >= self.min_hits).drop("count")
 
 
 DEFAULT_PROBE = HotKeyProbe()

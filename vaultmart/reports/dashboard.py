@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from vaultmart.functions.amounts import MONEY_SUM, money_sum, ratio
 from vaultmart.functions.dates import date_literal
-from vaultmart.operators.ordered import running_totals
 from vaultmart.operators.selection import top_per_key
 from vaultmart.reports.periods import SalesSpan
 from vaultmart.storage.scratch import materialize
@@ -37,17 +36,19 @@ def daily_trend(sales: DataFrame) -> DataFrame:
 
 def country_ranking(sales: DataFrame, days: int = PERIOD_DAYS) -> DataFrame:
     """Countries by their sales in the last ``days``, with their share. Ties share a rank."""
-    recent = _last_days(sales, days)
-    totals = materialize(
-        recent.groupBy("country_name", "as_of").agg(money_sum("total_amount").alias("sales_amount"))
-    )
-    numbered = running_totals(totals, [F.desc("sales_amount"), "country_name"], place=F.lit(1))
-    return numbered.select(
-        "country_name",
-        "sales_amount",
-        F.min("place").over(Window.partitionBy("sales_amount")).cast("int").alias("sales_rank"),
-        ratio("sales_amount", totals.agg(F.sum("sales_amount")).scalar()).alias("sales_share"),
-        "as_of",
+    # One row per country.
+    countries = Window.partitionBy("as_of")
+    return (
+        _last_days(sales, days)
+        .groupBy("country_name", "as_of")
+        .agg(money_sum("total_amount").alias("sales_amount"))
+        .select(
+            "country_name",
+            "sales_amount",
+            F.rank().over(countries.orderBy(F.desc("sales_amount"))).alias("sales_rank"),
+            ratio("sales_amount", F.sum("sales_amount").over(countries)).alias("sales_share"),
+            "as_of",
+        )
     )
 
 
@@ -94,15 +95,15 @@ def top_products_history(sales: DataFrame, days: int = PERIOD_DAYS, top: int = 1
         )
         .where((F.col("days_with_sales") > 0) & (F.col("since") <= F.col("until")))
     )
-    standings = stretches.select(
-        F.explode(F.sequence("since", "until")).alias("as_of"),
-        "stock_code",
-        F.col("amount").cast(MONEY_SUM).alias("sales_amount"),
-    )
+    # Doubles compare much faster than wide decimals, which then only have to decide their ties.
+    standings = stretches.withColumns(
+        {"sales_amount": F.col("amount").cast(MONEY_SUM), "roughly": F.col("amount").cast("double")}
+    ).withColumn("as_of", F.explode(F.sequence("since", "until")))
+    order = [F.desc("roughly"), *best_sellers_first()]
 
     by_date = Window.partitionBy("stock_code").orderBy("as_of")
     listed_yesterday = F.datediff("as_of", F.lag("as_of").over(by_date)) == 1
-    return top_per_key(standings, ["as_of"], best_sellers_first(), top, "sales_rank").select(
+    return top_per_key(standings, ["as_of"], order, top, "sales_rank").select(
         "as_of",
         "sales_rank",
         "stock_code",

@@ -11,6 +11,8 @@ LINE_KEY = "hub_invoice_hash_key"
 LINE_VALUES = ("quantity", "unit_price", "total_amount", "return_status")
 """What the vault records about a line. Among rival rows the smallest, in this order, wins."""
 
+_PER_LINE_KEYS = (LINE_KEY, "link_invoice_", "sale_id")
+
 UNKNOWN_CUSTOMER = 0
 NORMAL = "Normal"
 RETURN = "Return"
@@ -46,6 +48,17 @@ class TableSpec:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def parquet_options(self) -> dict[str, str]:
+        """How the table's files are encoded.
+
+        Hash keys are hex text. Snappy cannot shrink that, and the fastest level of zstd halves it.
+        A dictionary is not tried for keys that differ from line to line.
+        """
+        per_line = [name for name in self.columns if name.startswith(_PER_LINE_KEYS)]
+        plain = {f"parquet.enable.dictionary#{name}": "false" for name in per_line}
+        return {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"} | plain
+
 
 SOURCE_DDL = """
     invoice_no string, stock_code string, description string, quantity int, invoice_date string,

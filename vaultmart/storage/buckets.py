@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultmart.schemas import TableSpec
-from vaultmart.storage.folders import PARQUET_OPTIONS
 
 WRITE_ID = "write_id"
 # Spark's default for spark.sql.sources.bucketing.maxBuckets.
@@ -31,7 +30,7 @@ class BucketedFiles:
         place = hashlib.sha256(path.encode()).hexdigest()[:16]
         self.spark = spark
         self.name = f"vaultmart_{spec.name}_{count}_{place}"
-        options = ", ".join(f"'{name}' = '{value}'" for name, value in PARQUET_OPTIONS.items())
+        options = ", ".join(f"'{key}' = '{value}'" for key, value in spec.parquet_options.items())
         location = path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name} ({spec.ddl}, {WRITE_ID} string)

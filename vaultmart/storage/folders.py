@@ -4,9 +4,6 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# Hash keys are hex text. Snappy cannot shrink that, and the fastest level of zstd halves it.
-PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
-
 
 class Folder:
     """A folder on a Hadoop file system: HDFS, an object store or a local disk."""

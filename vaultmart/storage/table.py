@@ -25,7 +25,7 @@ from vaultmart.operators.frames import no_rows
 from vaultmart.operators.validation import ContractError, enforce_schema
 from vaultmart.schemas import TableSpec
 from vaultmart.storage.buckets import WRITE_ID, BucketedFiles
-from vaultmart.storage.folders import PARQUET_OPTIONS, Folder
+from vaultmart.storage.folders import Folder
 from vaultmart.storage.scratch import materialize
 
 
@@ -198,7 +198,7 @@ class Table:
             placed = rows.repartition(version.buckets, self.spec.bucket_by)
             self._bucketed(version).write(enforce_schema(placed, self.spec.schema), write_id)
             return [name]
-        writer = enforce_schema(rows, self.spec.schema).write.options(**PARQUET_OPTIONS)
+        writer = enforce_schema(rows, self.spec.schema).write.options(**self.spec.parquet_options)
         writer.parquet(f"{self.folder.path}/{name}", partitionBy=partition)
         if not partition:
             return [name]
