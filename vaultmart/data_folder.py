@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultmart.sources.tables import read_raw_lines
+from vaultmart.sources.tables import read_raw_lines, read_stored_vault
 from vaultmart.staging.cleaning import clean
 from vaultmart.staging.psa import stage
 from vaultmart.storage.warehouse import Warehouse
@@ -24,3 +24,10 @@ def scratch_vault(
     warehouse = Warehouse.in_scratch(spark)
     load_vault(warehouse, stage(read_clean_lines(spark, data_dir), run_time), tables)
     return warehouse
+
+
+def stored_vault_copy(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A scratch warehouse that holds the folder's stored vault, faults included."""
+    stored, warehouse = read_stored_vault(spark, data_dir), Warehouse.in_scratch(spark)
+    warehouse.for_each(stored, lambda table: warehouse[table].replace(stored[table]))
+    return warehouse

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 MONEY = "decimal(10,4)"
 MONEY_SUM = "decimal(20,4)"
 
-# The smallest magnitude that rounds to 1,000,000 at four places and so overflows MONEY.
+# The smallest magnitude that becomes 1,000,000 at four places and so overflows MONEY.
 MONEY_LIMIT = 999_999.99995
 
 LINE_TOTAL = "quantity * unit_price"

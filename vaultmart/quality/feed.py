@@ -1,17 +1,20 @@
 """What the feed itself looks like: its columns, its deliveries and its dominant keys."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultmart.functions.amounts import count_sum
+from vaultmart.functions.amounts import count_sum, ratio
+from vaultmart.functions.dates import month_of
 from vaultmart.operators.frames import listing, row_per_entry, union_all
 from vaultmart.operators.selection import only_repeated
 from vaultmart.staging.cleaning import LINE_TEXT, clean, with_line_text
 from vaultmart.staging.rules import is_dropped, is_staged
 from vaultmart.storage.scratch import materialize
 
+WAIT_DAYS = (1, 2, 7, 14, 30, 90)
 WATCHED_KEYS = ("stock_code", "customer_id", "country")
 # Sketches are merged in this many groups, so that no task receives one from every scan task.
 SKETCH_GROUPS = 256
@@ -95,6 +98,30 @@ def delivery_audit(raw: DataFrame, normal_delay_days: int = 1) -> DataFrame:
     )
 
 
+def completeness(lines: DataFrame, wait_days: Sequence[int] = WAIT_DAYS) -> DataFrame:
+    """Per invoice month: the share of its lines that had arrived some days after their invoice.
+
+    This tells how long to wait before a day's figures can be trusted, and what a limit on lateness
+    would lose. A line that was sent again counts once, by its first delivery.
+    """
+    delay = F.datediff(F.min("delivered_at"), "invoice_date").alias("delay")
+    known = count_sum(F.when(F.col("delay") <= F.col("wait_days"), F.col("count")))
+    return (
+        with_line_text(lines)
+        .groupBy(LINE_TEXT)
+        .agg(delay)
+        .groupBy(month_of("invoice_date").alias("invoice_month"), "delay")
+        .count()
+        .withColumn("wait_days", F.explode(F.lit(list(wait_days))))
+        .groupBy("invoice_month", "wait_days")
+        .agg(
+            F.sum("count").alias("line_count"),
+            known.alias("known_lines"),
+            ratio(known, F.sum("count")).alias("known_share"),
+        )
+    )
+
+
 def frequent_keys(lines: DataFrame, share: float = 0.002) -> DataFrame:
     """The products, customers and countries on a large ``share`` of the cleaned lines.
 

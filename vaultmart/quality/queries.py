@@ -121,6 +121,11 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.delivery_audit(read_raw_lines(spark, data_dir))
 
 
+def sales_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what share of each month's lines had arrived after waiting 1 to 90 days."""
+    return feed.completeness(read_clean_lines(spark, data_dir))
+
+
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate which products, customers and countries are on at least 0.2% of all lines."""
     return feed.frequent_keys(read_clean_lines(spark, data_dir))

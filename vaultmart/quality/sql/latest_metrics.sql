@@ -13,6 +13,8 @@ SELECT
         'latest_min_total_amount', 'latest_max_total_amount', 'latest_median_total_amount',
         'latest_avg_total_amount', 'latest_sales_volume'
     ]),
-    unnest(first([min_total_amount, max_total_amount, median_total_amount, avg_total_amount, volume])),
+    unnest(first([
+        min_total_amount, max_total_amount, median_total_amount, avg_total_amount, volume
+    ])),
     first(sales_date)
 FROM last_day

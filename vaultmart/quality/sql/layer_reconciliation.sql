@@ -1,6 +1,7 @@
 WITH psa AS (SELECT *, strftime(invoice_date, '%Y-%m') AS invoice_month FROM {{psa_build}}),
 staged AS (
-    SELECT invoice_month, count(*) AS staged_rows, sum(total_amount)::DECIMAL(20, 4) AS staged_amount
+    SELECT
+        invoice_month, count(*) AS staged_rows, sum(total_amount)::DECIMAL(20, 4) AS staged_amount
     FROM psa
     GROUP BY invoice_month
 ),

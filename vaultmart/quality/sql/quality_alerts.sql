@@ -1,4 +1,6 @@
-WITH checks AS (SELECT DISTINCT ON (check_date) * FROM stored_data_quality ORDER BY written_at DESC),
+WITH checks AS (
+    SELECT DISTINCT ON (check_date) * FROM stored_data_quality ORDER BY written_at DESC
+),
 readings AS (
     SELECT
         check_date,

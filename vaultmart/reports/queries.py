@@ -48,6 +48,11 @@ def weekday_sales_by_country(spark: SparkSession, path: str) -> DataFrame:
     return revenue.weekday_sales(open_trade(spark, path).sales())
 
 
+def sales_bridge(spark: SparkSession, path: str) -> DataFrame:
+    """Each month's change against last year, split into volume, price, new and lost products."""
+    return revenue.sales_bridge(open_trade(spark, path).sales())
+
+
 def top_products_per_country(spark: SparkSession, path: str) -> DataFrame:
     """The ten best-selling products of every country and month."""
     return products.top_products_per_country(open_trade(spark, path).sales())

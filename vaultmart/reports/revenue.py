@@ -115,3 +115,44 @@ def weekday_sales(sales: DataFrame) -> DataFrame:
             "best_day_of_week": best_day.cast("int"),
         }
     )
+
+
+def sales_bridge(sales: DataFrame) -> DataFrame:
+    """Why each month's sales differ from those of a year before, in four effects that add up.
+
+    For products sold in both months, ``volume_effect`` is the change in units at last year's mean
+    price and ``price_effect`` is the rest. Products sold in only one of them are new or lost.
+    A month is listed if both it and the month a year before have sales.
+    """
+    sold = (
+        sales.where(F.col("quantity") > 0)
+        .groupBy(F.trunc("sales_date", "month").alias("month"), "stock_code")
+        .agg(F.sum("total_amount").alias("amount"), F.sum("quantity").alias("units"))
+    )
+    # Each figure counts in its own month, and as the old one twelve months later.
+    is_old = F.col("age") > 0
+    products = (
+        sold.withColumn("age", F.explode(F.lit([0, 12])))
+        .groupBy(F.add_months("month", "age").alias("month"), "stock_code")
+        .agg(
+            F.max(F.when(~is_old, F.col("amount"))).alias("amount"),
+            F.max(F.when(~is_old, F.col("units"))).alias("units"),
+            F.max(F.when(is_old, F.col("amount"))).alias("old_amount"),
+            F.max(F.when(is_old, F.col("units"))).alias("old_units"),
+        )
+    )
+    amount, old_amount = F.col("amount"), F.col("old_amount")
+    more_units = F.col("units") - F.col("old_units")
+    volume_effect = F.zeroifnull(F.sum(ratio(old_amount, "old_units") * more_units))
+    return (
+        products.groupBy(month_of("month").alias("sales_month"))
+        .agg(
+            F.sum(old_amount).cast(MONEY_SUM).alias("amount_last_year"),
+            volume_effect.alias("volume_effect"),
+            (money_sum(amount - old_amount) - volume_effect).alias("price_effect"),
+            money_sum(F.when(old_amount.isNull(), amount)).alias("new_products_effect"),
+            money_sum(F.when(amount.isNull(), -old_amount)).alias("lost_products_effect"),
+            F.sum(amount).cast(MONEY_SUM).alias("sales_amount"),
+        )
+        .dropna(subset=["amount_last_year", "sales_amount"])
+    )

@@ -15,7 +15,9 @@ home AS (
     ) = 1
 ),
 sent_back AS (
-    SELECT customer_id, sum(abs(total_amount)) AS returned FROM {{return_lines}} GROUP BY customer_id
+    SELECT customer_id, sum(abs(total_amount)) AS returned
+    FROM {{return_lines}}
+    GROUP BY customer_id
 )
 SELECT
     customer_id,

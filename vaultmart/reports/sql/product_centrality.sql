@@ -6,7 +6,8 @@ WITH RECURSIVE arcs AS MATERIALIZED (
     FROM {{product_pairs}}
 ),
 nodes AS MATERIALIZED (
-    SELECT stock_code, count(*) AS neighbours, sum(weight)::BIGINT AS strength, count(*) OVER () AS n
+    SELECT
+        stock_code, count(*) AS neighbours, sum(weight)::BIGINT AS strength, count(*) OVER () AS n
     FROM arcs
     GROUP BY stock_code
 ),

@@ -1,7 +1,7 @@
 WITH ranked AS (
     SELECT
         as_of,
-        (row_number() OVER (PARTITION BY as_of ORDER BY sum(total_amount) DESC, stock_code))::INTEGER
+        row_number() OVER (PARTITION BY as_of ORDER BY sum(total_amount) DESC, stock_code)::INTEGER
             AS sales_rank,
         stock_code,
         sum(total_amount)::DECIMAL(20, 4) AS sales_amount

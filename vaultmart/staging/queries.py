@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultmart.runs import DEFAULT_RUN_TIME
 from vaultmart.sources.tables import read_raw_lines
-from vaultmart.staging import cleaning, psa
+from vaultmart.staging import cleaning, psa, repair
 from vaultmart.storage.warehouse import Warehouse
 
 
@@ -48,3 +48,8 @@ def psa_quarantine(
     warehouse = Warehouse.in_scratch(spark)
     psa.quarantine(warehouse, read_raw_lines(spark, data_dir), run_time)
     return warehouse.read("psa_quarantine").drop("run_id")
+
+
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the quarantined lines whose time or country the feed tells, to be sent again."""
+    return repair.repaired_lines(read_raw_lines(spark, data_dir))

@@ -5,14 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultmart.data_folder import read_clean_lines, scratch_vault
+from vaultmart.data_folder import read_clean_lines, scratch_vault, stored_vault_copy
 from vaultmart.operators.frames import union_all
 from vaultmart.runs import DEFAULT_RUN_TIME, split_by_delivery
 from vaultmart.schemas import HUBS, LINKS
 from vaultmart.sources.tables import STORED_VAULT_NAMES, read_stored, read_stored_vault
 from vaultmart.staging.psa import stage
 from vaultmart.storage.warehouse import Warehouse
-from vaultmart.vault import audit, corrections, history, loading, same_as, satellites
+from vaultmart.vault import audit, corrections, history, loading, repair, same_as, satellites
 
 DEFAULT_MERGE_TIME = datetime(2023, 7, 1, tzinfo=UTC)
 
@@ -76,10 +76,8 @@ def vault_append_new(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Load the lines into a copy of the stored vault, and count the keys skipped and added."""
-    stored, warehouse = read_stored_vault(spark, data_dir), Warehouse.in_scratch(spark)
-    warehouse.for_each(stored, lambda table: warehouse[table].replace(stored[table]))
     staged = stage(read_clean_lines(spark, data_dir), run_time)
-    balance = loading.load_line_tables(warehouse, staged)
+    balance = loading.load_line_tables(stored_vault_copy(spark, data_dir), staged)
     return balance.replace(STORED_VAULT_NAMES, subset="table_name")
 
 
@@ -96,6 +94,12 @@ def vault_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return problems.replace(STORED_VAULT_NAMES, subset="table_name")
 
 
+def vault_link_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the links in a copy of the stored vault: repeats, wrong keys and missing times."""
+    repaired = repair.repair_links(stored_vault_copy(spark, data_dir))
+    return repaired.replace(STORED_VAULT_NAMES, subset="table_name")
+
+
 def line_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the line keys under which different lines, values, customers or countries were sent."""
     return audit.line_key_conflicts(read_clean_lines(spark, data_dir))

@@ -2,8 +2,9 @@ WITH RECURSIVE lines AS {{clean_lines}},
 names AS (
     SELECT DISTINCT
         stock_code,
-        translate(trim(description, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
-            AS name
+        translate(
+            trim(description, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'
+        ) AS name
     FROM lines
     WHERE return_status = 'Normal' AND unit_price > 0 AND name <> ''
 ),
