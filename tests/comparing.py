@@ -1,6 +1,8 @@
 """Comparing Spark results with SQL definitions and with each other."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -19,7 +21,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order; doubles to nine digits."""
     actual, expected = _plain(actual), _plain(expected)
-    assert actual.schema == expected.schema, f"{actual.schema}\n-- differs from --\n{expected.schema}"
+    assert actual.schema == expected.schema, f"{actual.schema}\n-- is not --\n{expected.schema}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert found == wanted or all(map(_same, found, wanted)), f"{found} is not {wanted}"
@@ -30,6 +32,13 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows(_plain(frame.select(*columns) if columns else frame))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def _plain(result: DataFrame | pa.Table) -> pa.Table:
     table = result.toArrow() if isinstance(result, DataFrame) else result
 
@@ -43,7 +52,8 @@ def _plain(result: DataFrame | pa.Table) -> pa.Table:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     # Doubles sort last, so that a difference in their last digit cannot change the order.
-    order = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table.schema[i].type))
+    types = table.schema.types
+    order = sorted(range(len(types)), key=lambda i: pa.types.is_floating(types[i]))
 
     def sort_key(row: tuple) -> list:
         return [(0,) if row[i] is None else (2,) if _is_nan(row[i]) else (1, row[i]) for i in order]

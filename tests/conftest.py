@@ -5,16 +5,20 @@ from pathlib import Path
 
 import pytest
 
+from tests.odd_rows import write_empty_folder, write_odd_folder
 from vaultmart import Warehouse, build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Tests run thousands of tiny jobs, which never repay the JVM's optimising compiler.
+    java_options = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     settings = {
+        "spark.default.parallelism": "3",
+        "spark.driver.extraJavaOptions": java_options,
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-        "spark.log.level": "ERROR",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.log.level": "OFF",
+        "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     return build_session("local[*]", settings)
@@ -30,9 +34,20 @@ def medium_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(small_data, tmp_path_factory) -> str:
+    """The small data folder with odd rows added to its tables."""
+    return write_odd_folder(Path(small_data), tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(small_data, tmp_path_factory) -> str:
+    return write_empty_folder(Path(small_data), tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"), buckets=3)
+    return Warehouse(spark, str(tmp_path / "warehouse"), buckets=2)
 
 
 @pytest.fixture
@@ -51,3 +66,14 @@ def set_conf(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(set_conf):
+    """Makes Spark plan as for large tables: no automatic broadcast, no merged partitions."""
+    set_conf(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )

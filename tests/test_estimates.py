@@ -19,7 +19,8 @@ def sales(medium_data) -> pd.DataFrame:
 
 
 def test_daily_quantiles_are_within_half_a_percent_in_rank(spark, medium_data, sales):
-    estimates = {row.sales_date: row for row in reports.approx_daily_quantiles(spark, medium_data).collect()}
+    found = reports.approx_daily_quantiles(spark, medium_data).collect()
+    estimates = {row.sales_date: row for row in found}
     assert len(estimates) == sales.sales_date.nunique()
     for day, amounts in sales.groupby("sales_date").total_amount:
         ordered, row = sorted(map(float, amounts)), estimates[day]
@@ -66,9 +67,10 @@ def test_frequent_keys_are_complete_and_close(spark, medium_data):
 
 def test_similar_customers_are_exact_and_nearly_complete(spark, medium_data, sales):
     ranges = sales.groupby("customer_id").stock_code.agg(frozenset)
+    ranges = ranges[ranges.map(len) >= 5]
     exact = {
         (a, b, len(first & second), len(first & second) / len(first | second))
-        for (a, first), (b, second) in itertools.combinations(ranges[ranges.map(len) >= 5].items(), 2)
+        for (a, first), (b, second) in itertools.combinations(ranges.items(), 2)
         if 3 * len(first & second) >= len(first) + len(second)
     }
     found = [tuple(row) for row in reports.similar_customers(spark, medium_data).collect()]

@@ -5,10 +5,12 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from vaultmart.data_folder import DataFolder
+from vaultmart.marts.trade import is_return, is_sale
+from vaultmart.marts.trade_sources import open_trade
 from vaultmart.models.attribution import attribute_invoices
 from vaultmart.models.forecast import country_forecast
 from vaultmart.models.line_scores import line_anomaly_scores
@@ -17,18 +19,24 @@ from vaultmart.models.repeat_purchase import repeat_purchase_odds
 from vaultmart.models.return_risk import return_risk
 from vaultmart.models.segments import MEASURES, customer_segments
 from vaultmart.schemas import UNKNOWN_CUSTOMER_TABLE
+from vaultmart.storage.scratch import materialize
 
 PURCHASE = ["customer_id", "stock_code"]
 
 
 @pytest.fixture(scope="module")
-def folder(spark, medium_data) -> DataFolder:
-    return DataFolder(spark, medium_data)
+def trade(spark, medium_data) -> DataFrame:
+    return materialize(open_trade(spark, medium_data).lines())
 
 
 @pytest.fixture(scope="module")
-def sales(folder) -> pd.DataFrame:
-    return folder.sales.toArrow().to_pandas()
+def sale_lines(trade) -> DataFrame:
+    return trade.where(is_sale())
+
+
+@pytest.fixture(scope="module")
+def sales(sale_lines) -> pd.DataFrame:
+    return sale_lines.toArrow().to_pandas()
 
 
 def days_back(sales: pd.DataFrame, days: int):
@@ -37,11 +45,12 @@ def days_back(sales: pd.DataFrame, days: int):
 
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
-def test_segments_are_tighter_than_fifths_of_any_one_measure(folder):
-    result = customer_segments(folder.sales).toPandas().sort_values("customer_id")
+def test_segments_are_tighter_than_fifths_of_any_one_measure(sale_lines):
+    result = customer_segments(sale_lines).toPandas().sort_values("customer_id")
     logs = np.log1p(result[list(MEASURES)].astype(float).clip(lower=0))
     points = (logs - logs.mean()) / logs.std(ddof=0)
 
@@ -58,8 +67,8 @@ def test_segments_are_tighter_than_fifths_of_any_one_measure(folder):
         assert scatter(result.segment) < scatter(fifths)
 
 
-def test_repeat_purchase_odds_rank_better_than_recency_and_are_calibrated(folder, sales):
-    result = repeat_purchase_odds(folder.sales).toPandas().set_index("customer_id").sort_index()
+def test_repeat_purchase_odds_rank_better_than_recency_and_are_calibrated(sale_lines, sales):
+    result = repeat_purchase_odds(sale_lines).toPandas().set_index("customer_id").sort_index()
     cutoff = days_back(sales, 90)
     last_seen = sales[sales.sales_date <= cutoff].groupby("customer_id").sales_date.max()
     came_back = last_seen.index.isin(sales[sales.sales_date > cutoff].customer_id)
@@ -73,8 +82,8 @@ def test_repeat_purchase_odds_rank_better_than_recency_and_are_calibrated(folder
     assert abs(result.probability.mean() - result.bought_again.mean()) < 0.1
 
 
-def test_return_risk_ranks_better_than_the_product_rate_and_is_calibrated(folder, sales):
-    returns = folder.returns.toArrow().to_pandas()
+def test_return_risk_ranks_better_than_the_product_rate_and_is_calibrated(trade, sales):
+    returns = trade.where(is_return()).toArrow().to_pandas()
     pairs = sales.reset_index().merge(returns[[*PURCHASE, "invoice_time"]], on=PURCHASE)
     wait = pairs.invoice_time_y - pairs.invoice_time_x
     returned = pairs["index"][wait.between(timedelta(0), timedelta(days=30))]
@@ -82,7 +91,7 @@ def test_return_risk_ranks_better_than_the_product_rate_and_is_calibrated(folder
     settled = labelled[labelled.sales_date <= days_back(sales, 150)]
     tested = labelled[labelled.sales_date.between(days_back(sales, 119), days_back(sales, 30))]
 
-    result = return_risk(folder.sales, folder.returns).toPandas()
+    result = return_risk(trade).toPandas()
     columns = ["sale_id", *PURCHASE, "returned"]
     assert sorted(result[columns].itertuples(index=False)) == sorted(
         set(tested[columns].itertuples(index=False))
@@ -96,8 +105,8 @@ def test_return_risk_ranks_better_than_the_product_rate_and_is_calibrated(folder
     assert 0.7 < result.probability.mean() / result.returned.mean() < 1.4
 
 
-def test_forecast_errs_less_than_repeating_the_last_week(folder, sales):
-    result = country_forecast(folder.sales).toPandas()
+def test_forecast_errs_less_than_repeating_the_last_week(sale_lines, sales):
+    result = country_forecast(sale_lines).toPandas()
     cutoff = days_back(sales, 28)
     amounts = sales.groupby(["country_name", "sales_date"]).total_amount.sum().to_dict()
     places = list(zip(result.country_name, result.sales_date))
@@ -117,8 +126,8 @@ def test_forecast_errs_less_than_repeating_the_last_week(folder, sales):
     assert 0.6 < result.forecast_amount.sum() / actual.sum() < 1.5
 
 
-def test_recommendations_are_new_and_hit_more_than_the_best_sellers(folder, sales):
-    result = recommend(folder.sales).toPandas().sort_values(["customer_id", "offer_rank"])
+def test_recommendations_are_new_and_hit_more_than_the_best_sellers(sale_lines, sales):
+    result = recommend(sale_lines).toPandas().sort_values(["customer_id", "offer_rank"])
     is_known = sales.sales_date <= days_back(sales, 90)
     owned = sales[is_known].groupby("customer_id").stock_code.agg(frozenset)
     bought_later = set(sales[~is_known][PURCHASE].itertuples(index=False))
@@ -138,10 +147,10 @@ def test_recommendations_are_new_and_hit_more_than_the_best_sellers(folder, sale
     assert hits > 1.2 * baseline_hits
 
 
-def test_line_scores_single_out_slipped_prices_and_quantities(folder):
+def test_line_scores_single_out_slipped_prices_and_quantities(sale_lines):
     # Faults made up for the test: some prices and quantities are multiplied.
     lot = F.pmod(F.hash("sale_id"), F.lit(200))
-    damaged = folder.sales.withColumns(
+    damaged = sale_lines.withColumns(
         {
             "unit_price": F.col("unit_price") * F.when(lot == 0, 10).otherwise(1),
             "quantity": F.col("quantity") * F.when(lot == 1, 1000).otherwise(1),
@@ -157,9 +166,9 @@ def test_line_scores_single_out_slipped_prices_and_quantities(folder):
     assert (result.reason[result.lot == 1] == "high_quantity").mean() > 0.9
 
 
-def test_attribution_finds_hidden_accounts_and_knows_when_it_is_sure(folder):
+def test_attribution_finds_hidden_accounts_and_knows_when_it_is_sure(sale_lines):
     hide = F.pmod(F.hash("invoice_no"), F.lit(12)) == 0
-    hidden, visible = folder.sales.where(hide), folder.sales.where(~hide)
+    hidden, visible = sale_lines.where(hide), sale_lines.where(~hide)
     anonymous = hidden.withColumns(
         {"source_table": F.lit(UNKNOWN_CUSTOMER_TABLE), "customer_id": F.lit(0)}
     )
@@ -184,15 +193,13 @@ def test_attribution_finds_hidden_accounts_and_knows_when_it_is_sure(folder):
         (recommend, 90, ""),
     ],
 )
-def test_sales_after_the_cutoff_do_not_reach_a_model(folder, sales, model, holdout_days, outcome):
-    in_between = F.col("sales_date").between(days_back(sales, holdout_days - 1), days_back(sales, 1))
-    thinned = folder.sales.where(~in_between)
-    assert_same_rows(model(thinned).drop(outcome), model(folder.sales).drop(outcome))
+def test_later_sales_do_not_reach_a_model(sale_lines, sales, model, holdout_days, outcome):
+    first_held_out = days_back(sales, holdout_days - 1)
+    in_between = F.col("sales_date").between(first_held_out, days_back(sales, 1))
+    thinned = sale_lines.where(~in_between)
+    assert_same_rows(model(thinned).drop(outcome), model(sale_lines).drop(outcome))
 
 
-def test_returns_after_the_cutoff_do_not_reach_the_risk_model(folder, sales):
-    early = folder.returns.where(F.col("sales_date") <= days_back(sales, 120))
-    assert_same_rows(
-        return_risk(folder.sales, early).drop("returned"),
-        return_risk(folder.sales, folder.returns).drop("returned"),
-    )
+def test_returns_after_the_cutoff_do_not_reach_the_risk_model(trade, sales):
+    thinned = trade.where(is_sale() | (F.col("sales_date") <= days_back(sales, 120)))
+    assert_same_rows(return_risk(thinned).drop("returned"), return_risk(trade).drop("returned"))

@@ -1,7 +1,7 @@
 """A retail data warehouse on Spark: staging, data vault, star schema, quality and reports."""
 
-from vaultmart.plans.elt import run_load, run_load_from_files
+from vaultmart.plans.elt import LoadOptions, run_load, run_load_from_files
 from vaultmart.session import build_session
 from vaultmart.storage.warehouse import Warehouse
 
-__all__ = ["Warehouse", "build_session", "run_load", "run_load_from_files"]
+__all__ = ["LoadOptions", "Warehouse", "build_session", "run_load", "run_load_from_files"]
