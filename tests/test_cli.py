@@ -15,7 +15,7 @@ def test_files_are_loaded_and_the_warehouse_answers(tmp_path, capsys):
     (inbox / "day.csv").write_text(f"{CSV_HEADER}\n1,A,MUG,2,2023-03-05 10:00:00,1.5,7,Norland\n")
 
     main(["load", warehouse, "--csv", str(inbox), "--run-time", "2023-03-06"])
-    main(["restate", warehouse, "2023-03"])
+    main(["rebuild", warehouse, "--months", "2023-03"])
     main(["compact", warehouse, "fact_sales"])
     main(["metrics", warehouse])
     assert "# TYPE latest_sales_volume gauge\nlatest_sales_volume 3.0\n" in capsys.readouterr().out

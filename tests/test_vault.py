@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.making import NEXT_RUN_TIME, RUN_TIME, key_of, line, raw_frame
@@ -81,6 +82,22 @@ def test_facts_are_joined_without_a_shuffle_after_several_loads(spark, warehouse
     assert rows.count() == 2
 
 
+def test_a_month_filter_reaches_the_scan_of_every_line_table(warehouse, load):
+    load(line(), line(invoice_date="2023-04-01 00:00:00"), tables=LINE_TABLES)
+    rows = facts.from_warehouse_vault(warehouse, ["2023-04"])
+    assert plan_of(rows).count("EqualTo(invoice_month,2023-04)") == len(LINE_TABLES)
+    assert rows_of(rows, "sales_month") == [("2023-04",)]
+
+
+def test_a_line_that_was_sent_very_often_is_loaded_like_any_other(spark, warehouse):
+    number = F.explode(F.sequence(F.lit(1), F.lit(100_000)))
+    copies = raw_frame(spark, line()).withColumn("quantity", number)
+    raw = copies.withColumn("customer_id", F.expr("bigint(quantity % 3)"))
+    load_vault(warehouse, stage(clean(raw), RUN_TIME), LINE_TABLES)
+    assert rows_of(warehouse.read("sat_invoice"), "quantity") == [(1,)]
+    assert warehouse.read("link_invoice_customer").count() == 3
+
+
 def test_the_bucket_count_grows_with_the_input(spark):
     assert bucket_count_for(spark.range(9, numPartitions=1)) == 3
     assert bucket_count_for(spark.range(99, numPartitions=40)) == 40

@@ -9,7 +9,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from vaultmart.marts import facts
 from vaultmart.operators.validation import ContractError
 from vaultmart.plans import elt
 from vaultmart.quality.metrics import exposition_text
@@ -33,7 +32,7 @@ STREAMS = {
 def load(arguments: argparse.Namespace) -> None:
     """Load delivered lines through all layers and publish the metrics."""
     warehouse = _warehouse(arguments)
-    options = elt.LoadOptions(strict=arguments.strict, drop_duplicates=arguments.drop_duplicates)
+    options = elt.LoadOptions(arguments.strict, arguments.drop_duplicates, arguments.incremental)
     if arguments.csv:
         elt.run_load_from_files(warehouse, arguments.csv, arguments.run_time, options)
     else:
@@ -43,13 +42,7 @@ def load(arguments: argparse.Namespace) -> None:
 
 def rebuild(arguments: argparse.Namespace) -> None:
     """Rebuild the star schema, the quality tables and the metrics from the stored vault."""
-    elt.rebuild_from_vault(_warehouse(arguments), arguments.run_time)
-
-
-def restate(arguments: argparse.Namespace) -> None:
-    """Rebuild one month of the sales fact from the stored vault."""
-    warehouse = _warehouse(arguments)
-    facts.restate_month(warehouse, facts.from_warehouse_vault(warehouse), arguments.month)
+    elt.rebuild_from_vault(_warehouse(arguments), arguments.run_time, months=arguments.months)
 
 
 def stream(arguments: argparse.Namespace) -> None:
@@ -118,8 +111,9 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--parquet", help="Parquet table of raw lines")
     loading.add_argument("--strict", action="store_true", help="stop if any line is rejected")
     loading.add_argument("--drop-duplicates", action="store_true", help="stage each line once")
+    loading.add_argument("--incremental", action="store_true", help="rebuild touched months only")
     rebuilding = command(rebuild)
-    command(restate).add_argument("month", help="yyyy-MM")
+    rebuilding.add_argument("--months", nargs="+", metavar="yyyy-MM", help="restate only these")
 
     streaming = command(stream)
     streaming.add_argument("name", choices=STREAMS)

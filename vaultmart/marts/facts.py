@@ -29,7 +29,7 @@ from vaultmart.schemas import (
 )
 from vaultmart.storage.scratch import cached
 from vaultmart.storage.warehouse import Warehouse
-from vaultmart.vault.loading import LINE_TABLES
+from vaultmart.vault.loading import LINE_TABLES, may_be_in
 from vaultmart.vault.satellites import current_rows
 
 DIMENSION_HUBS = ("product", "customer", "time", "country")
@@ -80,49 +80,58 @@ def without_repeats(table: str, rows: DataFrame) -> DataFrame:
     return rows.select(*linked_keys(table)).distinct()
 
 
-def rows_of(fact_rows: DataFrame, table: str) -> DataFrame:
-    """The fact rows that belong to one table, in its columns."""
-    return fact_rows.where(F.col("source_table") == table).select(TABLES[table].columns)
-
-
 def write_facts(
-    warehouse: Warehouse, fact_rows: DataFrame, tables: Sequence[str] = FACT_TABLES
+    warehouse: Warehouse,
+    fact_rows: DataFrame,
+    tables: Sequence[str] = FACT_TABLES,
+    months: Sequence[str] | None = None,
 ) -> None:
-    """Replace fact tables by their share of ``fact_rows``, which are computed once for all."""
-    with cached(fact_rows) if len(tables) > 1 else nullcontext(fact_rows) as rows:
-        warehouse.for_each(tables, lambda name: warehouse[name].replace(rows_of(rows, name)))
+    """Replace fact tables by their share of ``fact_rows``, which are computed once for all.
+
+    Given ``months`` as ``yyyy-MM``, only these are replaced and no file of another is touched.
+    """
+
+    def write(table: str) -> None:
+        rows = fact_rows.where(F.col("source_table") == table).select(TABLES[table].columns)
+        if table != SALES_TABLE:
+            # Every task has only a few of these rows for each month, too few for a file.
+            rows = rows.hint("rebalance", "sales_month")
+        if months is None:
+            warehouse[table].replace(rows)
+        else:
+            warehouse[table].replace_partitions(months, rows)
 
+    with cached(fact_rows) if len(tables) > 1 else nullcontext():
+        warehouse.for_each(tables, write)
 
-def from_warehouse_vault(warehouse: Warehouse) -> DataFrame:
-    """The fact rows that the warehouse's own vault gives now."""
+
+def from_warehouse_vault(warehouse: Warehouse, months: Sequence[str] | None = None) -> DataFrame:
+    """The fact rows that the warehouse's own vault gives now; at least those of some ``months``."""
 
     def read(name: str) -> DataFrame:
         table = warehouse[name]
+        rows = table.read() if months is None else table.read().where(may_be_in(months))
         # Only a table that the vault load filled from its first row on has buckets and no repeats.
-        return table.read() if table.version().buckets else without_repeats(name, table.read())
+        return rows if table.version().buckets else without_repeats(name, rows)
 
     return from_vault({name: read(name) for name in LINE_TABLES})
 
 
-def rebuild_facts(warehouse: Warehouse, tables: Sequence[str] = FACT_TABLES) -> None:
-    """Replace fact tables from the warehouse's own vault."""
-    write_facts(warehouse, from_warehouse_vault(warehouse), tables)
+def rebuild_facts(
+    warehouse: Warehouse, tables: Sequence[str] = FACT_TABLES, months: Sequence[str] | None = None
+) -> None:
+    """Replace fact tables, or some ``months`` of them, from the warehouse's own vault."""
+    write_facts(warehouse, from_warehouse_vault(warehouse, months), tables, months)
 
 
 def read_facts(warehouse: Warehouse) -> DataFrame:
     """The stored fact rows."""
     return union_all(
-        warehouse.read(table).select(F.lit(table).alias("source_table"), "*").drop("sales_month")
+        warehouse.read(table).select(F.lit(table).alias("source_table"), "*")
         for table in FACT_TABLES
     )
 
 
-def restate_month(warehouse: Warehouse, fact_rows: DataFrame, month: str) -> None:
-    """Replace the stored sales of one ``yyyy-MM`` month. No file of another month is touched."""
-    restated = rows_of(fact_rows, SALES_TABLE).where(F.col("sales_month") == month)
-    warehouse[SALES_TABLE].replace_partition(month, restated)
-
-
 def monthly_change(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows and amounts per month in two states of the sales fact."""
     both = union_all(

@@ -55,7 +55,8 @@ def facts_from_stored_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     vault = {table: facts.without_repeats(table, rows) for table, rows in stored.items()}
     warehouse = Warehouse.in_scratch(spark)
     facts.write_facts(warehouse, facts.from_vault(vault))
-    return facts.read_facts(warehouse).withColumnRenamed("source_table", "target_table")
+    rows = facts.read_facts(warehouse).drop("sales_month")
+    return rows.withColumnRenamed("source_table", "target_table")
 
 
 def fact_sales_restate_month(
@@ -72,7 +73,7 @@ def fact_sales_restate_month(
     before = warehouse.read(SALES_TABLE)
     # A line key includes the invoice time, so a month's facts depend on its own lines only.
     of_month = raw.where(F.col("invoice_date").startswith(month))
-    facts.restate_month(warehouse, _fact_rows(of_month), month)
+    facts.write_facts(warehouse, _fact_rows(of_month), [SALES_TABLE], months=[month])
     return facts.monthly_change(before, warehouse.read(SALES_TABLE))
 
 

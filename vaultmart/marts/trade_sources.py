@@ -52,9 +52,8 @@ class StoredTrade(TradeSource):
         if not months:
             return self.sales()
         since = date.fromisoformat(f"{months[-1]}-01") - timedelta(days)
-        recent = self.warehouse.read(SALES_TABLE).where(F.col("sales_month") >= f"{since:%Y-%m}")
-        labelled = recent.withColumn("source_table", F.lit(SALES_TABLE))
-        return trade.from_facts(self.warehouse, labelled)
+        is_recent = trade.is_sale() & (F.col("sales_month") >= f"{since:%Y-%m}")
+        return trade.from_facts(self.warehouse, facts.read_facts(self.warehouse).where(is_recent))
 
 
 class RawTrade(TradeSource):

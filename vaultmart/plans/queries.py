@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultmart.plans.elt import run_load
+from vaultmart.plans.elt import DEFAULT_OPTIONS, LoadOptions, run_load
 from vaultmart.quality.reconciliation import table_inventory
 from vaultmart.runs import DEFAULT_PREVIOUS_RUN_TIME, DEFAULT_RUN_TIME, split_by_delivery
 from vaultmart.sources.tables import read_raw_lines
@@ -26,16 +26,22 @@ def elt_next_run(
     data_dir: str,
     first_run_time: datetime = DEFAULT_PREVIOUS_RUN_TIME,
     run_time: datetime = DEFAULT_RUN_TIME,
+    options: LoadOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Load what was delivered before ``first_run_time``, then the rest; compare the tables."""
     earlier, later = split_by_delivery(read_raw_lines(spark, data_dir), first_run_time)
     warehouse = Warehouse.in_scratch(spark)
-    run_load(warehouse, earlier, first_run_time)
+    run_load(warehouse, earlier, first_run_time, options)
     first = table_inventory(warehouse).select(
         "table_name", F.col("row_count").alias("rows_after_first")
     )
-    run_load(warehouse, later, run_time)
+    run_load(warehouse, later, run_time, options)
     second = table_inventory(warehouse).select(
         "table_name", F.col("row_count").alias("rows_after_second"), "amount_sum"
     )
     return first.join(second, "table_name")
+
+
+def elt_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do two loads that rebuild only the invoice months of their own lines; compare the tables."""
+    return elt_next_run(spark, data_dir, options=LoadOptions(incremental=True))

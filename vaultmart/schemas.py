@@ -8,6 +8,12 @@ from pyspark.sql.types import StructType
 LINE_KEY = "hub_invoice_hash_key"
 """Identifies an invoice line: the hash of its invoice number, stock code and time."""
 
+LINE_MONTH = "invoice_month"
+"""The month of that time, kept beside the key so that jobs can skip other months.
+
+It is null in vault rows that were imported from elsewhere.
+"""
+
 LINE_VALUES = ("quantity", "unit_price", "total_amount", "return_status")
 """What the vault records about a line. Among rival rows the smallest, in this order, wins."""
 
@@ -121,13 +127,10 @@ def _keys_ddl(keys: list[str]) -> str:
 
 
 def _vault_table(name: str, keys: list[str], *attributes: str) -> TableSpec:
-    return TableSpec(
-        "vault",
-        name,
-        ", ".join([_keys_ddl(keys), *attributes, _LOAD]),
-        key=(keys[0],),
-        bucket_by=LINE_KEY if LINE_KEY in keys else None,
-    )
+    ddl = ", ".join([_keys_ddl(keys), *attributes, _LOAD])
+    if LINE_KEY not in keys:
+        return TableSpec("vault", name, ddl, (keys[0],))
+    return TableSpec("vault", name, f"{ddl}, {LINE_MONTH} string", (keys[0],), bucket_by=LINE_KEY)
 
 
 def _hub(hub: str, business_key: str) -> TableSpec:
@@ -143,6 +146,10 @@ def _satellite(hub: str, values: str) -> TableSpec:
     return _vault_table(f"sat_{hub}", [hub_key(hub)], values, "effective_from timestamp NOT NULL")
 
 
+def _fact(layer: str, name: str) -> TableSpec:
+    return TableSpec(layer, name, f"{_FACT}, sales_month string", partition_by="sales_month")
+
+
 HUBS = (
     _hub("invoice", "invoice_no string NOT NULL, invoice_date timestamp NOT NULL"),
     _hub("product", "stock_code string NOT NULL"),
@@ -182,9 +189,9 @@ CORE_TABLES = (
     ),
     TableSpec("marts", "dim_time", f"time_key string NOT NULL, {_CALENDAR}"),
     TableSpec("marts", "dim_country", "country_key string NOT NULL, country_name string NOT NULL"),
-    TableSpec("marts", SALES_TABLE, f"{_FACT}, sales_month string", partition_by="sales_month"),
-    TableSpec("marts", RETURNS_TABLE, _FACT),
-    TableSpec("quality", UNKNOWN_CUSTOMER_TABLE, _FACT),
+    _fact("marts", SALES_TABLE),
+    _fact("marts", RETURNS_TABLE),
+    _fact("quality", UNKNOWN_CUSTOMER_TABLE),
     TableSpec("quality", "anomaly_invoice", _FACT),
     TableSpec(
         "quality",

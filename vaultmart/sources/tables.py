@@ -4,10 +4,11 @@ A *data folder* holds one Parquet table per input, named ``<table>.parquet``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vaultmart.operators.validation import require_columns
-from vaultmart.schemas import SOURCE_DDL, TABLES
+from vaultmart.schemas import LINE_MONTH, SOURCE_DDL, TABLES
 from vaultmart.session import prepare
 
 RAW_LINES_DDL = f"{SOURCE_DDL}, delivered_at timestamp"
@@ -47,8 +48,11 @@ def read_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The export of a warehouse table, as earlier runs left it: no key is enforced."""
-    return read_parquet(spark, f"{data_dir}/{STORED_NAMES[table]}.parquet", TABLES[table].ddl)
+    """The export of a table from another store, which enforced no key and kept no line month."""
+    spec = TABLES[table]
+    exported = StructType([field for field in spec.schema if field.name != LINE_MONTH])
+    rows = read_parquet(spark, f"{data_dir}/{STORED_NAMES[table]}.parquet", exported.toDDL())
+    return rows.withColumn(LINE_MONTH, F.lit(None).cast("string")).select(spec.columns)
 
 
 def read_stored_vault(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

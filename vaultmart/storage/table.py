@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultmart.operators.frames import no_rows
@@ -110,14 +110,21 @@ class Table:
         """Add ``rows`` to the content."""
         self._change(lambda version: (rows, version.folders))
 
-    def append_missing(self, rows: DataFrame) -> None:
-        """Add the rows whose key the table lacks. Stored rows never change."""
-        self._change(lambda version: (self._missing(rows, version), version.folders))
+    def append_missing(self, rows: DataFrame, among: Column | None = None) -> None:
+        """Add the rows whose key the table lacks. Stored rows never change.
+
+        If only stored rows that meet some condition can have these keys, give it as ``among``.
+        """
+        self._change(lambda version: (self._missing(rows, version, among), version.folders))
+
+    def replace_partitions(self, values: Collection[str], rows: DataFrame) -> None:
+        """Replace some partitions by their share of ``rows``, which may be none; keep the rest."""
+        inside = rows.where(F.col(self.spec.partition_by).isin(*values))
+        self._change(lambda version: (inside, _outside(version.folders, values)))
 
     def replace_partition(self, value: str, rows: DataFrame) -> None:
-        """Make ``rows``, which may be none, the content of one partition and keep the others."""
-        labelled = rows.withColumn(self.spec.partition_by, F.lit(value))
-        self._change(lambda version: (labelled, _outside(version.folders, {value})))
+        """Make all of ``rows`` the content of one partition and keep the others."""
+        self.replace_partitions([value], rows.withColumn(self.spec.partition_by, F.lit(value)))
 
     def upsert(self, rows: DataFrame, stale_keys: DataFrame | None = None) -> None:
         """Store ``rows`` in place of the stored rows with their key or one of ``stale_keys``."""
@@ -204,10 +211,12 @@ class Table:
             return [name]
         return [f"{name}/{child}" for child in self.folder.names(f"{name}/{partition}=*")]
 
-    def _missing(self, rows: DataFrame, version: Version) -> DataFrame:
+    def _missing(self, rows: DataFrame, version: Version, among: Column | None) -> DataFrame:
         if not version.folders:
             return rows
         stored, bucket_column = self._rows(version, version.folders), self.spec.bucket_by
+        if among is not None:
+            stored = stored.where(among)
         if version.buckets and self.spec.key != (bucket_column,):
             # Narrowed down bucket by bucket first, the stored table stays out of the shuffle.
             stored = stored.join(rows.select(bucket_column), bucket_column, "left_semi")

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vaultmart.functions.dates import month_of
 from vaultmart.operators.selection import least_per_key
+from vaultmart.schemas import LINE_MONTH
 from vaultmart.staging.cleaning import LINE_IDENTITY, clean, duplicate_order
 from vaultmart.storage.scratch import materialize
 from vaultmart.storage.warehouse import Warehouse
@@ -53,7 +54,7 @@ def passed_since(
     """The lines of earlier batches, from the month ``margin`` before the oldest of ``lines`` on."""
     first_month = lines.agg(month_of(F.min("invoice_date") - margin)).first()[0]
     passed = warehouse.read("live_lines")
-    return passed.where(F.col("invoice_month") >= first_month).drop("invoice_month")
+    return passed.where(F.col(LINE_MONTH) >= first_month).drop(LINE_MONTH)
 
 
 def _pass_on(warehouse: Warehouse, timely: DataFrame, followers: Sequence[BatchWriter]) -> None:
@@ -63,4 +64,4 @@ def _pass_on(warehouse: Warehouse, timely: DataFrame, followers: Sequence[BatchW
         fresh = materialize(fresh)
         warehouse.for_each(followers, lambda follow: follow(warehouse, fresh))
     # Last, because after this write a repeat of the batch finds no fresh line.
-    warehouse["live_lines"].append(fresh.withColumn("invoice_month", month_of("invoice_date")))
+    warehouse["live_lines"].append(fresh.withColumn(LINE_MONTH, month_of("invoice_date")))

@@ -11,7 +11,7 @@ from vaultmart.functions.amounts import MONEY_SUM
 from vaultmart.functions.dates import month_of, newest_first
 from vaultmart.functions.keys import hash_key
 from vaultmart.operators.selection import least_per_key, only_repeated
-from vaultmart.schemas import LINE_KEY, LINE_VALUES
+from vaultmart.schemas import LINE_KEY, LINE_MONTH, LINE_VALUES
 from vaultmart.staging.cleaning import LINE_TEXT, with_line_text
 from vaultmart.staging.psa import with_hash_keys
 from vaultmart.storage.scratch import materialize
@@ -51,7 +51,7 @@ def merge_current_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     order and any number of times.
     """
     incoming = with_hash_keys(lines).select(
-        LINE_KEY, *LINE_VALUES, "delivered_at", month_of("invoice_date").alias("invoice_month")
+        LINE_KEY, *LINE_VALUES, "delivered_at", month_of("invoice_date").alias(LINE_MONTH)
     )
 
     def latest(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ been loaded on its own, in time order, which is how backfills and streams use th
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultmart.functions.dates import day_of_week, newest_first
+from vaultmart.functions.dates import day_of_week, month_of, newest_first
 from vaultmart.operators.frames import listing, union_all
 from vaultmart.operators.selection import least_per_key
-from vaultmart.schemas import LINE_KEY, LINE_VALUES, TABLES, VAULT_TABLES
+from vaultmart.operators.skew import DEFAULT_PROBE
+from vaultmart.schemas import LINE_KEY, LINE_MONTH, LINE_VALUES, TABLES, VAULT_TABLES
 from vaultmart.staging.cleaning import LINE_IDENTITY
 from vaultmart.staging.psa import with_hash_keys
 from vaultmart.storage.buckets import bucket_count_for
@@ -27,19 +28,20 @@ LINE_TABLES = tuple(spec.name for spec in VAULT_TABLES if spec.bucket_by)
 
 LOAD_COLUMNS = ("load_datetime", "record_source")
 
-# The staged columns that stand for the key of each table.
+# The staged columns that stand for the key of each table. A line key has only one invoice time.
+_LINE = (LINE_KEY, "invoice_date")
 _GRAINS = {
-    "hub_invoice": (LINE_KEY,),
+    "hub_invoice": _LINE,
     "hub_product": ("stock_code",),
     "hub_customer": ("customer_id",),
     "hub_time": ("invoice_date",),
     "hub_country": ("country",),
-    "link_invoice_product": (LINE_KEY, "stock_code"),
-    "link_invoice_customer": (LINE_KEY, "customer_id"),
-    "link_invoice_time": (LINE_KEY, "invoice_date"),
-    "link_invoice_country": (LINE_KEY, "country"),
+    "link_invoice_product": (*_LINE, "stock_code"),
+    "link_invoice_customer": (*_LINE, "customer_id"),
+    "link_invoice_time": _LINE,
+    "link_invoice_country": (*_LINE, "country"),
     "link_customer_country": ("customer_id", "country"),
-    "sat_invoice": (LINE_KEY,),
+    "sat_invoice": _LINE,
     "sat_product": ("stock_code",),
     "sat_time": ("invoice_date",),
 }
@@ -101,10 +103,26 @@ def offered_rows(staged: DataFrame, table: str) -> DataFrame:
             rows = _time_satellite(staged)
         case _:
             rows = _first_seen(staged, *_GRAINS[table])
+    if table in LINE_TABLES:
+        rows = rows.withColumn(LINE_MONTH, month_of("invoice_date"))
     keyed = with_hash_keys(rows, TABLES[table].columns)
     return keyed.withColumn("effective_from", F.col("load_datetime")).select(TABLES[table].columns)
 
 
+def invoice_months(lines: DataFrame) -> list[str]:
+    """The months that lines fall in. The staging contract allows no more than 4800."""
+    return [row[0] for row in lines.select(month_of("invoice_date")).distinct().collect()]
+
+
+def may_be_in(months: Sequence[str]) -> Column:
+    """Whether a row of a line table may belong to these invoice months.
+
+    A load writes lines of only a few months, so Parquet's statistics let a scan with this filter
+    skip the files of older loads.
+    """
+    return F.col(LINE_MONTH).isin(*months) | F.col(LINE_MONTH).isNull()
+
+
 def latest_descriptions(lines: DataFrame, *keys: str) -> DataFrame:
     """Per key, the non-null description with the latest invoice time, ties to the smallest."""
     seen = lines.groupBy(*keys, "description").agg(F.max("invoice_date").alias("last_used"))
@@ -137,23 +155,27 @@ def _settle_buckets(warehouse: Warehouse, staged: DataFrame, tables: Sequence[st
 def _in_buckets(staged: DataFrame, buckets: int) -> DataFrame:
     """All that the line tables need of the staged rows, partitioned as they are.
 
-    Only the first offer of a line per customer and country can reach the vault. The others are
-    left out before the rows go to their bucket, so a line that was sent very often overloads none.
+    Only the first offer of a line per customer and country can reach the vault. If a line was sent
+    often enough to overload its bucket, the other offers are left out on the way there.
     """
     variant = [LINE_KEY, *LINE_IDENTITY, "customer_id", "country", "record_source"]
     offer = ["load_datetime", *LINE_VALUES]
-    firsts = least_per_key(staged.select(*variant, *offer), variant, offer)
-    return firsts.repartition(buckets, LINE_KEY)
+    lines = staged.select(*variant, *offer)
+    if not DEFAULT_PROBE.hot_keys(DEFAULT_PROBE.sample(lines), LINE_IDENTITY).isEmpty():
+        lines = least_per_key(lines, variant, offer)
+    return lines.repartition(buckets, LINE_KEY)
 
 
 def _append(
     warehouse: Warehouse, tables: Sequence[str], staged: DataFrame, lines: DataFrame
 ) -> None:
     """Load ``tables`` from ``lines``, which may lack the descriptions that ``staged`` has."""
+    filled = [name for name in tables if name in LINE_TABLES and warehouse[name].version().folders]
+    same_months = may_be_in(invoice_months(lines)) if filled else None
 
     def load(table: str) -> None:
-        source = staged if "description" in TABLES[table].columns else lines
-        warehouse[table].append_missing(offered_rows(source, table))
+        rows = offered_rows(staged if "description" in TABLES[table].columns else lines, table)
+        warehouse[table].append_missing(rows, among=same_months if table in filled else None)
 
     warehouse.for_each(tables, load)
 
@@ -177,12 +199,12 @@ def _first_seen(staged: DataFrame, *columns: str) -> DataFrame:
 def _invoice_hub(staged: DataFrame) -> DataFrame:
     # A line key can stand for a few invoice numbers, one per way of splitting the hashed text.
     first_load = F.min("load_datetime").over(Window.partitionBy(LINE_KEY))
-    numbers = _first_seen(staged, LINE_KEY, "invoice_no", "invoice_date")
+    numbers = _first_seen(staged, *_LINE, "invoice_no")
     return numbers.withColumn("is_first", F.col("load_datetime") == first_load).where("is_first")
 
 
 def _invoice_satellite(staged: DataFrame) -> DataFrame:
-    rivals = staged.select(LINE_KEY, *LINE_VALUES, *LOAD_COLUMNS)
+    rivals = staged.select(*_LINE, *LINE_VALUES, *LOAD_COLUMNS)
     return least_per_key(rivals, [LINE_KEY], ["load_datetime", *LINE_VALUES])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vaultmart.data_folder import read_clean_lines, scratch_vault, stored_vault_copy
 from vaultmart.operators.frames import union_all
 from vaultmart.runs import DEFAULT_RUN_TIME, split_by_delivery
-from vaultmart.schemas import HUBS, LINKS
+from vaultmart.schemas import HUBS, LINE_MONTH, LINKS
 from vaultmart.sources.tables import STORED_VAULT_NAMES, read_stored, read_stored_vault
 from vaultmart.staging.psa import stage
 from vaultmart.storage.warehouse import Warehouse
@@ -30,7 +30,7 @@ def vault_load_hubs(
             *hub.columns[2:],
         )
         for hub in HUBS
-    )
+    ).drop(LINE_MONTH)
 
 
 def vault_load_links(
@@ -40,6 +40,7 @@ def vault_load_links(
     warehouse = scratch_vault(spark, data_dir, [link.name for link in LINKS], run_time)
     return union_all(
         warehouse.read(link.name)
+        .drop(LINE_MONTH)
         .toDF("link_hash_key", "first_hub_key", "second_hub_key", *loading.LOAD_COLUMNS)
         .select(F.lit(link.name).alias("link_name"), "*")
         for link in LINKS
@@ -50,7 +51,8 @@ def sat_invoice(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Load the invoice satellite: one quantity, price, amount and status per line."""
-    return scratch_vault(spark, data_dir, ["sat_invoice"], run_time).read("sat_invoice")
+    warehouse = scratch_vault(spark, data_dir, ["sat_invoice"], run_time)
+    return warehouse.read("sat_invoice").drop(LINE_MONTH)
 
 
 def sat_product(
@@ -69,7 +71,8 @@ def sat_time(
 
 def vault_backfill_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole vault in one go, as if delivery by delivery; return the invoice satellite."""
-    return scratch_vault(spark, data_dir, loading.ALL_TABLES, None).read("sat_invoice")
+    warehouse = scratch_vault(spark, data_dir, loading.ALL_TABLES, run_time=None)
+    return warehouse.read("sat_invoice").drop(LINE_MONTH)
 
 
 def vault_append_new(
@@ -85,7 +88,7 @@ def satellite_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact a copy of the stored invoice satellite to the newest write of each version."""
     table = Warehouse.in_scratch(spark)["sat_invoice"]
     table.replace(read_stored(spark, data_dir, "sat_invoice"))
-    return satellites.compact(table)
+    return satellites.compact(table).drop(LINE_MONTH)
 
 
 def vault_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
