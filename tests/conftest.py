@@ -7,6 +7,7 @@ import pytest
 
 from tests.odd_rows import write_empty_folder, write_odd_folder
 from vaultmart import Warehouse, build_session
+from vaultmart.session import setting
 
 
 @pytest.fixture(scope="session")
@@ -51,29 +52,10 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def set_conf(spark):
-    """Changes session settings for the length of one test."""
-    previous = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            previous.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in previous.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
-
-
-@pytest.fixture
-def as_if_large(set_conf):
+def as_if_large(spark):
     """Makes Spark plan as for large tables: no automatic broadcast, no merged partitions."""
-    set_conf(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield

@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.making import CSV_HEADER
+from vaultmart.session import setting
 from vaultmart.sources.csv_files import file_report, judge_lines, land_files, read_lines
 
 RECORD = "1,A,MUG,2,2023-03-05 10:00:00,1.5,7.0,Norland"
@@ -72,11 +73,11 @@ def test_the_report_names_the_columns_that_a_header_lacks(spark, inbox):
     assert rows_of(report.drop("file_name")) == [(False, "Invoice,Price", 1, 0, 0)]
 
 
-def test_a_large_file_is_split_and_still_numbered_in_order(spark, inbox, set_conf):
-    set_conf({"spark.sql.files.maxPartitionBytes": "1000"})
+def test_a_large_file_is_split_and_still_numbered_in_order(spark, inbox):
     (inbox / "long.csv").write_text("".join(f"{number}\r\n" for number in range(1, 2001)))
-    assert spark.read.text(str(inbox)).rdd.getNumPartitions() > 5
-    lines = rows_of(read_lines(spark, str(inbox)), "line_no", "line_text")
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 1000):
+        assert spark.read.text(str(inbox)).rdd.getNumPartitions() > 5
+        lines = rows_of(read_lines(spark, str(inbox)), "line_no", "line_text")
     assert lines == [(number, str(number)) for number in range(1, 2001)]
 
 

@@ -1,10 +1,12 @@
 """Hash keys of the data vault."""
 
-from pyspark.sql import Column
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-UUID_DIGITS = 32
-UUID_DASH_POSITIONS = (9, 14, 19, 24)
+# Start and length of the five groups of hex digits in a UUID.
+UUID_GROUPS = ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))
 
 
 def hash_key(*parts: str) -> Column:
@@ -13,11 +15,26 @@ def hash_key(*parts: str) -> Column:
     Their texts are joined without a separator, so ("1", "12") and ("11", "2") share a key.
     A null part counts as empty text.
     """
+    return _dashed(_digest(parts))
+
+
+def with_keys(rows: DataFrame, parts: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Add the ``hash_key`` of the parts under each name. Prefer this after an aggregation.
+
+    There, Spark would compute a digest again for each group of digits, unless it is a column.
+    """
+    digests = rows.withColumns({key: F.expr(_digest(parts[key])) for key in parts})
+    return digests.withColumns({key: _dashed(key) for key in parts})
+
+
+def _digest(parts: Sequence[str]) -> str:
     texts = ", ".join(f"string({part})" for part in parts)
     # Cutting bytes is cheaper than cutting text, which has to be scanned for character bounds.
-    key = f"substr(binary(sha2(concat_ws('', {texts}), 256)), 1, {UUID_DIGITS})"
-    # Inserting the dashes names the digest once. Five substrings could compute it five times.
-    for position in UUID_DASH_POSITIONS:
-        key = f"overlay({key}, binary('-'), {position}, 0)"
+    return f"binary(sha2(concat_ws('', {texts}), 256))"
+
+
+def _dashed(digest: str) -> Column:
+    groups = [f"substr({digest}, {start}, {length})" for start, length in UUID_GROUPS]
+    dashed = ", binary('-'), ".join(groups)
     # Known to be non-null, the key is not computed a second time for the null check of a join.
-    return F.expr(f"coalesce(string({key}), '')")
+    return F.expr(f"coalesce(string(concat({dashed})), '')")

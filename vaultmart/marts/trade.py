@@ -71,12 +71,12 @@ def from_raw(raw: DataFrame, probe: HotKeyProbe = DEFAULT_PROBE) -> DataFrame:
     each line together. A line that was sent too often for that is found by the ``probe`` and put
     together by joins instead.
     """
-    sendings, sample = _sendings(raw), _sendings(probe.sample(raw))
+    sendings, sample = _sendings(raw), probe.sample(raw).dropna(subset="invoice_date")
     if probe.hot_keys(sample, ["invoice_date"]).isEmpty():
         # With no crowded second, whole invoices can stay together, which later steps profit from.
         rows = _combine_in_place(sendings.repartition("invoice_date"))
     else:
-        hot = materialize(probe.hot_keys(sample, LINE_TEXT))
+        hot = materialize(probe.hot_keys(_sendings(sample), LINE_TEXT))
         rows = _combine_in_place(sendings.join(hot, LINE_TEXT, "left_anti")).unionByName(
             _combine_by_joins(sendings.join(hot, LINE_TEXT, "left_semi"))
         )

@@ -1,8 +1,8 @@
 """A daily sales forecast per country.
 
 Most countries order too rarely to show a pattern of their own. The total is therefore forecast
-first, as weekly level times season times weekday profile, and then shared out among them. Medians
-are used throughout, so a holiday or one huge order does not move the forecast.
+first, as weekly level times season times weekday profile, and then shared out among them. These
+three are medians, so a holiday or one huge order does not move the forecast.
 """
 
 import math
@@ -71,16 +71,9 @@ def _forecast_totals(totals: list[float], horizon_days: int) -> list[float]:
 
 
 def _country_shares(past: DataFrame, totals: list[float]) -> DataFrame:
-    """Halfway between each country's mean and median share of a recent trading day.
-
-    The median has the smaller daily error, but is 0 for a country that orders now and then. The
-    mean gets the sum over several weeks right.
-    """
+    """Each country's mean share of a recent trading day, so one huge order counts for one day."""
     recent_totals = totals[:SHARE_DAYS]
     trading_days = max(sum(total > 0 for total in recent_totals), 1)
     day_share = ratio("amount", F.get(F.lit(recent_totals), F.col("age")))
-    # At most SHARE_DAYS values. Days without an order are absent, and would follow as zeros.
-    largest_first = F.sort_array(F.collect_list(day_share), asc=False)
-    middle = F.zeroifnull(F.get(largest_first, trading_days // 2))
-    mean = F.zeroifnull(F.sum(day_share)) / trading_days
-    return past.groupBy("country_name").agg(((mean + middle) / 2).alias("share"))
+    share = F.zeroifnull(F.sum(day_share)) / trading_days
+    return past.groupBy("country_name").agg(share.alias("share"))

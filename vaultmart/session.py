@@ -1,5 +1,8 @@
 """Spark session settings that the warehouse jobs rely on."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Applied to any session in which its owner has not chosen a value. None of them changes a result.
@@ -9,6 +12,8 @@ PREFERRED_SETTINGS = {
     # Cleaning and hashing are CPU-bound, so even a few megabytes are worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "256k",
+    # Merge small partitions of cached results too, or each of them would become a file.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # Applied only to sessions that this library starts.
@@ -44,3 +49,17 @@ def build_session(
     if master:
         builder = builder.master(master)
     return prepare(builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate())
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change one setting of a session for the length of the block."""
+    previous = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions.dates import time_literal
-from vaultmart.functions.keys import hash_key
+from vaultmart.functions.keys import with_keys
 from vaultmart.runs import RECORD_SOURCE, run_id
 from vaultmart.schemas import HUB_BUSINESS_KEYS, LINE_KEY, LINKED_HUBS, TABLES, hub_key, link_key
 from vaultmart.staging.cleaning import clean, dedupe
@@ -22,7 +22,7 @@ def with_hash_keys(lines: DataFrame, wanted: Sequence[str] = (LINE_KEY,)) -> Dat
     links = {link_key(*pair): tuple(map(hub_key, pair)) for pair in LINKED_HUBS}
     lacking = set(wanted) - set(lines.columns)
     for parts in (hubs, links):
-        lines = lines.withColumns({key: hash_key(*parts[key]) for key in parts if key in lacking})
+        lines = with_keys(lines, {key: parts[key] for key in parts if key in lacking})
     return lines
 
 

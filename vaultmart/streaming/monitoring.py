@@ -12,12 +12,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from vaultmart.functions.amounts import ratio
 from vaultmart.operators.frames import row_per_entry
 from vaultmart.quality.anomalies import DEFAULT_LIMITS, AnomalyLimits
+from vaultmart.session import setting
 from vaultmart.staging.cleaning import clean, is_known_customer, is_known_sale
 from vaultmart.storage.scratch import materialize
 from vaultmart.storage.warehouse import Warehouse
 from vaultmart.streaming.runner import read_deliveries, start_stream
 
 QUIET_PERIOD = timedelta(days=7)
+MAX_STATE_PARTITIONS = 200
 COUNTERS = ("staged_rows", "unknown_rows", "anomaly_unit_price_count", "anomaly_quantity_count")
 
 
@@ -84,7 +86,11 @@ def start_anomaly_alerts(
         # Computed even if the table has this batch already, because that is what saves the state.
         target["anomaly_alerts"].append(materialize(raised))
 
-    return start_stream(warehouse, "anomaly_alerts", alerts, append, every)
+    # The state is two numbers per product and rule, but every partition of it costs files in every
+    # batch. A stream keeps the partition count that it first started with.
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    with setting(warehouse.spark, "spark.sql.shuffle.partitions", min(cores, MAX_STATE_PARTITIONS)):
+        return start_stream(warehouse, "anomaly_alerts", alerts, append, every)
 
 
 def _running_gauges(lines: DataFrame, earlier: DataFrame, limits: AnomalyLimits) -> DataFrame:
