@@ -1,4 +1,6 @@
-"""Every exact query returns what its SQL definition states."""
+"""Every exact query returns what its SQL definition states, on odd rows and on none."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,16 +20,34 @@ INEXACT = sorted(ESTIMATES | set(queries_of(models)))
 EXACT = [name for name in QUERIES if name not in INEXACT]
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, request, odd_data, empty_data):
+    """Gives a query's result. Tiny jobs mostly wait, so all selected queries run side by side."""
+
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(6) as pool:
+        runs = {
+            (name, data_dir): pool.submit(run, name, data_dir)
+            for name in names
+            for data_dir in (odd_data, empty_data)
+        }
+        yield lambda name, data_dir: runs[name, data_dir].result()
+
+
 @pytest.mark.parametrize("data", ["odd_data", "empty_data"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_definition(spark, request, name, data):
+def test_query_matches_its_definition(request, result_of, name, data):
     data_dir = request.getfixturevalue(data)
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(sql_definition(name), data_dir))
+    assert_same_rows(result_of(name, data_dir), run_sql(sql_definition(name), data_dir))
 
 
 @pytest.mark.parametrize("name", INEXACT)
-def test_estimates_and_models_cope_with_odd_rows_and_with_none(spark, odd_data, empty_data, name):
-    result, nothing = [QUERIES[name](spark, folder).toArrow() for folder in (odd_data, empty_data)]
+def test_estimates_and_models_cope_with_odd_rows_and_none(result_of, odd_data, empty_data, name):
+    result, nothing = result_of(name, odd_data), result_of(name, empty_data)
     assert result.num_rows > 0
     assert nothing.num_rows == 0
     assert nothing.schema.types == result.schema.types

@@ -155,8 +155,8 @@ def test_frequent_sets_with_and_without_large_baskets(frame, chance, min_baskets
     contents += [set(range(16)), set(range(12)), set(range(12))]
     rows = [(basket, item) for basket, items in enumerate(contents) for item in [*items, 0]]
 
-    baskets = Baskets.of(frame(rows, "basket int, item int"), "basket", "item")
-    for size, sets in frequent_sets(baskets, min_baskets, 4, slice_size).items():
+    baskets = Baskets.of(frame(rows, "basket int, item int"), "basket", "item", slice_size)
+    for size, sets in frequent_sets(baskets, min_baskets, 4).items():
         counts = Counter(
             subset for items in contents for subset in itertools.combinations(sorted(items), size)
         )

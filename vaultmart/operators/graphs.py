@@ -21,6 +21,7 @@ def connected_groups(nodes: DataFrame, memberships: DataFrame, node: str, via: s
     shared = materialize(smallest.where(F.col("members") > 1))
     edges = _tidy(members.join(shared, via).select(F.col(node).alias("high"), "low"))
     # The alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond".
+    # Its steps grow with the logarithm of a group's size, even for a long chain.
     while not _only_stars(edges):
         edges = _small_star(_large_star(edges))
 
@@ -34,6 +35,44 @@ def connected_groups(nodes: DataFrame, memberships: DataFrame, node: str, via: s
     )
 
 
+def weighted_page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """PageRank over undirected ``edges`` with the columns ``first``, ``second`` and ``weight``.
+
+    Returns ``node``, ``neighbours``, ``strength`` (the sum of its weights) and ``score``. While
+    the counted nodes are few enough, their scores are broadcast and the edges never move;
+    otherwise each iteration is a shuffle join in which Spark splits the well-connected nodes.
+    """
+    directions = F.array(
+        F.struct(F.col("first").alias("node"), F.col("second").alias("target")),
+        F.struct(F.col("second").alias("node"), F.col("first").alias("target")),
+    )
+    arcs = materialize(edges).select(F.inline(directions), "weight")
+    # Iterations join and group on numbers, which is much cheaper than on names.
+    nodes = materialize(
+        arcs.groupBy("node")
+        .agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    targets = nodes.select("node", "number").toDF("target", "target_number")
+    shares = materialize(
+        arcs.join(nodes, "node")
+        .join(targets, "target")
+        .select("number", "target_number", (F.col("weight") / F.col("strength")).alias("share"))
+    )
+
+    node_count = max(nodes.count(), 1)
+    few_nodes = node_count <= MAX_BROADCAST_NODES
+    received = F.sum(F.col("score") * F.col("share"))
+    new_score = ((1 - damping) / node_count + damping * received).alias("score")
+    scores = nodes.select("number", F.lit(1 / node_count).alias("score"))
+    for iteration in range(1, iterations + 1):
+        sent = shares.join(F.broadcast(scores) if few_nodes else scores, "number")
+        scores = sent.groupBy(F.col("target_number").alias("number")).agg(new_score)
+        if not few_nodes or iteration % ITERATIONS_PER_PLAN == 0:
+            scores = materialize(scores)
+    return nodes.join(scores, "number").drop("number")
+
+
 def _tidy(edges: DataFrame) -> DataFrame:
     return materialize(edges.where(F.col("high") != F.col("low")).distinct())
 
@@ -46,7 +85,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge from its low end on to that node's lowest neighbour, if it has one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
     moved = edges.join(lowest, "low", "left")
-    return _tidy(moved.select("high", F.coalesce("lowest", "low").alias("low")))
+    return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -61,41 +100,3 @@ def _only_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
     return degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).isEmpty()
-
-
-def weighted_page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """PageRank over undirected ``edges`` with the columns ``first``, ``second`` and ``weight``.
-
-    Returns ``node``, ``neighbours``, ``strength`` (the sum of its weights) and ``score``. While
-    the counted nodes are few enough, their scores are broadcast and the edges never move;
-    otherwise each iteration is a shuffle join in which Spark splits the well-connected nodes.
-    """
-    directions = F.array(
-        F.struct(F.col("first").alias("node"), F.col("second").alias("target")),
-        F.struct(F.col("second").alias("node"), F.col("first").alias("target")),
-    )
-    arcs = materialize(edges).select(F.inline(directions), "weight")
-    nodes = materialize(
-        arcs.groupBy("node").agg(
-            F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
-        )
-    )
-    node_count = max(nodes.count(), 1)
-    shares = materialize(
-        arcs.join(nodes, "node").select(
-            "node", "target", (F.col("weight") / F.col("strength")).alias("share")
-        )
-    )
-
-    few_nodes = node_count <= MAX_BROADCAST_NODES
-    received = F.sum(F.col("score") * F.col("share"))
-    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
-    for iteration in range(1, iterations + 1):
-        scores = (
-            shares.join(F.broadcast(scores) if few_nodes else scores, "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(((1 - damping) / node_count + damping * received).alias("score"))
-        )
-        if not few_nodes or iteration % ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores)
-    return nodes.join(scores, "node")

@@ -78,7 +78,7 @@ def money_statistics(rows: DataFrame, key: str, amount: str) -> DataFrame:
     )
 
     in_band = Window.partitionBy(key, "band").orderBy("value")
-    candidates = values.join(middle_bands, [key, "band"]).withColumn(
+    candidates = values.join(middle_bands.hint("shuffle_hash"), [key, "band"]).withColumn(
         "reached", F.col("below") + F.sum("copies").over(in_band)
     )
 

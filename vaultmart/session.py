@@ -12,6 +12,8 @@ PREFERRED_SETTINGS = {
     # Cleaning and hashing are CPU-bound, so even a few megabytes are worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "256k",
+    # Rows are far larger in memory than in Parquet, which must count when choosing a broadcast.
+    "spark.sql.sources.fileCompressionFactor": "5",
     # Merge small partitions of cached results too, or each of them would become a file.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
