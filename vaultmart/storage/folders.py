@@ -14,14 +14,15 @@ class Folder:
         self.location = self.file_system.makeQualified(self._to_path(path))
         self.path = self.location.toString()
 
-    def count(self, pattern: str) -> int:
-        """How many entries match a glob pattern."""
-        return len(self._matches(pattern))
-
     def names(self, pattern: str) -> list[str]:
-        """The last path component of every entry that matches a glob pattern."""
+        """The last path component of every entry that matches a glob pattern, in sorted order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self.file_system.open(self._child(name))

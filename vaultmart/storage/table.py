@@ -81,17 +81,17 @@ class Table:
     def version(self) -> Version:
         """The newest published state; its number is -1 while the table does not exist."""
         columns = self.spec.schema.simpleString()
-        number = self.folder.count("_versions/*.json") - 1
-        if number < 0:
-            return Version(number, columns)
-        version = Version(**json.loads(self.folder.read_text(_version_file(number))))
+        newest = self.folder.last_name("_versions/*.json")
+        if newest is None:
+            return Version(-1, columns)
+        version = Version(**json.loads(self.folder.read_text(f"_versions/{newest}")))
         if version.columns != columns:
             raise ContractError(f"{self.folder.path} holds {version.columns}, expected {columns}")
         return version
 
     def publish(self, version: Version) -> None:
         """Show a new state to readers. Raises ``FileExistsError`` if another writer was faster."""
-        self.folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
+        self.folder.create_text(f"_versions/{version.number:08d}.json", json.dumps(asdict(version)))
 
     def read(self) -> DataFrame:
         """The table's rows as they are now."""
@@ -226,10 +226,6 @@ class Table:
         return BucketedFiles(self.spark, self.folder.path, self.spec, version.buckets)
 
 
-def _version_file(number: int) -> str:
-    return f"_versions/{number:08d}.json"
-
-
 def _folder_value(folder: str) -> str:
     return folder.rpartition("=")[2]
 
