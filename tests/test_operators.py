@@ -16,7 +16,7 @@ from vaultmart.operators import graphs
 from vaultmart.operators.itemsets import Baskets, frequent_sets
 from vaultmart.operators.ordered import money_statistics, running_totals
 from vaultmart.operators.selection import least_per_key, only_repeated, top_per_key
-from vaultmart.operators.similarity import band_layout, similar_sets
+from vaultmart.operators.similarity import band_buckets, band_layout, similar_sets
 from vaultmart.operators.temporal import join_latest, join_trailing_min, value_periods
 from vaultmart.storage.scratch import materialize
 
@@ -190,5 +190,15 @@ def test_similar_sets_with_many_equal_ones(frame, chance):
 
 @pytest.mark.parametrize("owner_count", [0, 10**3, 10**9])
 def test_bands_keep_the_miss_rate_for_any_number_of_owners(owner_count):
-    length, bands = band_layout(owner_count, 0.5, 0.01)
-    assert (1 - 0.5**length) ** bands <= 0.01
+    length, bands = band_layout(owner_count, 0.5, 5, 0.01)
+    # The hardest pair shares four of eight items, and meets unless one of them wins every hash.
+    meeting_chance = 0.5**length - 4 / 8**length
+    assert (1 - meeting_chance) ** bands <= 0.01
+
+
+def test_an_item_that_everybody_owns_fills_no_bucket(spark):
+    items = spark.range(5000).selectExpr(
+        "id div 5 AS owner", "5 AS size", "if(id % 5 = 0, 0, id) AS item"
+    )
+    buckets = band_buckets(items, length=3, bands=40)
+    assert buckets.select("bucket").distinct().count() == buckets.count() > 30_000
