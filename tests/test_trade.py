@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.making import line, raw_frame
@@ -19,11 +20,19 @@ def test_the_result_does_not_depend_on_which_keys_count_as_hot(spark, odd_data,
     assert_same_rows(trade.from_raw(raw, HotKeyProbe(1.0, min_hits)), trade.from_raw(raw))
 
 
-def test_the_probe_finds_a_key_with_a_third_of_the_rows(spark):
-    probe, rows = HotKeyProbe(), spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id) AS key")
+@pytest.mark.parametrize("row_count", [15_000, 300_000])
+def test_the_probe_finds_a_key_with_a_third_of_the_rows(spark, row_count):
+    probe, rows = HotKeyProbe(), spark.range(row_count).selectExpr("if(id % 3 = 0, 0, id) AS key")
     assert rows_of(probe.hot_keys(probe.sample(rows), ["key"])) == [(0,)]
 
 
+def test_copies_that_the_probe_misses_still_take_linear_time(spark):
+    # Handing each of these copies a list of all of them would mean 90 billion entries.
+    repeat = F.explode(F.sequence(F.lit(1), F.lit(300_000)))
+    raw = raw_frame(spark, line()).withColumn("repeat", repeat).drop("repeat")
+    assert rows_of(trade.from_raw(raw, HotKeyProbe(rate=0.0)), "invoice_no") == [("500",)]
+
+
 def test_ordinary_lines_cost_one_shuffle_and_no_unused_key(spark, small_data):
     plan = plan_of(trade.from_raw(read_raw_lines(spark, small_data)).drop("sale_id"))
     assert plan.count("Exchange") == 1

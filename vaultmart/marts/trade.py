@@ -118,7 +118,8 @@ def _combine_in_place(sendings: DataFrame) -> DataFrame:
 
     by_values = Window.partitionBy("invoice_date", "number_and_code").orderBy(*LINE_VALUES)
     whole_line = by_values.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sent = F.collect_list(F.struct("cut", "customer_id", "country")).over(whole_line)
+    # Every row of the line gets a copy of this, so repeats must not make it grow.
+    sent = F.collect_set(F.struct("cut", "customer_id", "country")).over(whole_line)
     rows = (
         sendings.withColumns({"place": F.row_number().over(by_values), "sent": sent})
         .where(F.col("place") == 1)

@@ -12,10 +12,10 @@ class HotKeyProbe:
     """Calls a key *hot* if a sample of that ``rate`` holds it at least ``min_hits`` times.
 
     The probe only chooses between two exact ways of processing all rows of a key, so results never
-    depend on it. With the defaults, a key of 100,000 rows goes unnoticed with a chance below 1e-22.
+    depend on it. With the defaults, a key of 10,000 rows goes unnoticed with a chance below 1e-22.
     """
 
-    rate: float = 0.001
+    rate: float = 0.01
     min_hits: int = 20
 
     def sample(self, rows: DataFrame) -> DataFrame:
