@@ -14,6 +14,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     # Rows are far larger in memory than in Parquet, which must count when choosing a broadcast.
     "spark.sql.sources.fileCompressionFactor": "5",
+    # List thousands of delivery folders in a few hundred tasks, not in one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Merge small partitions of cached results too, or each of them would become a file.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }

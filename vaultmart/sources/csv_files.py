@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultmart.functions.amounts import LINE_TOTAL, count_sum
-from vaultmart.storage.scratch import materialize
+from vaultmart.storage.scratch import cached, materialize
 from vaultmart.storage.warehouse import Warehouse
 
 # The raw columns and what a header may call them, usual spelling first.
@@ -74,9 +74,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     Adds the eight source columns, ``accepted`` and ``missing_columns`` of the file, ``is_record``
     (not the header and not empty), and the ``reason`` why a record cannot land, or null.
     """
-    # Exploding a single value keeps the optimizer from repeating the parse for every use of it.
     parsed = lines.join(materialize(_headers(lines)), "file_name", "left").withColumn(
-        "fields", F.explode(F.array(_fields(F.col("line_text"))))
+        "fields", _once(_fields(F.col("line_text")))
     )
     texts = parsed.withColumns(
         {name: _field_value(F.get("fields", F.col(f"{name}_index"))) for name in HEADER_NAMES}
@@ -92,19 +91,21 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("fields").isNull(), "broken_quoting")
         .when(F.array_size("fields") != F.col("field_count"), "wrong_field_count")
     )
-    for name, number in numbers.items():
-        reason = reason.when(F.col(name).isNotNull() & number.isNull(), f"bad_{name}")
+    for name in numbers:
+        reason = reason.when(F.isnotnull(name) & F.isnull(f"{name}_number"), f"bad_{name}")
     missing = [
         F.when(F.col(f"{name}_index").isNull(), spellings[0])
         for name, spellings in HEADER_NAMES.items()
     ]
-    return texts.select(
+    typed = texts.withColumns({f"{name}_number": number for name, number in numbers.items()})
+    values = {name: f"{name}_number" if name in numbers else name for name in HEADER_NAMES}
+    return typed.select(
         *lines.columns,
-        *[numbers.get(name, F.col(name)).alias(name) for name in HEADER_NAMES],
+        *[F.col(value).alias(name) for name, value in values.items()],
         accepted.alias("accepted"),
         F.concat_ws(",", *missing).alias("missing_columns"),
         ((F.col("line_no") != 1) & (F.col("line_text") != "")).alias("is_record"),
-        F.explode(F.array(reason)).alias("reason"),
+        _once(reason).alias("reason"),
     )
 
 
@@ -145,11 +146,12 @@ def landed_per_file(raw: DataFrame) -> DataFrame:
 
 def land_files(warehouse: Warehouse, folder: str, run_id: str) -> None:
     """Replace the raw table by the records below ``folder`` and quarantine what cannot land."""
-    judged = judge_lines(read_lines(warehouse.spark, folder))
-    warehouse.side_by_side(
-        lambda: warehouse["landing_quarantine"].replace_partition(run_id, unusable_lines(judged)),
-        lambda: warehouse["raw_retail"].replace(landed_records(judged)),
-    )
+    raw, quarantine = warehouse["raw_retail"], warehouse["landing_quarantine"]
+    with cached(judge_lines(read_lines(warehouse.spark, folder))) as judged:
+        warehouse.side_by_side(
+            lambda: raw.replace(landed_records(judged)),
+            lambda: quarantine.replace_partition(run_id, unusable_lines(judged)),
+        )
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -170,6 +172,11 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _once(value: Column) -> Column:
+    """``value`` itself. Exploded from an array, the optimizer cannot repeat it for every use."""
+    return F.explode(F.array(value))
+
+
 def _fields(line: Column) -> Column:
     """The fields of a line, still in their quotes, or null if its quoting is broken."""
     terminated = F.concat(line, F.lit(","))

@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultmart.storage.folders import Folder
 
+# Spark splits a file only between row groups, and well-compressed ones would hold millions of rows.
+ROWS_PER_GROUP = 100_000
+
 _made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
 
 
@@ -62,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{new_scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.option("parquet.block.row.count.limit", ROWS_PER_GROUP).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
