@@ -36,7 +36,7 @@ class TableSpec:
 
     ``key`` is what upserts and insert-once loads match on. ``partition_by`` names a string column
     whose values can be replaced one by one. Tables with the same ``bucket_by`` column are joined
-    on it without a shuffle.
+    on it without a shuffle. ``sort_by`` orders each bucket, so that filters on it skip data.
     """
 
     layer: str
@@ -45,6 +45,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     bucket_by: str | None = None
+    sort_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -130,7 +131,8 @@ def _vault_table(name: str, keys: list[str], *attributes: str) -> TableSpec:
     ddl = ", ".join([_keys_ddl(keys), *attributes, _LOAD])
     if LINE_KEY not in keys:
         return TableSpec("vault", name, ddl, (keys[0],))
-    return TableSpec("vault", name, f"{ddl}, {LINE_MONTH} string", (keys[0],), bucket_by=LINE_KEY)
+    with_month = f"{ddl}, {LINE_MONTH} string"
+    return TableSpec("vault", name, with_month, (keys[0],), bucket_by=LINE_KEY, sort_by=LINE_MONTH)
 
 
 def _hub(hub: str, business_key: str) -> TableSpec:

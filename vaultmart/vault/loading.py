@@ -117,8 +117,7 @@ def invoice_months(lines: DataFrame) -> list[str]:
 def may_be_in(months: Sequence[str]) -> Column:
     """Whether a row of a line table may belong to these invoice months.
 
-    A load writes lines of only a few months, so Parquet's statistics let a scan with this filter
-    skip the files of older loads.
+    The files are sorted by month, so Parquet's statistics let a scan skip nearly all other rows.
     """
     return F.col(LINE_MONTH).isin(*months) | F.col(LINE_MONTH).isNull()
 
