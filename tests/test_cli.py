@@ -42,6 +42,13 @@ def test_a_failed_strict_load_ends_with_its_reason(tmp_path):
         main(["load", f"{tmp_path}/new", "--parquet", f"{tmp_path}/lines.parquet", "--strict"])
 
 
+@pytest.mark.parametrize("command", ["metrics", "rebuild"])
+def test_a_mistyped_warehouse_is_an_error(tmp_path, command):
+    with pytest.raises(SystemExit, match="has no table"):
+        main([command, str(tmp_path / "typo")])
+    assert not (tmp_path / "typo").exists()
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     main(["queries"])
     assert "The ten best-selling products of the last 30 days." in capsys.readouterr().out

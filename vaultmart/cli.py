@@ -42,7 +42,8 @@ def load(arguments: argparse.Namespace) -> None:
 
 def rebuild(arguments: argparse.Namespace) -> None:
     """Rebuild the star schema, the quality tables and the metrics from the stored vault."""
-    elt.rebuild_from_vault(_warehouse(arguments), arguments.run_time, months=arguments.months)
+    warehouse = _warehouse(arguments, holding="hub_invoice")
+    elt.rebuild_from_vault(warehouse, arguments.run_time, months=arguments.months)
 
 
 def stream(arguments: argparse.Namespace) -> None:
@@ -53,12 +54,12 @@ def stream(arguments: argparse.Namespace) -> None:
 
 def metrics(arguments: argparse.Namespace) -> None:
     """Print the published gauges in the text format of metric collectors."""
-    print(exposition_text(_warehouse(arguments).read("metrics")), end="")
+    print(exposition_text(_warehouse(arguments, holding="metrics").read("metrics")), end="")
 
 
 def compact(arguments: argparse.Namespace) -> None:
     """Rewrite a table into few files, and print the folders that it no longer uses."""
-    table = _warehouse(arguments)[arguments.table]
+    table = _warehouse(arguments, holding=arguments.table)[arguments.table]
     table.compact()
     print(*table.unused_folders(), sep="\n")
 
@@ -139,8 +140,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _warehouse(arguments: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(arguments.master), arguments.warehouse, arguments.buckets)
+def _warehouse(arguments: argparse.Namespace, holding: str | None = None) -> Warehouse:
+    """The named warehouse. Asking for a table that it must hold catches a mistyped path."""
+    warehouse = Warehouse(build_session(arguments.master), arguments.warehouse, arguments.buckets)
+    if holding and holding not in warehouse:
+        raise SystemExit(f"vaultmart: {arguments.warehouse} has no table {holding}")
+    return warehouse
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

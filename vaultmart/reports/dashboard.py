@@ -65,8 +65,10 @@ def top_products(
     # Only these ``top`` rows are numbered, and only their descriptions are looked for.
     rank = F.row_number().over(Window.partitionBy("as_of").orderBy(*best_sellers_first()))
     listed = products.where(F.col("stock_code").isin([row.stock_code for row in best.collect()]))
-    return listed.join(best.withColumn("sales_rank", rank), "stock_code").select(
-        "sales_rank", "stock_code", "description", "sales_amount", "units", "as_of"
+    return (
+        listed.join(best, "stock_code")
+        .withColumn("sales_rank", rank)
+        .select("sales_rank", "stock_code", "description", "sales_amount", "units", "as_of")
     )
 
 
