@@ -19,11 +19,7 @@ def connected_groups(nodes: DataFrame, memberships: DataFrame, node: str, via: s
     members = materialize(memberships.select(node, via).distinct())
     smallest = members.groupBy(via).agg(F.min(node).alias("low"), F.count("*").alias("members"))
     shared = materialize(smallest.where(F.col("members") > 1))
-    edges = _tidy(members.join(shared, via).select(F.col(node).alias("high"), "low"))
-    # The alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond".
-    # Its steps grow with the logarithm of a group's size, even for a long chain.
-    while not _only_stars(edges):
-        edges = _small_star(_large_star(edges))
+    edges = component_stars(members.join(shared, via).select(F.col(node).alias("high"), "low"))
 
     labels = edges.select(F.col("high").alias(node), "low")
     sizes = edges.groupBy(F.col("low").alias("group")).agg(F.count("*").alias("others"))
@@ -35,6 +31,18 @@ def connected_groups(nodes: DataFrame, memberships: DataFrame, node: str, via: s
     )
 
 
+def component_stars(edges: DataFrame) -> DataFrame:
+    """Rewire edges (``high``, ``low``) until each leads to the lowest node of its component.
+
+    This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and
+    Beyond". Its steps grow with the logarithm of a component's size, even for a long chain.
+    """
+    edges = _tidy(edges)
+    while not _only_stars(edges):
+        edges = _small_star(_large_star(edges))
+    return edges
+
+
 def weighted_page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """PageRank over undirected ``edges`` with the columns ``first``, ``second`` and ``weight``.
 

@@ -31,12 +31,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all; an existing file is an error."""
         draft, target = self._child(f"{name}.{uuid4().hex}.draft"), self._child(name)
         stream = self.file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.file_system.exists(target) or not self.file_system.rename(draft, target):

@@ -91,7 +91,8 @@ class Table:
 
     def publish(self, version: Version) -> None:
         """Show a new state to readers. Raises ``FileExistsError`` if another writer was faster."""
-        self.folder.create_text(f"_versions/{version.number:08d}.json", json.dumps(asdict(version)))
+        content = json.dumps(asdict(version)).encode()
+        self.folder.create_file(f"_versions/{version.number:08d}.json", content)
 
     def read(self) -> DataFrame:
         """The table's rows as they are now."""
