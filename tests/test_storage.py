@@ -10,7 +10,13 @@ from tests.comparing import rows_of
 from tests.making import Stopped, stopping_at
 from vaultmart.operators.validation import ContractError
 from vaultmart.schemas import TableSpec
-from vaultmart.storage.scratch import materialize, scratch_scope, shared_root
+from vaultmart.storage.scratch import (
+    materialize,
+    releasing_scratch,
+    remove_if_scratch,
+    scratch_scope,
+    shared_root,
+)
 from vaultmart.storage.table import Batch, Table
 
 DDL = "id int NOT NULL, note string, shelf string"
@@ -121,3 +127,25 @@ def test_a_scope_removes_its_own_scratch_folders_only(spark):
         assert inner_file.is_relative_to(urlparse(shared_root(spark)).path)
     assert not inner_file.exists()
     assert outer.count() == 3
+
+
+def test_a_job_keeps_only_the_scratch_that_its_result_reads(spark):
+    files = []
+
+    @releasing_scratch
+    def job():
+        rows = spark.range(3)
+        for _ in range(2):
+            rows = materialize(rows)
+            files.append(Path(urlparse(rows.inputFiles()[0]).path))
+        return rows
+
+    with scratch_scope():
+        assert job().count() == 3
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()
+
+
+def test_nothing_outside_scratch_space_is_removed(spark, tmp_path):
+    assert not remove_if_scratch(spark, str(tmp_path))
+    assert tmp_path.exists()

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmart.storage.scratch import materialize
+from vaultmart.storage.scratch import materialize, releasing_scratch
 
 MAX_BROADCAST_NODES = 500_000
 ITERATIONS_PER_PLAN = 5
 
 
+@releasing_scratch
 def connected_groups(nodes: DataFrame, memberships: DataFrame, node: str, via: str) -> DataFrame:
     """Group the distinct ``nodes`` that share a ``via`` value, over any number of steps.
 
@@ -31,6 +32,7 @@ def connected_groups(nodes: DataFrame, memberships: DataFrame, node: str, via: s
     )
 
 
+@releasing_scratch
 def component_stars(edges: DataFrame) -> DataFrame:
     """Rewire edges (``high``, ``low``) until each leads to the lowest node of its component.
 

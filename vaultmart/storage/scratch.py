@@ -1,14 +1,15 @@
 """Intermediate results in the cluster's shared checkpoint folder.
 
 Each result gets a new, randomly named folder below ``spark.checkpoint.dir``. Those folders are
-the only thing that this library ever removes: when the process ends, or earlier at the end of a
-``scratch_scope``.
+the only thing that this library ever removes: when the process ends, or as soon as they are no
+longer needed.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from vaultmart.storage.folders import Folder
 ROWS_PER_GROUP = 100_000
 
 _made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
+_own_paths: set[str] = set()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,21 +41,47 @@ def new_scratch_folder(spark: SparkSession) -> str:
     folder.file_system.mkdirs(folder.location)
     folder.file_system.deleteOnExit(folder.location)
     _made_in_scope.get([]).append(folder)
+    _own_paths.add(folder.path)
     return folder.path
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[Folder]]:
     """Remove the scratch folders made inside the block, so that a stream does not pile them up."""
     made: list[Folder] = []
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _made_in_scope.reset(token)
         for folder in made:
             folder.file_system.delete(folder.location, True)
             folder.file_system.cancelDeleteOnExit(folder.location)
+            _own_paths.discard(folder.path)
+
+
+def releasing_scratch[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job remove those of its scratch folders that its result does not scan."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        enclosing = _made_in_scope.get([])
+        with scratch_scope() as made:
+            result = job(*args, **kwargs)
+            scanned = {name for file in result.inputFiles() for name in file.split("/")}
+            for folder in [folder for folder in made if folder.location.getName() in scanned]:
+                made.remove(folder)
+                enclosing.append(folder)
+        return result
+
+    return run
+
+
+def remove_if_scratch(spark: SparkSession, path: str) -> bool:
+    """Remove a folder only if it lies in scratch space that this run made; tell whether it did."""
+    folder = Folder(spark, path)
+    is_own = folder.path.startswith(tuple(f"{own}/" for own in _own_paths.copy()))
+    return is_own and folder.file_system.delete(folder.location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
