@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from vaultmart.functions.dates import SECONDS_PER_DAY, in_utc
-from vaultmart.operators import graphs
+from vaultmart.operators import graphs, itemsets
 from vaultmart.operators.itemsets import Baskets, frequent_sets
 from vaultmart.operators.ordered import money_statistics, running_totals
 from vaultmart.operators.selection import least_per_key, only_repeated, top_per_key
@@ -174,6 +174,27 @@ def test_a_huge_basket_is_looked_up_and_not_combined(spark):
     assert rows_of(pairs.groupBy("basket_count").count()) == [(2, 50_000)]
 
 
+def test_the_lists_of_a_popular_item_are_counted_in_several_tasks(frame, chance, monkeypatch):
+    contents = [sorted(chance.sample(range(100), 12)) for _ in range(1500)]
+    rows = [(basket, item) for basket, items in enumerate(contents) for item in items]
+    placed, in_shares = [], itemsets._in_shares
+
+    def watched(*arguments):
+        placed.append(in_shares(*arguments))
+        return placed[-1]
+
+    monkeypatch.setattr(itemsets, "LISTS_PER_SHARE", 8)
+    monkeypatch.setattr(itemsets, "_in_shares", watched)
+    pairs = frequent_sets(Baskets.of(frame(rows, "basket int, item int"), "basket", "item"), 1, 2)
+
+    counts = Counter(pair for items in contents for pair in itertools.combinations(items, 2))
+    found = rows_of(pairs[2], "basket_count", "item_1", "item_2")
+    assert {tuple(sorted(items)): count for count, *items in found} == counts
+    tasks = placed[0].withColumn("task", F.spark_partition_id()).groupBy("no_1")
+    spread = rows_of(tasks.agg(F.count("*"), F.count_distinct("task")))
+    assert {task_count for _, lists, task_count in spread if lists > 100} == {3}
+
+
 def test_similar_sets_with_many_equal_ones(frame, chance):
     bases = [chance.sample(range(200), 12) for _ in range(5)]
     sets = [frozenset(chance.sample(base, chance.randint(4, 12))) for base in bases * 6]
