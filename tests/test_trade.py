@@ -1,5 +1,6 @@
 """Trade lines straight from raw lines: hot lines, recent sales and the shape of the plan."""
 
+import re
 from datetime import date
 
 import pytest
@@ -12,6 +13,7 @@ from vaultmart.marts.trade_sources import RawTrade
 from vaultmart.operators.skew import HotKeyProbe
 from vaultmart.reports.dashboard import country_ranking
 from vaultmart.sources.tables import read_raw_lines
+from vaultmart.storage.scratch import materialize
 
 
 @pytest.mark.parametrize("min_hits", [1, 3, 40], ids=["all lines", "some lines", "only a time"])
@@ -40,6 +42,15 @@ def test_ordinary_lines_cost_one_shuffle_and_no_unused_key(spark, small_data):
     assert "description" not in plan
 
 
+def test_a_crowded_second_gets_the_same_plan_as_a_quiet_one(spark):
+    def steps(line_count: int) -> list[str]:
+        number = F.explode(F.sequence(F.lit(1), F.lit(line_count)).cast("array<string>"))
+        raw = materialize(raw_frame(spark, line()).withColumn("stock_code", number))
+        return re.findall(r"[+:]- (\w+)", plan_of(trade.from_raw(raw)))
+
+    assert steps(100_000) == steps(2)
+
+
 def test_the_recent_period_ends_with_the_newest_sale_that_was_not_cancelled(spark):
     raw = raw_frame(
         spark,

@@ -12,7 +12,13 @@ from vaultmart.functions.keys import hash_key
 from vaultmart.marts.facts import MEASURES, table_for
 from vaultmart.operators.skew import DEFAULT_PROBE, HotKeyProbe
 from vaultmart.schemas import LINE_VALUES, RETURNS_TABLE, SALES_TABLE, UNKNOWN_CUSTOMER
-from vaultmart.staging.cleaning import LINE_TEXT, clean, is_known_customer, with_line_text
+from vaultmart.staging.cleaning import (
+    LINE_TEXT,
+    clean,
+    is_known_customer,
+    raw_line_text,
+    with_line_text,
+)
 from vaultmart.storage.scratch import materialize
 from vaultmart.storage.warehouse import Warehouse
 
@@ -67,16 +73,15 @@ def from_raw(raw: DataFrame, probe: HotKeyProbe = DEFAULT_PROBE) -> DataFrame:
     """The trade lines that one load of these raw lines would give, without building a vault.
 
     A line has the smallest of the values that it was sent with, and a row for each combination of
-    its invoice numbers, stock codes, customers and countries. One shuffle brings the few rows of
-    each line together. A line that was sent too often for that is found by the ``probe`` and put
-    together by joins instead.
+    its invoice numbers, stock codes, customers and countries. One shuffle by the whole line
+    identity brings its few rows together, however busy a second or large an invoice is. Only a
+    single line that was sent thousands of times is found by the ``probe`` and left to joins.
     """
-    sendings, sample = _sendings(raw), probe.sample(raw).dropna(subset="invoice_date")
-    if probe.hot_keys(sample, ["invoice_date"]).isEmpty():
-        # With no crowded second, whole invoices can stay together, which later steps profit from.
-        rows = _combine_in_place(sendings.repartition("invoice_date"))
+    sendings, hot = _sendings(raw), probe.hot_keys(raw_line_text(probe.sample(raw)), LINE_TEXT)
+    if hot.isEmpty():
+        rows = _combine_in_place(sendings)
     else:
-        hot = materialize(probe.hot_keys(_sendings(sample), LINE_TEXT))
+        hot = materialize(hot)
         rows = _combine_in_place(sendings.join(hot, LINE_TEXT, "left_anti")).unionByName(
             _combine_by_joins(sendings.join(hot, LINE_TEXT, "left_semi"))
         )

@@ -45,6 +45,14 @@ def with_line_text(lines: DataFrame) -> DataFrame:
     return lines.withColumn("number_and_code", F.concat("invoice_no", "stock_code"))
 
 
+def raw_line_text(raw: DataFrame) -> DataFrame:
+    """The ``LINE_TEXT`` that raw lines would get, read from three columns without validation."""
+    return raw.selectExpr(
+        f"concat(replace(invoice_no, '{CANCELLATION_MARK}'), stock_code) AS number_and_code",
+        f"{INVOICE_TIME} AS invoice_date",
+    ).dropna()
+
+
 def is_known_customer() -> Column:
     """Whether a cleaned line was billed to an account."""
     return F.col("customer_id") != UNKNOWN_CUSTOMER
