@@ -1,13 +1,16 @@
 """A daily sales forecast per country.
 
 Most countries order too rarely to show a pattern of their own. The total is therefore forecast
-first, as weekly level times season times weekday profile, and then shared out among them. These
-three are medians, so a holiday or one huge order does not move the forecast.
+first, as weekly level times season times weekday profile, and then shared out among them. All of
+the history counts, recent days more than old ones. The three factors rest on medians, so a holiday
+or one huge order does not move the forecast.
 """
 
 import math
+from collections import defaultdict
 from statistics import median
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +18,19 @@ from vaultmart.functions.amounts import MONEY_SUM, money_sum, ratio
 from vaultmart.reports.periods import SalesSpan
 from vaultmart.storage.scratch import materialize
 
-LEVEL_WEEKS = 8
-SHARE_DAYS = 182
 YEAR_WEEKS = 52
-MAX_SEASON_FACTOR = 2.0
 
 
-def country_forecast(sales: DataFrame, horizon_days: int = 28, holdout_days: int = 28) -> DataFrame:
+def country_forecast(
+    sales: DataFrame,
+    horizon_days: int = 28,
+    holdout_days: int = 28,
+    level_half_life_days: float = 21,
+    share_half_life_days: float = 91,
+) -> DataFrame:
     """``forecast_amount`` per country known at the cutoff and each of the following dates.
 
+    The half-lives say how fast the past loses weight in the level and in the countries' shares.
     ``actual_amount`` is what was really sold, as far as the held-out days show it.
     """
     daily = materialize(
@@ -36,12 +43,13 @@ def country_forecast(sales: DataFrame, horizon_days: int = 28, holdout_days: int
         F.greatest("amount", F.lit(0)).alias("amount"),
     ).where(F.col("age") >= 0)
 
-    recent = past.where(F.col("age") < 7 * (YEAR_WEEKS + LEVEL_WEEKS))
-    by_age = dict(recent.groupBy("age").agg(F.sum("amount").cast("double")).collect())
-    totals = [by_age.get(age, 0.0) for age in range(max(by_age, default=0) + 1)]
+    totals = materialize(past.groupBy("age").agg(F.sum("amount").cast("double").alias("total")))
+    trading_days = totals.where(F.col("total") > 0)
+    # At most one row per day of the four centuries that the staging contract allows.
+    coming = _forecast_totals(dict(trading_days.collect()), horizon_days, level_half_life_days)
 
-    days = F.posexplode(F.lit(_forecast_totals(totals, horizon_days))).alias("day", "total")
-    forecasts = _country_shares(past, totals).select("country_name", "share", days)
+    days = F.posexplode(F.lit(coming)).alias("day", "total")
+    forecasts = _country_shares(past, trading_days, share_half_life_days).select("*", days)
     return (
         forecasts.withColumn("sales_date", F.date_add(cutoff, F.col("day") + 1))
         .join(daily, ["country_name", "sales_date"], "left")
@@ -54,26 +62,37 @@ def country_forecast(sales: DataFrame, horizon_days: int = 28, holdout_days: int
     )
 
 
-def _forecast_totals(totals: list[float], horizon_days: int) -> list[float]:
-    """The coming daily totals from the past ones, of which the first is that of the cutoff."""
-    weeks = [sum(totals[age : age + 7]) for age in range(0, max(len(totals) - 6, 1), 7)]
-    level = median(weeks[:LEVEL_WEEKS])
-
-    level_last_year = median(weeks[YEAR_WEEKS:] or [0])
-    if level_last_year > 0:
-        first_week = max(YEAR_WEEKS - math.ceil(horizon_days / 7), 0)
-        season = median(weeks[first_week:YEAR_WEEKS]) / level_last_year
-        level *= min(max(season, 1 / MAX_SEASON_FACTOR), MAX_SEASON_FACTOR)
-
-    usual = [median(totals[age::7] or [0]) for age in range(7)]
-    profile = [amount / sum(usual) if any(usual) else 1 / 7 for amount in usual]
+def _forecast_totals(totals: dict[int, float], horizon_days: int, half_life: float) -> list[float]:
+    """The coming daily totals from those of the trading days, given by days before the cutoff."""
+    if not totals:
+        return [0.0] * horizon_days
+    days_of_week: dict[int, list[float]] = defaultdict(lambda: [0.0] * 7)
+    for age, total in sorted(totals.items()):
+        days_of_week[age // 7][age % 7] = total
+    weeks = {week: sum(days) for week, days in days_of_week.items()}
+
+    def level_at(newest: int) -> float:
+        amounts, ages = np.array(sorted((weeks[w], w) for w in weeks if w >= newest)).T
+        weight = np.cumsum(0.5 ** (7 * (ages - ages.min()) / half_life))
+        return float(amounts[np.searchsorted(weight, weight[-1] / 2)])
+
+    # How the same weeks of each earlier year stood to the level before them. A year without any
+    # season is counted in, so that a single odd year is believed only in part.
+    seasons = [1.0]
+    for year_ago in range(YEAR_WEEKS, max(weeks) + 1, YEAR_WEEKS):
+        span = range(year_ago - math.ceil(horizon_days / 7), year_ago)
+        if followed := [weeks[week] for week in span if week in weeks]:
+            seasons.append(median(followed) / level_at(year_ago))
+    level = level_at(0) * math.exp(median(map(math.log, seasons)))
+
+    usual = [median(days[day] / sum(days) for days in days_of_week.values()) for day in range(7)]
+    profile = [share / sum(usual) if any(usual) else 1 / 7 for share in usual]
     return [level * profile[-day % 7] for day in range(1, horizon_days + 1)]
 
 
-def _country_shares(past: DataFrame, totals: list[float]) -> DataFrame:
-    """Each country's mean share of a recent trading day, so one huge order counts for one day."""
-    recent_totals = totals[:SHARE_DAYS]
-    trading_days = max(sum(total > 0 for total in recent_totals), 1)
-    day_share = ratio("amount", F.get(F.lit(recent_totals), F.col("age")))
-    share = F.zeroifnull(F.sum(day_share)) / trading_days
-    return past.groupBy("country_name").agg(share.alias("share"))
+def _country_shares(past: DataFrame, trading_days: DataFrame, half_life: float) -> DataFrame:
+    """Each country's weighted mean share of a trading day, so one huge order counts for one day."""
+    weight = F.pow(0.5, F.col("age") / half_life)
+    all_weight = F.lit(trading_days.agg(F.sum(weight)).first()[0])
+    share = F.zeroifnull(ratio(F.sum(weight * ratio("amount", "total")), all_weight))
+    return past.join(trading_days, "age", "left").groupBy("country_name").agg(share.alias("share"))

@@ -1,5 +1,7 @@
 """How likely each customer is to buy again, by logistic regression on their buying rhythm."""
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -9,21 +11,25 @@ from vaultmart.reports.customers import purchase_dates
 from vaultmart.reports.periods import SalesSpan
 from vaultmart.storage.scratch import materialize
 
-# Together, four earlier periods of 90 days cover every season.
-TRAINING_PERIODS = 4
+log = logging.getLogger(__name__)
 
 
 def repeat_purchase_odds(
-    sales: DataFrame, horizon_days: int = 90, holdout_days: int = 90
+    sales: DataFrame,
+    horizon_days: int = 90,
+    holdout_days: int = 90,
+    training_periods: int | None = None,
 ) -> DataFrame:
     """The ``probability`` that a customer known at the cutoff buys within ``horizon_days``.
 
-    The model learns from earlier cutoffs, whose outcomes were all known by this one.
-    ``bought_again`` is the real outcome, as far as the held-out days show it.
+    The model learns from earlier cutoffs a horizon apart, whose outcomes were all known by this
+    one: from all of them, or from the last ``training_periods``. If they do not show both outcomes,
+    a warning is logged and each customer is assumed to keep their own pace. ``bought_again`` is the
+    real outcome, as far as the held-out days show it.
     """
     purchases = materialize(purchase_dates(sales))
     cutoff = SalesSpan.of(purchases).days_before_end(holdout_days)
-    standings = materialize(_standings(purchases, cutoff, horizon_days))
+    standings = materialize(_standings(purchases, cutoff, horizon_days, training_periods))
     standings = standings.withColumn("features", _features())
     training = standings.where(F.col("periods_back") > 0).select(
         "features", F.col("bought_again").cast("double").alias("label")
@@ -35,18 +41,22 @@ def repeat_purchase_odds(
         present = model.transform(present)
         probability = vector_to_array("probability")[1]
     else:
-        # Too short a history to learn from: assume that everybody keeps their own pace.
+        log.warning("Too little history to fit a model; using each customer's own pace instead.")
         probability = -F.expm1(-horizon_days * F.col("visits") / (F.col("tenure") + horizon_days))
     return present.select(
         "customer_id", "recency_days", "bought_again", probability.alias("probability")
     )
 
 
-def _standings(purchases: DataFrame, cutoff: Column, horizon_days: int) -> DataFrame:
+def _standings(
+    purchases: DataFrame, cutoff: Column, horizon_days: int, periods: int | None
+) -> DataFrame:
     """Each customer's history at the cutoff and at the earlier ones, with what followed."""
     age = F.col("age")
     past_age = F.when(age >= 0, age)
-    every_cutoff = F.explode(F.sequence(F.lit(0), F.lit(TRAINING_PERIODS)))
+    # A purchase is history at the cutoffs after it, and the outcome of the one just before.
+    own_period = F.greatest(F.floor(F.datediff(cutoff, "sales_date") / horizon_days) + 1, F.lit(0))
+    every_cutoff = F.explode(F.sequence(F.lit(0), F.least(own_period, F.lit(periods)).cast("int")))
     return (
         purchases.withColumn("periods_back", every_cutoff)
         .withColumn("age", F.datediff(cutoff, "sales_date") - F.col("periods_back") * horizon_days)
