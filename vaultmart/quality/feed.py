@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions.amounts import count_sum, ratio
-from vaultmart.functions.dates import month_of
+from vaultmart.functions.dates import date_literal, month_of
 from vaultmart.operators.frames import listing, row_per_entry, union_all
 from vaultmart.operators.selection import only_repeated
 from vaultmart.staging.cleaning import LINE_TEXT, clean, with_line_text
@@ -102,23 +102,32 @@ def completeness(lines: DataFrame, wait_days: Sequence[int] = WAIT_DAYS) -> Data
     """Per invoice month: the share of its lines that had arrived some days after their invoice.
 
     This tells how long to wait before a day's figures can be trusted, and what a limit on lateness
-    would lose. A line that was sent again counts once, by its first delivery.
+    would lose. A line that was sent again counts once, by its first delivery. A wait is ``settled``
+    once the newest delivery is that long after the month's last day; until then it has no figures.
     """
-    delay = F.datediff(F.min("delivered_at"), "invoice_date").alias("delay")
-    known = count_sum(F.when(F.col("delay") <= F.col("wait_days"), F.col("count")))
-    return (
+    arrivals = materialize(
         with_line_text(lines)
         .groupBy(LINE_TEXT)
-        .agg(delay)
-        .groupBy(month_of("invoice_date").alias("invoice_month"), "delay")
-        .count()
-        .withColumn("wait_days", F.explode(F.lit(list(wait_days))))
-        .groupBy("invoice_month", "wait_days")
         .agg(
+            F.datediff(F.min("delivered_at"), "invoice_date").alias("delay"),
+            F.max("delivered_at").alias("newest"),
+        )
+        .groupBy(F.last_day("invoice_date").alias("month_end"), "delay")
+        .agg(F.count("*").alias("count"), F.max("newest").alias("newest"))
+    )
+    today = date_literal(arrivals.agg(F.to_date(F.max("newest"))).first()[0])
+    settled = F.date_add("month_end", "wait_days") <= today
+    known = F.when(settled, count_sum(F.when(F.col("delay") <= F.col("wait_days"), F.col("count"))))
+    return (
+        arrivals.withColumn("wait_days", F.explode(F.lit(list(wait_days))))
+        .groupBy(month_of("month_end").alias("invoice_month"), "month_end", "wait_days")
+        .agg(
+            settled.alias("settled"),
             F.sum("count").alias("line_count"),
             known.alias("known_lines"),
             ratio(known, F.sum("count")).alias("known_share"),
         )
+        .drop("month_end")
     )
 
 

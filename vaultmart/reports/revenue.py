@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmart.functions.amounts import MONEY_SUM, money_sum, ratio
-from vaultmart.functions.dates import day_of_week, month_of
+from vaultmart.functions.dates import date_literal, day_of_week, month_of
 from vaultmart.marts.trade import is_return, is_sale
 from vaultmart.operators.frames import union_all
 from vaultmart.reports.periods import SalesSpan, roll_up
@@ -122,13 +122,14 @@ def sales_bridge(sales: DataFrame) -> DataFrame:
 
     For products sold in both months, ``volume_effect`` is the change in units at last year's mean
     price and ``price_effect`` is the rest. Products sold in only one of them are new or lost.
-    A month is listed if both it and the month a year before have sales.
+    A month is listed, even without sales, if it had some a year before and is not after the newest.
     """
-    sold = (
+    sold = materialize(
         sales.where(F.col("quantity") > 0)
         .groupBy(F.trunc("sales_date", "month").alias("month"), "stock_code")
         .agg(F.sum("total_amount").alias("amount"), F.sum("quantity").alias("units"))
     )
+    newest_month = date_literal(sold.agg(F.max("month")).first()[0])
     # Each figure counts in its own month, and as the old one twelve months later.
     is_old = F.col("age") > 0
     products = (
@@ -145,14 +146,15 @@ def sales_bridge(sales: DataFrame) -> DataFrame:
     more_units = F.col("units") - F.col("old_units")
     volume_effect = F.zeroifnull(F.sum(ratio(old_amount, "old_units") * more_units))
     return (
-        products.groupBy(month_of("month").alias("sales_month"))
+        products.where(F.col("month") <= newest_month)
+        .groupBy(month_of("month").alias("sales_month"))
         .agg(
             F.sum(old_amount).cast(MONEY_SUM).alias("amount_last_year"),
             volume_effect.alias("volume_effect"),
             (money_sum(amount - old_amount) - volume_effect).alias("price_effect"),
             money_sum(F.when(old_amount.isNull(), amount)).alias("new_products_effect"),
             money_sum(F.when(amount.isNull(), -old_amount)).alias("lost_products_effect"),
-            F.sum(amount).cast(MONEY_SUM).alias("sales_amount"),
+            money_sum(amount).alias("sales_amount"),
         )
-        .dropna(subset=["amount_last_year", "sales_amount"])
+        .dropna(subset="amount_last_year")
     )

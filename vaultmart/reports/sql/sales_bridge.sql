@@ -19,7 +19,7 @@ SELECT
     coalesce(sum(amount - old_amount), 0)::DOUBLE - volume_effect AS price_effect,
     coalesce(sum(amount) FILTER (old_units IS NULL), 0)::DECIMAL(20, 4) AS new_products_effect,
     coalesce(-sum(old_amount) FILTER (units IS NULL), 0)::DECIMAL(20, 4) AS lost_products_effect,
-    sum(amount)::DECIMAL(20, 4) AS sales_amount
+    coalesce(sum(amount), 0)::DECIMAL(20, 4) AS sales_amount
 FROM sold FULL JOIN earlier USING (month, stock_code)
 GROUP BY month
-HAVING count(units) > 0 AND count(old_units) > 0
+HAVING month <= (SELECT max(month) FROM sold) AND count(old_units) > 0

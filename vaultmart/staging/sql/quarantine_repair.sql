@@ -7,25 +7,30 @@ WITH headers AS (
     WHERE len(broken) = 0
     GROUP BY invoice_no
 ),
-mended AS (
+failed AS (
     SELECT
-        failed.* EXCLUDE (invoice_time, price, total, dropped, broken) REPLACE (
-            CASE
-                WHEN invoice_time::VARCHAR = invoice_date
-                    AND year(invoice_time) BETWEEN 1900 AND 2299 THEN invoice_date
-                ELSE coalesce(
-                    its_time,
-                    trim(invoice_date, ' ')
-                        .replace('T', ' ')
-                        .regexp_replace('^(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)$', '\3-\2-\1 \4:00')
-                )
-            END AS invoice_date,
-            coalesce(country, its_country) AS country
-        ),
-        array_to_string(broken, ',') AS reasons
-    FROM {{judged_lines}} AS failed
-    LEFT JOIN headers USING (invoice_no)
+        * EXCLUDE (invoice_time, price, total, dropped, broken),
+        array_to_string(broken, ',') AS reasons,
+        trim(invoice_date, ' ')
+            .regexp_replace('T(\d\d:\d\d:\d\d)$', ' \1')
+            .regexp_replace('^(\d\d)/(\d\d)/(\d{4}) (\d\d:\d\d)$', '\3-\2-\1 \4') AS own_time,
+        if(regexp_matches(own_time, ' \d\d:\d\d$'), own_time || ':00', own_time) AS whole_time,
+        TRY_CAST(whole_time AS TIMESTAMP) AS parsed
+    FROM {{judged_lines}}
     WHERE len(broken) > 0
+),
+mended AS (
+    SELECT failed.* EXCLUDE (own_time, whole_time, parsed) REPLACE (
+        CASE
+            WHEN starts_with(its_time, own_time) THEN its_time
+            WHEN parsed::VARCHAR = whole_time AND length(whole_time) = 19
+                AND year(parsed) BETWEEN 1900 AND 2299 THEN whole_time
+            ELSE its_time
+        END AS invoice_date,
+        coalesce(country, its_country) AS country
+    )
+    FROM failed
+    LEFT JOIN headers USING (invoice_no)
 )
 SELECT * EXCLUDE (invoice_time, price, total, dropped, broken)
 FROM (WITH raw_lines AS (FROM mended) FROM {{judged_lines}})
