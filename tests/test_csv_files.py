@@ -7,9 +7,9 @@ import random
 import pytest
 
 from tests.comparing import rows_of
-from tests.making import CSV_HEADER
+from tests.making import CSV_HEADER, RUN_TIME
 from vaultmart.session import setting
-from vaultmart.sources.csv_files import file_report, judge_lines, land_files, read_lines
+from vaultmart.sources.csv_files import land_files
 
 RECORD = "1,A,MUG,2,2023-03-05 10:00:00,1.5,7.0,Norland"
 
@@ -30,7 +30,7 @@ def test_what_a_csv_writer_wrote_lands_unchanged(warehouse, inbox):
         writer.writerow(CSV_HEADER.split(","))
         writer.writerows([text, "A", text, 1, "", 1, "", text] for text in texts)
 
-    land_files(warehouse, str(inbox), "run")
+    land_files(warehouse, str(inbox), RUN_TIME)
     landed = rows_of(warehouse.read("raw_retail"), "invoice_no", "description", "country")
     assert landed == sorted((text, text, text) for text in texts)
 
@@ -42,7 +42,7 @@ def test_each_file_is_read_by_its_own_header(warehouse, inbox):
     (inbox / "reordered.csv").write_text(
         f"{reordered},InvoiceNo\nNorland,x,7,1.5,2023-03-05 10:00:00,2,MUG,A,1\n"
     )
-    land_files(warehouse, str(inbox), "run")
+    land_files(warehouse, str(inbox), RUN_TIME)
     expected = ("1", "A", "MUG", 2, "2023-03-05 10:00:00", 1.5, 7, "Norland", 3.0)
     assert rows_of(warehouse.read("raw_retail").drop("delivered_at", "file_name")) == [expected] * 3
 
@@ -58,7 +58,7 @@ def test_what_cannot_land_is_quarantined_with_its_text(warehouse, inbox):
     (inbox / "mixed.csv").write_text("\n".join([CSV_HEADER, *malformed, "", RECORD]))
     (inbox / "headless.csv").write_text(RECORD)
 
-    land_files(warehouse, str(inbox), "run")
+    land_files(warehouse, str(inbox), RUN_TIME)
     assert warehouse.read("raw_retail").count() == 1
     assert rows_of(warehouse.read("landing_quarantine"), "line_no", "line_text", "reason") == [
         (1, RECORD, "refused_file"),
@@ -66,21 +66,41 @@ def test_what_cannot_land_is_quarantined_with_its_text(warehouse, inbox):
     ]
 
 
-def test_the_report_names_the_columns_that_a_header_lacks(spark, inbox):
+def test_the_report_names_the_columns_that_a_header_lacks(warehouse, inbox):
     header = CSV_HEADER.replace("Price", "price").replace("Invoice,", "")
     (inbox / "short.csv").write_text(f"{header}\n{RECORD}")
-    report = file_report(judge_lines(read_lines(spark, str(inbox))))
+    land_files(warehouse, str(inbox), RUN_TIME)
+    report = warehouse.read("landed_files")
     assert rows_of(report.drop("file_name")) == [(False, "Invoice,Price", 1, 0, 0)]
 
 
-def test_a_large_file_is_split_and_still_numbered_in_order(spark, inbox):
+def test_a_large_file_is_split_and_still_numbered_in_order(spark, warehouse, inbox):
     (inbox / "long.csv").write_text("".join(f"{number}\r\n" for number in range(1, 2001)))
     with setting(spark, "spark.sql.files.maxPartitionBytes", 1000):
         assert spark.read.text(str(inbox)).rdd.getNumPartitions() > 5
-        lines = rows_of(read_lines(spark, str(inbox)), "line_no", "line_text")
+        land_files(warehouse, str(inbox), RUN_TIME)
+    lines = rows_of(warehouse.read("landing_quarantine"), "line_no", "line_text")
     assert lines == [(number, str(number)) for number in range(1, 2001)]
 
 
 def test_an_empty_folder_lands_an_empty_table(warehouse, inbox):
-    land_files(warehouse, str(inbox), "run")
+    land_files(warehouse, str(inbox), RUN_TIME)
     assert warehouse.read("raw_retail").isEmpty()
+
+
+def test_hidden_and_empty_files_are_quarantined_by_name(warehouse, inbox):
+    for name in ("_x.csv", "day 2/.y.csv", "_held/z.csv", "day 2/good.csv"):
+        (inbox / name).parent.mkdir(exist_ok=True)
+        (inbox / name).write_text(f"{CSV_HEADER}\n{RECORD}")
+    for name in ("empty.csv", "_SUCCESS"):
+        (inbox / name).touch()
+
+    land_files(warehouse, str(inbox), RUN_TIME)
+    assert warehouse.read("raw_retail").count() == 1
+    listed = rows_of(warehouse.read("landing_quarantine"), "file_name", "reason")
+    assert [(path.split("inbox/")[-1], reason) for path, reason in listed] == [
+        ("_held", "hidden_name"),
+        ("_x.csv", "hidden_name"),
+        ("day 2/.y.csv", "hidden_name"),
+        ("empty.csv", "empty_file"),
+    ]

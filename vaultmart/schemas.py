@@ -167,17 +167,12 @@ SATELLITES = (
 )
 VAULT_TABLES = HUBS + LINKS + SATELLITES
 
+_RAW = f"{SOURCE_DDL}, total_amount double, delivered_at timestamp, file_name string"
+_PSA = f"{_keys_ddl([table.key[0] for table in HUBS + LINKS])}, {_CLEAN_LINE}, {_LOAD}"
+
 CORE_TABLES = (
-    TableSpec(
-        "raw",
-        "raw_retail",
-        f"{SOURCE_DDL}, total_amount double, delivered_at timestamp, file_name string",
-    ),
-    TableSpec(
-        "raw",
-        "psa",
-        f"{_keys_ddl([table.key[0] for table in HUBS + LINKS])}, {_CLEAN_LINE}, {_LOAD}",
-    ),
+    TableSpec("raw", "raw_retail", _RAW),
+    TableSpec("raw", "psa", _PSA),
     *VAULT_TABLES,
     TableSpec(
         "marts",
@@ -228,10 +223,32 @@ SUPPORT_TABLES = (
         partition_by="run_id",
     ),
     TableSpec("quality", "metrics", "metric_name string NOT NULL, metric_value double, as_of date"),
+    TableSpec(
+        "quality",
+        "alert_episodes",
+        """metric_name string NOT NULL, first_date date NOT NULL, last_date date NOT NULL,
+        check_count bigint NOT NULL, peak_value double NOT NULL, resolved_on date""",
+    ),
 )
-"""What every load writes beside the data model: rows it set aside, and its metrics."""
+"""What every load writes beside the data model: rows it set aside, its gauges and its alerts."""
 
 DERIVED_TABLES = (
+    TableSpec("raw", "accounts_to_erase", "customer_id bigint NOT NULL", key=("customer_id",)),
+    TableSpec("marts", "published_writes", "table_name string NOT NULL, last_write string"),
+    TableSpec(
+        "raw",
+        "landed_files",
+        """file_name string NOT NULL, accepted boolean NOT NULL, missing_columns string NOT NULL,
+        record_count bigint NOT NULL, landed_count bigint NOT NULL,
+        malformed_count bigint NOT NULL""",
+    ),
+    TableSpec(
+        "raw",
+        "quarantine_repairs",
+        f"""{SOURCE_DDL}, delivered_at timestamp, reasons string NOT NULL,
+        sent_invoice_date string, sent_country string, run_id string""",
+        partition_by="run_id",
+    ),
     TableSpec(
         "vault",
         "current_lines",
@@ -260,16 +277,12 @@ DERIVED_TABLES = (
         invoices binary NOT NULL, products binary NOT NULL""",
         key=("sales_month",),
     ),
-    TableSpec(
-        "quality",
-        "alert_episodes",
-        """metric_name string NOT NULL, first_date date NOT NULL, last_date date NOT NULL,
-        check_count bigint NOT NULL, peak_value double NOT NULL, resolved_on date""",
-    ),
 )
-"""Tables of the jobs that run apart from the load."""
+"""Bookkeeping, and the tables of jobs that run apart from the load."""
 
 LIVE_TABLES = (
+    TableSpec("raw", "streamed_raw_retail", _RAW),
+    TableSpec("raw", "streamed_psa", _PSA),
     TableSpec(
         "raw",
         "live_lines",
@@ -313,7 +326,7 @@ LIVE_TABLES = (
         total_amount decimal(10,4) NOT NULL, delivered_at timestamp NOT NULL""",
     ),
 )
-"""Tables that only streams write."""
+"""Tables that only streams fill, so that no load replaces their history."""
 
 TABLES = {spec.name: spec for spec in CORE_TABLES + SUPPORT_TABLES + DERIVED_TABLES + LIVE_TABLES}
 

@@ -5,10 +5,20 @@ line. Spark's CSV reader applies one layout to all files and forgives broken quo
 are read as lines of text instead. They stay splittable, and parsing stays in the JVM.
 """
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultmart.functions.amounts import LINE_TOTAL, count_sum
+from vaultmart.functions.dates import time_literal
+from vaultmart.operators.frames import union_all
+from vaultmart.runs import run_id
+from vaultmart.storage.folders import Folder
 from vaultmart.storage.scratch import cached, materialize
 from vaultmart.storage.warehouse import Warehouse
 
@@ -27,6 +37,10 @@ HEADER_NAMES = {
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 REFUSED_FILE = "refused_file"
 
+# The names that Spark does not read, and among them the bookkeeping that writers leave behind.
+_HIDDEN = re.compile(r"_[^=]*|\..*|.*\._COPYING_", re.DOTALL)
+_MARKER = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
+
 # A field by RFC 4180. Possessive quantifiers keep matching linear on lines of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -34,11 +48,6 @@ _INTEGER = r"\A[+-]?\d++(?:\.0)?\z"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All files below ``folder`` as ``file_name`` (the full path), ``line_no``, ``line_text``."""
-    return number_lines(with_origin(spark.read.options(**TEXT_OPTIONS).text(folder)))
-
-
 def with_origin(text: DataFrame) -> DataFrame:
     """The lines of a batch or streaming text source, with the file and split they come from."""
     line = F.col("value")
@@ -51,83 +60,59 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give the freshly scanned rows of ``with_origin`` their ``line_no`` within the file.
+@contextmanager
+def parsed_files(text: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Parse the freshly scanned rows of ``with_origin`` once, for all jobs in the block.
 
-    A task reads a split in order, so only the line counts of the splits are brought together.
+    Gives the parsed lines, and the same with their numbers, as ``judge_lines`` does. A task reads a
+    split in order, so numbering brings only the line counts of the splits together.
     """
-    scanned = materialize(lines.withColumn("position", F.monotonically_increasing_id()))
-    up_to_split = Window.partitionBy("file_name").orderBy("split_start")
-    splits = (
-        scanned.groupBy("file_name", "split_start")
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-        .withColumn("shift", F.sum("lines").over(up_to_split) - F.col("last_position"))
-    )
-    return scanned.join(materialize(splits), ["file_name", "split_start"]).select(
-        "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
+    position = F.monotonically_increasing_id()
+    first_lines = (
+        text.where(F.col("split_start") == 0)
+        .withColumn("position", position)
+        .groupBy("file_name")
+        .agg(F.min_by("line_text", "position").alias("line_text"))
     )
+    with cached(_parse(text.withColumn("position", position), first_lines)) as parsed:
+        up_to_split = Window.partitionBy("file_name").orderBy("split_start")
+        splits = materialize(
+            parsed.groupBy("file_name", "split_start")
+            .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
+            .withColumn("shift", F.sum("lines").over(up_to_split) - F.col("last_position"))
+        )
+        numbered = parsed.join(splits, ["file_name", "split_start"])
+        yield parsed, numbered.withColumn("line_no", F.col("position") + F.col("shift"))
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Parse numbered lines by the header of their file.
 
-    Adds the eight source columns, ``accepted`` and ``missing_columns`` of the file, ``is_record``
-    (not the header and not empty), and the ``reason`` why a record cannot land, or null.
+    Adds the eight source columns, ``accepted`` and ``missing_columns`` of the file, and the
+    ``reason`` why a line cannot land, or null. Headers and empty lines never land.
     """
-    parsed = lines.join(materialize(_headers(lines)), "file_name", "left").withColumn(
-        "fields", _once(_fields(F.col("line_text")))
-    )
-    texts = parsed.withColumns(
-        {name: _field_value(F.get("fields", F.col(f"{name}_index"))) for name in HEADER_NAMES}
-    )
-    numbers = {
-        "quantity": _integer(F.col("quantity"), "int"),
-        "unit_price": _finite_number(F.col("unit_price")),
-        "customer_id": _integer(F.col("customer_id"), "bigint"),
-    }
-    accepted = F.coalesce("accepted", F.lit(False))
-    reason = (
-        F.when(~accepted, REFUSED_FILE)
-        .when(F.col("fields").isNull(), "broken_quoting")
-        .when(F.array_size("fields") != F.col("field_count"), "wrong_field_count")
-    )
-    for name in numbers:
-        reason = reason.when(F.isnotnull(name) & F.isnull(f"{name}_number"), f"bad_{name}")
-    missing = [
-        F.when(F.col(f"{name}_index").isNull(), spellings[0])
-        for name, spellings in HEADER_NAMES.items()
-    ]
-    typed = texts.withColumns({f"{name}_number": number for name, number in numbers.items()})
-    values = {name: f"{name}_number" if name in numbers else name for name in HEADER_NAMES}
-    return typed.select(
-        *lines.columns,
-        *[F.col(value).alias(name) for name, value in values.items()],
-        accepted.alias("accepted"),
-        F.concat_ws(",", *missing).alias("missing_columns"),
-        ((F.col("line_no") != 1) & (F.col("line_text") != "")).alias("is_record"),
-        _once(reason).alias("reason"),
-    )
+    return _parse(lines, lines.where(F.col("line_no") == 1))
 
 
-def landed_records(judged: DataFrame) -> DataFrame:
+def landed_records(parsed: DataFrame, delivered_at: Column) -> DataFrame:
     """The well-formed records of accepted files, as rows of the raw table."""
-    return judged.where(F.col("is_record") & F.col("reason").isNull()).select(
+    return parsed.where(F.col("reason").isNull()).select(
         *HEADER_NAMES,
         F.expr(LINE_TOTAL).alias("total_amount"),
-        F.lit(None).cast("timestamp").alias("delivered_at"),
+        delivered_at.alias("delivered_at"),
         "file_name",
     )
 
 
 def unusable_lines(judged: DataFrame) -> DataFrame:
     """Malformed records, and all lines of refused files, with their text and reason."""
-    unusable = F.col("reason").isNotNull() & (F.col("is_record") | ~F.col("accepted"))
+    unusable = F.col("reason").isNotNull() & (_is_record() | ~F.col("accepted"))
     return judged.where(unusable).select("file_name", "line_no", "line_text", "reason")
 
 
 def file_report(judged: DataFrame) -> DataFrame:
     """Per file: whether it was accepted, the columns it lacks, and what became of its records."""
-    record, landed = F.col("is_record"), F.col("reason").isNull()
+    record, landed = _is_record(), F.col("reason").isNull()
     return judged.groupBy("file_name", "accepted", "missing_columns").agg(
         F.count_if(record).alias("record_count"),
         F.count_if(record & landed).alias("landed_count"),
@@ -144,19 +129,79 @@ def landed_per_file(raw: DataFrame) -> DataFrame:
     )
 
 
-def land_files(warehouse: Warehouse, folder: str, run_id: str) -> None:
+def unread_files(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Quarantine rows, numbered 0, for the files that Spark passes over; None without any.
+
+    These are empty files, and those whose name marks an unfinished upload. Renamed, they land.
+    """
+    skipped = {}
+    for path, size in Folder(spark, folder).entries(lambda name: not _HIDDEN.fullmatch(name)):
+        name = path.rpartition("/")[2]
+        if not _MARKER.fullmatch(name) and (_HIDDEN.fullmatch(name) or size == 0):
+            skipped[path] = "empty_file" if size == 0 else "hidden_name"
+    if not skipped:
+        return None
+    rows = pa.table({"file_name": list(skipped), "reason": list(skipped.values())})
+    return spark.createDataFrame(rows).selectExpr(
+        "file_name", "0L AS line_no", "'' AS line_text", "reason"
+    )
+
+
+def land_files(warehouse: Warehouse, folder: str, run_time: datetime) -> None:
     """Replace the raw table by the records below ``folder`` and quarantine what cannot land."""
-    raw, quarantine = warehouse["raw_retail"], warehouse["landing_quarantine"]
-    with cached(judge_lines(read_lines(warehouse.spark, folder))) as judged:
+    unread = unread_files(warehouse.spark, folder)
+    text = warehouse.spark.read.options(**TEXT_OPTIONS).text(folder)
+    with parsed_files(with_origin(text)) as (parsed, numbered):
+        set_aside = union_all(filter(None, [unusable_lines(numbered), unread]))
         warehouse.side_by_side(
-            lambda: raw.replace(landed_records(judged)),
-            lambda: quarantine.replace_partition(run_id, unusable_lines(judged)),
+            lambda: warehouse["raw_retail"].replace(landed_records(parsed, time_literal(run_time))),
+            lambda: warehouse["landing_quarantine"].replace_partition(run_id(run_time), set_aside),
+            lambda: warehouse["landed_files"].replace(file_report(numbered)),
         )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def _parse(lines: DataFrame, first_lines: DataFrame) -> DataFrame:
+    parsed = lines.join(materialize(_headers(first_lines)), "file_name", "left").withColumn(
+        "fields", _once(_fields(F.col("line_text")))
+    )
+    texts = parsed.withColumns(
+        {name: _field_value(F.get("fields", F.col(f"{name}_index"))) for name in HEADER_NAMES}
+    )
+    numbers = {
+        "quantity": _integer(F.col("quantity"), "int"),
+        "unit_price": _finite_number(F.col("unit_price")),
+        "customer_id": _integer(F.col("customer_id"), "bigint"),
+    }
+    accepted = F.coalesce("accepted", F.lit(False))
+    reason = (
+        F.when(~accepted, REFUSED_FILE)
+        .when(F.col("fields").isNull(), "broken_quoting")
+        .when(F.array_size("fields") != F.col("field_count"), "wrong_field_count")
+    )
+    for name in numbers:
+        reason = reason.when(F.isnotnull(name) & F.isnull(f"{name}_number"), f"bad_{name}")
+    missing = [
+        F.when(F.col(f"{name}_index").isNull(), spellings[0])
+        for name, spellings in HEADER_NAMES.items()
+    ]
+    typed = texts.withColumns({f"{name}_number": number for name, number in numbers.items()})
+    values = {name: f"{name}_number" if name in numbers else name for name in HEADER_NAMES}
+    return typed.select(
+        *lines.columns,
+        *[F.col(value).alias(name) for name, value in values.items()],
+        accepted.alias("accepted"),
+        F.concat_ws(",", *missing).alias("missing_columns"),
+        _once(reason).alias("reason"),
+    )
+
+
+def _is_record() -> Column:
+    return (F.col("line_no") != 1) & (F.col("line_text") != "")
+
+
+def _headers(first_lines: DataFrame) -> DataFrame:
     """Per file with a first line: its ``field_count``, each column's index, and ``accepted``."""
-    names = lines.where(F.col("line_no") == 1).select(
+    names = first_lines.select(
         "file_name", F.posexplode(_fields(F.col("line_text"))).alias("index", "field")
     )
     names = names.withColumn("name", _field_value(F.col("field")))

@@ -1,5 +1,6 @@
 """Listing folders and keeping small text files on any file system that Spark can reach."""
 
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -23,6 +24,26 @@ class Folder:
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def entries(self, enter: Callable[[str], bool]) -> Iterator[tuple[str, int | None]]:
+        """The path and size of each file at any depth, in subfolders whose name passes ``enter``.
+
+        The other subfolders are listed themselves, without a size.
+        """
+        unvisited = [self.location]
+        while unvisited:
+            for status in self.file_system.listStatus(unvisited.pop()):
+                location = status.getPath()
+                if status.isFile():
+                    yield location.toString(), status.getLen()
+                elif enter(location.getName()):
+                    unvisited.append(location)
+                else:
+                    yield location.toString(), None
+
+    def bytes_in(self, name: str) -> int:
+        """The size of a file, or of all files in a subfolder."""
+        return self.file_system.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self.file_system.open(self._child(name))
