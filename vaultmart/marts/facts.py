@@ -93,9 +93,8 @@ def write_facts(
 
     def write(table: str) -> None:
         rows = fact_rows.where(F.col("source_table") == table).select(TABLES[table].columns)
-        if table != SALES_TABLE:
-            # Every task has only a few of these rows for each month, too few for a file.
-            rows = rows.hint("rebalance", "sales_month")
+        # Otherwise every bucket would write a file for every month, however few rows it has.
+        rows = rows.hint("rebalance", "sales_month")
         if months is None:
             warehouse[table].replace(rows)
         else:

@@ -15,12 +15,14 @@ from vaultmart.schemas import TableSpec
 WRITE_ID = "write_id"
 # Spark's default for spark.sql.sources.bucketing.maxBuckets.
 MAX_BUCKETS = 100_000
+BUCKET_BYTES = 256 << 20
 
 
-def bucket_count_for(rows: DataFrame) -> int:
-    """A bucket for each input split of ``rows``, and at least one for each core."""
+def bucket_count_for(rows: DataFrame, stored_bytes: int = 0) -> int:
+    """A bucket for each core, each input split of ``rows`` or each full bucket already stored."""
     splits = rows.select().rdd.getNumPartitions()
-    return min(max(splits, rows.sparkSession.sparkContext.defaultParallelism), MAX_BUCKETS)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return min(max(cores, splits, stored_bytes // BUCKET_BYTES), MAX_BUCKETS)
 
 
 class BucketedFiles:

@@ -70,13 +70,19 @@ class Table:
             self.publish(version.successor())
 
     def use_buckets(self, count: int) -> None:
-        """Store the table in ``count`` hash buckets, unless it has rows or buckets already.
+        """Store the table in ``count`` hash buckets, rewriting it if it has another number.
 
-        From then on, rows with the same key must have the same value in the bucket column.
+        Rows with the same key must have the same value in the bucket column. A table that was
+        filled without buckets promises no such thing, and stays as it is.
         """
         version = self.version()
-        if not version.folders and not version.buckets:
-            self.publish(version.successor(buckets=count))
+        if version.buckets == count or (version.folders and not version.buckets):
+            return
+        changed = version.successor(buckets=count)
+        if version.folders:
+            written = self._write(self._rows(version, version.folders), changed)
+            changed = replace(changed, folders=written)
+        self.publish(changed)
 
     def version(self) -> Version:
         """The newest published state; its number is -1 while the table does not exist."""
@@ -99,6 +105,27 @@ class Table:
         version = self.version()
         return self._rows(version, version.folders)
 
+    def read_partitions(self, values: Collection[str]) -> DataFrame:
+        """The rows of some partitions. The folders of the others are not even listed."""
+        version = self.version()
+        return self._rows(version, [f for f in version.folders if _folder_value(f) in values])
+
+    def last_write(self) -> str | None:
+        """A bookmark for ``appended_since``; None while nothing was written."""
+        return next(reversed(self.version().folders), None)
+
+    def appended_since(self, bookmark: str | None) -> DataFrame | None:
+        """The rows added after a ``last_write``, or None if the table was replaced since."""
+        version = self.version()
+        writes = [None, *version.folders]
+        if bookmark not in writes:
+            return None
+        return self._rows(version, version.folders[writes.index(bookmark) :])
+
+    def stored_bytes(self) -> int:
+        """The size of the files that make up the table now."""
+        return sum(map(self.folder.bytes_in, self.version().folders))
+
     def partitions(self) -> list[str]:
         """The sorted values of the partition column that have rows. No file is opened."""
         return sorted({_folder_value(folder) for folder in self.version().folders})

@@ -18,9 +18,9 @@ from vaultmart.storage.table import Batch, Table
 class Warehouse:
     """The tables at ``root``, addressed by name: ``warehouse["fact_sales"].read()``.
 
-    ``buckets`` is the bucket count that the line-level vault tables get with their first load; by
-    default it follows the size of that load. ``parallel_writes`` is how many independent tables
-    are written at the same time.
+    ``buckets`` fixes the bucket count of the line-level vault tables; by default it grows with the
+    deliveries and the vault. ``parallel_writes`` is how many independent tables are written at the
+    same time.
     """
 
     def __init__(

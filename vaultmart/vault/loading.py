@@ -6,7 +6,7 @@ be repeated. Staged rows may carry several load times. The result is then the sa
 been loaded on its own, in time order, which is how backfills and streams use this module.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,22 +68,30 @@ def load_line_tables(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     def stored_keys() -> dict[str, DataFrame]:
         return {table: warehouse.read(table).select(*TABLES[table].key) for table in LINE_TABLES}
 
-    before = _count_distinct(stored_keys(), "keys_before")
+    before = stored_keys()
     with cached(_in_buckets(staged, _settle_buckets(warehouse, staged, LINE_TABLES))) as lines:
         _append(warehouse, LINE_TABLES, staged, lines)
-        staged_keys = {table: lines.select(*_GRAINS[table]) for table in LINE_TABLES}
-        offered = materialize(_count_distinct(staged_keys, "keys_offered"))
-    after = _count_distinct(stored_keys(), "keys_after")
-
-    added = F.col("keys_after") - F.col("keys_before")
-    counts = before.join(offered, "table_name").join(after, "table_name")
-    return counts.select(
-        "table_name",
-        "keys_before",
-        (F.col("keys_offered") - added).alias("keys_skipped"),
-        added.alias("keys_added"),
-        "keys_after",
-    )
+        offered = {table: offered_rows(lines, table).select(*TABLES[table].key) for table in before}
+        states = {"stored": before, "staged": offered, "kept": stored_keys()}
+        sightings = union_all(
+            rows.toDF("key").select("key", F.lit(table).alias("table_name"), F.lit(1).alias(state))
+            for state, keys in states.items()
+            for table, rows in keys.items()
+        )
+        keys = sightings.groupBy("table_name", "key").agg(
+            *[(F.count(state) > 0).alias(state) for state in states]
+        )
+        every_table = listing(warehouse.spark, "table_name", list(LINE_TABLES))
+        return materialize(
+            union_all([keys, every_table])
+            .groupBy("table_name")
+            .agg(
+                F.count_if("stored").alias("keys_before"),
+                F.count_if(F.col("staged") & F.col("stored")).alias("keys_skipped"),
+                F.count_if(F.col("staged") & ~F.col("stored")).alias("keys_added"),
+                F.count_if("kept").alias("keys_after"),
+            )
+        )
 
 
 def offered_rows(staged: DataFrame, table: str) -> DataFrame:
@@ -144,10 +152,17 @@ def keys_per_load(warehouse: Warehouse) -> DataFrame:
 
 
 def _settle_buckets(warehouse: Warehouse, staged: DataFrame, tables: Sequence[str]) -> int:
-    """The bucket count that all line tables share. The first load of any of them decides it."""
-    in_use = max(warehouse[table].version().buckets for table in LINE_TABLES)
-    buckets = in_use or warehouse.buckets or bucket_count_for(staged)
-    warehouse.for_each(tables, lambda table: warehouse[table].use_buckets(buckets))
+    """The bucket count that all line tables share.
+
+    They are rewritten when the delivery or the vault calls for over twice as many buckets. As the
+    count at least doubles each time, that happens only a few times in the life of a vault.
+    """
+    counts = {table: warehouse[table].version().buckets for table in LINE_TABLES}
+    in_use = max(counts.values())
+    needed = bucket_count_for(staged, warehouse["link_invoice_product"].stored_bytes())
+    buckets = warehouse.buckets or (needed if needed > 2 * in_use else in_use)
+    bucketed = [table for table in LINE_TABLES if table in tables or counts[table]]
+    warehouse.for_each(bucketed, lambda table: warehouse[table].use_buckets(buckets))
     return buckets
 
 
@@ -179,16 +194,6 @@ def _append(
     warehouse.for_each(tables, load)
 
 
-def _count_distinct(keys: Mapping[str, DataFrame], name: str) -> DataFrame:
-    """The number of distinct rows of each frame, by ``table_name``."""
-    found = union_all(
-        rows.distinct().select(F.lit(table).alias("table_name"), F.lit(True).alias("found"))
-        for table, rows in keys.items()
-    )
-    every_table = listing(found.sparkSession, "table_name", list(keys))
-    return union_all([found, every_table]).groupBy("table_name").agg(F.count("found").alias(name))
-
-
 def _first_seen(staged: DataFrame, *columns: str) -> DataFrame:
     return staged.groupBy(*columns, "record_source").agg(
         F.min("load_datetime").alias("load_datetime")
