@@ -1,5 +1,7 @@
 """Streams over an inbox, restarted for every batch and stopped in the middle of one."""
 
+import os
+import time
 from datetime import date, datetime, timedelta
 from functools import partial
 from uuid import uuid4
@@ -8,12 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparing import rows_of
-from tests.making import CSV_HEADER, line, raw_table, stopping_at
+from tests.comparing import plan_of, rows_of
+from tests.making import CSV_HEADER, RUN_TIME, line, raw_frame, raw_table, stopping_at
+from vaultmart import run_load
+from vaultmart.staging.cleaning import clean
 from vaultmart.streaming import ingestion, live_figures, monitoring
-from vaultmart.streaming.live_lines import start_live_lines
+from vaultmart.streaming.live_lines import passed_at_times_of, start_live_lines
 from vaultmart.vault.loading import ALL_TABLES, LINE_TABLES, keys_per_load
 
+CSV_FILE = f"{CSV_HEADER}\n1,A,MUG,2,2023-03-05 10:00:00,1.5,7,Norland\n"
+
 
 def day(number: int, seconds: int = 0) -> datetime:
     return datetime(2023, 3, 1, 10) + timedelta(number, seconds)
@@ -46,21 +52,21 @@ def deliver(warehouse, inbox):
 
 
 def test_each_file_lands_once_and_a_refused_one_stops_nothing(warehouse, inbox, deliver):
-    content = f"{CSV_HEADER}\n1,A,MUG,2,2023-03-05 10:00:00,1.5,7,Norland\n"
-    (inbox / "first.csv").write_text(content)
+    (inbox / "first.csv").write_text(CSV_FILE)
     deliver(ingestion.start_file_landing)
-    (inbox / "same again.csv").write_text(content)
+    (inbox / "same again.csv").write_text(CSV_FILE)
     (inbox / "refused.csv").write_text("no header\n")
     deliver(ingestion.start_file_landing, stop_at="landing_quarantine")
 
-    assert warehouse.read("raw_retail").count() == 2
+    assert warehouse.read("streamed_raw_retail").count() == 2
     assert rows_of(warehouse.read("landing_quarantine"), "line_text") == [("no header",)]
 
 
 def test_staging_keeps_every_delivery_once(warehouse, deliver):
     deliver(ingestion.start_psa_append, sent(1), sent(1))
-    deliver(ingestion.start_psa_append, sent(400), sent(400, country=None), stop_at="psa")
-    assert rows_of(warehouse.read("psa"), "load_datetime") == [(day(1),), (day(1),), (day(400),)]
+    deliver(ingestion.start_psa_append, sent(400), sent(400, country=None), stop_at="streamed_psa")
+    staged = rows_of(warehouse.read("streamed_psa"), "load_datetime")
+    assert staged == [(day(1),), (day(1),), (day(400),)]
     assert rows_of(warehouse.read("psa_quarantine"), "reasons") == [("null_country",)]
 
 
@@ -132,3 +138,47 @@ def test_an_alert_silences_its_product_for_a_week_even_across_a_restart(warehous
         ("77A", "unit_price", day(1), 2, 0),
         ("77A", "unit_price", day(8), 1, 2),
     ]
+
+
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [
+        (ingestion.start_file_landing, "streamed_raw_retail"),
+        (ingestion.start_psa_append, "streamed_psa"),
+    ],
+)
+def test_a_file_with_an_old_time_lands_once_and_a_load_erases_no_streamed_row(
+    spark, warehouse, inbox, deliver, start, table
+):
+    for name, age in (("new", timedelta(0)), ("moved in", timedelta(days=30))):
+        if start is ingestion.start_file_landing:
+            (inbox / name).write_text(CSV_FILE)
+        else:
+            pq.write_table(raw_table(line()), inbox / name)
+        os.utime(inbox / name, (0, time.time() - age.total_seconds()))
+        deliver(start)
+    run_load(warehouse, raw_frame(spark, line()), RUN_TIME)
+    deliver(start)
+    assert warehouse.read(table).count() == 2
+
+
+def test_a_hidden_file_is_listed_until_it_is_renamed_and_lands(warehouse, inbox, deliver):
+    (inbox / "_x.csv").write_text(CSV_FILE)
+    deliver(ingestion.start_file_landing)
+    assert rows_of(warehouse.read("landing_quarantine"), "reason") == [("hidden_name",)]
+    (inbox / "_x.csv").rename(inbox / "x.csv")
+    deliver(ingestion.start_file_landing)
+    assert warehouse.read("landing_quarantine").isEmpty()
+    assert warehouse.read("streamed_raw_retail").count() == 1
+
+
+def test_a_small_batch_with_one_old_row_shuffles_only_the_lines_of_its_times(
+    spark, warehouse, deliver, as_if_large
+):
+    deliver(start_live_lines, *[sent(number + 1, number) for number in range(100)])
+    batch = clean(raw_frame(spark, sent(101, 100), sent(101, 72)))
+    state = passed_at_times_of(warehouse, batch)
+    assert rows_of(state, "invoice_date") == [(day(72),)]
+    assert "Exchange" not in plan_of(state).split("BroadcastExchange")[0]
+    folders = {file.split("/")[-2] for file in state.inputFiles() if "live_lines" in file}
+    assert folders == {"invoice_month=2023-05", "invoice_month=2023-06"}

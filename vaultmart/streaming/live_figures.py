@@ -12,7 +12,7 @@ from vaultmart.reports.returns import PURCHASE
 from vaultmart.schemas import RETURN, TABLES
 from vaultmart.staging.cleaning import is_known_customer, is_known_sale
 from vaultmart.storage.warehouse import Warehouse
-from vaultmart.streaming.live_lines import passed_since
+from vaultmart.streaming.live_lines import passed_around
 
 RETURN_PERIOD = timedelta(days=90)
 
@@ -80,7 +80,7 @@ def flag_unmatched_returns(
     """
     second = F.unix_seconds("invoice_date").alias("second")
     returns = fresh.where((F.col("return_status") == RETURN) & is_known_customer())
-    sales = fresh.unionByName(passed_since(warehouse, returns, period)).where(is_known_sale())
+    sales = fresh.unionByName(passed_around(warehouse, returns, period)).where(is_known_sale())
     purchases = with_keys_of(sales, returns, PURCHASE).select(
         *PURCHASE, second, F.col("delivered_at").alias("known_since")
     )

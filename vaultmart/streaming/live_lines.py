@@ -2,8 +2,8 @@
 
 Spark's own streaming deduplication does not fit here. It keeps an arbitrary one of the rival rows,
 and with a watermark on the invoice time a single invoice dated in the future would make all
-others late. Lateness is therefore judged per row, and the table of passed lines is the state. As
-no row may be older than the allowed delay, only its newest partitions are ever read.
+others late. Lateness is therefore judged per row, and the table of passed lines is the state. A
+batch scans only the months of its own lines, and keeps of those only its own invoice times.
 """
 
 from collections.abc import Sequence
@@ -22,6 +22,7 @@ from vaultmart.storage.warehouse import Warehouse
 from vaultmart.streaming.runner import BatchWriter, read_deliveries, start_stream
 
 MAX_DELAY = timedelta(days=30)
+MAX_BROADCAST_TIMES = 3_000_000
 
 
 def start_live_lines(
@@ -48,18 +49,34 @@ def start_live_lines(
     return start_stream(warehouse, "live_lines", read_deliveries(warehouse, inbox), sort_out, every)
 
 
-def passed_since(
+def passed_around(
     warehouse: Warehouse, lines: DataFrame, margin: timedelta = timedelta(0)
 ) -> DataFrame:
-    """The lines of earlier batches, from the month ``margin`` before the oldest of ``lines`` on."""
-    first_month = lines.agg(month_of(F.min("invoice_date") - margin)).first()[0]
-    passed = warehouse.read("live_lines")
-    return passed.where(F.col(LINE_MONTH) >= first_month).drop(LINE_MONTH)
+    """The lines of earlier batches in the months of ``lines`` and of the ``margin`` before."""
+    first, last = F.trunc(F.col("invoice_date") - margin, "month"), F.trunc("invoice_date", "month")
+    spans = lines.select(first.alias("first"), last.alias("last")).distinct()
+    starts = spans.selectExpr("explode(sequence(first, last, INTERVAL 1 MONTH)) AS start")
+    months = {f"{start:%Y-%m}" for (start,) in starts.collect()}
+    return warehouse["live_lines"].read_partitions(months).drop(LINE_MONTH)
+
+
+def passed_at_times_of(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """The lines of earlier batches that share an invoice time with ``lines``, without a shuffle.
+
+    A batch with too many times for a broadcast is matched by its dates, of which the staging
+    contract allows no more than 146,097.
+    """
+    times = materialize(lines.select("invoice_date").distinct())
+    unit = "second" if times.count() <= MAX_BROADCAST_TIMES else "day"
+    moment = F.date_trunc(unit, "invoice_date")
+    wanted = F.broadcast(times.select(moment.alias("moment")).distinct())
+    return passed_around(warehouse, times).join(wanted, moment == F.col("moment"), "left_semi")
 
 
 def _pass_on(warehouse: Warehouse, timely: DataFrame, followers: Sequence[BatchWriter]) -> None:
-    firsts = least_per_key(timely, LINE_IDENTITY, ["delivered_at", *duplicate_order()])
-    fresh = firsts.join(passed_since(warehouse, timely), list(LINE_IDENTITY), "left_anti")
+    fresh = least_per_key(timely, LINE_IDENTITY, ["delivered_at", *duplicate_order()])
+    if "live_lines" in warehouse:
+        fresh = fresh.join(passed_at_times_of(warehouse, timely), list(LINE_IDENTITY), "left_anti")
     if followers:
         fresh = materialize(fresh)
         warehouse.for_each(followers, lambda follow: follow(warehouse, fresh))
