@@ -14,10 +14,14 @@ from vaultmart.storage.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class AnomalyLimits:
-    """A sale is an anomaly at or below ``price_floor``, or above ``max_quantity``."""
+    """A sale is an anomaly at or below ``price_floor``, or above ``max_quantity``.
+
+    Any anomaly raises an alert, as does a missing-customer ratio above ``max_missing_ratio``.
+    """
 
     price_floor: float = 0
     max_quantity: int = 1000
+    max_missing_ratio: float = 0.25
 
     def bad_price(self) -> Column:
         return F.col("unit_price") <= self.price_floor

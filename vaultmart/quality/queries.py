@@ -1,6 +1,6 @@
 """The quality jobs as queries. Tables are written to a scratch warehouse.
 
-A ``path`` is a data folder or the root of a loaded warehouse; a ``data_dir`` is a data folder.
+Each takes a data folder or the root of a loaded warehouse, and changes neither.
 """
 
 from datetime import datetime
@@ -98,9 +98,9 @@ def latest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the episodes in which a stored quality check was above its limit."""
-    table = Warehouse.in_scratch(spark)["alert_episodes"]
-    table.replace(metrics.alert_episodes(read_stored(spark, data_dir, "data_quality")))
-    return table.read()
+    warehouse, history = Warehouse.in_scratch(spark), read_stored(spark, data_dir, "data_quality")
+    metrics.publish_alerts(warehouse, history, anomalies.DEFAULT_LIMITS.max_missing_ratio)
+    return warehouse.read("alert_episodes")
 
 
 def layer_reconciliation(spark: SparkSession, path: str) -> DataFrame:

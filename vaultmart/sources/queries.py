@@ -1,11 +1,14 @@
-"""Questions about delivered files, answered from a data folder."""
+"""Questions about delivered files, answered from a data folder or a loaded warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultmart.sources import csv_files
 from vaultmart.sources.tables import read_landing_lines
+from vaultmart.storage.warehouse import Warehouse
 
 
 def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every archived CSV file: accepted or refused, and how many records landed."""
+    """Account for every delivered CSV file: accepted or refused, and how many records landed."""
+    if "raw_retail" in (warehouse := Warehouse(spark, data_dir)):
+        return warehouse.read("landed_files")
     return csv_files.file_report(csv_files.judge_lines(read_landing_lines(spark, data_dir)))

@@ -1,6 +1,7 @@
 """Parquet inputs, read with their declared schemas.
 
-A *data folder* holds one Parquet table per input, named ``<table>.parquet``.
+A *data folder* holds one Parquet table per input, named ``<table>.parquet``. Given the root of a
+loaded warehouse in its place, the readers return that warehouse's own tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from vaultmart.operators.validation import require_columns
 from vaultmart.schemas import LINE_MONTH, SOURCE_DDL, TABLES
 from vaultmart.session import prepare
+from vaultmart.storage.warehouse import Warehouse
 
 RAW_LINES_DDL = f"{SOURCE_DDL}, delivered_at timestamp"
 LANDING_LINES_DDL = "file_name string, line_no bigint, line_text string"
@@ -39,6 +41,8 @@ def read_parquet(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered invoice lines, typed but not cleaned, each with the time of its delivery."""
+    if "raw_retail" in (warehouse := Warehouse(spark, data_dir)):
+        return warehouse.read("raw_retail").drop("total_amount", "file_name")
     return read_parquet(spark, f"{data_dir}/raw_lines.parquet", RAW_LINES_DDL)
 
 
@@ -49,6 +53,8 @@ def read_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The export of a table from another store, which enforced no key and kept no line month."""
+    if table in (warehouse := Warehouse(spark, data_dir)):
+        return warehouse.read(table)
     spec = TABLES[table]
     exported = StructType([field for field in spec.schema if field.name != LINE_MONTH])
     rows = read_parquet(spark, f"{data_dir}/{STORED_NAMES[table]}.parquet", exported.toDDL())
