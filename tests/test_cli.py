@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.making import CSV_HEADER, line, raw_table
+from vaultmart import Warehouse
 from vaultmart.cli import main
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -25,6 +26,36 @@ def test_files_are_loaded_and_the_warehouse_answers(tmp_path, capsys):
     assert pq.read_table(report)["description"].to_pylist() == ["MUG"]
 
 
+def test_one_warehouse_is_loaded_audited_repaired_and_watched(spark, tmp_path, capsys):
+    root, inbox = str(tmp_path / "warehouse"), tmp_path / "inbox"
+    inbox.mkdir()
+    records = "1,A,MUG,2,2023-03-05 10:00:00,0,7,Norland\n1,B,JUG,1,2023-03-05 10:00:00,4,7,\n"
+    (inbox / "day.csv").write_text(f"{CSV_HEADER}\n{records}")
+
+    def output_of(*arguments: str) -> str:
+        main(arguments)
+        return capsys.readouterr().out
+
+    main(["load", root, "--csv", str(inbox), "--run-time", "2023-03-06"])
+    assert "raised" in output_of("alerts", root)
+    assert "day.csv" in output_of("query", "landing_file_report", root)
+    assert "2023-03-06" in output_of("query", "delivery_audit", root)
+    assert "Normal" in output_of("query", "satellite_compaction", root)
+
+    links = Warehouse(spark, root)["link_invoice_time"]
+    links.replace(links.read().limit(0))
+    assert "link_invoice_time|missing" in output_of("audit", root)
+    assert "link_invoice_time|missing" in output_of("query", "vault_integrity_audit", root)
+    main(["repair", root, "--run-time", "2023-03-07"])
+    assert "missing" not in output_of("audit", root)
+    assert "firing" in output_of("alerts", root)
+
+    assert output_of("resend", root, "--run-time", "2023-03-08") == "1 lines resent\n"
+    assert "fact_sales/write_id=" in output_of("erase", root, "2024-01-01", "--run-time=2024-01-02")
+    episodes = output_of("sql", root, "SELECT first_date, resolved_on FROM alert_episodes")
+    assert "2023-03-06|2024-01-02" in episodes
+
+
 def test_a_streamed_vault_is_published_by_a_rebuild(tmp_path, capsys):
     warehouse, inbox = str(tmp_path / "warehouse"), tmp_path / "inbox"
     inbox.mkdir()
@@ -34,6 +65,9 @@ def test_a_streamed_vault_is_published_by_a_rebuild(tmp_path, capsys):
     main(["rebuild", warehouse])
     main(["metrics", warehouse])
     assert "missing_customer_id_ratio 1.0" in capsys.readouterr().out
+    main(["withdraw", warehouse, str(inbox), "2023-03-06", "2023-03-07"])
+    main(["metrics", warehouse])
+    assert "latest_sales_volume" not in capsys.readouterr().out
 
 
 def test_a_failed_strict_load_ends_with_its_reason(tmp_path):

@@ -1,6 +1,7 @@
 """The vault inserts every key once, and the facts follow from it."""
 
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,12 +11,14 @@ from tests.making import NEXT_RUN_TIME, RUN_TIME, key_of, line, raw_frame
 from vaultmart import Warehouse
 from vaultmart.data_folder import stored_vault_copy
 from vaultmart.marts import facts
+from vaultmart.schemas import linked_keys
 from vaultmart.sources.tables import read_stored
 from vaultmart.staging.cleaning import clean
 from vaultmart.staging.psa import stage
-from vaultmart.storage.buckets import bucket_count_for
+from vaultmart.storage.buckets import BUCKET_BYTES, bucket_count_for
+from vaultmart.storage.table import Table
 from vaultmart.vault import audit, corrections, repair, satellites
-from vaultmart.vault.loading import ALL_TABLES, LINE_TABLES, load_vault
+from vaultmart.vault.loading import ALL_TABLES, LINE_TABLES, load_line_tables, load_vault
 
 LATER = datetime(2023, 4, 1, 2)
 
@@ -101,6 +104,51 @@ def test_a_line_that_was_sent_very_often_is_loaded_like_any_other(spark, warehou
 def test_the_bucket_count_grows_with_the_input(spark):
     assert bucket_count_for(spark.range(9, numPartitions=1)) == 3
     assert bucket_count_for(spark.range(99, numPartitions=40)) == 40
+    assert bucket_count_for(spark.range(9, numPartitions=1), 50 * BUCKET_BYTES) == 50
+
+
+def test_a_large_delivery_after_a_tiny_one_gets_more_tasks_but_no_more_files(spark, load):
+    warehouse = Warehouse.in_scratch(spark)
+    load(line(), into=warehouse, tables=LINE_TABLES)
+    assert facts.from_warehouse_vault(warehouse).rdd.getNumPartitions() == 3
+    large = raw_frame(spark, *[line(invoice_no=f"N{n}") for n in range(500)]).repartition(16)
+    load_vault(warehouse, stage(clean(large), NEXT_RUN_TIME), LINE_TABLES)
+
+    rows = facts.from_warehouse_vault(warehouse)
+    assert "Exchange" not in plan_of(rows)
+    assert (rows.rdd.getNumPartitions(), rows.count()) == (16, 501)
+    facts.rebuild_facts(warehouse, ["fact_sales"])
+    assert len(warehouse.read("fact_sales").inputFiles()) == 1
+
+
+def test_added_keys_are_counted_apart_from_what_the_table_then_holds(spark, warehouse, load):
+    load(line(), line(invoice_no="1"), tables=LINE_TABLES)
+    staged = stage(clean(raw_frame(spark, line(), line(customer_id=8))), NEXT_RUN_TIME)
+
+    def balance(table: str) -> list[tuple]:
+        counts = load_line_tables(warehouse, staged)
+        return rows_of(counts.where(F.col("table_name") == table).drop("table_name"))
+
+    with patch.object(Table, "append_missing"):
+        assert balance("link_invoice_customer") == [(2, 1, 1, 2)]
+    assert balance("link_invoice_customer") == [(2, 1, 1, 3)]
+    assert balance("hub_invoice") == [(2, 1, 0, 2)]
+
+
+def test_the_repair_gives_no_line_a_second_time_link(warehouse, load):
+    load(line(), line(invoice_no="501"), tables=LINE_TABLES)
+    hub, links = warehouse.read("hub_invoice"), warehouse.read("link_invoice_time")
+    # Faults made up for the test: each line gets a second, earlier time, and one loses its link.
+    warehouse["hub_invoice"].append(hub.withColumn("invoice_date", F.expr("timestamp'2023-03-01'")))
+    linked, unlinked = (key_of(number, "77A", "2023-03-05 10:00:00") for number in ("500", "501"))
+    warehouse["link_invoice_time"].replace(links.where(F.col("hub_invoice_hash_key") == linked))
+
+    repair.repair_links(warehouse)
+    found = rows_of(warehouse.read("link_invoice_time"), *linked_keys("link_invoice_time"))
+    assert set(found) == {
+        (linked, key_of("2023-03-05 10:00:00")),
+        (unlinked, key_of("2023-03-01 00:00:00")),
+    }
 
 
 def test_repaired_links_pass_the_audit_and_need_no_second_repair(spark, odd_data):

@@ -10,14 +10,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from vaultmart.operators.validation import ContractError
-from vaultmart.plans import elt
-from vaultmart.quality.metrics import exposition_text
+from vaultmart.plans import elt, upkeep
+from vaultmart.plans.erasure import erase_accounts
+from vaultmart.quality.anomalies import DEFAULT_LIMITS, AnomalyLimits
+from vaultmart.quality.metrics import alert_states, exposition_text
+from vaultmart.quality.references import audit_summary
 from vaultmart.query_catalog import library_queries
 from vaultmart.schemas import TABLES
 from vaultmart.session import build_session
 from vaultmart.sources.tables import RAW_LINES_DDL, read_parquet
+from vaultmart.staging.cleaning import clean
+from vaultmart.staging.psa import stage
 from vaultmart.storage.warehouse import Warehouse
 from vaultmart.streaming import ingestion, live_figures, live_lines, monitoring
+from vaultmart.vault.withdrawal import withdraw_deliveries
+
+SHOWN_ROWS = 100
 
 STREAMS = {
     "file-landing": ingestion.start_file_landing,
@@ -32,7 +40,12 @@ STREAMS = {
 def load(arguments: argparse.Namespace) -> None:
     """Load delivered lines through all layers and publish the metrics."""
     warehouse = _warehouse(arguments)
-    options = elt.LoadOptions(arguments.strict, arguments.drop_duplicates, arguments.incremental)
+    options = elt.LoadOptions(
+        strict=arguments.strict,
+        drop_duplicates=arguments.drop_duplicates,
+        incremental=arguments.incremental,
+        limits=_limits(arguments),
+    )
     if arguments.csv:
         elt.run_load_from_files(warehouse, arguments.csv, arguments.run_time, options)
     else:
@@ -43,7 +56,47 @@ def load(arguments: argparse.Namespace) -> None:
 def rebuild(arguments: argparse.Namespace) -> None:
     """Rebuild the star schema, the quality tables and the metrics from the stored vault."""
     warehouse = _warehouse(arguments, holding="hub_invoice")
-    elt.rebuild_from_vault(warehouse, arguments.run_time, months=arguments.months)
+    months = arguments.months or ([] if arguments.incremental else None)
+    elt.rebuild_from_vault(warehouse, arguments.run_time, _limits(arguments), months)
+
+
+def audit(arguments: argparse.Namespace) -> None:
+    """Count the faults of the vault and the star schema, by table and kind."""
+    findings = audit_summary(_warehouse(arguments, holding="hub_invoice"))
+    _deliver(findings.orderBy("table_name", "problem"), arguments.output)
+
+
+def repair(arguments: argparse.Namespace) -> None:
+    """Repair the vault in place and rebuild everything that follows from it."""
+    warehouse = _warehouse(arguments, holding="hub_invoice")
+    upkeep.repair_warehouse(warehouse, arguments.run_time, _limits(arguments))
+
+
+def resend(arguments: argparse.Namespace) -> None:
+    """Repair the quarantined lines that can be repaired, and load them."""
+    warehouse = _warehouse(arguments, holding="psa_quarantine")
+    options = elt.LoadOptions(incremental=True, limits=_limits(arguments))
+    print(upkeep.reload_quarantine(warehouse, arguments.run_time, options).count(), "lines resent")
+
+
+def withdraw(arguments: argparse.Namespace) -> None:
+    """Back the deliveries of a period out of a streamed vault, and rebuild."""
+    warehouse = _warehouse(arguments, holding="hub_invoice")
+    reader = warehouse.spark.read.schema(RAW_LINES_DDL).option("recursiveFileLookup", "true")
+    history = stage(clean(reader.parquet(arguments.deliveries)), run_time=None)
+    withdraw_deliveries(warehouse, history, arguments.start, arguments.end)
+    elt.rebuild_from_vault(warehouse, arguments.run_time, _limits(arguments))
+
+
+def erase(arguments: argparse.Namespace) -> None:
+    """Erase the accounts without a delivery since a cutoff; print the old folders to delete."""
+    warehouse, limits = _warehouse(arguments, holding="hub_customer"), _limits(arguments)
+    print(*erase_accounts(warehouse, arguments.cutoff, arguments.run_time, limits), sep="\n")
+
+
+def alerts(arguments: argparse.Namespace) -> None:
+    """Show which alerts the newest quality check raised, continued or resolved."""
+    _deliver(alert_states(_warehouse(arguments, holding="alert_episodes")), arguments.output)
 
 
 def stream(arguments: argparse.Namespace) -> None:
@@ -112,9 +165,15 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--parquet", help="Parquet table of raw lines")
     loading.add_argument("--strict", action="store_true", help="stop if any line is rejected")
     loading.add_argument("--drop-duplicates", action="store_true", help="stage each line once")
-    loading.add_argument("--incremental", action="store_true", help="rebuild touched months only")
     rebuilding = command(rebuild)
-    rebuilding.add_argument("--months", nargs="+", metavar="yyyy-MM", help="restate only these")
+    rebuilding.add_argument("--months", nargs="+", metavar="yyyy-MM", help="these and changed ones")
+    repairing, resending = command(repair), command(resend)
+    withdrawing = command(withdraw)
+    withdrawing.add_argument("deliveries", help="folder with all deliveries, as Parquet")
+    withdrawing.add_argument("start", type=datetime.fromisoformat, help="first moment to withdraw")
+    withdrawing.add_argument("end", type=datetime.fromisoformat, help="first moment to keep")
+    erasing = command(erase)
+    erasing.add_argument("cutoff", type=datetime.fromisoformat, help="in UTC")
 
     streaming = command(stream)
     streaming.add_argument("name", choices=STREAMS)
@@ -127,15 +186,23 @@ def _parser() -> argparse.ArgumentParser:
     asking.add_argument("statement")
     querying = command(query, on_warehouse=False)
     querying.add_argument("name", choices=library_queries(), metavar="name")
-    querying.add_argument("path", help="a data folder or, for reports and models, a warehouse")
+    querying.add_argument("path", help="a data folder or a warehouse")
     command(queries, on_warehouse=False)
 
     now = datetime.now(UTC).replace(microsecond=0)
-    for timed in (loading, rebuilding):
+    for timed in (loading, rebuilding, repairing, resending, withdrawing, erasing):
         timed.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="in UTC")
+        timed.add_argument(
+            "--max-missing-ratio",
+            type=float,
+            default=DEFAULT_LIMITS.max_missing_ratio,
+            help="alert above this many lines without a customer per line with one",
+        )
+    for building in (loading, rebuilding):
+        building.add_argument("--incremental", action="store_true", help="changed months only")
     for filling in (loading, streaming):
-        filling.add_argument("--buckets", type=int, help="bucket count of a new vault")
-    for answering in (asking, querying):
+        filling.add_argument("--buckets", type=int, help="fix the bucket count of the vault")
+    for answering in (asking, querying, command(audit), command(alerts)):
         answering.add_argument("--output", help="new folder for the whole result, as Parquet")
     return parser
 
@@ -148,8 +215,12 @@ def _warehouse(arguments: argparse.Namespace, holding: str | None = None) -> War
     return warehouse
 
 
+def _limits(arguments: argparse.Namespace) -> AnomalyLimits:
+    return AnomalyLimits(max_missing_ratio=arguments.max_missing_ratio)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show(truncate=False)
+        result.show(SHOWN_ROWS, truncate=False)

@@ -1,24 +1,38 @@
-"""Whole loads of a data folder into a scratch warehouse, reported by their control totals."""
+"""Whole loads and upkeep jobs on a scratch warehouse, reported by their control totals."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultmart.data_folder import stored_vault_copy
+from vaultmart.functions.dates import month_of
+from vaultmart.marts.facts import monthly_change
+from vaultmart.operators.frames import union_all
+from vaultmart.plans import erasure, upkeep
 from vaultmart.plans.elt import DEFAULT_OPTIONS, LoadOptions, run_load
-from vaultmart.quality.reconciliation import table_inventory
+from vaultmart.quality.anomalies import AnomalyLimits
+from vaultmart.quality.metrics import alert_states
+from vaultmart.quality.reconciliation import inventory_change, table_inventory
+from vaultmart.quality.references import audit_summary, dangling_keys
 from vaultmart.runs import DEFAULT_PREVIOUS_RUN_TIME, DEFAULT_RUN_TIME, split_by_delivery
+from vaultmart.schemas import LINE_KEY, LINE_MONTH, SALES_TABLE
 from vaultmart.sources.tables import read_raw_lines
+from vaultmart.staging.cleaning import clean
+from vaultmart.storage.scratch import materialize
 from vaultmart.storage.warehouse import Warehouse
 
+DEFAULT_DAILY_RUNS = tuple(datetime(2021, 12, day, tzinfo=UTC) for day in (2, 3, 4))
+DEFAULT_RELOAD_TIME = datetime(2024, 1, 2, tzinfo=UTC)
+DEFAULT_RETENTION_CUTOFF = datetime(2023, 1, 1, tzinfo=UTC)
+
 
 def elt_full_run(
     spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Load all raw lines into an empty warehouse; return rows and amounts of its 25 tables."""
-    warehouse = Warehouse.in_scratch(spark)
-    run_load(warehouse, read_raw_lines(spark, data_dir), run_time)
-    return table_inventory(warehouse)
+    return table_inventory(_loaded(Warehouse.in_scratch(spark), data_dir, run_time))
 
 
 def elt_next_run(
@@ -45,3 +59,98 @@ def elt_next_run(
 def elt_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do two loads that rebuild only the invoice months of their own lines; compare the tables."""
     return elt_next_run(spark, data_dir, options=LoadOptions(incremental=True))
+
+
+def elt_alerting_runs(
+    spark: SparkSession,
+    data_dir: str,
+    daily_runs: Sequence[datetime] = DEFAULT_DAILY_RUNS,
+    catch_up_time: datetime = DEFAULT_RUN_TIME,
+    max_missing_ratio: float = 0.1,
+) -> DataFrame:
+    """Do some daily loads and then catch up; show the state of the alerts after each."""
+    warehouse, waiting = Warehouse.in_scratch(spark), read_raw_lines(spark, data_dir)
+    options = LoadOptions(limits=AnomalyLimits(max_missing_ratio=max_missing_ratio))
+    states = []
+    for run_time in daily_runs:
+        delivered, waiting = split_by_delivery(waiting, run_time)
+        run_load(warehouse, delivered, run_time, options)
+        states.append(alert_states(warehouse))
+    run_load(warehouse, waiting, catch_up_time, options)
+    return union_all([*states, alert_states(warehouse)])
+
+
+def elt_reload_quarantine(
+    spark: SparkSession, data_dir: str, reload_time: datetime = DEFAULT_RELOAD_TIME
+) -> DataFrame:
+    """Load, then repair and load the quarantine; show what that adds to each month's sales."""
+    warehouse = _loaded(Warehouse.in_scratch(spark), data_dir)
+    old_lines, old_sales = warehouse.read("hub_invoice"), warehouse.read(SALES_TABLE)
+    resent = clean(upkeep.reload_quarantine(warehouse, reload_time))
+
+    lines = warehouse.read("hub_invoice")
+    new_lines = lines.join(old_lines, LINE_KEY, "left_anti").select(LINE_MONTH, LINE_KEY).distinct()
+    resent_rows = resent.select(month_of("invoice_date").alias(LINE_MONTH), "invoice_no")
+    counts = (
+        union_all([lines.select(LINE_MONTH), resent_rows, new_lines])
+        .groupBy(LINE_MONTH)
+        .agg(F.count("invoice_no").alias("resent_rows"), F.count(LINE_KEY).alias("new_keys"))
+    )
+    sales = monthly_change(old_sales, warehouse.read(SALES_TABLE)).selectExpr(
+        f"sales_month AS {LINE_MONTH}",
+        "rows_before AS sales_before",
+        "rows_after AS sales_after",
+        "amount_before",
+        "amount_after",
+    )
+    return counts.join(sales, LINE_MONTH, "left").fillna(0)
+
+
+def warehouse_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load into a copy of the stored vault; list the keys without a hub or dimension row."""
+    return dangling_keys(_loaded(stored_vault_copy(spark, data_dir), data_dir))
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load into a copy of the stored vault and repair it; compare its rows and findings."""
+    warehouse = _loaded(stored_vault_copy(spark, data_dir), data_dir)
+
+    def findings(name: str) -> DataFrame:
+        per_table = audit_summary(warehouse).groupBy("table_name")
+        return materialize(per_table.agg(F.sum("findings").alias(name)))
+
+    inventory, findings_before = table_inventory(warehouse), findings("findings_before")
+    upkeep.repair_warehouse(warehouse)
+    return (
+        inventory_change(inventory, table_inventory(warehouse))
+        .where(F.col("layer").isin("vault", "marts"))
+        .drop("layer")
+        .join(findings_before, "table_name", "left")
+        .join(findings("findings_after"), "table_name", "left")
+        .fillna(0, ["findings_before", "findings_after"])
+    )
+
+
+def customer_erasure(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_RETENTION_CUTOFF
+) -> DataFrame:
+    """Load, then erase the accounts without a delivery since ``cutoff``; compare the tables."""
+    warehouse = _loaded(Warehouse.in_scratch(spark), data_dir)
+    # These are stored now, because the erasure removes the files that they read.
+    inventory = materialize(table_inventory(warehouse))
+    accounts = materialize(erasure.expired_accounts(warehouse, cutoff))
+    affected = materialize(erasure.rows_naming(warehouse, accounts))
+    erasure.erase_accounts(warehouse, cutoff)
+    return (
+        inventory_change(inventory, table_inventory(warehouse))
+        .join(affected, "table_name", "left")
+        .fillna({"rows_affected": 0})
+        .select("table_name", "rows_before", "rows_affected", "rows_after", "amount_sum")
+    )
+
+
+def _loaded(
+    warehouse: Warehouse, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME
+) -> Warehouse:
+    run_load(warehouse, read_raw_lines(warehouse.spark, data_dir), run_time)
+    return warehouse

@@ -1,4 +1,4 @@
-"""The vault's jobs, run on a data folder. Tables are written to a scratch warehouse."""
+"""The vault's jobs, run on a data folder or a warehouse. They write to scratch space only."""
 
 from datetime import UTC, datetime
 
@@ -13,8 +13,10 @@ from vaultmart.sources.tables import STORED_VAULT_NAMES, read_stored, read_store
 from vaultmart.staging.psa import stage
 from vaultmart.storage.warehouse import Warehouse
 from vaultmart.vault import audit, corrections, history, loading, repair, same_as, satellites
+from vaultmart.vault.withdrawal import withdraw_deliveries
 
 DEFAULT_MERGE_TIME = datetime(2023, 7, 1, tzinfo=UTC)
+DEFAULT_FAULTY_PERIOD = (datetime(2022, 11, 1, tzinfo=UTC), datetime(2022, 12, 1, tzinfo=UTC))
 
 
 def vault_load_hubs(
@@ -81,7 +83,7 @@ def vault_append_new(
     """Load the lines into a copy of the stored vault, and count the keys skipped and added."""
     staged = stage(read_clean_lines(spark, data_dir), run_time)
     balance = loading.load_line_tables(stored_vault_copy(spark, data_dir), staged)
-    return balance.replace(STORED_VAULT_NAMES, subset="table_name")
+    return _with_input_names(balance, data_dir)
 
 
 def satellite_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,13 +96,22 @@ def satellite_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def vault_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the missing, orphaned, repeated and wrongly keyed rows of the stored vault."""
     problems = audit.integrity_problems(read_stored_vault(spark, data_dir))
-    return problems.replace(STORED_VAULT_NAMES, subset="table_name")
+    return _with_input_names(problems, data_dir)
 
 
 def vault_link_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the links in a copy of the stored vault: repeats, wrong keys and missing times."""
     repaired = repair.repair_links(stored_vault_copy(spark, data_dir))
-    return repaired.replace(STORED_VAULT_NAMES, subset="table_name")
+    return _with_input_names(repaired, data_dir)
+
+
+def vault_withdraw_deliveries(
+    spark: SparkSession, data_dir: str, period: tuple[datetime, datetime] = DEFAULT_FAULTY_PERIOD
+) -> DataFrame:
+    """Backfill a vault and withdraw a period's deliveries; list the keys reloaded or removed."""
+    warehouse = scratch_vault(spark, data_dir, loading.ALL_TABLES, run_time=None)
+    deliveries = stage(read_clean_lines(spark, data_dir), run_time=None)
+    return withdraw_deliveries(warehouse, deliveries, *period)
 
 
 def line_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,3 +164,9 @@ def product_relisting_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that shared invoice lines connect: one customer under several ids."""
     return same_as.linked_accounts(read_clean_lines(spark, data_dir))
+
+
+def _with_input_names(rows: DataFrame, data_dir: str) -> DataFrame:
+    """Call the tables as their exports are called, unless they come from a warehouse."""
+    is_warehouse = "hub_invoice" in Warehouse(rows.sparkSession, data_dir)
+    return rows if is_warehouse else rows.replace(STORED_VAULT_NAMES, subset="table_name")

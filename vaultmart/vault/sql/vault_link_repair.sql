@@ -11,7 +11,11 @@ WITH offers (table_name, stored_key, line_key, other_hub_key, load_datetime, rec
         sha256(invoice_date::VARCHAR)[:32]::UUID::VARCHAR,
         load_datetime,
         record_source
-    FROM stored_hub_invoice
+    FROM stored_hub_invoice ANTI JOIN stored_link_time USING (hub_invoice_hash_key)
+    QUALIFY row_number() OVER (
+        PARTITION BY hub_invoice_hash_key
+        ORDER BY load_datetime, invoice_date, invoice_no, record_source
+    ) = 1
 )
 SELECT DISTINCT ON (table_name, line_key, other_hub_key)
     table_name,
