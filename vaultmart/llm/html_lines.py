@@ -25,9 +25,10 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related share sidebar social sponsor sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies copyright footer gdpr header masthead menu modal nav navbar "
+    "navigation newsletter notice pagination popup promo related replies share sidebar signup "
+    "social sponsor sponsored subscribe topbar".split()
 )
 # A class such as "has-sidebar" describes the layout, not the element.
 _LAYOUT_WORDS = frozenset("has no with without".split())

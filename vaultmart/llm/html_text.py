@@ -8,13 +8,15 @@ itself marks as furniture, count as markup. See Weninger et al., "CETR: Content
 Ratios".
 """
 
+from itertools import compress, filterfalse
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.llm.columns import utf8
-from vaultmart.llm.html_lines import HEADINGS, PageLines
+from vaultmart.llm.html_lines import HEADINGS, Element, PageLines
 from vaultmart.llm.runtime import prepare_workers
 
 SMOOTHING_LINES = 1.0
@@ -54,15 +56,11 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     ratios = np.log1p(chars / np.maximum([line.tags for line in lines], 1))
     dense = high_cluster(smoothed(ratios, smoothing))
 
-    first, end = _region(page, chars * dense if chars[dense].any() else chars)
-    while first and usable[first - 1] and lines[first - 1].block in HEADINGS:
-        first -= 1
-    return "\n".join(
-        line.text
-        for number, line in enumerate(lines[first:end], first)
-        if usable[number]
-        and (2 * chars[number] > len(line.text) or line.block == "h1" or dense[number])
-    )
+    dense_chars = chars * dense if chars[dense].any() else chars
+    is_prose = 2 * chars > [len(line.text) for line in lines]
+    is_headline = usable & [line.block == "h1" for line in lines]
+    chosen = _region(page, dense_chars, is_headline) & usable & (dense | is_prose | is_headline)
+    return "\n".join(line.text for line in compress(lines, chosen))
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -93,32 +91,58 @@ def _furniture(page: PageLines) -> np.ndarray:
     is_landmark[[element.first for element in page.elements if element.tag == "main"]] = True
     landmarks = _totals(is_landmark)
 
-    depth = np.zeros(len(marked) + 1, int)
-    for suspect in page.suspects:
+    def wraps_article(suspect: Element) -> bool:
         first, end = suspect.first, suspect.end
-        if not (landmarks[end] > landmarks[first] and 2 * (text[end] - text[first]) > text[-1]):
-            depth[first] += 1
-            depth[end] -= 1
-    return marked | (depth.cumsum()[:-1] > 0)
-
-
-def _region(page: PageLines, dense_chars: np.ndarray) -> tuple[int, int]:
-    """The lines of the article with most of the dense text, or else of the tightest element."""
-    totals = _totals(dense_chars)
-    holders = [
-        (element, (totals[element.end] - totals[element.first]) / totals[-1])
-        for element in page.elements
-        if element.tag in _REGION_TAGS
-    ]
-    articles = [element for element, share in holders if element.tag == "article" and share > 0.5]
-    # An element of a single line is a paragraph. Elements are listed from the inside out.
-    enclosing = [
-        element
-        for element, share in holders
-        if share >= REGION_SHARE and (element.end - element.first > 1 or element.tag != "div")
-    ]
-    region = (articles or enclosing)[0]
-    return region.first, region.end
+        return landmarks[end] > landmarks[first] and 2 * (text[end] - text[first]) > text[-1]
+
+    return marked | _covered(list(filterfalse(wraps_article, page.suspects)), len(marked))
+
+
+def _region(page: PageLines, dense_chars: np.ndarray, is_headline: np.ndarray) -> np.ndarray:
+    """Which lines lie in the element that holds the content.
+
+    That is an ``article`` with the headline or most of the dense text. Otherwise it is the tightest
+    element with both, or with nearly all dense text, less its sparse boxes before and after that.
+    """
+    text, headlines = _totals(dense_chars) / dense_chars.sum(), _totals(is_headline)
+
+    def share(box: Element) -> float:
+        return text[box.end] - text[box.first]
+
+    def is_headed(box: Element) -> bool:
+        return headlines[box.end] > headlines[box.first]
+
+    boxes = [element for element in page.elements if element.tag in _REGION_TAGS]
+    inside = np.zeros(len(dense_chars), bool)
+    if articles := [a for a in boxes if a.tag == "article" and (is_headed(a) or share(a) > 0.5)]:
+        region = max(articles, key=lambda article: (is_headed(article), share(article)))
+        inside[region.first : region.end] = True
+        return inside
+
+    # Elements are listed from the inside out. A div of a single line is only a paragraph.
+    region = next(
+        box
+        for box in boxes
+        if (share(box) >= REGION_SHARE or (is_headed(box) and share(box) > 0.5))
+        and (box.end - box.first > 1 or box.tag != "div")
+    )
+    inside[region.first : region.end] = True
+    outlying = [box for box in boxes if text[box.end] == 0 or text[box.first] == 1]
+    inside &= ~_covered(outlying, len(inside))
+    first = inside.argmax()
+    while first and page.lines[first - 1].block in HEADINGS:
+        first -= 1
+        inside[first] = True
+    return inside
+
+
+def _covered(elements: list[Element], line_count: int) -> np.ndarray:
+    """Which lines lie in any of the elements."""
+    depth = np.zeros(line_count + 1, int)
+    for element in elements:
+        depth[element.first] += 1
+        depth[element.end] -= 1
+    return depth.cumsum()[:-1] > 0
 
 
 def _totals(values: np.ndarray) -> np.ndarray:
