@@ -57,7 +57,7 @@ def elt_next_run(
 
 
 def elt_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Do two loads that rebuild only the invoice months of their own lines; compare the tables."""
+    """Do two loads that rebuild only the months in which the vault changed; compare the tables."""
     return elt_next_run(spark, data_dir, options=LoadOptions(incremental=True))
 
 
