@@ -47,7 +47,7 @@ def table_for(is_unknown_customer: Column) -> Column:
 
 
 def from_vault(vault: Mapping[str, DataFrame]) -> DataFrame:
-    """The fact rows of the six line tables, given by name, with their ``sales_month``.
+    """The fact rows of the six line tables, given by name, with their ``FACT_CALENDAR``.
 
     A line gives one row for each combination of the invoice numbers and hub keys linked to it,
     which is nearly always one. All joins are on the line key, so on bucketed tables the whole plan
@@ -67,6 +67,7 @@ def from_vault(vault: Mapping[str, DataFrame]) -> DataFrame:
         "invoice_no",
         *[F.col(hub_key(hub)).alias(f"{hub}_key") for hub in DIMENSION_HUBS],
         *MEASURES,
+        F.to_date("invoice_date").alias("sales_date"),
         month_of("invoice_date").alias("sales_month"),
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vaultmart.data_folder import scratch_vault
 from vaultmart.marts import dimensions, facts, trade
 from vaultmart.runs import DEFAULT_PREVIOUS_RUN_TIME, DEFAULT_RUN_TIME, split_by_delivery
-from vaultmart.schemas import RETURNS_TABLE, SALES_TABLE, UNKNOWN_CUSTOMER_TABLE
+from vaultmart.schemas import FACT_CALENDAR, RETURNS_TABLE, SALES_TABLE, UNKNOWN_CUSTOMER_TABLE
 from vaultmart.sources.tables import read_raw_lines, read_stored_vault
 from vaultmart.storage.warehouse import Warehouse
 from vaultmart.vault.loading import LINE_TABLES
@@ -55,7 +55,7 @@ def facts_from_stored_vault(spark: SparkSession, data_dir: str) -> DataFrame:
     vault = {table: facts.without_repeats(table, rows) for table, rows in stored.items()}
     warehouse = Warehouse.in_scratch(spark)
     facts.write_facts(warehouse, facts.from_vault(vault))
-    rows = facts.read_facts(warehouse).drop("sales_month")
+    rows = facts.read_facts(warehouse).drop(*FACT_CALENDAR)
     return rows.withColumnRenamed("source_table", "target_table")
 
 
@@ -87,7 +87,7 @@ def _dimension(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def _fact(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     warehouse = scratch_vault(spark, data_dir, LINE_TABLES, DEFAULT_RUN_TIME)
     facts.rebuild_facts(warehouse, [name])
-    return warehouse.read(name).drop("sales_month")
+    return warehouse.read(name).drop(*FACT_CALENDAR)
 
 
 def _fact_rows(raw: DataFrame) -> DataFrame:

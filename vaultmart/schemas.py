@@ -29,6 +29,9 @@ UNKNOWN_CUSTOMER_TABLE = "anomaly_customer_invoices"
 FACT_TABLES = (SALES_TABLE, RETURNS_TABLE, UNKNOWN_CUSTOMER_TABLE)
 """Every line of the vault reaches at least one of these three tables of equal shape."""
 
+FACT_CALENDAR = ("sales_date", "sales_month")
+"""Stored beside a fact's keys, so that daily and monthly figures need no join."""
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -149,7 +152,8 @@ def _satellite(hub: str, values: str) -> TableSpec:
 
 
 def _fact(layer: str, name: str) -> TableSpec:
-    return TableSpec(layer, name, f"{_FACT}, sales_month string", partition_by="sales_month")
+    ddl = f"{_FACT}, sales_date date NOT NULL, sales_month string"
+    return TableSpec(layer, name, ddl, partition_by="sales_month")
 
 
 HUBS = (
