@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmart.llm.columns import utf8
@@ -44,7 +44,7 @@ def find_copies(docs: DataFrame, salts: int = SALTS, digest: Digest = sha256_hex
         partial(_combine_locally, digest=digest),
         f"digest string, content binary, members array<{KEY_DDL}>",
     )
-    salted = stored(_merge_salted_groups(_without_unique_content(bundles), salts))
+    salted = stored(_merge_salted_groups(bundles, salts))
 
     same_text = Window.partitionBy("digest", "content")
     winners = salted.where(F.col("candidate") == F.col("salt_winner")).select(
@@ -100,31 +100,31 @@ def _combine_locally(batches: Iterator[pa.RecordBatch], digest: Digest) -> Itera
     yield bundled()
 
 
-def _without_unique_content(bundles: DataFrame) -> DataFrame:
-    """Blank the content of a digest that only one document has: there is nothing to compare."""
-    routed = bundles.withColumn("route", F.xxhash64("digest"))
-    counts = routed.groupBy("route").agg(F.sum(F.size("members")).alias("documents"))
-    contested = stored(counts.where(F.col("documents") > 1))
-    return routed.join(contested, "route", "left").select(
-        "digest", F.when(F.col("documents") > 1, F.col("content")).alias("content"), "members"
-    )
+def _merge_salted_groups(bundles: DataFrame, salts: int) -> DataFrame:
+    """Find the winner among the bundles of one text and salt.
 
+    Only winners take their content on to the last stage, and only if any other document has their
+    digest. So a unique text is shuffled once.
+    """
 
-def _merge_salted_groups(bundles: DataFrame, salts: int) -> DataFrame:
-    """Find the winner among the bundles of one text and salt. Only winners keep their content."""
-    best = F.array_max("members")
-    candidates = bundles.withColumns(
-        {
-            "candidate": F.struct(best.alias("key"), F.monotonically_increasing_id().alias("tie")),
-            "salt": F.pmod(F.xxhash64(best, F.spark_partition_id()), F.lit(salts)),
-        }
+    def salt_of(key: Column | str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(salts))
+
+    contested = stored(
+        bundles.select("digest", F.explode("members").alias("key"))
+        .groupBy("digest")
+        .agg(F.count("*").alias("documents"), F.collect_set(salt_of("key")).alias("salts"))
+        .where(F.col("documents") > 1)
+        .select("digest", F.explode("salts").alias("salt"), F.lit(True).alias("contested"))
     )
+    best = F.array_max("members")
+    candidate = F.struct(best.alias("key"), F.monotonically_increasing_id().alias("tie"))
     group = Window.partitionBy("digest", "salt", "content")
-    merged = candidates.withColumns(
-        {
-            "salt_winner": F.max("candidate").over(group),
-            "salt_size": F.sum(F.size("members")).over(group),
-        }
+    merged = (
+        bundles.withColumns({"candidate": candidate, "salt": salt_of(best)})
+        .join(contested.hint("merge"), ["digest", "salt"], "left")
+        .withColumn("salt_winner", F.max("candidate").over(group))
+        .withColumn("salt_size", F.sum(F.size("members")).over(group))
     )
-    wins = F.col("candidate") == F.col("salt_winner")
-    return merged.withColumn("content", F.when(wins, F.col("content"))).drop("salt")
+    goes_on = F.col("contested") & (F.col("candidate") == F.col("salt_winner"))
+    return merged.withColumn("content", F.when(goes_on, F.col("content"))).drop("salt", "contested")
