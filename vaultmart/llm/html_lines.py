@@ -84,8 +84,9 @@ class PageLines(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._text: list[str] = []
         self._tags = self._link_chars = 0
-        self.feed(html)
-        self.close()
+        # The space flushes the last text. A tag or comment that never ends is dropped, as in a
+        # browser; ``close`` would retry it from every "<", in quadratic time.
+        self.feed(f"{html} ")
         self._end_line()
         self._close("")
 
