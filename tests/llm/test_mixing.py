@@ -63,6 +63,7 @@ def test_the_query_meets_every_target_on_the_sample(spark, small_data):
     usage = source_mix(spark, small_data)
     assert_meets_targets(usage, table_rows(small_data, "documents", "doc_id", "text", "source"))
     assert "regexp_extract_all" not in plan_of(usage)
+    assert "SortMergeJoin [source_no" in plan_of(usage)
 
 
 def test_odd_rows_meet_their_targets_in_any_partitioning(spark, as_if_large):
