@@ -24,6 +24,7 @@ from xxhash import xxh3_64_intdigest
 from vaultmart.llm.columns import bound, utf8, words_of
 from vaultmart.llm.documents import distinct_rows, document_key, keyed_rows, unpacked
 from vaultmart.llm.runtime import prepare_workers, stored
+from vaultmart.storage.scratch import releasing_scratch
 
 _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -98,17 +99,12 @@ def remove_repeats(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataF
     )
 
 
+@releasing_scratch
 def find_repeats(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
     """``key`` and ``repeats`` of each document that ``remove_repeats`` would shorten."""
     prepare_workers(docs.sparkSession)
     named = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    seeds = stored(
-        distinct_rows(named)
-        .join(_shared_anchors(named, winnowing), "key")
-        .select("key.*", utf8("row.text").alias("text"), "shared", "earliest")
-        .mapInArrow(lambda batches: _cut_seeds(batches, winnowing), from_arrow_schema(_SEEDS))
-    )
-    matches = stored(_extend(seeds))
+    matches = _extended_seeds(named, winnowing)
     long_enough = F.col("match_end") - F.col("match_start") >= winnowing.min_words
     extended = matches.where(F.col("is_later") & long_enough).select(
         "key", F.col("match_start").alias("start"), F.col("match_end").alias("end")
@@ -116,10 +112,18 @@ def find_repeats(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFra
     return stored(_merge(extended.unionByName(_reseed(matches, winnowing.min_words))))
 
 
-def _key() -> Column:
-    return F.struct("doc_id", "text_hash").alias("key")
+@releasing_scratch
+def _extended_seeds(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
+    seeds = stored(
+        distinct_rows(docs)
+        .join(_shared_anchors(docs, winnowing), "key")
+        .select("key.*", utf8("row.text").alias("text"), "shared", "earliest")
+        .mapInArrow(lambda batches: _cut_seeds(batches, winnowing), from_arrow_schema(_SEEDS))
+    )
+    return stored(_extend(seeds))
 
 
+@releasing_scratch
 def _shared_anchors(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
     """Per document, its anchors that are ``shared`` with others, and where it is ``earliest``."""
 
@@ -128,27 +132,29 @@ def _shared_anchors(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
         hashes = [np.unique(winnowing.anchors(text.split())[:, 0]) for text in texts.to_pylist()]
         return pa.array(hashes, pa.list_(pa.int64()))
 
-    listed = stored(docs.select(document_key(), anchors_of(utf8("text")).alias("anchors")))
-    anchors = listed.select("key.*", F.explode("anchors").alias("anchor"))
+    # Every anchor travels with a row number, which compresses far better than the key.
+    hashed = docs.select(document_key(), anchors_of(utf8("text")).alias("anchors"))
+    listed = stored(hashed.withColumn("number", F.monotonically_increasing_id()))
+    anchors = listed.select("key.doc_id", "number", F.explode("anchors").alias("anchor"))
     shared = stored(
         anchors.groupBy("anchor")
         .agg(
-            F.min("doc_id").alias("first_id"),
-            F.min_by("text_hash", "doc_id").alias("first_hash"),
-            F.max("doc_id").alias("last_id"),
+            F.min_by("number", "doc_id").alias("first"),
+            (F.min("doc_id") < F.max("doc_id")).alias("is_shared"),
         )
-        .where(F.col("first_id") < F.col("last_id"))
-        .drop("last_id")
+        .where("is_shared")
+        .drop("is_shared")
     )
-    is_first = (F.col("doc_id") == F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
-    return stored(
+    if_first = F.when(F.col("number") == F.col("first"), F.col("anchor"))
+    by_row = (
         anchors.join(shared, "anchor")
-        .groupBy(_key())
-        .agg(
-            F.collect_set("anchor").alias("shared"),
-            F.collect_set(F.when(is_first, F.col("anchor"))).alias("earliest"),
-        )
+        .groupBy("number")
+        .agg(F.collect_list("anchor").alias("shared"), F.collect_list(if_first).alias("earliest"))
+        .join(listed.select("number", "key"), "number")
     )
+    # Repeated rows have several numbers but are one document.
+    by_key = by_row.groupBy("key").agg(F.first("shared"), F.flatten(F.collect_set("earliest")))
+    return stored(by_key.toDF("key", "shared", "earliest"))
 
 
 def _cut_seeds(batches: Iterator[pa.RecordBatch], winnowing: Winnowing) -> Iterator[pa.RecordBatch]:
@@ -195,7 +201,7 @@ def _extend(seeds: DataFrame) -> DataFrame:
     partly = (F.col("match_start") > start) | (F.col("match_end") < end)
     passage = F.concat_ws(" ", F.col("before").cast("string"), F.col("onward").cast("string"))
     return matches.select(
-        _key(),
+        F.struct("doc_id", "text_hash").alias("key"),
         (F.col("doc_id") > F.col("first_id")).alias("is_later"),
         "start",
         "end",

@@ -40,7 +40,11 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write a step's result to shared scratch space, and free its shuffle files at once."""
+    """Write a step's result compactly to shared scratch space, and free its shuffle files."""
     spark = prepare(rows.sparkSession)
-    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with (
+        setting(spark, "spark.sql.parquet.compression.codec", "zstd"),
+        setting(spark, "parquet.compression.codec.zstd.level", 1),
+        setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+    ):
         return materialize(rows)
