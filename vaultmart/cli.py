@@ -13,8 +13,8 @@ from vaultmart.operators.validation import ContractError
 from vaultmart.plans import elt, upkeep
 from vaultmart.plans.erasure import erase_accounts
 from vaultmart.quality.anomalies import DEFAULT_LIMITS, AnomalyLimits
+from vaultmart.quality.foreign_keys import audit_summary
 from vaultmart.quality.metrics import alert_states, exposition_text
-from vaultmart.quality.references import audit_summary
 from vaultmart.query_catalog import library_queries
 from vaultmart.schemas import TABLES
 from vaultmart.session import build_session

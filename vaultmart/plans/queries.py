@@ -13,9 +13,9 @@ from vaultmart.operators.frames import union_all
 from vaultmart.plans import erasure, upkeep
 from vaultmart.plans.elt import DEFAULT_OPTIONS, LoadOptions, run_load
 from vaultmart.quality.anomalies import AnomalyLimits
+from vaultmart.quality.foreign_keys import audit_summary, dangling_keys
 from vaultmart.quality.metrics import alert_states
 from vaultmart.quality.reconciliation import inventory_change, table_inventory
-from vaultmart.quality.references import audit_summary, dangling_keys
 from vaultmart.runs import DEFAULT_PREVIOUS_RUN_TIME, DEFAULT_RUN_TIME, split_by_delivery
 from vaultmart.schemas import LINE_KEY, LINE_MONTH, SALES_TABLE
 from vaultmart.sources.tables import read_raw_lines
