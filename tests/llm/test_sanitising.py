@@ -75,6 +75,8 @@ def test_revealing_terms_are_generalised_or_removed(spark, as_if_large):
     assert (texts[5], texts[6]) == ("Zyxel alone", "write to [EMAIL]")
     assert all(texts[doc_id] == text for doc_id, text in BACKGROUND)
     assert not re.search("Python|Pandas|Arrow", plan_of(result))
+    thorough = sanitise(docs, DisclosurePolicy(everywhere=True))
+    assert dict(rows_of(thorough, "doc_id", "sanitised_text")) == texts | {5: "[REMOVED] alone"}
 
 
 def test_alpha_sets_the_threshold_and_copies_are_no_evidence(spark):

@@ -17,6 +17,7 @@ from vaultmart.llm.columns import bound, match_spans, or_empty, with_cutter
 from vaultmart.llm.documents import unpacked
 from vaultmart.llm.personal_data import PATTERNS, identifier_spans, replace_spans
 from vaultmart.llm.runtime import stored
+from vaultmart.storage.scratch import releasing_scratch
 
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
@@ -34,34 +35,38 @@ class DisclosurePolicy:
 
     A term is near an identifier within ``context_chars`` on either side. It must be seen there in
     ``min_contexts`` different wordings, so that chance and mere copies are no evidence. Its general
-    form keeps ``general_chars`` characters.
+    form keeps ``general_chars`` characters. It is sanitised in the documents that mention the
+    entity or, with ``everywhere``, in all documents.
     """
 
     alpha: float = 1.1
     context_chars: int = 100
     min_contexts: int = 3
     general_chars: int = 3
+    everywhere: bool = False
 
 
+@releasing_scratch
 def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """Mask the identifiers of each document, and all its terms that reveal one of them.
 
     Returns all rows and columns, plus ``spans`` (``start``, ``end``, ``kind`` and ``replacement``,
-    in text order) and ``sanitised_text``; these replace columns of the same names. Documents
-    without an identifier are never changed or shuffled. Only ``text`` is read, whole at any length
-    and with null as empty. Repeated rows count as documents and get equal results, a term exactly
-    at the threshold is sanitised, and an empty table gives no rows.
+    in text order) and ``sanitised_text``; these replace columns of the same names. By default,
+    documents without an identifier are neither changed nor shuffled. Only ``text`` is read, whole
+    at any length and with null as empty. Repeated rows count as documents and get equal results, a
+    term exactly at the threshold is sanitised, and an empty table gives no rows.
     """
     text = or_empty("row.text")
     rows = docs.select(F.struct("*").alias("row"))
     # Produced by a generator, the spans are searched once and not again for each filter on them.
     scanned = rows.select("row", F.explode(F.array(identifier_spans(text))).alias("found"))
+    may_change = (F.size("found") > 0) | F.lit(policy.everywhere)
     exposed = stored(
-        scanned.where(F.size("found") > 0).withColumn("row_no", F.monotonically_increasing_id())
+        scanned.where(may_change).withColumn("row_no", F.monotonically_increasing_id())
     )
     mentions = stored(_mentions(exposed, policy))
     revealing = stored(_revealing_terms(rows, mentions, policy))
-    term_edits = stored(_term_edits(exposed, mentions, revealing))
+    term_edits = stored(_term_edits(exposed, mentions, revealing, policy.everywhere))
 
     def masked(span: Column) -> Column:
         label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
@@ -75,7 +80,7 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
         sanitised_text=replace_spans(text, F.col("spans")),
     )
     clean = unpacked(
-        scanned.where(F.size("found") == 0), spans=F.array().cast(_EDITS_DDL), sanitised_text=text
+        scanned.where(~may_change), spans=F.array().cast(_EDITS_DDL), sanitised_text=text
     )
     return changed.union(clean)
 
@@ -160,21 +165,23 @@ def _revealing_terms(rows: DataFrame, mentions: DataFrame, policy: DisclosurePol
     )
 
 
-def _term_edits(exposed: DataFrame, mentions: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Per ``row_no``, every place of a term that reveals an entity which the row mentions."""
-    at_risk = stored(
-        mentions.select("row_no", "entity")
-        .join(stored(revealing.select("entity").distinct()), "entity")
-        .distinct()
-    )
-    places = (
-        exposed.join(at_risk, "row_no", "left_semi")
-        .select("row_no", F.inline(match_spans(F.col("row.text"), _TERM)))
-        .withColumn("term", F.lower("value"))
-        .join(revealing, "term")
-        .join(at_risk, ["row_no", "entity"], "left_semi")
-    )
-    # A term that reveals several entities of the row is removed if any of them demands it.
+def _term_edits(
+    exposed: DataFrame, mentions: DataFrame, revealing: DataFrame, everywhere: bool
+) -> DataFrame:
+    """Per ``row_no``, every place of a term that must be sanitised in that row."""
+
+    def places_in(rows: DataFrame) -> DataFrame:
+        terms = rows.select("row_no", F.inline(match_spans(F.col("row.text"), _TERM)))
+        return terms.withColumn("term", F.lower("value")).join(revealing, "term")
+
+    if everywhere:
+        places = places_in(exposed)
+    else:
+        revealed = stored(revealing.select("entity").distinct())
+        at_risk = stored(mentions.select("row_no", "entity").join(revealed, "entity").distinct())
+        candidates = places_in(exposed.join(at_risk, "row_no", "left_semi"))
+        places = candidates.join(at_risk, ["row_no", "entity"], "left_semi")
+    # A term that reveals several entities is removed if any of them demands it.
     strictest = F.max_by("replacement", F.col("replacement") == REMOVED)
     edit = F.struct(
         "start",

@@ -20,6 +20,7 @@ from vaultmart.llm.ball_tree import NO_SCORE, BallTree, Search
 from vaultmart.llm.runtime import prepare_workers, stored
 from vaultmart.operators.frames import no_rows
 from vaultmart.operators.selection import top_per_key
+from vaultmart.storage.scratch import releasing_scratch
 
 WAVE_GROWTH = 16
 
@@ -42,6 +43,7 @@ def quantised(vector: Column | str, scale: int) -> Column:
     return F.when(is_finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
+@releasing_scratch
 def top_inner_products(
     vectors: DataFrame, queries: DataFrame, k: int, sharding: Sharding = Sharding()
 ) -> DataFrame:

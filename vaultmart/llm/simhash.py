@@ -21,6 +21,7 @@ from vaultmart.llm.columns import utf8
 from vaultmart.llm.documents import document_key, only_documents
 from vaultmart.llm.runtime import prepare_workers, stored
 from vaultmart.operators.graphs import component_stars
+from vaultmart.storage.scratch import releasing_scratch
 
 BITS = 64
 HASH_SEED = 42
@@ -42,6 +43,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), signed=True)
 
 
+@releasing_scratch
 def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Group the documents whose fingerprints are linked by steps of ``max_distance`` bits or less.
 
