@@ -1,10 +1,13 @@
 """From raw documents to token ids: filter by quality, deduplicate, mix the sources, encode.
 
 A stage takes the session, all documents that the stage before it kept, and the data folder. All
-but the last return the columns of the documents. Nulls, empty and very long texts, repeated rows
-and extra columns are treated as each operator describes, and an empty table stays empty.
+but the last return the columns that they were given, extra ones of any name included. Every stage
+reads texts whole, takes a null text as empty, allows nulls in all other columns, and leaves an
+empty table empty.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,25 +18,38 @@ from vaultmart.llm.mixing import mix_sources
 from vaultmart.llm.quality import keep_good, train_quality_model
 from vaultmart.llm.runtime import stored
 from vaultmart.llm.simhash import drop_near_copies
+from vaultmart.storage.scratch import releasing_scratch
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality rules from the folder's labels, and drop the documents that they reject."""
+    """Learn quality rules from the folder's labels, and drop the documents that they reject.
+
+    Empty texts are scored like any other, a score at the threshold stays, and so do its repeats.
+    """
     return keep_good(docs, train_quality_model(docs, corpus.training_labels(spark, sf_dir)))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A-Z, keep the one with the largest id."""
+    """Of texts that are equal but for the case of A-Z, keep the one with the largest id.
+
+    All empty texts are one group, a null id is the smallest, and of repeated rows one stays.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-equal SimHash fingerprints, keep the document with the smallest id."""
+    """Of each group of near-equal SimHash fingerprints, keep the document with the smallest id.
+
+    Texts without words are one group, a null id comes last, and of repeated rows one stays.
+    """
     return drop_near_copies(docs, corpus.SHINGLE_WORDS, corpus.MAX_BIT_DISTANCE)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to its target, by taking documents twice, once, in part or not at all."""
+    """Bring each source to its target, by taking documents twice, once, in part or not at all.
+
+    Texts without words drop out, null is a source of its own, and repeated rows count once.
+    """
     mixed = mix_sources(docs, corpus.SOURCE_WEIGHTS, corpus.MIX).documents()
     if "n_chars" not in docs.columns:
         return mixed
@@ -41,7 +57,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with a digest of the text that they decode to."""
+    """Each row's token ids, with a digest of the text that they decode to.
+
+    An empty text has no ids, repeated rows are all encoded, and further columns are left out.
+    """
     encoded = docs.select("doc_id", "source", BytePairCodec(spark).round_trip("text").alias("bpe"))
     return encoded.select(
         "doc_id",
@@ -61,9 +80,15 @@ STAGES = [
 ]
 
 
+@releasing_scratch
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written and read back."""
+
+    @releasing_scratch
+    def result_of(stage: Callable, docs: DataFrame) -> DataFrame:
+        return stored(stage(spark, docs, sf_dir))
+
     docs = corpus.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = result_of(stage, docs)
     return docs
