@@ -1,8 +1,10 @@
 """Exact deduplication."""
 
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm.making import CLASHING, documents, prose, with_clashing_columns
+from vaultmart.llm.documents import only_documents
 from vaultmart.llm.exact_dedup import drop_copies, find_copies
+from vaultmart.llm.runtime import stored
 
 RESULT = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -52,3 +54,8 @@ def test_extra_columns_pass_and_an_empty_table_stays_empty(spark):
     docs = with_clashing_columns(documents(spark, [(1, "a", "s"), (2, "A", None)]))
     assert rows_of(drop_copies(docs)) == [(2, "A", None, *CLASHING)]
     assert drop_copies(docs.limit(0)).count() == 0
+
+
+def test_picking_the_kept_rows_shuffles_each_side_once(spark, as_if_large):
+    docs = stored(documents(spark, [(1, "a")]))
+    assert plan_of(only_documents(docs, stored(find_copies(docs)))).count("Exchange") == 2

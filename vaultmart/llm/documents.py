@@ -17,10 +17,8 @@ KEY_TYPE = pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64())])
 
 def document_key(*more: str) -> Column:
     """The column ``key``, which sorts by id. Its hash covers the text and ``more`` columns."""
-    return F.struct(
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64(or_empty("text"), *more).alias("text_hash"),
-    ).alias("key")
+    # With the very type that it has in a stored table, a join on it can reuse an earlier shuffle.
+    return F.struct("doc_id", F.xxhash64(or_empty("text"), *more)).cast(KEY_DDL).alias("key")
 
 
 def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:

@@ -108,7 +108,7 @@ def mix_sources(docs: DataFrame, weights: Weights, options: MixOptions = MixOpti
             for deal in batch["id"].to_pylist():
                 yield from schedule.slots(deal)
 
-    # Spark would judge the slots by the few deals that they come from, and broadcast them.
+    # Spark would size the slots by the few deals that they come from, and broadcast them.
     slots = spark.range(schedule.deals).mapInArrow(deal_slots, SLOTS_DDL).hint("merge")
     filled = slots.join(_pack(docs, placed, options.block_words), ["source_no", "block"])
     n_tokens = F.col("n_tokens").cast("int")
