@@ -11,7 +11,7 @@ import ahocorasick
 
 from vaultmart.llm.tokenizing import Memo
 
-REMEMBERED_PAIRS = 150_000
+REMEMBERED_PAIRS = 85_000
 
 _NO_TOKEN = -1
 # Stands for the end of a word. Pieces are spelled in an alphabet that has no space.

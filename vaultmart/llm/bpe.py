@@ -26,9 +26,9 @@ from vaultmart.llm.tokenizing import (
     word_by_word,
 )
 
-# Together about 150 MB in each Python worker.
-REMEMBERED_WORDS = 340_000
-REMEMBERED_PIECES = 600_000
+# With the tables, a Python worker then holds about 150 MB.
+REMEMBERED_WORDS = 170_000
+REMEMBERED_PIECES = 340_000
 
 
 class BytePairCodec:

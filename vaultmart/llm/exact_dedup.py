@@ -19,7 +19,7 @@ from vaultmart.llm.runtime import prepare_workers, stored
 
 SALTS = 1024
 # A task hands on its groups when they hold this much, counting each member as MEMBER_BYTES.
-LOCAL_BYTES = 16 << 20
+LOCAL_BYTES = 8 << 20
 MEMBER_BYTES = 256
 
 Digest = Callable[[bytes], str]

@@ -14,7 +14,7 @@ from vaultmart.storage.scratch import materialize, shared_root
 _PACKAGE = Path(__file__).parents[1]
 
 # Tokens and words take many times the memory of their text, so Python gets text in small batches.
-_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+_BATCH_LIMIT = ("spark.sql.execution.arrow.maxBytesPerBatch", "1m")
 
 _supplied_applications: set[str] = set()
 
