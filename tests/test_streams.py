@@ -172,9 +172,11 @@ def test_a_hidden_file_is_listed_until_it_is_renamed_and_lands(warehouse, inbox,
     assert warehouse.read("streamed_raw_retail").count() == 1
 
 
+@pytest.mark.parametrize("max_times", [2, 1], ids=["by time", "by date"])
 def test_a_small_batch_with_one_old_row_shuffles_only_the_lines_of_its_times(
-    spark, warehouse, deliver, as_if_large
+    spark, warehouse, deliver, as_if_large, monkeypatch, max_times
 ):
+    monkeypatch.setattr("vaultmart.streaming.live_lines.MAX_BROADCAST_TIMES", max_times)
     deliver(start_live_lines, *[sent(number + 1, number) for number in range(100)])
     batch = clean(raw_frame(spark, sent(101, 100), sent(101, 72)))
     state = passed_at_times_of(warehouse, batch)

@@ -66,11 +66,13 @@ def passed_at_times_of(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     A batch with too many times for a broadcast is matched by its dates, of which the staging
     contract allows no more than 146,097.
     """
-    times = materialize(lines.select("invoice_date").distinct())
-    unit = "second" if times.count() <= MAX_BROADCAST_TIMES else "day"
+    times = lines.select("invoice_date").distinct()
+    per_month = dict(times.groupBy(month_of("invoice_date")).count().collect())
+    unit = "second" if sum(per_month.values()) <= MAX_BROADCAST_TIMES else "day"
     moment = F.date_trunc(unit, "invoice_date")
-    wanted = F.broadcast(times.select(moment.alias("moment")).distinct())
-    return passed_around(warehouse, times).join(wanted, moment == F.col("moment"), "left_semi")
+    wanted = F.broadcast(lines.select(moment.alias("moment")).distinct())
+    passed = warehouse["live_lines"].read_partitions(per_month)
+    return passed.join(wanted, moment == F.col("moment"), "left_semi")
 
 
 def _pass_on(warehouse: Warehouse, timely: DataFrame, followers: Sequence[BatchWriter]) -> None:
