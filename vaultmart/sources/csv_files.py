@@ -53,6 +53,7 @@ def with_origin(text: DataFrame) -> DataFrame:
     line = F.col("value")
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
         .otherwise(line)

@@ -29,7 +29,7 @@ class Folder:
 
         The other subfolders are listed themselves, without a size.
         """
-        unvisited = [self.location]
+        unvisited = [top.getPath() for top in self.file_system.globStatus(self.location) or []]
         while unvisited:
             for status in self.file_system.listStatus(unvisited.pop()):
                 location = status.getPath()
