@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 from vaultmart.marts.trade import is_return, is_sale
 from vaultmart.marts.trade_sources import open_trade
 from vaultmart.models.attribution import attribute_invoices
@@ -18,7 +18,8 @@ from vaultmart.models.recommendations import recommend
 from vaultmart.models.repeat_purchase import repeat_purchase_odds
 from vaultmart.models.return_risk import return_risk
 from vaultmart.models.segments import MEASURES, customer_segments
-from vaultmart.schemas import UNKNOWN_CUSTOMER_TABLE
+from vaultmart.operators.frames import union_all
+from vaultmart.schemas import SALES_TABLE, UNKNOWN_CUSTOMER_TABLE
 from vaultmart.storage.scratch import materialize
 
 PURCHASE = ["customer_id", "stock_code"]
@@ -203,3 +204,33 @@ def test_later_sales_do_not_reach_a_model(sale_lines, sales, model, holdout_days
 def test_returns_after_the_cutoff_do_not_reach_the_risk_model(trade, sales):
     thinned = trade.where(is_sale() | (F.col("sales_date") <= days_back(sales, 120)))
     assert_same_rows(return_risk(thinned).drop("returned"), return_risk(trade).drop("returned"))
+
+
+def test_attribution_counts_tiny_shares_and_huge_odds(spark):
+    def orders(count: int, customer: int, invoice: str, product: str, year: int) -> DataFrame:
+        return spark.range(count).selectExpr(
+            f"'{SALES_TABLE if customer else UNKNOWN_CUSTOMER_TABLE}' AS source_table",
+            f"'{invoice}' AS invoice_no",
+            "'Norland' AS country_name",
+            f"{customer}L AS customer_id",
+            f"{product} AS stock_code",
+            f"timestamp'{year}-03-05' AS invoice_time",
+        )
+
+    # Account 3 has one in a million lines of the mug. Accounts 1 and 2 are twins whose odds for the
+    # long invoice would overflow a double.
+    trade = union_all(
+        [
+            orders(1_000_000, 9, "old", "'mug'", 2020),
+            *[orders(1, customer, "short", "'mug'", 2023) for customer in (3, 0)],
+            *[orders(2000, customer, "long", "string(id)", 2023) for customer in (1, 2, 0)],
+        ]
+    )
+    found = rows_of(attribute_invoices(trade), "customer_id", "matched_products", "confidence")
+    assert found[0] == (1, 2000, 0.5)
+    assert found[1][:2] == (3, 1)
+
+
+def test_a_repeat_purchase_model_without_training_periods_says_so(sale_lines, caplog):
+    assert not repeat_purchase_odds(sale_lines, training_periods=0).isEmpty()
+    assert "own pace" in caplog.text
