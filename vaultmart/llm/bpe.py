@@ -16,19 +16,17 @@ from pyspark.sql import functions as F
 
 from vaultmart.llm.backtracking import BacktrackingEncoder
 from vaultmart.llm.columns import utf8
+from vaultmart.llm.part_memo import PartMemo, items, word_by_word
 from vaultmart.llm.runtime import prepare_workers
-from vaultmart.llm.tokenizing import (
-    ID_BYTES,
-    Memo,
-    load_tokenizer,
-    packed,
-    read_tokenizer,
-    word_by_word,
-)
+from vaultmart.llm.tokenizing import ID_BYTES, load_tokenizer, packed, read_tokenizer
 
-# With the tables, a Python worker then holds about 150 MB.
-REMEMBERED_WORDS = 170_000
-REMEMBERED_PIECES = 340_000
+# Together about 40 MB in each Python worker.
+REMEMBERED_WORDS = 400_000
+REMEMBERED_PIECES = 400_000
+
+_NO_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
+# Sets a special token apart from all pieces, whose alphabet has no space.
+_SPECIAL_MARK = " "
 
 
 class BytePairCodec:
@@ -80,7 +78,7 @@ class _Tables:
     """The lookup tables of one tokenizer, which a Python worker builds once."""
 
     def __init__(self, definition: str):
-        settings, tokenizer = json.loads(definition), load_tokenizer(definition)
+        settings = json.loads(definition)
         model, decoder = settings["model"], (settings["decoder"] or {}).get("type")
         variants = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
         if model.get("type", "BPE") != "BPE" or any(map(model.get, variants)):
@@ -88,23 +86,27 @@ class _Tables:
         if decoder not in (None, "ByteLevel"):
             raise ValueError(f"the decoder {decoder} is not supported")
 
-        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        encoder = BacktrackingEncoder(model["vocab"], merges, model["end_of_word_suffix"] or "")
-        self._ids_of_piece = Memo(lambda piece: packed(encoder.encode(piece)), REMEMBERED_PIECES)
-        self._normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        self._cut = tokenizer.pre_tokenizer.pre_tokenize_str
+        merges = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        suffix = model["end_of_word_suffix"] or ""
+        self._encoder = BacktrackingEncoder(model["vocab"], merges, suffix)
+        # The library only prepares the text, so it is spared the vocabulary.
+        rules = load_tokenizer(json.dumps(settings | {"model": _NO_MODEL, "added_tokens": []}))
+        self._normalise = rules.normalizer.normalize_str if rules.normalizer else str
+        self._cut = rules.pre_tokenizer.pre_tokenize_str
         self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._split_at_special = re.compile(f"({longest_first or '(?!)'})").split
-        self._encode_text = word_by_word(self._encode_stretch, REMEMBERED_WORDS)
+        self._piece_by_piece = PartMemo(self._encode_pieces, REMEMBERED_PIECES)
+        self._encode_texts = word_by_word(self._encode_stretches, REMEMBERED_WORDS)
 
+        by_id = {token: name for name, token in (model["vocab"] | self._special).items()}
+        names = [by_id.get(token, "") for token in range(max(by_id) + 1)]
         # Without a decoder, the library joins the names of the tokens by spaces.
-        names = [tokenizer.id_to_token(token) or "" for token in range(tokenizer.get_vocab_size())]
         self._separator = b"" if decoder else b" "
         self._spellings = _offset_table(list(map(_plain_bytes if decoder else str.encode, names)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        encoded = list(map(self._encode_text, texts.to_pylist()))
+        encoded = self._encode_texts(texts).to_pylist()
         ids = np.frombuffer(b"".join(encoded), "<i4")
         return pa.ListArray.from_arrays(_offsets(encoded) // ID_BYTES, ids)
 
@@ -117,14 +119,26 @@ class _Tables:
         joined = pc.binary_join(tokens, self._separator).to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
-    def _encode_stretch(self, text: bytes) -> bytes:
-        ids = []
+    def _encode_stretches(self, stretches: pa.BinaryArray) -> pa.BinaryArray:
+        pieces = map(self._pieces_of, items(stretches))
+        return self._piece_by_piece(pa.array(pieces, pa.list_(pa.binary())))
+
+    def _pieces_of(self, text: bytes) -> list[str]:
+        pieces = []
         for part in self._split_at_special(text.decode(errors="replace")):
             if part in self._special:
-                ids.append(packed([self._special[part]]))
+                pieces.append(_SPECIAL_MARK + part)
             elif part:
-                ids += [self._ids_of_piece[piece] for piece, _ in self._cut(self._normalise(part))]
-        return b"".join(ids)
+                pieces += [piece for piece, _ in self._cut(self._normalise(part))]
+        return pieces
+
+    def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        def ids_of(piece: str) -> list[int]:
+            if piece.startswith(_SPECIAL_MARK):
+                return [self._special[piece.removeprefix(_SPECIAL_MARK)]]
+            return self._encoder.encode(piece)
+
+        return pa.array([packed(ids_of(piece.decode())) for piece in items(pieces)], pa.binary())
 
 
 @lru_cache(maxsize=1)
