@@ -5,7 +5,7 @@ task writes a file with a new name, and only the manifest makes it count, so a l
 cannot damage the result.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from uuid import uuid4
@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from vaultmart.llm.columns import utf8
+from vaultmart.llm.part_memo import BatchEncoder, items, word_by_word
 from vaultmart.llm.runtime import prepare_workers
 from vaultmart.llm.sequence_file import Layout, SequenceFile, write_sequences
-from vaultmart.llm.tokenizing import ID_TYPE, load_tokenizer, packed, read_tokenizer, word_by_word
+from vaultmart.llm.tokenizing import ID_TYPE, load_tokenizer, packed, read_tokenizer
 from vaultmart.storage.folders import Folder
 
-# About 170 MB in each Python worker.
-REMEMBERED_WORDS = 1_000_000
+# About 80 MB in each Python worker.
+REMEMBERED_WORDS = 1_500_000
 TOKENS_PER_READ_BATCH = 1 << 20
 
 _FILES = pa.schema(
@@ -63,12 +64,17 @@ def write_token_files(
     target.file_system.mkdirs(target.location)
     uri = _uri_of(target)
 
+    def encode_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
+        for batch in batches:
+            encode, _ = _encoder(definition.value)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), items(encode(batch["text"]))):
+                yield doc_id, ids + packed([end_id])
+
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        rows = encode_rows(batches)
         if (first := next(rows, None)) is None:
             return
-        (encode, largest_id), ending = _encoder(definition.value), packed([end_id])
-        encoded = ((doc_id, encode(text) + ending) for doc_id, text in chain([first], rows))
+        (_, largest_id), encoded = _encoder(definition.value), chain([first], rows)
         file_no = TaskContext.get().partitionId()
         name = f"tokens-{file_no:06d}-{uuid4().hex}.arrows"
         written = write_sequences(f"{uri}/{name}", encoded, layout, max(largest_id, end_id))
@@ -130,11 +136,14 @@ def _uri_of(folder: Folder) -> str:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> tuple[Callable[[bytes], bytes], int]:
+def _encoder(definition: str) -> tuple[BatchEncoder, int]:
     """A worker's function from UTF-8 to packed ids, and the largest id that it can give."""
     tokenizer = load_tokenizer(definition)
 
-    def encode(text: bytes) -> bytes:
+    def ids_of(text: bytes) -> bytes:
         return packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
+    def encode(texts: pa.BinaryArray) -> pa.BinaryArray:
+        return pa.array(map(ids_of, items(texts)), pa.binary())
+
     return word_by_word(encode, REMEMBERED_WORDS), max(tokenizer.get_vocab().values())

@@ -1,7 +1,7 @@
-"""What both ways of tokenising share: finding a tokenizer, and encoding each word only once."""
+"""What both ways of tokenising share: finding a tokenizer, packing ids, and a bounded memo."""
 
 import os
-from collections.abc import Callable, Sequence, Sized
+from collections.abc import Callable, Hashable, Sequence
 from pathlib import Path
 from struct import pack
 
@@ -12,8 +12,6 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-_LONGEST_KEY = 48
-
 
 def read_tokenizer(path: str | None) -> str:
     """The JSON of a tokenizer file; by default that of the word BPE in ``$TOKENIZER_DIR``."""
@@ -35,31 +33,19 @@ def packed(ids: Sequence[int]) -> bytes:
 
 
 class Memo(dict):
-    """Computes missing values and remembers up to ``capacity`` of them; long keys are not kept.
+    """Computes missing values and remembers up to ``capacity`` of them.
 
-    When it is full, the newest entries go: frequent words are among the first that a text shows.
+    When it is full, the newest entries go: frequent keys are among the first to be asked for.
     A hit is a plain dictionary lookup.
     """
 
     def __init__(self, compute: Callable, capacity: int):
         self.compute, self.capacity = compute, capacity
 
-    def __missing__(self, key: Sized):
+    def __missing__(self, key: Hashable):
         value = self.compute(key)
-        if len(key) <= _LONGEST_KEY:
-            if len(self) >= self.capacity:
-                for _ in range(1 + self.capacity // 4):
-                    self.popitem()
-            self[key] = value
+        if len(self) >= self.capacity:
+            for _ in range(1 + self.capacity // 4):
+                self.popitem()
+        self[key] = value
         return value
-
-
-def word_by_word(encode: Callable[[bytes], bytes], capacity: int) -> Callable[[bytes], bytes]:
-    """The same encoder from UTF-8 to packed ids, but many times faster if it drops white space.
-
-    The ids of a text are then those of its words in a row, and most words have been seen before.
-    """
-    if encode(b"a \t\n\x0b\x0c\rb") != encode(b"a") + encode(b"b"):
-        return encode
-    ids_of_word = Memo(encode, capacity).__getitem__
-    return lambda text: b"".join(map(ids_of_word, text.split()))
