@@ -6,7 +6,9 @@ reads texts whole, takes a null text as empty, allows nulls in all other columns
 empty table empty.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from vaultmart.llm.mixing import mix_sources
 from vaultmart.llm.quality import keep_good, train_quality_model
 from vaultmart.llm.runtime import stored
 from vaultmart.llm.simhash import drop_near_copies
+from vaultmart.llm.stage_results import write_once
+from vaultmart.session import build_session
 from vaultmart.storage.scratch import releasing_scratch
 
 
@@ -92,3 +96,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = result_of(stage, docs)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Like ``run``, but keep each stage's result below ``output``; returns their folders by name.
+
+    Stages that an earlier run finished there are not repeated, so other input needs a new folder.
+    """
+    docs, results = corpus.read_table(spark, sf_dir, "documents"), {}
+    for number, (name, stage) in enumerate(STAGES, 1):
+        compute = partial(stage, spark, docs, sf_dir)
+        results[name] = write_once(spark, f"{output}/{number}_{name}", compute)
+        docs = spark.read.parquet(results[name])
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the corpus pipeline, and print each stage's number of rows and its folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="folder for the results; the same again resumes a run")
+    parser.add_argument("--master", help="Spark master URL, unless spark-submit sets it")
+    arguments = parser.parse_args(argv)
+    spark = build_session(arguments.master)
+    for name, folder in run_into(spark, arguments.data, arguments.output).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -67,3 +68,24 @@ def test_every_stage_takes_odd_rows(spark, small_data):
 def test_an_empty_table_stays_empty(spark, small_data):
     nothing = read_table(spark, small_data, "documents").limit(0)
     assert all(result.isEmpty() for result in stage_results(spark, nothing, small_data))
+
+
+def test_a_stopped_run_repeats_only_the_unfinished_stage(
+    spark, small_data, tmp_path, monkeypatch, capsys
+):
+    def failing(spark, docs, data_dir):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    def run_with(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        corpus_pipeline.main([small_data, str(tmp_path)])
+
+    with pytest.raises(PySparkException, match="stopped"):
+        run_with(corpus_pipeline.remove_exact_copies, failing)
+    run_with(failing, corpus_pipeline.encode_and_decode)
+
+    texts = sorted(table_rows(small_data, "documents", "doc_id", "text"))
+    kept = sorted({text.encode().lower(): (doc_id,) for doc_id, text in texts}.values())
+    report = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert [row[:2] for row in report] == [["first", str(len(kept))], ["second", str(len(kept))]]
+    assert rows_of(spark.read.parquet(report[-1][2]), "doc_id") == kept

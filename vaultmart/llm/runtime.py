@@ -2,6 +2,8 @@
 
 import io
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from uuid import uuid4
 
@@ -39,12 +41,19 @@ def prepare_workers(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Write a step's result compactly to shared scratch space, and free its shuffle files."""
-    spark = prepare(rows.sparkSession)
+@contextmanager
+def sparing_disk(spark: SparkSession) -> Iterator[None]:
+    """Writes in the block are compact, and free their shuffle files when they end."""
+    prepare(spark)
     with (
         setting(spark, "spark.sql.parquet.compression.codec", "zstd"),
         setting(spark, "parquet.compression.codec.zstd.level", 1),
         setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
     ):
+        yield
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write a step's result compactly to shared scratch space, and free its shuffle files."""
+    with sparing_disk(rows.sparkSession):
         return materialize(rows)
