@@ -172,6 +172,22 @@ def test_a_hidden_file_is_listed_until_it_is_renamed_and_lands(warehouse, inbox,
     assert warehouse.read("streamed_raw_retail").count() == 1
 
 
+def test_a_running_stream_warns_once_of_each_hidden_delivery(warehouse, inbox, caplog):
+    pq.write_table(raw_table(line()), inbox / "_early.parquet")
+    stream = ingestion.start_psa_append(warehouse, str(inbox), every="1 second")
+    try:
+        pq.write_table(raw_table(line()), inbox / ".later.parquet")
+        (inbox / "early.parquet").hardlink_to(inbox / "_early.parquet")
+        while warehouse.read("streamed_psa").isEmpty():
+            stream.processAllAvailable()
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    warnings = [text.rpartition("/")[2] for text in caplog.messages if "does not read" in text]
+    assert warnings == ["_early.parquet: hidden_name", ".later.parquet: hidden_name"]
+    assert warehouse.read("streamed_psa").count() == 1
+
+
 @pytest.mark.parametrize("max_times", [2, 1], ids=["by time", "by date"])
 def test_a_small_batch_with_one_old_row_shuffles_only_the_lines_of_its_times(
     spark, warehouse, deliver, as_if_large, monkeypatch, max_times

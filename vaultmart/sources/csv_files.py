@@ -5,7 +5,6 @@ line. Spark's CSV reader applies one layout to all files and forgives broken quo
 are read as lines of text instead. They stay splittable, and parsing stays in the JVM.
 """
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
@@ -18,7 +17,7 @@ from vaultmart.functions.amounts import LINE_TOTAL, count_sum
 from vaultmart.functions.dates import time_literal
 from vaultmart.operators.frames import union_all
 from vaultmart.runs import run_id
-from vaultmart.storage.folders import Folder
+from vaultmart.sources.inbox import skipped_files
 from vaultmart.storage.scratch import cached, materialize
 from vaultmart.storage.warehouse import Warehouse
 
@@ -37,10 +36,6 @@ HEADER_NAMES = {
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 REFUSED_FILE = "refused_file"
 
-# The names that Spark does not read, and among them the bookkeeping that writers leave behind.
-_HIDDEN = re.compile(r"_[^=]*|\..*|.*\._COPYING_", re.DOTALL)
-_MARKER = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
-
 # A field by RFC 4180. Possessive quantifiers keep matching linear on lines of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
@@ -135,11 +130,7 @@ def unread_files(spark: SparkSession, folder: str) -> DataFrame | None:
 
     These are empty files, and those whose name marks an unfinished upload. Renamed, they land.
     """
-    skipped = {}
-    for path, size in Folder(spark, folder).entries(lambda name: not _HIDDEN.fullmatch(name)):
-        name = path.rpartition("/")[2]
-        if not _MARKER.fullmatch(name) and (_HIDDEN.fullmatch(name) or size == 0):
-            skipped[path] = "empty_file" if size == 0 else "hidden_name"
+    skipped = skipped_files(spark, folder)
     if not skipped:
         return None
     rows = pa.table({"file_name": list(skipped), "reason": list(skipped.values())})

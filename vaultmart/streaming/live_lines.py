@@ -19,7 +19,7 @@ from vaultmart.schemas import LINE_MONTH
 from vaultmart.staging.cleaning import LINE_IDENTITY, clean, duplicate_order
 from vaultmart.storage.scratch import materialize
 from vaultmart.storage.warehouse import Warehouse
-from vaultmart.streaming.runner import BatchWriter, read_deliveries, start_stream
+from vaultmart.streaming.runner import BatchWriter, follow_deliveries
 
 MAX_DELAY = timedelta(days=30)
 MAX_BROADCAST_TIMES = 3_000_000
@@ -46,7 +46,7 @@ def start_live_lines(
             lambda: target["late_lines"].append(lines.where(too_late)),
         )
 
-    return start_stream(warehouse, "live_lines", read_deliveries(warehouse, inbox), sort_out, every)
+    return follow_deliveries(warehouse, "live_lines", inbox, sort_out, every)
 
 
 def passed_around(

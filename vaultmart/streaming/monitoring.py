@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from datetime import timedelta
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -16,7 +17,7 @@ from vaultmart.session import setting
 from vaultmart.staging.cleaning import clean, is_known_customer, is_known_sale
 from vaultmart.storage.scratch import materialize
 from vaultmart.storage.warehouse import Warehouse
-from vaultmart.streaming.runner import read_deliveries, start_stream
+from vaultmart.streaming.runner import follow_deliveries
 
 QUIET_PERIOD = timedelta(days=7)
 MAX_STATE_PARTITIONS = 200
@@ -38,7 +39,7 @@ def start_feed_gauges(
         table = target["feed_gauges"]
         table.append(_running_gauges(clean(raw), table.read(), limits))
 
-    return start_stream(warehouse, "feed_gauges", read_deliveries(warehouse, inbox), append, every)
+    return follow_deliveries(warehouse, "feed_gauges", inbox, append, every)
 
 
 def start_anomaly_alerts(
@@ -52,9 +53,39 @@ def start_anomaly_alerts(
 
     The breaking rows of silenced deliveries are counted and reported with the next alert.
     """
+    alerts = partial(_throttled_alerts, limits=limits, quiet_period=quiet_period)
+
+    def append(target: Warehouse, raised: DataFrame) -> None:
+        # Computed even if the table has this batch already, because that is what saves the state.
+        target["anomaly_alerts"].append(materialize(raised))
+
+    # The state is two numbers per product and rule, but every partition of it costs files in every
+    # batch. A stream keeps the partition count that it first started with.
+    cores = warehouse.spark.sparkContext.defaultParallelism
+    with setting(warehouse.spark, "spark.sql.shuffle.partitions", min(cores, MAX_STATE_PARTITIONS)):
+        return follow_deliveries(warehouse, "anomaly_alerts", inbox, append, every, alerts)
+
+
+def _running_gauges(lines: DataFrame, earlier: DataFrame, limits: AnomalyLimits) -> DataFrame:
+    counts = lines.groupBy("delivered_at").agg(
+        F.count("*").alias("staged_rows"),
+        F.count_if(~is_known_customer()).alias("unknown_rows"),
+        *limits.counts(is_known_sale()),
+    )
+    before = earlier.agg(*map(F.max, COUNTERS)).first()
+    # One row per delivery of this batch.
+    so_far = Window.orderBy("delivered_at")
+    totals = counts.withColumns(
+        {name: F.sum(name).over(so_far) + (start or 0) for name, start in zip(COUNTERS, before)}
+    )
+    missing = ratio("unknown_rows", F.col("staged_rows") - F.col("unknown_rows"))
+    return totals.withColumn("missing_customer_id_ratio", missing)
+
+
+def _throttled_alerts(raw: DataFrame, limits: AnomalyLimits, quiet_period: timedelta) -> DataFrame:
     rules = {"unit_price": limits.bad_price(), "quantity": limits.bad_quantity()}
     breaches = (
-        clean(read_deliveries(warehouse, inbox))
+        clean(raw)
         .where(is_known_sale())
         .select("stock_code", "delivered_at", row_per_entry(rules, "rule_name", "broken"))
         .where("broken")
@@ -68,7 +99,7 @@ def start_anomaly_alerts(
         for batch in batches:
             yield batch.value_counts(sort=False).reset_index(name="row_count")
 
-    alerts = (
+    return (
         breaches.mapInPandas(count_rows, counts)
         .groupBy("stock_code", "rule_name")
         .applyInPandasWithState(
@@ -82,32 +113,6 @@ def start_anomaly_alerts(
         .drop("moment")
     )
 
-    def append(target: Warehouse, raised: DataFrame) -> None:
-        # Computed even if the table has this batch already, because that is what saves the state.
-        target["anomaly_alerts"].append(materialize(raised))
-
-    # The state is two numbers per product and rule, but every partition of it costs files in every
-    # batch. A stream keeps the partition count that it first started with.
-    cores = warehouse.spark.sparkContext.defaultParallelism
-    with setting(warehouse.spark, "spark.sql.shuffle.partitions", min(cores, MAX_STATE_PARTITIONS)):
-        return start_stream(warehouse, "anomaly_alerts", alerts, append, every)
-
-
-def _running_gauges(lines: DataFrame, earlier: DataFrame, limits: AnomalyLimits) -> DataFrame:
-    counts = lines.groupBy("delivered_at").agg(
-        F.count("*").alias("staged_rows"),
-        F.count_if(~is_known_customer()).alias("unknown_rows"),
-        *limits.counts(is_known_sale()),
-    )
-    before = earlier.agg(*map(F.max, COUNTERS)).first()
-    # One row per delivery of this batch.
-    so_far = Window.orderBy("delivered_at")
-    totals = counts.withColumns(
-        {name: F.sum(name).over(so_far) + (start or 0) for name, start in zip(COUNTERS, before)}
-    )
-    missing = ratio("unknown_rows", F.col("staged_rows") - F.col("unknown_rows"))
-    return totals.withColumn("missing_customer_id_ratio", missing)
-
 
 def _throttle(quiet_period: timedelta) -> Callable:
     quiet_micros = quiet_period // timedelta(microseconds=1)
