@@ -10,6 +10,7 @@ from tests.comparing import rows_of
 from tests.making import Stopped, stopping_at
 from vaultmart.operators.validation import ContractError
 from vaultmart.schemas import TableSpec
+from vaultmart.storage.folders import Folder
 from vaultmart.storage.scratch import (
     materialize,
     releasing_scratch,
@@ -149,3 +150,15 @@ def test_a_job_keeps_only_the_scratch_that_its_result_reads(spark):
 def test_nothing_outside_scratch_space_is_removed(spark, tmp_path):
     assert not remove_if_scratch(spark, str(tmp_path))
     assert tmp_path.exists()
+
+
+def test_a_listing_survives_a_subfolder_that_is_archived_meanwhile(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    (inbox / "old").mkdir(parents=True)
+    (inbox / "new").write_text("abc")
+
+    def archive(name: str) -> bool:
+        (inbox / name).rename(tmp_path / name)
+        return True
+
+    assert [size for _, size in Folder(spark, str(inbox)).entries(archive)] == [3]

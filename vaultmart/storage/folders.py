@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -31,7 +32,7 @@ class Folder:
         """
         unvisited = [top.getPath() for top in self.file_system.globStatus(self.location) or []]
         while unvisited:
-            for status in self.file_system.listStatus(unvisited.pop()):
+            for status in self._children(unvisited.pop()):
                 location = status.getPath()
                 if status.isFile():
                     yield location.toString(), status.getLen()
@@ -66,5 +67,14 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
+    def _children(self, location):
+        """What a folder holds; nothing if it was moved away since it was seen."""
+        try:
+            return self.file_system.listStatus(location)
+        except Py4JJavaError:
+            if self.file_system.exists(location):
+                raise
+            return []
+
     def _matches(self, pattern: str):
         return self.file_system.globStatus(self._child(pattern)) or []
