@@ -1,10 +1,13 @@
 """Exact deduplication."""
 
+from pyspark.sql import functions as F
+
 from tests.comparing import plan_of, rows_of
 from tests.llm.making import CLASHING, documents, prose, with_clashing_columns
-from vaultmart.llm.documents import only_documents
-from vaultmart.llm.exact_dedup import drop_copies, find_copies
-from vaultmart.llm.runtime import stored
+from vaultmart.llm.columns import utf8
+from vaultmart.llm.documents import document_key, only_documents
+from vaultmart.llm.exact_dedup import LOCAL_BYTES, drop_copies, find_copies, local_bundles
+from vaultmart.llm.runtime import prepare_workers, stored
 
 RESULT = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -34,6 +37,19 @@ def test_a_text_with_a_third_of_all_rows_is_one_group(spark, as_if_large):
     assert rows_of(found, *RESULT) == [(n, 2997, 1000, n == 2997) for n in range(0, 3000, 3)]
 
 
+def test_a_repeated_task_forms_the_same_bundles_from_rows_in_another_order(spark):
+    prepare_workers(spark)
+    text = F.concat((F.col("id") % 30).cast("string"), F.repeat(F.lit("x"), LOCAL_BYTES // 20))
+    docs = spark.range(60, numPartitions=1).select(F.col("id").alias("doc_id"), text.alias("text"))
+
+    def bundles(arrival):
+        rows = stored(docs.sortWithinPartitions(arrival)).coalesce(1)
+        texts = rows.select(document_key(), utf8("text").alias("text"))
+        return rows_of(local_bundles(texts).select(F.sort_array("members.doc_id")))
+
+    assert bundles(F.col("doc_id")) == bundles(F.xxhash64("doc_id"))
+
+
 def test_very_long_texts_are_compared_to_their_end(spark):
     text = prose(1, 400_000)
     docs = documents(spark, [(1, f"{text} a"), (2, f"{text} b"), (3, f"{text} A")])

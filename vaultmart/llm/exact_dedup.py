@@ -40,11 +40,9 @@ def find_copies(docs: DataFrame, salts: int = SALTS, digest: Digest = sha256_hex
     empty table gives no rows.
     """
     prepare_workers(docs.sparkSession)
-    bundles = docs.select(document_key(), utf8("text").alias("text")).mapInArrow(
-        partial(_combine_locally, digest=digest),
-        f"digest string, content binary, members array<{KEY_DDL}>",
-    )
-    salted = stored(_merge_salted_groups(bundles, salts))
+    texts = docs.select(document_key(), utf8("text").alias("text"))
+    contested = stored(_contested_groups(texts, digest, salts))
+    salted = stored(_merge_salted_groups(local_bundles(texts, digest), contested, salts))
 
     same_text = Window.partitionBy("digest", "content")
     winners = salted.where(F.col("candidate") == F.col("salt_winner")).select(
@@ -74,8 +72,20 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     return only_documents(docs, find_copies(docs).where("kept"))
 
 
+def local_bundles(texts: DataFrame, digest: Digest = sha256_hex) -> DataFrame:
+    """Bundle the copies among each task's ``key`` and binary ``text``, before any shuffle.
+
+    A bundle's members decide where it is sent. The rows are therefore sorted first: a task that is
+    repeated after a lost executor must form the same bundles, in whatever order its rows arrive.
+    Sorting by length also brings copies together that lie far apart.
+    """
+    return texts.sortWithinPartitions(F.length("text"), "key").mapInArrow(
+        partial(_combine_locally, digest=digest),
+        f"digest string, content binary, members array<{KEY_DDL}>",
+    )
+
+
 def _combine_locally(batches: Iterator[pa.RecordBatch], digest: Digest) -> Iterator[pa.RecordBatch]:
-    """Bundle the copies that one task reads, before anything is shuffled."""
     groups: dict[bytes, list[dict]] = {}
     held = 0
 
@@ -100,28 +110,37 @@ def _combine_locally(batches: Iterator[pa.RecordBatch], digest: Digest) -> Itera
     yield bundled()
 
 
-def _merge_salted_groups(bundles: DataFrame, salts: int) -> DataFrame:
-    """Find the winner among the bundles of one text and salt.
+def _salt_of(key: Column | str, salts: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(salts))
 
-    Only winners take their content on to the last stage, and only if any other document has their
-    digest. So a unique text is shuffled once.
-    """
 
-    def salt_of(key: Column | str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(salts))
+def _contested_groups(texts: DataFrame, digest: Digest, salts: int) -> DataFrame:
+    """Each ``digest`` that several documents have, with every ``salt`` that they can go to."""
 
-    contested = stored(
-        bundles.select("digest", F.explode("members").alias("key"))
+    @F.arrow_udf("string")
+    def digests(contents: pa.Array) -> pa.Array:
+        return pa.array([digest(text.lower()) for text in contents.to_pylist()], pa.string())
+
+    return (
+        texts.select(digests("text").alias("digest"), _salt_of("key", salts).alias("salt"))
         .groupBy("digest")
-        .agg(F.count("*").alias("documents"), F.collect_set(salt_of("key")).alias("salts"))
+        .agg(F.count("*").alias("documents"), F.collect_set("salt").alias("salts"))
         .where(F.col("documents") > 1)
         .select("digest", F.explode("salts").alias("salt"), F.lit(True).alias("contested"))
     )
+
+
+def _merge_salted_groups(bundles: DataFrame, contested: DataFrame, salts: int) -> DataFrame:
+    """Find the winner among the bundles of one text and salt.
+
+    Only winners take their content on to the last stage, and only if any other document has their
+    digest. So a unique text is shuffled once.
+    """
     best = F.array_max("members")
     candidate = F.struct(best.alias("key"), F.monotonically_increasing_id().alias("tie"))
     group = Window.partitionBy("digest", "salt", "content")
     merged = (
-        bundles.withColumns({"candidate": candidate, "salt": salt_of(best)})
+        bundles.withColumns({"candidate": candidate, "salt": _salt_of(best, salts)})
         .join(contested.hint("merge"), ["digest", "salt"], "left")
         .withColumn("salt_winner", F.max("candidate").over(group))
         .withColumn("salt_size", F.sum(F.size("members")).over(group))
