@@ -17,10 +17,11 @@ from vaultmart.llm import corpus
 from vaultmart.llm.bpe import BytePairCodec
 from vaultmart.llm.exact_dedup import drop_copies
 from vaultmart.llm.mixing import mix_sources
-from vaultmart.llm.quality import keep_good, train_quality_model
+from vaultmart.llm.quality import KEEP_FROM_SCORE, MAX_TRAINING_ROWS, keep_good, train_quality_model
 from vaultmart.llm.runtime import stored
 from vaultmart.llm.simhash import drop_near_copies
-from vaultmart.llm.stage_results import write_once
+from vaultmart.llm.stage_results import files_version, write_once
+from vaultmart.llm.tokenizing import read_tokenizer
 from vaultmart.session import build_session
 from vaultmart.storage.scratch import releasing_scratch
 
@@ -101,16 +102,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
     """Like ``run``, but keep each stage's result below ``output``; returns their folders by name.
 
-    Stages that an earlier run finished there are not repeated, so other input needs a new folder.
+    A stage that an earlier run finished there is repeated only if its input or settings changed.
     """
     docs, results = corpus.read_table(spark, sf_dir, "documents"), {}
+    origin = files_version(spark, f"{sf_dir}/documents.parquet")
+    settings = _stage_settings(spark, sf_dir)
     for number, (name, stage) in enumerate(STAGES, 1):
         compute = partial(stage, spark, docs, sf_dir)
-        results[name] = write_once(spark, f"{output}/{number}_{name}", compute)
-        docs = spark.read.parquet(results[name])
+        depends_on = [origin, settings.get(name)]
+        origin = results[name] = write_once(spark, f"{output}/{number}_{name}", compute, depends_on)
+        docs = spark.read.parquet(origin)
     return results
 
 
+def _stage_settings(spark: SparkSession, sf_dir: str) -> dict[str, list]:
+    """What the result of a stage depends on, beside the documents that it is given."""
+    labels = files_version(spark, f"{sf_dir}/labels.parquet")
+    return {
+        "quality_classifier": [labels, corpus.FOLDS, MAX_TRAINING_ROWS, KEEP_FROM_SCORE],
+        "simhash_near_dedup": [corpus.SHINGLE_WORDS, corpus.MAX_BIT_DISTANCE],
+        "source_mixing": [corpus.SOURCE_WEIGHTS, corpus.MIX],
+        "bpe_encoding": [read_tokenizer(None)],
+    }
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run or resume the corpus pipeline, and print each stage's number of rows and its folder."""
     parser = argparse.ArgumentParser(description=main.__doc__)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.comparing import rows_of
 from tests.llm.making import ODD_TEXTS, documents, prose, table_rows, with_clashing_columns, words
+from vaultmart.llm import corpus
 from vaultmart.llm.corpus import read_table
 from vaultmart.llm.runtime import stored
 from vaultmart.llm.tokenizing import load_tokenizer, read_tokenizer
@@ -89,3 +90,32 @@ def test_a_stopped_run_repeats_only_the_unfinished_stage(
     report = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
     assert [row[:2] for row in report] == [["first", str(len(kept))], ["second", str(len(kept))]]
     assert rows_of(spark.read.parquet(report[-1][2]), "doc_id") == kept
+
+
+def test_a_rerun_starts_at_the_first_stage_whose_input_or_settings_changed(
+    spark, tmp_path, monkeypatch
+):
+    data, output = f"{tmp_path}/data", f"{tmp_path}/output"
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    passing_on = [(name, lambda spark, docs, data_dir: docs) for name in names]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", passing_on)
+    folders = {}
+
+    def deliver(table):
+        spark.range(3).write.mode("append").parquet(f"{data}/{table}.parquet")
+
+    def stages_run():
+        earlier = folders.copy()
+        folders.update(corpus_pipeline.run_into(spark, data, output))
+        return [name for name in names if folders[name] != earlier.get(name)]
+
+    deliver("documents")
+    deliver("labels")
+    assert stages_run() == names
+    assert stages_run() == []
+    monkeypatch.setattr(corpus, "SOURCE_WEIGHTS", (1, 1))
+    assert stages_run() == ["source_mixing", "bpe_encoding"]
+    for table in ("labels", "documents"):
+        deliver(table)
+        assert stages_run() == names
+    assert spark.read.parquet(folders["bpe_encoding"]).count() == 6

@@ -1,33 +1,47 @@
 """Lasting results of a pipeline's stages, so that a stopped run goes on where it was.
 
-Each attempt writes a folder of its own, and a marker file then names the one that succeeded::
+Each attempt writes a folder of its own, and a marker file then names the one that succeeded. The
+marker's name holds a digest of all that the result depends on, so a stale result is never taken::
 
     2_exact_dedup/5c0f.../part-00000.zstd.parquet
-    2_exact_dedup/finished
+    2_exact_dedup/finished-9b41...
 
 Nothing is overwritten or removed, and what a stopped attempt left behind is never read.
 """
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaultmart.llm.runtime import sparing_disk
 from vaultmart.storage.folders import Folder
 from vaultmart.storage.scratch import scratch_scope
 
-MARKER = "finished"
 
+def files_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file at ``path`` is added, removed or rewritten; none is read."""
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    stamp = F.xxhash64("path", "length", "modificationTime")
+    return files.agg(F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(stamp)))).first()[0]
 
-def write_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> str:
-    """The Parquet folder with the result of ``compute``, which runs only if ``path`` has none."""
+
+def write_once(
+    spark: SparkSession, path: str, compute: Callable[[], DataFrame], depends_on: Sequence
+) -> str:
+    """The Parquet folder with the result of ``compute``.
+
+    It runs only if ``path`` has no result yet for values that print like those in ``depends_on``.
+    """
     folder = Folder(spark, path)
-    if not folder.names(MARKER):
+    marker = f"finished-{hashlib.sha256(repr(depends_on).encode()).hexdigest()}"
+    if not folder.names(marker):
         attempt = uuid4().hex
         with scratch_scope():
             rows = compute()
             with sparing_disk(spark):
                 rows.write.parquet(f"{folder.path}/{attempt}")
-        folder.create_file(MARKER, attempt.encode())
-    return f"{folder.path}/{folder.read_text(MARKER)}"
+        folder.create_file(marker, attempt.encode())
+    return f"{folder.path}/{folder.read_text(marker)}"
