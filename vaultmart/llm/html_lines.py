@@ -124,8 +124,8 @@ class PageLines(HTMLParser):
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         marks = _furniture_names(attributes) if attributes else set()
         by_tag = {tag} & FURNITURE_TAGS
-        if self._open_tags["article"]:
-            # The header of an article holds its headline.
+        if self._open_tags["article"] or self._open_tags["main"]:
+            # A header inside the content holds its headline, not the banner of the site.
             marks, by_tag = marks - {"header"}, by_tag - {"header"}
         element = Element(
             tag,
