@@ -13,6 +13,7 @@ from vaultmart.schemas import TableSpec
 from vaultmart.storage.folders import Folder
 from vaultmart.storage.scratch import (
     materialize,
+    new_scratch_folder,
     releasing_scratch,
     remove_if_scratch,
     scratch_scope,
@@ -130,6 +131,21 @@ def test_a_scope_removes_its_own_scratch_folders_only(spark):
     assert outer.count() == 3
 
 
+def test_bucketed_tables_leave_the_catalog_with_their_scratch_folder(spark, tmp_path):
+    def registered():
+        return spark.sql("SHOW TABLES").count()
+
+    rows, before = spark.createDataFrame([(1, "a", "x")], DDL), registered()
+    lasting = Table(spark, str(tmp_path), BUCKETED)
+    with scratch_scope():
+        for table in (lasting, Table(spark, f"{new_scratch_folder(spark)}/notes", BUCKETED)):
+            table.use_buckets(2)
+            table.append(rows)
+        assert registered() == before + 2
+    assert registered() == before + 1
+    assert rows_of(lasting.read()) == [(1, "a", "x")]
+
+
 def test_a_job_keeps_only_the_scratch_that_its_result_reads(spark):
     files = []
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultmart.schemas import TableSpec
+from vaultmart.storage.scratch import unregister_with_scratch
 
 WRITE_ID = "write_id"
 # Spark's default for spark.sql.sources.bucketing.maxBuckets.
@@ -42,6 +43,7 @@ class BucketedFiles:
             CLUSTERED BY ({spec.bucket_by}) {order} INTO {count} BUCKETS
             LOCATION '{location}'"""
         )
+        unregister_with_scratch(spark, self.name, path)
 
     def read(self, write_ids: list[str]) -> DataFrame:
         """The rows of these writes."""

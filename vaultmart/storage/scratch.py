@@ -20,7 +20,8 @@ from vaultmart.storage.folders import Folder
 ROWS_PER_GROUP = 100_000
 
 _made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
-_own_paths: set[str] = set()
+# The path of each folder made here, with the catalog tables that point into it.
+_own_paths: dict[str, dict[str, SparkSession]] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -41,10 +42,17 @@ def new_scratch_folder(spark: SparkSession) -> str:
     folder.file_system.mkdirs(folder.location)
     folder.file_system.deleteOnExit(folder.location)
     _made_in_scope.get([]).append(folder)
-    _own_paths.add(folder.path)
+    _own_paths[folder.path] = {}
     return folder.path
 
 
+def unregister_with_scratch(spark: SparkSession, table: str, path: str) -> None:
+    """Let an external table at ``path`` leave the catalog with its scratch folder, if in one."""
+    for own, tables in _own_paths.copy().items():
+        if path.startswith(f"{own}/"):
+            tables[table] = spark
+
+
 @contextmanager
 def scratch_scope() -> Iterator[list[Folder]]:
     """Remove the scratch folders made inside the block, so that a stream does not pile them up."""
@@ -55,9 +63,10 @@ def scratch_scope() -> Iterator[list[Folder]]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
+            for table, spark in _own_paths.pop(folder.path).items():
+                spark.sql(f"DROP TABLE IF EXISTS {table}")
             folder.file_system.delete(folder.location, True)
             folder.file_system.cancelDeleteOnExit(folder.location)
-            _own_paths.discard(folder.path)
 
 
 def releasing_scratch[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
