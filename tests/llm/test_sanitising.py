@@ -4,6 +4,8 @@ import random
 import re
 from hashlib import sha256
 
+import pytest
+
 from tests.comparing import plan_of, rows_of
 from tests.llm.making import CLASHING, ODD_TEXTS, documents, table_rows, with_clashing_columns
 from vaultmart.llm.queries import personal_data_spans
@@ -15,7 +17,8 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-IDENTIFIERS_ONLY = DisclosurePolicy(min_contexts=10**9)
+# No term discloses twice the information of an entity.
+IDENTIFIERS_ONLY = DisclosurePolicy(alpha=0.5)
 BACKGROUND = [(100 + n, f"please write to the quartet about item {n}") for n in range(200)]
 
 
@@ -79,7 +82,7 @@ def test_revealing_terms_are_generalised_or_removed(spark, as_if_large):
     assert dict(rows_of(thorough, "doc_id", "sanitised_text")) == texts | {5: "[REMOVED] alone"}
 
 
-def test_alpha_sets_the_threshold_and_copies_are_no_evidence(spark):
+def test_alpha_sets_the_threshold_and_copies_are_evidence(spark):
     varied = [(n, f"Zyxel Wobbly z@example.org {n}") for n in range(3)]
     elsewhere = [(10 + n, "Wobbly") for n in range(9)]
     copies = [(20, "Unique +1 555 010 9999")] * 5
@@ -90,8 +93,32 @@ def test_alpha_sets_the_threshold_and_copies_are_no_evidence(spark):
 
     lenient, strict = texts(alpha=1), texts(alpha=2)
     assert lenient[0] == "[REMOVED] Wobbly [EMAIL] 0"
-    assert strict[0] == "[REMOVED] [REMOVED] [EMAIL] 0"
-    assert strict[20] == "Unique [PHONE]"
+    # The 0 is in one other document, and so discloses 4.6 of the address's 6.2 bits.
+    assert strict[0] == "[REMOVED] [REMOVED] [EMAIL] [REMOVED]"
+    assert lenient[20] == strict[20] == "[REMOVED] [PHONE]"
+
+
+def test_a_name_seen_only_once_or_twice_is_sanitised(spark):
+    # The names, the address and the number are made up for the test.
+    rare = [(1, "write to Quarnby q@example.org"), *[(2, "Zyxel +1 555 010 9999")] * 2]
+    texts = dict(rows_of(sanitise(documents(spark, rare + BACKGROUND)), "doc_id", "sanitised_text"))
+    assert (texts[1], texts[2]) == ("write to qua* [EMAIL]", "[REMOVED] [PHONE]")
+
+
+def test_the_discount_damps_one_meeting_more_than_many(spark):
+    # Both made-up names are seen with their made-up address in half of their documents.
+    once = [(1, "Wobbly w@example.org"), (2, "Wobbly")]
+    often = [(3, "Zyxel z@example.org"), (4, "Zyxel")] * 3
+    docs = documents(spark, once + often + BACKGROUND)
+
+    def texts(policy):
+        found = dict(rows_of(sanitise(docs, policy), "doc_id", "sanitised_text"))
+        return found[1], found[3]
+
+    assert texts(DisclosurePolicy(1.25)) == ("Wobbly [EMAIL]", "[REMOVED] [EMAIL]")
+    assert texts(DisclosurePolicy(1.25, discount=0)) == ("[REMOVED] [EMAIL]",) * 2
+    with pytest.raises(ValueError, match="discount"):
+        DisclosurePolicy(discount=1)
 
 
 def test_very_long_runs_and_very_many_identifiers(spark):
@@ -106,6 +133,7 @@ def test_very_long_runs_and_very_many_identifiers(spark):
 def test_overlaps_nulls_extra_columns_and_an_empty_table(spark):
     docs = with_clashing_columns(documents(spark, [(None, "\ufeffa 1.2.3.4@b.c d"), (1, None)]))
     result = sanitise(docs)
-    assert rows_of(result, "doc_id", "sanitised_text") == [(None, "\ufeffa [EMAIL][IP] d"), (1, "")]
+    masked = "\ufeff[REMOVED] [EMAIL][IP] [REMOVED]"
+    assert rows_of(result, "doc_id", "sanitised_text") == [(None, masked), (1, "")]
     assert {row[3:-2] for row in result.collect()} == {tuple(CLASHING)}
     assert sanitise(docs.limit(0)).count() == 0

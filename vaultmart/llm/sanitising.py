@@ -33,18 +33,25 @@ _EDITS_DDL = "array<struct<start: int, end: int, kind: string, replacement: stri
 class DisclosurePolicy:
     """A term is too revealing for an entity if PMI >= IC / ``alpha``; a larger alpha is stricter.
 
-    A term is near an identifier within ``context_chars`` on either side. It must be seen there in
-    ``min_contexts`` different wordings, so that chance and mere copies are no evidence. Its general
-    form keeps ``general_chars`` characters. It is sanitised in the documents that mention the
-    entity or, with ``everywhere``, in all documents.
+    A term is near an identifier within ``context_chars`` on either side. Every entity and pair is
+    scored, however rare. To damp chance, ``discount`` documents are taken off both the joint count
+    and the term's, so one meeting in two counts for less than fifty in a hundred. A term seen only
+    with the entity still discloses all of it, and a discount of 0 gives the plain PMI.
+
+    A term's general form keeps ``general_chars`` characters. It is sanitised in the documents that
+    mention the entity or, with ``everywhere``, in all documents.
     """
 
     alpha: float = 1.1
     context_chars: int = 100
-    min_contexts: int = 3
+    discount: float = 0.5
     general_chars: int = 3
     everywhere: bool = False
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.discount < 1:
+            raise ValueError("discount must be at least 0 and less than 1")
+
 
 @releasing_scratch
 def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -127,20 +134,14 @@ def _mentions(exposed: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
 def _revealing_terms(rows: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """Each ``term`` that discloses too much of an ``entity``, with its ``replacement``."""
-
-    def attested(occurrences: DataFrame, keys: list[str], documents: str) -> DataFrame:
-        counts = occurrences.groupBy(*keys).agg(
-            F.count_distinct("row_no").alias(documents),
-            F.count_distinct("wording").alias("wordings"),
-        )
-        return stored(counts.where(F.col("wordings") >= policy.min_contexts).drop("wordings"))
-
-    worded = mentions.withColumn("wording", F.xxhash64("context"))
-    entities = attested(worded, ["entity"], "with_entity")
-    nearby = worded.join(entities, "entity").withColumn(
-        "form", F.explode(_forms(F.col("context"), _WHOLE_TERM, policy))
+    documents = F.count_distinct("row_no")
+    entities = stored(mentions.groupBy("entity").agg(documents.alias("with_entity")))
+    pairs = stored(
+        mentions.join(entities, "entity")
+        .withColumn("form", F.explode(_forms(F.col("context"), _WHOLE_TERM, policy)))
+        .groupBy("entity", "with_entity", "form")
+        .agg(documents.alias("with_both"))
     )
-    pairs = attested(nearby, ["entity", "with_entity", "form"], "with_both")
     frequencies = stored(
         rows.select(F.explode(_forms(or_empty("row.text"), _TERM, policy)).alias("form"))
         .groupBy("form")
@@ -149,7 +150,8 @@ def _revealing_terms(rows: DataFrame, mentions: DataFrame, policy: DisclosurePol
     )
 
     information = F.log2(rows.count() / F.col("with_entity"))
-    disclosure = information + F.log2(F.col("with_both") / F.col("with_form"))
+    certainty = (F.col("with_both") - policy.discount) / (F.col("with_form") - policy.discount)
+    disclosure = information + F.log2(certainty)
     risky = stored(
         pairs.join(frequencies, "form")
         .where((disclosure > 0) & (disclosure >= information / policy.alpha))
