@@ -121,6 +121,16 @@ def test_the_discount_damps_one_meeting_more_than_many(spark):
         DisclosurePolicy(discount=1)
 
 
+def test_a_term_counts_at_any_distance_from_the_identifier(spark):
+    # The letters are made up for the test. Quarnby is never near the address, Zyxel only once.
+    gap = "the " * 60
+    far = [(1, f"Quarnby {gap}quarnby@example.org"), *[(2, f"Zyxel {gap}+1 555 010 9999")] * 4]
+    docs = documents(spark, [*far, (3, "Zyxel +1 555 010 9999"), *BACKGROUND])
+    texts = dict(rows_of(sanitise(docs), "doc_id", "sanitised_text"))
+    assert texts[1] == f"qua* {gap}[EMAIL]"
+    assert (texts[2], texts[3]) == (f"[REMOVED] {gap}[PHONE]", "[REMOVED] [PHONE]")
+
+
 def test_very_long_runs_and_very_many_identifiers(spark):
     runs = f"{'a' * 500_000} @ {'1 ' * 100_000}x {'7' * 200_000}.1 b@c{'.d' * 50_000}"
     many = "é 10.0.0.1 " * 30_000

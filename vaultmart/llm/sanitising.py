@@ -3,7 +3,7 @@
 Masking an identifier is not enough if a term beside it, such as a name, gives it away. Every
 identifier in the corpus is a protected entity c with the information content IC(c) = -log p(c).
 A term t discloses PMI(c; t) = log(p(c, t) / (p(c) p(t))) of that, where the probabilities are
-shares of all documents and p(c, t) counts those with t near c. A term that discloses too much is
+shares of all documents and p(c, t) counts those that hold both. A term that discloses too much is
 generalised to its first letters, or removed if even those disclose too much. See Sánchez and
 Batet, "C-sanitized: a privacy model for document redaction and sanitization".
 """
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultmart.llm.columns import bound, match_spans, or_empty, with_cutter
+from vaultmart.llm.columns import bound, match_spans, or_empty, running
 from vaultmart.llm.documents import unpacked
 from vaultmart.llm.personal_data import PATTERNS, identifier_spans, replace_spans
 from vaultmart.llm.runtime import stored
@@ -22,10 +22,7 @@ from vaultmart.storage.scratch import releasing_scratch
 TERM_KIND = "term"
 REMOVED = "[REMOVED]"
 
-_LETTERS = r"\p{L}\p{M}\p{N}"
-_TERM = f"[{_LETTERS}]+"
-# In a context, the terms at both edges may have been cut and are left out.
-_WHOLE_TERM = f"(?<=[^{_LETTERS}])[{_LETTERS}]++(?=[^{_LETTERS}])"
+_TERM = r"[\p{L}\p{M}\p{N}]+"
 _EDITS_DDL = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 
 
@@ -33,7 +30,7 @@ _EDITS_DDL = "array<struct<start: int, end: int, kind: string, replacement: stri
 class DisclosurePolicy:
     """A term is too revealing for an entity if PMI >= IC / ``alpha``; a larger alpha is stricter.
 
-    A term is near an identifier within ``context_chars`` on either side. Every entity and pair is
+    A term meets an entity in each document that holds both, however far apart. Every pair is
     scored, however rare. To damp chance, ``discount`` documents are taken off both the joint count
     and the term's, so one meeting in two counts for less than fifty in a hundred. A term seen only
     with the entity still discloses all of it, and a discount of 0 gives the plain PMI.
@@ -43,7 +40,6 @@ class DisclosurePolicy:
     """
 
     alpha: float = 1.1
-    context_chars: int = 100
     discount: float = 0.5
     general_chars: int = 3
     everywhere: bool = False
@@ -71,8 +67,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     exposed = stored(
         scanned.where(may_change).withColumn("row_no", F.monotonically_increasing_id())
     )
-    mentions = stored(_mentions(exposed, policy))
-    revealing = stored(_revealing_terms(rows, mentions, policy))
+    mentions = stored(_mentions(exposed))
+    revealing = stored(_revealing_terms(rows, exposed, mentions, policy))
     term_edits = stored(_term_edits(exposed, mentions, revealing, policy.everywhere))
 
     def masked(span: Column) -> Column:
@@ -80,7 +76,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
         return span.withField("replacement", label).dropFields("value")
 
     edits = F.concat(F.transform("found", masked), F.coalesce("term_edits", F.array()))
-    spans = F.transform(F.sort_array(edits), lambda edit: edit.dropFields("rank"))
+    needed = bound(F.sort_array(edits), _without_masked_terms)
+    spans = F.transform(needed, lambda edit: edit.dropFields("rank"))
     changed = unpacked(
         exposed.join(term_edits, "row_no", "left").withColumn("spans", spans),
         spans=F.col("spans"),
@@ -92,69 +89,82 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     return changed.union(clean)
 
 
+def _without_masked_terms(edits: Column) -> Column:
+    """The sorted edits, less the terms that lie wholly inside an identifier."""
+
+    def showing(covered: Column) -> Column:
+        return F.filter(
+            edits, lambda edit, i: (edit["kind"] != TERM_KIND) | (edit["end"] > F.get(covered, i))
+        )
+
+    return bound(F.array_prepend(running(edits["end"], F.greatest), 0), showing)
+
+
 def _general_form(term: Column, policy: DisclosurePolicy) -> Column:
     """The first letters and a star; null for a term too short to hide behind them."""
     start = F.substring(term, 1, policy.general_chars)
     return F.when(start != term, F.concat(start, F.lit("*")))
 
 
-def _forms(text: Column, pattern: str, policy: DisclosurePolicy) -> Column:
+def _forms(text: Column, policy: DisclosurePolicy) -> Column:
     """The distinct lower-cased terms of a text together with their general forms."""
 
     def with_general(terms: Column) -> Column:
         general = F.transform(terms, lambda term: _general_form(term, policy))
         return F.concat(terms, F.array_compact(F.array_distinct(general)))
 
-    terms = F.regexp_extract_all(F.lower(text), F.lit(pattern), 0)
+    terms = F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
     return bound(F.array_distinct(terms), with_general)
 
 
-def _mentions(exposed: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """One row per identifier: ``row_no``, its ``entity`` and the ``context`` around it."""
-    reach = policy.context_chars
-    margin = F.lit(" " * reach)
+def _mentions(exposed: DataFrame) -> DataFrame:
+    """Each ``row_no`` and ``entity`` in it, with the entity's number of rows as ``with_entity``.
+
+    Entities found in the very same rows are revealed by the same terms, so one stands for all.
+    An address book would otherwise pair each of its addresses with each of its names.
+    """
 
-    def mention(span: Column, cut) -> Column:
-        # Positions count in the text with its margins. Spelling does not make another entity.
-        start, end = span["start"] + reach, span["end"] + reach
+    def entity(span: Column) -> Column:
+        # Spelling does not make another entity.
         is_number = span["kind"].isin("card", "phone")
         digits = F.regexp_replace(span["value"], "[^0-9]", "")
         name = F.when(is_number, digits).otherwise(F.lower(span["value"]))
-        return F.struct(
-            F.concat_ws(":", span["kind"], name).alias("entity"),
-            F.concat_ws(" ", cut(start - reach, start), cut(end, end + reach)).alias("context"),
-        )
-
-    listed = with_cutter(
-        F.concat(margin, "row.text", margin),
-        lambda cut: F.transform("found", lambda span: mention(span, cut)),
+        return F.concat_ws(":", span["kind"], name)
+
+    entities = F.array_distinct(F.transform("found", entity))
+    mentions = stored(exposed.select("row_no", F.explode(entities).alias("entity")))
+    signature = F.struct(F.min("row_no"), F.max("row_no"), F.bit_xor(F.xxhash64("row_no")))
+    representatives = stored(
+        mentions.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"), signature.alias("signature"))
+        .groupBy("with_entity", "signature")
+        .agg(F.min("entity").alias("entity"))
     )
-    return exposed.select("row_no", F.inline(listed))
+    return mentions.join(representatives, "entity")
 
 
-def _revealing_terms(rows: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _revealing_terms(
+    rows: DataFrame, exposed: DataFrame, mentions: DataFrame, policy: DisclosurePolicy
+) -> DataFrame:
     """Each ``term`` that discloses too much of an ``entity``, with its ``replacement``."""
-    documents = F.count_distinct("row_no")
-    entities = stored(mentions.groupBy("entity").agg(documents.alias("with_entity")))
-    pairs = stored(
-        mentions.join(entities, "entity")
-        .withColumn("form", F.explode(_forms(F.col("context"), _WHOLE_TERM, policy)))
-        .groupBy("entity", "with_entity", "form")
-        .agg(documents.alias("with_both"))
-    )
-    frequencies = stored(
-        rows.select(F.explode(_forms(or_empty("row.text"), _TERM, policy)).alias("form"))
-        .groupBy("form")
-        .agg(F.count("*").alias("with_form"))
-        .join(pairs.select("form").distinct(), "form")
-    )
-
     information = F.log2(rows.count() / F.col("with_entity"))
-    certainty = (F.col("with_both") - policy.discount) / (F.col("with_form") - policy.discount)
-    disclosure = information + F.log2(certainty)
+
+    def too_revealing(with_both: Column) -> Column:
+        certainty = (with_both - policy.discount) / (F.col("with_form") - policy.discount)
+        disclosure = information + F.log2(certainty)
+        return (disclosure > 0) & (disclosure >= information / policy.alpha)
+
+    form = F.explode(_forms(or_empty("row.text"), policy)).alias("form")
+    frequencies = stored(rows.select(form).groupBy("form").agg(F.count("*").alias("with_form")))
+    forms = exposed.where(F.size("found") > 0).select("row_no", form)
+    counted = stored(forms.join(frequencies, "form"))
     risky = stored(
-        pairs.join(frequencies, "form")
-        .where((disclosure > 0) & (disclosure >= information / policy.alpha))
+        counted.join(mentions, "row_no")
+        # A pair need not be counted if it would be harmless even at its highest possible count.
+        .where(too_revealing(F.least("with_entity", "with_form")))
+        .groupBy("entity", "with_entity", "form", "with_form")
+        .agg(F.count("*").alias("with_both"))
+        .where(too_revealing(F.col("with_both")))
         .select("entity", "form")
     )
     is_general = F.col("form").endswith("*")
