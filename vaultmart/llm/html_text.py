@@ -59,7 +59,9 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     dense_chars = chars * dense if chars[dense].any() else chars
     is_prose = 2 * chars > [len(line.text) for line in lines]
     is_headline = usable & [line.block == "h1" for line in lines]
-    chosen = _region(page, dense_chars, is_headline) & usable & (dense | is_prose | is_headline)
+    usable &= ~_comments(page, dense_chars, is_headline)
+    region = _region(page, dense_chars * usable, is_headline)
+    chosen = region & usable & (dense | is_prose | is_headline)
     return "\n".join(line.text for line in compress(lines, chosen))
 
 
@@ -98,37 +100,47 @@ def _furniture(page: PageLines) -> np.ndarray:
     return marked | _covered(list(filterfalse(wraps_article, page.suspects)), len(marked))
 
 
+def _comments(page: PageLines, dense_chars: np.ndarray, is_headline: np.ndarray) -> np.ndarray:
+    """Which lines are reader comments that no class or id marks as such.
+
+    They are the ``article`` elements without any heading that follow a complete article, which has
+    a headline and more than a lead.
+    """
+    is_heading = np.array([line.block in HEADINGS for line in page.lines], bool)
+    headings, headlines = _totals(is_heading), _totals(is_headline)
+    paragraphs = _totals((dense_chars > 0) & ~is_heading)
+
+    articles = [element for element in page.elements if element.tag == "article"]
+    complete = (a.end for a in articles if _held(headlines, a) and _held(paragraphs, a) > 1)
+    after = next(complete, len(is_heading))
+    comments = [a for a in articles if a.first >= after and not _held(headings, a)]
+    return _covered(comments, len(is_heading))
+
+
 def _region(page: PageLines, dense_chars: np.ndarray, is_headline: np.ndarray) -> np.ndarray:
     """Which lines lie in the element that holds the content.
 
-    That is an ``article`` with the headline or most of the dense text. Otherwise it is the tightest
-    element with both, or with nearly all dense text, less its sparse boxes before and after that.
+    That is the tightest element with the headline and most of the dense text, or with nearly all of
+    it, less its sparse boxes before and after that. An ``article`` around it is kept whole. If they
+    have no headline, the last ``article`` before them that has one adds the headline and lead.
     """
     text, headlines = _totals(dense_chars) / dense_chars.sum(), _totals(is_headline)
 
-    def share(box: Element) -> float:
-        return text[box.end] - text[box.first]
-
-    def is_headed(box: Element) -> bool:
-        return headlines[box.end] > headlines[box.first]
-
     boxes = [element for element in page.elements if element.tag in _REGION_TAGS]
-    inside = np.zeros(len(dense_chars), bool)
-    if articles := [a for a in boxes if a.tag == "article" and (is_headed(a) or share(a) > 0.5)]:
-        region = max(articles, key=lambda article: (is_headed(article), share(article)))
-        inside[region.first : region.end] = True
-        return inside
-
     # Elements are listed from the inside out. A div of a single line is only a paragraph.
-    region = next(
+    core = next(
         box
         for box in boxes
-        if (share(box) >= REGION_SHARE or (is_headed(box) and share(box) > 0.5))
+        if (_held(text, box) >= REGION_SHARE or (_held(headlines, box) and _held(text, box) > 0.5))
         and (box.end - box.first > 1 or box.tag != "div")
     )
-    inside[region.first : region.end] = True
     outlying = [box for box in boxes if text[box.end] == 0 or text[box.first] == 1]
-    inside &= ~_covered(outlying, len(inside))
+    inside = _covered([core], len(dense_chars)) & ~_covered(outlying, len(dense_chars))
+    articles = [box for box in boxes if box.tag == "article"]
+    around = [a for a in articles if a.first <= core.first and a.end >= core.end][:1]
+    if not any(_held(headlines, box) for box in [core, *around]):
+        around += [a for a in articles if a.first <= core.first and _held(headlines, a)][-1:]
+    inside |= _covered(around, len(inside))
     first = inside.argmax()
     while first and page.lines[first - 1].block in HEADINGS:
         first -= 1
@@ -145,6 +157,11 @@ def _covered(elements: list[Element], line_count: int) -> np.ndarray:
     return depth.cumsum()[:-1] > 0
 
 
+def _held(totals: np.ndarray, element: Element) -> float:
+    """The sum over an element's lines, given the running totals of all lines."""
+    return totals[element.end] - totals[element.first]
+
+
 def _totals(values: np.ndarray) -> np.ndarray:
     """The sums of the first 0, 1, 2 ... values."""
     return np.concatenate([[0], values.cumsum()])
