@@ -2,12 +2,13 @@
 
 An article has much text per tag, while menus and teasers have little. The ratios of a page's lines
 are smoothed with a Gaussian, so that a short line between long ones stays with them, and are split
-into a high and a low cluster. The high lines locate the content, and the region is then widened to
-the element that holds them, which brings back short lines at its edges. Links, and whatever a page
+into a high and a low cluster. The high lines locate the content, and each run of them is widened to
+the element that holds it, which brings back short lines at its edges. Links, and whatever a page
 itself marks as furniture, count as markup. See Weninger et al., "CETR: Content Extraction via Tag
 Ratios".
 """
 
+import re
 from itertools import compress, filterfalse
 
 import numpy as np
@@ -20,11 +21,16 @@ from vaultmart.llm.html_lines import HEADINGS, Element, PageLines
 from vaultmart.llm.runtime import prepare_workers
 
 SMOOTHING_LINES = 1.0
-# The content region holds at least this share of the text in the high cluster.
+# The core of the content holds this share of the text in the high cluster; the rest is added to it.
 REGION_SHARE = 0.8
 
 # Elements that can bound an article, rather than a part of one; the empty tag is the whole page.
 _REGION_TAGS = frozenset(("", "article", "body", "center", "div", "form", "main", "td"))
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(leave a |reader |user )?"
+    r"(comments?|reply|replies|responses|kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = SMOOTHING_LINES) -> DataFrame:
@@ -54,13 +60,15 @@ def main_text(html: str, smoothing: float = SMOOTHING_LINES) -> str:
     if not chars.any():
         return ""
     ratios = np.log1p(chars / np.maximum([line.tags for line in lines], 1))
-    dense = high_cluster(smoothed(ratios, smoothing))
+    levels = smoothed(ratios, smoothing)
+    dense = high_cluster(levels)
 
     dense_chars = chars * dense if chars[dense].any() else chars
     is_prose = 2 * chars > [len(line.text) for line in lines]
     is_headline = usable & [line.block == "h1" for line in lines]
     usable &= ~_comments(page, dense_chars, is_headline)
-    region = _region(page, dense_chars * usable, is_headline)
+    solid = _solid(ratios, levels, dense) & usable & is_prose
+    region = _region(page, dense_chars * usable, solid, is_headline)
     chosen = region & usable & (dense | is_prose | is_headline)
     return "\n".join(line.text for line in compress(lines, chosen))
 
@@ -85,6 +93,17 @@ def high_cluster(values: np.ndarray) -> np.ndarray:
     return values > ordered[np.argmax(low_count * high_count * gap**2)]
 
 
+def _solid(ratios: np.ndarray, levels: np.ndarray, dense: np.ndarray) -> np.ndarray:
+    """Which lines are content by their own ratio, and not only by the smoothed ``levels``.
+
+    That includes a lone paragraph above the high cluster's mean, which menus beside it pull down.
+    """
+    if not dense.any():
+        return dense
+    low, high = np.append(levels[~dense], 0).mean(), levels[dense].mean()
+    return ratios >= np.where(dense, (low + high) / 2, high)
+
+
 def _furniture(page: PageLines) -> np.ndarray:
     """Which lines the page marks as furniture. A suspect that wraps the article is none."""
     marked = np.array([line.furniture for line in page.lines], bool)
@@ -104,7 +123,8 @@ def _comments(page: PageLines, dense_chars: np.ndarray, is_headline: np.ndarray)
     """Which lines are reader comments that no class or id marks as such.
 
     They are the ``article`` elements without any heading that follow a complete article, which has
-    a headline and more than a lead.
+    a headline and more than a lead. So is an element that opens with a heading such as "3 comments"
+    after the box in which the text begins.
     """
     is_heading = np.array([line.block in HEADINGS for line in page.lines], bool)
     headings, headlines = _totals(is_heading), _totals(is_headline)
@@ -114,40 +134,80 @@ def _comments(page: PageLines, dense_chars: np.ndarray, is_headline: np.ndarray)
     complete = (a.end for a in articles if _held(headlines, a) and _held(paragraphs, a) > 1)
     after = next(complete, len(is_heading))
     comments = [a for a in articles if a.first >= after and not _held(headings, a)]
+
+    boxes = [box for box in page.elements if _is_box(box) and _held(paragraphs, box)]
+    if opening := max(boxes, key=lambda box: _held(headlines, box) > 0, default=None):
+        titles = {
+            number
+            for number in np.flatnonzero(is_heading & ~is_headline)
+            if number >= opening.end and _COMMENTS_HEADING.fullmatch(page.lines[number].text)
+        }
+        comments += [element for element in page.elements if element.first in titles]
     return _covered(comments, len(is_heading))
 
 
-def _region(page: PageLines, dense_chars: np.ndarray, is_headline: np.ndarray) -> np.ndarray:
-    """Which lines lie in the element that holds the content.
+def _region(
+    page: PageLines, dense_chars: np.ndarray, solid: np.ndarray, is_headline: np.ndarray
+) -> np.ndarray:
+    """Which lines hold the content: its core, all further parts, and the headings above them.
 
-    That is the tightest element with the headline and most of the dense text, or with nearly all of
+    The core is the tightest box with the headline and most of the dense text, or with nearly all of
     it, less its sparse boxes before and after that. An ``article`` around it is kept whole. If they
-    have no headline, the last ``article`` before them that has one adds the headline and lead.
+    have no headline, the last ``article`` before them that has one adds the headline and lead. Any
+    other ``article`` outside the core with a headline and no more than a lead is a teaser.
     """
+    count = len(dense_chars)
     text, headlines = _totals(dense_chars) / dense_chars.sum(), _totals(is_headline)
-
     boxes = [element for element in page.elements if element.tag in _REGION_TAGS]
-    # Elements are listed from the inside out. A div of a single line is only a paragraph.
+    # Elements are listed from the inside out.
     core = next(
         box
-        for box in boxes
-        if (_held(text, box) >= REGION_SHARE or (_held(headlines, box) and _held(text, box) > 0.5))
-        and (box.end - box.first > 1 or box.tag != "div")
+        for box in filter(_is_box, boxes)
+        if _held(text, box) >= REGION_SHARE or (_held(headlines, box) and _held(text, box) > 0.5)
     )
     outlying = [box for box in boxes if text[box.end] == 0 or text[box.first] == 1]
-    inside = _covered([core], len(dense_chars)) & ~_covered(outlying, len(dense_chars))
     articles = [box for box in boxes if box.tag == "article"]
-    around = [a for a in articles if a.first <= core.first and a.end >= core.end][:1]
-    if not any(_held(headlines, box) for box in [core, *around]):
-        around += [a for a in articles if a.first <= core.first and _held(headlines, a)][-1:]
-    inside |= _covered(around, len(inside))
-    first = inside.argmax()
-    while first and page.lines[first - 1].block in HEADINGS:
-        first -= 1
-        inside[first] = True
+    headed = [a for a in articles if _held(headlines, a)]
+    whole = [a for a in articles if a.first <= core.first and a.end >= core.end][:1]
+    if not any(_held(headlines, box) for box in [core, *whole]):
+        whole += [a for a in headed if a.first <= core.first][-1:]
+    inside = (_covered([core], count) & ~_covered(outlying, count)) | _covered(whole, count)
+
+    is_heading = np.array([line.block in HEADINGS for line in page.lines], bool)
+    if (solid & ~inside).any():
+        paragraphs = _totals(solid & ~is_heading)
+        teasers = [a for a in headed if _held(paragraphs, a) <= 1]
+        rest = ~inside & ~_covered(teasers, count)
+        inside |= rest & _further_parts(page, core, rest & (dense_chars > 0), rest & solid)
+    for number in np.flatnonzero(is_heading[:-1])[::-1]:
+        inside[number] |= inside[number + 1]
     return inside
 
 
+def _further_parts(
+    page: PageLines, core: Element, dense: np.ndarray, solid: np.ndarray
+) -> np.ndarray:
+    """Each solid line's tightest box, or its run of dense lines if that box also holds the core."""
+    solids, parts, closed = _totals(solid), [], []
+    for box in page.elements:
+        if _is_box(box) or box.tag == "section":
+            own = _held(solids, box)
+            while closed and closed[-1].first >= box.first:
+                own -= _held(solids, closed.pop())
+            closed.append(box)
+            if own and (box.end <= core.first or box.first >= core.end):
+                parts.append(box)
+    boxed = _covered(parts, len(solid))
+    loose = (dense | solid) & ~boxed
+    run_no = (~loose).cumsum()
+    return boxed | (loose & np.isin(run_no, run_no[loose & solid]))
+
+
+def _is_box(element: Element) -> bool:
+    """Whether an element can bound content. A div of a single line is only a paragraph."""
+    return element.tag in _REGION_TAGS and (element.end - element.first > 1 or element.tag != "div")
+
+
 def _covered(elements: list[Element], line_count: int) -> np.ndarray:
     """Which lines lie in any of the elements."""
     depth = np.zeros(line_count + 1, int)
