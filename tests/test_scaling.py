@@ -14,6 +14,8 @@ from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.making import RUN_TIME, line, raw_frame
 from vaultmart import Warehouse
 from vaultmart.marts import facts
+from vaultmart.models import recommendations
+from vaultmart.operators import blocks
 from vaultmart.staging.cleaning import clean
 from vaultmart.staging.psa import stage
 from vaultmart.storage.buckets import bucket_count_for
@@ -68,3 +70,36 @@ def test_the_sales_of_full_buckets_are_neither_cached_nor_shuffled(vault, monkey
     assert "InMemoryTableScan" not in plans[0]
     assert_same_rows(facts.read_facts(vault), facts.from_warehouse_vault(vault))
     assert rows_of(facts.read_facts(vault).agg(F.count_distinct("source_table"))) == [(3,)]
+
+
+def made_up_sales(spark) -> DataFrame:
+    """Sales made up for the tests: 150 invoices of 25 customers over 40 products."""
+    return spark.range(600).selectExpr(
+        "'fact_sales' AS source_table",
+        "string(id div 4) AS invoice_no",
+        "1L + pmod(hash(id div 4), 25) AS customer_id",
+        "string(pmod(hash(id, 1), 40)) AS stock_code",
+        "if(id div 4 % 5 = 0, 'Sudland', 'Norland') AS country_name",
+        "date_add(date'2022-01-01', int(id div 4) * 3) AS sales_date",
+        "timestamp(sales_date) AS invoice_time",
+        "cast(pmod(hash(id, 2), 7) - 1 AS decimal(10,4)) AS total_amount",
+    )
+
+
+def test_offers_from_many_blocks_equal_scoring_every_product(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 300)
+    sales = made_up_sales(spark)
+    rules = {(a, b): value for a, b, value in rows_of(recommendations.basket_rules(sales, 1, 0))}
+    bought = sales.select("customer_id", "stock_code").distinct().toPandas()
+    buyers = bought.stock_code.value_counts().to_dict()
+    ranges = bought.groupby("customer_id").stock_code.agg(frozenset)
+    expected = []
+    for customer, owned in ranges.items():
+        scores = {
+            code: sum(rules.get((given, code), 0) for given in owned) / 1e9
+            + 0.02 * len(owned) * (buyers[code] / len(ranges))
+            for code in buyers.keys() - owned
+        }
+        best = sorted((-score, -buyers[code], code) for code, score in scores.items())[:10]
+        expected += [(customer, rank, code, -low) for rank, (low, _, code) in enumerate(best, 1)]
+    assert sorted(rows_of(recommendations.recommend(sales, holdout_days=0))) == expected
