@@ -16,6 +16,7 @@ from vaultmart import Warehouse
 from vaultmart.marts import facts
 from vaultmart.models import recommendations
 from vaultmart.operators import blocks
+from vaultmart.plans import erasure
 from vaultmart.staging.cleaning import clean
 from vaultmart.staging.psa import stage
 from vaultmart.storage.buckets import bucket_count_for
@@ -103,3 +104,12 @@ def test_offers_from_many_blocks_equal_scoring_every_product(spark, monkeypatch)
         best = sorted((-score, -buyers[code], code) for code, score in scores.items())[:10]
         expected += [(customer, rank, code, -low) for rank, (low, _, code) in enumerate(best, 1)]
     assert sorted(rows_of(recommendations.recommend(sales, holdout_days=0))) == expected
+
+
+def test_erasing_accounts_leaves_links_in_their_buckets(spark, vault):
+    vault["accounts_to_erase"].append(spark.range(7, 8).toDF("customer_id"))
+    with plans_of_writes("link_invoice") as plans, patch.object(erasure, "rebuild_from_vault"):
+        erasure.erase_accounts(vault, RUN_TIME, RUN_TIME)
+    assert shuffles(plans) == 0
+    accounts = vault.read("link_invoice_customer").groupBy(erasure.ACCOUNT_KEY).count()
+    assert rows_of(accounts, "count") == [(3,)]
