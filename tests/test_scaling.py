@@ -113,3 +113,11 @@ def test_erasing_accounts_leaves_links_in_their_buckets(spark, vault):
     assert shuffles(plans) == 0
     accounts = vault.read("link_invoice_customer").groupBy(erasure.ACCOUNT_KEY).count()
     assert rows_of(accounts, "count") == [(3,)]
+
+
+def test_a_later_load_finds_its_new_links_bucket_by_bucket(spark, vault):
+    with plans_of_writes("link_invoice") as plans:
+        loading.load_vault(vault, staged(spark, line(), line(customer_id=8)), loading.LINE_TABLES)
+    assert not any("ENSURE_REQUIREMENTS" in plan for plan in plans)
+    assert shuffles(plans, "link_invoice") == 0
+    assert vault.read("link_invoice_customer").count() == 4
