@@ -121,3 +121,18 @@ def test_a_later_load_finds_its_new_links_bucket_by_bucket(spark, vault):
     assert not any("ENSURE_REQUIREMENTS" in plan for plan in plans)
     assert shuffles(plans, "link_invoice") == 0
     assert vault.read("link_invoice_customer").count() == 4
+
+
+def test_an_imported_vault_gets_buckets_and_its_misplaced_keys_still_count(spark, vault):
+    imported = Warehouse.in_scratch(spark)
+    for table in loading.LINE_TABLES:
+        imported[table].replace(vault.read(table).union(vault.read(table)))
+    # A fault made up for the test: these links name lines that their keys were not made from.
+    moved = vault.read("link_invoice_time").withColumn(facts.LINE_KEY, F.reverse(facts.LINE_KEY))
+    imported["link_invoice_time"].replace(moved)
+
+    balance = loading.load_line_tables(imported, staged(spark, line(), line(invoice_no="9")))
+    assert set(rows_of(balance)) == {(table, 3, 1, 1, 4) for table in loading.LINE_TABLES}
+    rows = facts.from_warehouse_vault(imported)
+    assert shuffles([plan_of(rows)]) == 0
+    assert rows_of(rows, "invoice_no") == [("9",)]
