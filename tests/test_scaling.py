@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
 from tests.comparing import assert_same_rows, plan_of, rows_of
-from tests.making import RUN_TIME, line, raw_frame
+from tests.making import NEXT_RUN_TIME, RUN_TIME, line, raw_frame
 from vaultmart import Warehouse
 from vaultmart.marts import facts
 from vaultmart.models import recommendations
@@ -20,7 +20,7 @@ from vaultmart.plans import erasure
 from vaultmart.staging.cleaning import clean
 from vaultmart.staging.psa import stage
 from vaultmart.storage.buckets import bucket_count_for
-from vaultmart.vault import loading
+from vaultmart.vault import loading, withdrawal
 
 
 @contextmanager
@@ -136,3 +136,11 @@ def test_an_imported_vault_gets_buckets_and_its_misplaced_keys_still_count(spark
     rows = facts.from_warehouse_vault(imported)
     assert shuffles([plan_of(rows)]) == 0
     assert rows_of(rows, "invoice_no") == [("9",)]
+
+
+def test_a_withdrawal_shuffles_only_the_lines_that_were_sent_again(spark, vault):
+    history = stage(clean(raw_frame(spark, line(quantity=9))), NEXT_RUN_TIME)
+    with plans_of_writes("sat_invoice") as plans:
+        withdrawal.withdraw_deliveries(vault, history, RUN_TIME, NEXT_RUN_TIME)
+    assert shuffles([plan.partition("Union")[0] for plan in plans]) == 0
+    assert rows_of(vault.read("sat_invoice"), "quantity") == [(9,)]
