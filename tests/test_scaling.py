@@ -17,6 +17,7 @@ from vaultmart.marts import facts
 from vaultmart.models import recommendations
 from vaultmart.operators import blocks
 from vaultmart.plans import erasure
+from vaultmart.quality import foreign_keys
 from vaultmart.staging.cleaning import clean
 from vaultmart.staging.psa import stage
 from vaultmart.storage.buckets import bucket_count_for
@@ -144,3 +145,13 @@ def test_a_withdrawal_shuffles_only_the_lines_that_were_sent_again(spark, vault)
         withdrawal.withdraw_deliveries(vault, history, RUN_TIME, NEXT_RUN_TIME)
     assert shuffles([plan.partition("Union")[0] for plan in plans]) == 0
     assert rows_of(vault.read("sat_invoice"), "quantity") == [(9,)]
+
+
+def test_the_uses_of_a_key_are_counted_before_it_is_looked_up(spark, vault, monkeypatch):
+    key = foreign_keys.ForeignKey("link_invoice_country", "hub_country_hash_key", "hub_country")
+    monkeypatch.setattr(foreign_keys, "FOREIGN_KEYS", [key])
+    loading.load_vault(vault, staged(spark, line(country="Sudland")), ["hub_country"])
+    dangling = foreign_keys.dangling_keys(vault)
+    plan = plan_of(dangling)
+    assert plan.index("Join") < plan.index("HashAggregate")
+    assert rows_of(dangling, "table_name", "row_count") == [(key.table, 3)]
