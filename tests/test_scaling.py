@@ -21,7 +21,7 @@ from vaultmart.quality import foreign_keys
 from vaultmart.staging.cleaning import clean
 from vaultmart.staging.psa import stage
 from vaultmart.storage.buckets import bucket_count_for
-from vaultmart.vault import loading, withdrawal
+from vaultmart.vault import audit, loading, repair, withdrawal
 
 
 @contextmanager
@@ -155,3 +155,18 @@ def test_the_uses_of_a_key_are_counted_before_it_is_looked_up(spark, vault, monk
     plan = plan_of(dangling)
     assert plan.index("Join") < plan.index("HashAggregate")
     assert rows_of(dangling, "table_name", "row_count") == [(key.table, 3)]
+
+
+def test_links_are_audited_and_repaired_in_their_buckets(vault):
+    sound = vault.read("link_invoice_product")
+    # A fault made up for the test: all three lines have the link key of one of them.
+    key = "link_invoice_product_hash_key"
+    vault["link_invoice_product"].replace(sound.withColumn(key, F.lit(sound.first()[key])))
+    problems = audit.integrity_problems({name: vault.read(name) for name in loading.LINE_TABLES})
+    assert shuffles([plan_of(problems)]) == 0
+    assert rows_of(problems.groupBy("problem").count()) == [("bad_hash", 2), ("repeated", 3)]
+
+    with plans_of_writes("link_invoice") as plans:
+        repair.repair_links(vault)
+    assert shuffles(plans) == 0
+    assert_same_rows(vault.read("link_invoice_product"), sound)
