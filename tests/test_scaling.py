@@ -14,7 +14,7 @@ from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.making import NEXT_RUN_TIME, RUN_TIME, line, raw_frame
 from vaultmart import Warehouse
 from vaultmart.marts import facts
-from vaultmart.models import recommendations
+from vaultmart.models import attribution, recommendations
 from vaultmart.operators import blocks
 from vaultmart.plans import erasure
 from vaultmart.quality import foreign_keys
@@ -170,3 +170,13 @@ def test_links_are_audited_and_repaired_in_their_buckets(vault):
         repair.repair_links(vault)
     assert shuffles(plans) == 0
     assert_same_rows(vault.read("link_invoice_product"), sound)
+
+
+def test_attribution_does_not_depend_on_how_accounts_are_split_into_blocks(spark, monkeypatch):
+    hidden = F.when(F.col("invoice_no").endswith("7"), "anomaly_customer_invoices")
+    trade = made_up_sales(spark).withColumn("source_table", hidden.otherwise("fact_sales"))
+    whole = rows_of(attribution.attribute_invoices(trade).drop("invoice_time"))
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 200)
+    split = rows_of(attribution.attribute_invoices(trade).drop("invoice_time"))
+    assert len(whole) == 15
+    assert split == [(*row[:3], pytest.approx(row[3], rel=1e-12), row[4]) for row in whole]
