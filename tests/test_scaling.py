@@ -14,7 +14,7 @@ from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.making import NEXT_RUN_TIME, RUN_TIME, line, raw_frame
 from vaultmart import Warehouse
 from vaultmart.marts import facts
-from vaultmart.models import attribution, recommendations
+from vaultmart.models import attribution, line_scores, recommendations
 from vaultmart.operators import blocks
 from vaultmart.plans import erasure
 from vaultmart.quality import foreign_keys
@@ -180,3 +180,10 @@ def test_attribution_does_not_depend_on_how_accounts_are_split_into_blocks(spark
     split = rows_of(attribution.attribute_invoices(trade).drop("invoice_time"))
     assert len(whole) == 15
     assert split == [(*row[:3], pytest.approx(row[3], rel=1e-12), row[4]) for row in whole]
+
+
+def test_lines_are_scored_without_being_shuffled(spark, as_if_large):
+    values = {"sale_id": F.col("invoice_no"), "unit_price": F.lit(2.5), "quantity": F.lit(1)}
+    scores = line_scores.line_anomaly_scores(made_up_sales(spark).withColumns(values))
+    assert shuffles([plan_of(scores)]) == 0
+    assert rows_of(scores.groupBy("score").count()) == [(0.0, 600)]

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultmart.operators.frames import broadcast_if_few
 from vaultmart.storage.scratch import materialize
 
 SALE = ("sale_id", "invoice_no", "stock_code", "customer_id", "country_name")
@@ -31,9 +32,9 @@ def line_anomaly_scores(sales: DataFrame) -> DataFrame:
     product_norms = lines.groupBy("stock_code").agg(
         *[norm for name in FLOORS for norm in _centre_and_spread(name)]
     )
-    lines = lines.join(materialize(product_norms), "stock_code")
+    lines = lines.join(broadcast_if_few(materialize(product_norms)), "stock_code")
     habits = lines.groupBy("customer_id").agg(*map(_habit, FLOORS))
-    lines = lines.join(materialize(habits), "customer_id")
+    lines = lines.join(broadcast_if_few(materialize(habits)), "customer_id")
 
     expected = {name: F.col(f"{name}_centre") + F.col(f"{name}_habit") for name in FLOORS}
     price, quantity = [
