@@ -18,6 +18,7 @@ from vaultmart.models import attribution, line_scores, recommendations
 from vaultmart.operators import blocks
 from vaultmart.plans import erasure
 from vaultmart.quality import foreign_keys
+from vaultmart.reports import dashboard
 from vaultmart.staging.cleaning import clean
 from vaultmart.staging.psa import stage
 from vaultmart.storage.buckets import bucket_count_for
@@ -187,3 +188,12 @@ def test_lines_are_scored_without_being_shuffled(spark, as_if_large):
     scores = line_scores.line_anomaly_scores(made_up_sales(spark).withColumns(values))
     assert shuffles([plan_of(scores)]) == 0
     assert rows_of(scores.groupBy("score").count()) == [(0.0, 600)]
+
+
+def test_the_ranking_history_sorts_few_standings_and_loses_no_place(spark):
+    sales = made_up_sales(spark)
+    everything = dashboard.top_products_history(sales, top=40).drop("previous_rank")
+    with patch.object(dashboard, "top_per_key", wraps=dashboard.top_per_key) as ranking:
+        best = dashboard.top_products_history(sales, top=2).drop("previous_rank")
+    assert ranking.call_args.args[0].count() < everything.count() / 3
+    assert_same_rows(best, everything.where(F.col("sales_rank") <= 2))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vaultmart.functions.amounts import MONEY_SUM, money_sum, ratio
 from vaultmart.functions.dates import date_literal
-from vaultmart.operators.selection import top_per_key
+from vaultmart.operators.selection import top_per_key, with_keys_of
 from vaultmart.reports.periods import SalesSpan
 from vaultmart.storage.scratch import materialize
 
@@ -78,7 +78,37 @@ def top_products_history(sales: DataFrame, days: int = PERIOD_DAYS, top: int = 1
         sales.groupBy("stock_code", "sales_date").agg(F.sum("total_amount").alias("amount"))
     )
     last = date_literal(SalesSpan.of(daily).last)
+    order = [F.desc("roughly"), *best_sellers_first()]
+
+    # The last place among any products is a bar for all of them, and the best sellers of each
+    # month set a high one. Only the few standings that reach it have to be sorted.
+    monthly = daily.groupBy("stock_code", F.trunc("sales_date", "month").alias("month")).agg(
+        F.sum("amount").alias("sales_amount")
+    )
+    leaders = top_per_key(monthly, ["month"], best_sellers_first(), top, "sales_rank")
+    leading = _standings(with_keys_of(daily, leaders, ["stock_code"]), days, last)
+    bars = (
+        top_per_key(leading, ["as_of"], order, top, "sales_rank")
+        .where(F.col("sales_rank") == top)
+        .select("as_of", F.col("roughly").alias("bar"))
+    )
+    # One bar per date.
+    standings = _standings(daily, days, last).join(F.broadcast(materialize(bars)), "as_of", "left")
+    contenders = standings.where(F.isnull("bar") | (F.col("roughly") >= F.col("bar")))
+
+    by_date = Window.partitionBy("stock_code").orderBy("as_of")
+    listed_yesterday = F.datediff("as_of", F.lag("as_of").over(by_date)) == 1
+    return top_per_key(contenders, ["as_of"], order, top, "sales_rank").select(
+        "as_of",
+        "sales_rank",
+        "stock_code",
+        "sales_amount",
+        F.when(listed_yesterday, F.lag("sales_rank").over(by_date)).alias("previous_rank"),
+    )
+
 
+def _standings(daily: DataFrame, days: int, last: Column) -> DataFrame:
+    """Each product's sales in the ``days`` up to every date ``as_of``, if it had any."""
     # A product's sum changes only when a day's sales enter the period or leave it. Between these
     # steps, at most two per date, it is repeated instead of being summed again.
     steps = F.array(
@@ -98,20 +128,9 @@ def top_products_history(sales: DataFrame, days: int = PERIOD_DAYS, top: int = 1
         .where((F.col("days_with_sales") > 0) & (F.col("since") <= F.col("until")))
     )
     # Doubles compare much faster than wide decimals, which then only have to decide their ties.
-    standings = stretches.withColumns(
+    return stretches.withColumns(
         {"sales_amount": F.col("amount").cast(MONEY_SUM), "roughly": F.col("amount").cast("double")}
     ).withColumn("as_of", F.explode(F.sequence("since", "until")))
-    order = [F.desc("roughly"), *best_sellers_first()]
-
-    by_date = Window.partitionBy("stock_code").orderBy("as_of")
-    listed_yesterday = F.datediff("as_of", F.lag("as_of").over(by_date)) == 1
-    return top_per_key(standings, ["as_of"], order, top, "sales_rank").select(
-        "as_of",
-        "sales_rank",
-        "stock_code",
-        "sales_amount",
-        F.when(listed_yesterday, F.lag("sales_rank").over(by_date)).alias("previous_rank"),
-    )
 
 
 def _last_days(sales: DataFrame, days: int) -> DataFrame:
