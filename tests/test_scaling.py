@@ -197,3 +197,11 @@ def test_the_ranking_history_sorts_few_standings_and_loses_no_place(spark):
         best = dashboard.top_products_history(sales, top=2).drop("previous_rank")
     assert ranking.call_args.args[0].count() < everything.count() / 3
     assert_same_rows(best, everything.where(F.col("sales_rank") <= 2))
+
+
+def test_a_single_line_table_is_shuffled_once_and_sorted_by_bucket(spark, warehouse):
+    with plans_of_writes("sat_invoice") as plans:
+        loading.load_vault(warehouse, staged(spark, line(), line(quantity=1)), ["sat_invoice"])
+    assert shuffles(plans) == 1
+    assert "Sort" not in plans[0].partition("Exchange hashpartitioning")[2]
+    assert rows_of(warehouse.read("sat_invoice"), "quantity") == [(1,)]
