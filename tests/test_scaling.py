@@ -14,6 +14,7 @@ from tests.comparing import assert_same_rows, plan_of, rows_of
 from tests.making import NEXT_RUN_TIME, RUN_TIME, line, raw_frame
 from vaultmart import Warehouse
 from vaultmart.marts import facts
+from vaultmart.marts.queries import fact_sales_restate_month
 from vaultmart.models import attribution, line_scores, recommendations
 from vaultmart.operators import blocks
 from vaultmart.plans import erasure
@@ -205,3 +206,11 @@ def test_a_single_line_table_is_shuffled_once_and_sorted_by_bucket(spark, wareho
     assert shuffles(plans) == 1
     assert "Sort" not in plans[0].partition("Exchange hashpartitioning")[2]
     assert rows_of(warehouse.read("sat_invoice"), "quantity") == [(1,)]
+
+
+def test_restated_sales_get_their_dimension_keys_after_the_shuffle(spark, tmp_path):
+    raw_frame(spark, line()).write.parquet(str(tmp_path / "raw_lines.parquet"))
+    with plans_of_writes("fact_sales") as plans:
+        change = fact_sales_restate_month(spark, str(tmp_path), "2023-03")
+    assert ["product_key" in plan.partition("Exchange")[2] for plan in plans] == [False, False]
+    assert rows_of(change, "sales_month", "rows_before", "rows_after") == [("2023-03", 1, 1)]
