@@ -20,7 +20,9 @@ from vaultmart.operators import blocks
 from vaultmart.plans import erasure
 from vaultmart.quality import foreign_keys
 from vaultmart.reports import dashboard
-from vaultmart.staging.cleaning import clean
+from vaultmart.session import setting
+from vaultmart.sources.tables import read_raw_lines
+from vaultmart.staging.cleaning import clean, dedupe
 from vaultmart.staging.psa import stage
 from vaultmart.storage.buckets import bucket_count_for
 from vaultmart.vault import audit, loading, repair, withdrawal
@@ -214,3 +216,13 @@ def test_restated_sales_get_their_dimension_keys_after_the_shuffle(spark, tmp_pa
         change = fact_sales_restate_month(spark, str(tmp_path), "2023-03")
     assert ["product_key" in plan.partition("Exchange")[2] for plan in plans] == [False, False]
     assert rows_of(change, "sales_month", "rows_before", "rows_after") == [("2023-03", 1, 1)]
+
+
+def test_splits_are_small_and_shuffles_grow_with_the_raw_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("vaultmart.session.ROWS_PER_PARTITION", 2)
+    raw_frame(spark, *[line()] * 34).write.parquet(str(tmp_path / "raw_lines.parquet"))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", 3):
+        lines = dedupe(clean(read_raw_lines(spark, str(tmp_path))))
+        assert ", 17), ENSURE_REQUIREMENTS" in plan_of(lines)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "16m"
+    assert rows_of(lines, "copies") == [(34,)]
