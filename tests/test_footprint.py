@@ -1,14 +1,41 @@
 """Jobs write, shuffle and keep no more than they need. All rows are made up for the tests."""
 
 from contextlib import suppress
+from datetime import datetime
 from pathlib import Path
 
+import pytest
 from pyspark import SparkFiles
 
 from tests.comparing import rows_of
+from tests.making import line, raw_frame
+from vaultmart import Warehouse
+from vaultmart.plans import queries as plans
+from vaultmart.schemas import CORE_TABLES
 from vaultmart.storage.scratch import cached
 
 
+@pytest.fixture
+def data_dir(spark, tmp_path) -> str:
+    """Two deliveries, and a line without a country that its invoice can repair."""
+    later = line(invoice_no="501", delivered_at=datetime(2023, 12, 6))
+    raw = raw_frame(spark, line(), later, line(stock_code="78", country=None))
+    raw.write.parquet(str(tmp_path / "raw_lines.parquet"))
+    return str(tmp_path)
+
+
+@pytest.fixture
+def scratch_warehouse(spark, monkeypatch) -> Warehouse:
+    """The warehouse that the query under test will work in."""
+    warehouse = Warehouse.in_scratch(spark)
+    monkeypatch.setattr(Warehouse, "in_scratch", lambda spark: warehouse)
+    return warehouse
+
+
+def unused_folders(warehouse: Warehouse) -> list[str]:
+    return [folder for spec in CORE_TABLES for folder in warehouse[spec.name].unused_folders()]
+
+
 def test_the_shuffle_files_of_cached_rows_go_with_them(spark):
     def shuffle_files() -> set[Path]:
         # The odd number of partitions shows in the size of an index and tells it from others.
@@ -25,3 +52,17 @@ def test_the_shuffle_files_of_cached_rows_go_with_them(spark):
         assert shuffle_files() - before
     assert not shuffle_files() - before
     assert rows_of(rows) == [(number,) for number in range(100)]
+
+
+def test_a_second_load_frees_what_it_replaces(spark, data_dir, scratch_warehouse):
+    totals = plans.elt_next_run(spark, data_dir).where("table_name = 'fact_sales'")
+    assert unused_folders(scratch_warehouse) == []
+    assert rows_of(totals, "rows_after_first", "rows_after_second") == [(1, 2)]
+
+
+def test_a_warehouse_at_a_given_path_keeps_its_replaced_files(spark, warehouse):
+    rows = spark.range(1).selectExpr("'key' AS country_key", "'Norland' AS country_name")
+    for _ in range(2):
+        warehouse["dim_country"].replace(rows)
+    warehouse.reclaim_scratch()
+    assert len(unused_folders(warehouse)) == 1
