@@ -66,3 +66,14 @@ def test_a_warehouse_at_a_given_path_keeps_its_replaced_files(spark, warehouse):
         warehouse["dim_country"].replace(rows)
     warehouse.reclaim_scratch()
     assert len(unused_folders(warehouse)) == 1
+
+
+def test_a_reload_frees_the_sales_that_it_is_compared_with(
+    spark, data_dir, scratch_warehouse, monkeypatch
+):
+    # The second count makes the reload rewrite the hub, whose earlier state is still needed.
+    counts = iter([1, 3])
+    monkeypatch.setattr("vaultmart.vault.loading.bucket_count_for", lambda *_: next(counts))
+    months = plans.elt_reload_quarantine(spark, data_dir)
+    assert all("/vault/" in folder for folder in unused_folders(scratch_warehouse))
+    assert rows_of(months) == [("2023-03", 1, 1, 2, 3, 6, 9)]
