@@ -7,12 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark import SparkFiles
 
-from tests.comparing import rows_of
-from tests.making import line, raw_frame
+from tests.comparing import plan_of, rows_of
+from tests.making import key_of, line, raw_frame
+from tests.test_scaling import plans_of_writes, shuffles, staged
 from vaultmart import Warehouse
 from vaultmart.plans import queries as plans
-from vaultmart.schemas import CORE_TABLES
+from vaultmart.schemas import CORE_TABLES, LINE_KEY
 from vaultmart.storage.scratch import cached
+from vaultmart.vault import loading
 
 
 @pytest.fixture
@@ -77,3 +79,15 @@ def test_a_reload_frees_the_sales_that_it_is_compared_with(
     months = plans.elt_reload_quarantine(spark, data_dir)
     assert all("/vault/" in folder for folder in unused_folders(scratch_warehouse))
     assert rows_of(months) == [("2023-03", 1, 1, 2, 3, 6, 9)]
+
+
+def test_lines_reach_their_buckets_without_carrying_their_key(spark, warehouse, as_if_large):
+    lines = loading._in_buckets(staged(spark, line(), line(quantity=1)), 2)
+    per_key = lines.groupBy(LINE_KEY).count()
+    assert shuffles([plan_of(per_key)]) == 1
+    assert LINE_KEY not in plan_of(per_key).partition("Exchange")[2]
+    assert rows_of(per_key) == [(key_of("500", "77A", "2023-03-05 10:00:00"), 2)]
+
+    with plans_of_writes("invoice") as written:
+        loading.load_vault(warehouse, staged(spark, line()), loading.LINE_TABLES)
+    assert shuffles(written, LINE_KEY) == 0
