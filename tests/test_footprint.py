@@ -11,6 +11,7 @@ from tests.comparing import plan_of, rows_of
 from tests.making import key_of, line, raw_frame
 from tests.test_scaling import plans_of_writes, shuffles, staged
 from vaultmart import Warehouse
+from vaultmart.marts import facts
 from vaultmart.plans import queries as plans
 from vaultmart.schemas import CORE_TABLES, LINE_KEY
 from vaultmart.storage.scratch import cached
@@ -91,3 +92,13 @@ def test_lines_reach_their_buckets_without_carrying_their_key(spark, warehouse,
     with plans_of_writes("invoice") as written:
         loading.load_vault(warehouse, staged(spark, line()), loading.LINE_TABLES)
     assert shuffles(written, LINE_KEY) == 0
+
+
+def test_unknown_customer_lines_of_full_buckets_are_not_shuffled(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(facts, "FULL_BUCKET_LINES", 1)
+    lines = staged(spark, line(), line(invoice_no="502", customer_id=None))
+    loading.load_vault(warehouse, lines, loading.LINE_TABLES)
+    with plans_of_writes("anomaly_customer_invoices") as written:
+        facts.rebuild_facts(warehouse, ["anomaly_customer_invoices"])
+    assert shuffles(written) == 0
+    assert rows_of(warehouse.read("anomaly_customer_invoices"), "invoice_no") == [("502",)]
