@@ -102,3 +102,11 @@ def test_unknown_customer_lines_of_full_buckets_are_not_shuffled(spark, warehous
         facts.rebuild_facts(warehouse, ["anomaly_customer_invoices"])
     assert shuffles(written) == 0
     assert rows_of(warehouse.read("anomaly_customer_invoices"), "invoice_no") == [("502",)]
+
+
+def test_times_are_gathered_before_buckets_scatter_their_lines(spark, warehouse):
+    lines = staged(spark, line(), line(stock_code="78"))
+    with plans_of_writes("hub_time") as written:
+        loading.load_vault(warehouse, lines, ["hub_invoice", "sat_invoice", "hub_time"])
+    assert "InMemoryTableScan" not in written[0]
+    assert warehouse.read("hub_time").count() == 1
