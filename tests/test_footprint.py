@@ -4,6 +4,7 @@ from contextlib import suppress
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import SparkFiles
 
@@ -16,6 +17,7 @@ from vaultmart.plans import queries as plans
 from vaultmart.schemas import CORE_TABLES, LINE_KEY
 from vaultmart.storage.scratch import cached
 from vaultmart.vault import loading
+from vaultmart.vault.queries import vault_load_links
 
 
 @pytest.fixture
@@ -110,3 +112,14 @@ def test_times_are_gathered_before_buckets_scatter_their_lines(spark, warehouse)
         loading.load_vault(warehouse, lines, ["hub_invoice", "sat_invoice", "hub_time"])
     assert "InMemoryTableScan" not in written[0]
     assert warehouse.read("hub_time").count() == 1
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_exported_keys_get_zstd_unless_a_codec_was_chosen(spark, data_dir, tmp_path, chosen, used):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    vault_load_links(session, data_dir).coalesce(1).write.parquet(str(tmp_path / "links"))
+    (file,) = (tmp_path / "links").glob("*.parquet")
+    group = pq.read_metadata(file).row_group(0)
+    assert (group.num_rows, group.column(1).compression) == (9, used)
