@@ -3,6 +3,7 @@
 from contextlib import suppress
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +17,7 @@ from vaultmart.marts import facts
 from vaultmart.plans import queries as plans
 from vaultmart.schemas import CORE_TABLES, LINE_KEY
 from vaultmart.storage.scratch import cached
+from vaultmart.streaming import live_lines
 from vaultmart.vault import loading
 from vaultmart.vault.queries import vault_load_links
 
@@ -123,3 +125,21 @@ def test_exported_keys_get_zstd_unless_a_codec_was_chosen(spark, data_dir, tmp_p
     (file,) = (tmp_path / "links").glob("*.parquet")
     group = pq.read_metadata(file).row_group(0)
     assert (group.num_rows, group.column(1).compression) == (9, used)
+
+
+@pytest.mark.parametrize("copies", [1, 20_000])
+def test_a_batch_looks_up_only_its_lines_of_known_months(spark, warehouse, tmp_path, copies):
+    def deliver(*lines: dict) -> None:
+        raw_frame(spark, *lines).write.mode("append").parquet(str(tmp_path / "inbox"))
+        live_lines.start_live_lines(warehouse, str(tmp_path / "inbox")).awaitTermination()
+
+    deliver(line())
+    april = line(invoice_date="2023-04-01 09:00:00", delivered_at=datetime(2023, 4, 2), quantity=5)
+    resent = line(quantity=1, delivered_at=datetime(2023, 4, 2))
+    look_up = live_lines.passed_at_times_of
+    with patch.object(live_lines, "passed_at_times_of") as watched:
+        counts = []
+        watched.side_effect = lambda *args: counts.append(args[1].count()) or look_up(*args)
+        deliver(resent, *[april] * copies, april | {"quantity": 4})
+    assert counts == [1]
+    assert rows_of(warehouse.read("live_lines"), "quantity") == [(2,), (4,)]

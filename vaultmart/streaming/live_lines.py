@@ -9,20 +9,23 @@ batch scans only the months of its own lines, and keeps of those only its own in
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vaultmart.functions.dates import month_of
 from vaultmart.operators.selection import least_per_key
+from vaultmart.operators.skew import DEFAULT_PROBE
 from vaultmart.schemas import LINE_MONTH
-from vaultmart.staging.cleaning import LINE_IDENTITY, clean, duplicate_order
+from vaultmart.staging.cleaning import LINE_TEXT, clean, duplicate_order, raw_line_text
 from vaultmart.storage.scratch import materialize
 from vaultmart.storage.warehouse import Warehouse
 from vaultmart.streaming.runner import BatchWriter, follow_deliveries
 
 MAX_DELAY = timedelta(days=30)
 MAX_BROADCAST_TIMES = 3_000_000
+# What identifies a line. With the time first, sorted lines are in the order of their months too.
+_BY_TIME = ["invoice_date", "invoice_no", "stock_code"]
 
 
 def start_live_lines(
@@ -39,11 +42,10 @@ def start_live_lines(
     """
 
     def sort_out(target: Warehouse, raw: DataFrame) -> None:
-        lines = clean(raw)
         too_late = F.col("delivered_at") > F.col("invoice_date") + max_delay
         target.side_by_side(
-            lambda: _pass_on(target, lines.where(~too_late), followers),
-            lambda: target["late_lines"].append(lines.where(too_late)),
+            lambda: _pass_on(target, _fresh_lines(target, raw, ~too_late), followers),
+            lambda: target["late_lines"].append(clean(raw).where(too_late)),
         )
 
     return follow_deliveries(warehouse, "live_lines", inbox, sort_out, every)
@@ -75,10 +77,26 @@ def passed_at_times_of(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return passed.join(wanted, moment == F.col("moment"), "left_semi")
 
 
-def _pass_on(warehouse: Warehouse, timely: DataFrame, followers: Sequence[BatchWriter]) -> None:
-    fresh = least_per_key(timely, LINE_IDENTITY, ["delivered_at", *duplicate_order()])
-    if "live_lines" in warehouse:
-        fresh = fresh.join(passed_at_times_of(warehouse, timely), list(LINE_IDENTITY), "left_anti")
+def _fresh_lines(warehouse: Warehouse, raw: DataFrame, is_timely: Column) -> DataFrame:
+    """The first timely row of each line that no earlier batch has passed on.
+
+    Few lines are repeated, so rows are sorted only once, after their shuffle. If one was sent often
+    enough to overload a task, they are reduced before it too.
+    """
+    timely, order = clean(raw).where(is_timely), ["delivered_at", *duplicate_order()]
+    if DEFAULT_PROBE.hot_keys(raw_line_text(DEFAULT_PROBE.sample(raw)), LINE_TEXT).isEmpty():
+        previous = F.lag("delivered_at").over(Window.partitionBy(*_BY_TIME).orderBy(*order))
+        fresh = timely.withColumn("is_first", previous.isNull()).where("is_first").drop("is_first")
+    else:
+        fresh = least_per_key(timely, _BY_TIME, order)
+    if not (months := warehouse["live_lines"].partitions()):
+        return fresh
+    # A valid time starts with its month, so rows of new months are not even cleaned for the lookup.
+    maybe_passed = clean(raw.where(F.substring("invoice_date", 1, 7).isin(months))).where(is_timely)
+    return fresh.join(passed_at_times_of(warehouse, maybe_passed), _BY_TIME, "left_anti")
+
+
+def _pass_on(warehouse: Warehouse, fresh: DataFrame, followers: Sequence[BatchWriter]) -> None:
     if followers:
         fresh = materialize(fresh)
         warehouse.for_each(followers, lambda follow: follow(warehouse, fresh))
