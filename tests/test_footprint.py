@@ -143,3 +143,15 @@ def test_a_batch_looks_up_only_its_lines_of_known_months(spark, warehouse, tmp_p
         deliver(resent, *[april] * copies, april | {"quantity": 4})
     assert counts == [1]
     assert rows_of(warehouse.read("live_lines"), "quantity") == [(2,), (4,)]
+
+
+def test_followers_read_the_files_of_the_live_lines_before_they_show(spark, warehouse, data_dir):
+    seen = []
+
+    def follow(target: Warehouse, fresh) -> None:
+        seen.append((set(fresh.inputFiles()), target.read("live_lines").count()))
+
+    inbox = f"{data_dir}/raw_lines.parquet"
+    live_lines.start_live_lines(warehouse, inbox, followers=[follow]).awaitTermination()
+    assert seen == [(set(warehouse.read("live_lines").inputFiles()), 0)]
+    assert warehouse.read("live_lines").count() == 1

@@ -18,7 +18,6 @@ from vaultmart.operators.selection import least_per_key
 from vaultmart.operators.skew import DEFAULT_PROBE
 from vaultmart.schemas import LINE_MONTH
 from vaultmart.staging.cleaning import LINE_TEXT, clean, duplicate_order, raw_line_text
-from vaultmart.storage.scratch import materialize
 from vaultmart.storage.warehouse import Warehouse
 from vaultmart.streaming.runner import BatchWriter, follow_deliveries
 
@@ -97,8 +96,9 @@ def _fresh_lines(warehouse: Warehouse, raw: DataFrame, is_timely: Column) -> Dat
 
 
 def _pass_on(warehouse: Warehouse, fresh: DataFrame, followers: Sequence[BatchWriter]) -> None:
-    if followers:
-        fresh = materialize(fresh)
-        warehouse.for_each(followers, lambda follow: follow(warehouse, fresh))
-    # Last, because after this write a repeat of the batch finds no fresh line.
-    warehouse["live_lines"].append(fresh.withColumn(LINE_MONTH, month_of("invoice_date")))
+    def feed_followers(written: DataFrame) -> None:
+        warehouse.for_each(followers, lambda follow: follow(warehouse, written.drop(LINE_MONTH)))
+
+    # The lines are published last, because from then on a repeat of the batch finds no fresh one.
+    rows = fresh.withColumn(LINE_MONTH, month_of("invoice_date"))
+    warehouse["live_lines"].append(rows, feed_followers if followers else None)
