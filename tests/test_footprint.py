@@ -14,6 +14,7 @@ from tests.making import key_of, line, raw_frame
 from tests.test_scaling import plans_of_writes, shuffles, staged
 from vaultmart import Warehouse
 from vaultmart.marts import facts
+from vaultmart.operators import itemsets
 from vaultmart.plans import queries as plans
 from vaultmart.schemas import CORE_TABLES, LINE_KEY
 from vaultmart.storage.scratch import cached
@@ -155,3 +156,15 @@ def test_followers_read_the_files_of_the_live_lines_before_they_show(spark, ware
     live_lines.start_live_lines(warehouse, inbox, followers=[follow]).awaitTermination()
     assert seen == [(set(warehouse.read("live_lines").inputFiles()), 0)]
     assert warehouse.read("live_lines").count() == 1
+
+
+def test_pairs_are_counted_in_bounded_tasks_after_one_shuffle_of_their_lists(spark, monkeypatch):
+    monkeypatch.setattr(itemsets, "SETS_PER_TASK", 100, raising=False)
+    # Twenty baskets of ten items, which have only the items 0 and 1 in common.
+    rows = spark.range(200).selectExpr("id div 10", "if(id % 10 < 2, id % 10, id)")
+    baskets = itemsets.Baskets.of(rows.toDF("basket", "item"), "basket", "item")
+    with plans_of_writes("rows") as written:
+        pairs = itemsets.frequent_sets(baskets, 1, 2)[2]
+    assert shuffles(written[-1:]) == 2
+    assert ", 10), REPARTITION_BY_NUM" in written[-1]
+    assert rows_of(pairs.groupBy("basket_count").count()) == [(1, 20 * 44), (20, 1)]
