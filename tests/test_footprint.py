@@ -2,6 +2,7 @@
 
 from contextlib import suppress
 from datetime import datetime
+from itertools import combinations
 from pathlib import Path
 from unittest.mock import patch
 
@@ -14,7 +15,7 @@ from tests.making import key_of, line, raw_frame
 from tests.test_scaling import plans_of_writes, shuffles, staged
 from vaultmart import Warehouse
 from vaultmart.marts import facts
-from vaultmart.operators import itemsets
+from vaultmart.operators import itemsets, similarity
 from vaultmart.plans import queries as plans
 from vaultmart.schemas import CORE_TABLES, LINE_KEY
 from vaultmart.storage.scratch import cached
@@ -168,3 +169,24 @@ def test_pairs_are_counted_in_bounded_tasks_after_one_shuffle_of_their_lists(spa
     assert shuffles(written[-1:]) == 2
     assert ", 10), REPARTITION_BY_NUM" in written[-1]
     assert rows_of(pairs.groupBy("basket_count").count()) == [(1, 20 * 44), (20, 1)]
+
+
+def test_bitmaps_rule_out_unlike_sets_and_no_pair_at_the_threshold(spark):
+    # Neighbours among the first four, and the last two, share exactly half of their items.
+    sets = [range(start, start + 30) for start in (0, 10, 20, 30)]
+    sets += [range(9000), range(3000, 12_000)]
+    rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    pairs = [(a, b, len(sets[a]), len(sets[b])) for a, b in [*combinations(range(4), 2), (4, 5)]]
+    kept = similarity._possibly_similar(
+        spark.createDataFrame(pairs, "a int, b int, size_a long, size_b long"),
+        spark.createDataFrame(rows, "owner int, item int"),
+        0.5,
+    )
+    assert rows_of(kept, "a", "b") == [(0, 1), (1, 2), (2, 3), (4, 5)]
+
+
+def test_a_set_gets_the_same_buckets_in_one_task_as_in_several(spark, monkeypatch):
+    items = spark.range(60).selectExpr("id div 20 AS owner", "20 AS size", "id AS item")
+    whole = rows_of(similarity.band_buckets(items, 3, 8))
+    monkeypatch.setattr(similarity, "ITEMS_PER_TASK", 6)
+    assert rows_of(similarity.band_buckets(items, 3, 8)) == whole != []
