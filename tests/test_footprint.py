@@ -15,10 +15,11 @@ from tests.making import key_of, line, raw_frame
 from tests.test_scaling import plans_of_writes, shuffles, staged
 from vaultmart import Warehouse
 from vaultmart.marts import facts
-from vaultmart.operators import itemsets, similarity
+from vaultmart.operators import graphs, itemsets, similarity
 from vaultmart.plans import queries as plans
 from vaultmart.schemas import CORE_TABLES, LINE_KEY
-from vaultmart.storage.scratch import cached
+from vaultmart.session import setting
+from vaultmart.storage.scratch import cached, materialize
 from vaultmart.streaming import live_lines
 from vaultmart.vault import loading
 from vaultmart.vault.queries import vault_load_links
@@ -190,3 +191,19 @@ def test_a_set_gets_the_same_buckets_in_one_task_as_in_several(spark, monkeypatc
     whole = rows_of(similarity.band_buckets(items, 3, 8))
     monkeypatch.setattr(similarity, "ITEMS_PER_TASK", 6)
     assert rows_of(similarity.band_buckets(items, 3, 8)) == whole != []
+
+
+def test_page_rank_stores_the_arcs_of_a_target_together(spark, as_if_large, monkeypatch):
+    stored = []
+
+    def watched(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(graphs, "materialize", watched)
+    edges = spark.range(400).selectExpr("id div 20 AS first", "id % 20 AS second", "1L AS weight")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10m"):
+        ranks = graphs.weighted_page_rank(edges.where("first < second"), 1, 0.85)
+    (arcs,) = [rows for rows in stored if "share" in rows.columns]
+    assert arcs.select("target_number", "_metadata.file_name").distinct().count() == 20
+    assert rows_of(ranks, "score") == [(pytest.approx(0.05),)] * 20

@@ -68,6 +68,9 @@ def weighted_page_rank(edges: DataFrame, iterations: int, damping: float) -> Dat
         arcs.join(nodes, "node")
         .join(targets, "target")
         .select("number", "target_number", (F.col("weight") / F.col("strength")).alias("share"))
+        # With a target's arcs side by side, an iteration shuffles about one sum for it.
+        .hint("rebalance", "target_number")
+        .sortWithinPartitions("target_number")
     )
 
     node_count = max(nodes.count(), 1)
