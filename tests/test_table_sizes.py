@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.making import RUN_TIME, line, raw_frame
+from vaultmart.schemas import LINE_KEY, LINE_MONTH
 from vaultmart.staging.cleaning import clean
 from vaultmart.staging.psa import stage
+from vaultmart.vault import loading
 
 
 def many_lines(spark, count: int, **expressions: str) -> DataFrame:
@@ -33,3 +35,12 @@ def bytes_per_product_key(folder: Path) -> float:
 def test_a_table_spells_out_each_key_of_a_wide_range_once(spark, warehouse):
     warehouse["psa"].replace(stage(clean(wide_range(spark)), RUN_TIME))
     assert bytes_per_product_key(Path(warehouse.root)) < 6
+
+
+def test_links_are_stored_by_month_and_then_by_line_key(spark, warehouse):
+    raw = many_lines(spark, 200, invoice_date="concat('2023-0', 1 + n % 3, '-05 10:00:00')")
+    loading.load_vault(warehouse, stage(clean(raw), RUN_TIME), ["link_invoice_country"])
+    files = [pq.ParquetFile(file).read() for file in Path(warehouse.root).rglob("part-*.parquet")]
+    assert sum(map(len, files)) == 200
+    for rows in files:
+        assert rows == rows.sort_by([(LINE_MONTH, "ascending"), (LINE_KEY, "ascending")])
