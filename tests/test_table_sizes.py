@@ -6,10 +6,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.comparing import plan_of, rows_of
 from tests.making import RUN_TIME, line, raw_frame
 from vaultmart.schemas import LINE_KEY, LINE_MONTH
 from vaultmart.staging.cleaning import clean
 from vaultmart.staging.psa import stage
+from vaultmart.storage.scratch import materialize
 from vaultmart.vault import loading
 
 
@@ -44,3 +46,17 @@ def test_links_are_stored_by_month_and_then_by_line_key(spark, warehouse):
     assert sum(map(len, files)) == 200
     for rows in files:
         assert rows == rows.sort_by([(LINE_MONTH, "ascending"), (LINE_KEY, "ascending")])
+
+
+def test_a_product_is_shuffled_once_for_all_its_deliveries(spark, as_if_large):
+    raw = many_lines(
+        spark,
+        30,
+        description="if(n = 3, NULL, concat('MUG ', n))",
+        invoice_date="concat('2023-03-05 10:00:', 10 + n)",
+        delivered_at="timestamp_seconds(1700000000 + n div 4 * 86400)",
+    )
+    rows = loading.offered_rows(stage(clean(materialize(raw)), None), "sat_product")
+    (shuffle,) = [step for step in plan_of(rows).splitlines() if "Exchange" in step]
+    assert "load_datetime" not in shuffle
+    assert rows_of(rows, "description") == [("MUG 2",)]
