@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from tests.making import RUN_TIME, line, raw_frame
 from vaultmart.schemas import LINE_KEY, LINE_MONTH
 from vaultmart.staging.cleaning import clean
 from vaultmart.staging.psa import stage
+from vaultmart.staging.queries import psa_build
 from vaultmart.storage.scratch import materialize
 from vaultmart.vault import loading
 
@@ -60,3 +62,14 @@ def test_a_product_is_shuffled_once_for_all_its_deliveries(spark, as_if_large):
     (shuffle,) = [step for step in plan_of(rows).splitlines() if "Exchange" in step]
     assert "load_datetime" not in shuffle
     assert rows_of(rows, "description") == [("MUG 2",)]
+
+
+@pytest.mark.parametrize("codec", [None, "snappy"])
+def test_an_export_spells_out_each_key_of_a_wide_range_once(spark, tmp_path, codec):
+    wide_range(spark).write.parquet(str(tmp_path / "raw_lines.parquet"))
+    session = spark.newSession()
+    if codec:
+        session.conf.set("spark.sql.parquet.compression.codec", codec)
+    keys = psa_build(session, str(tmp_path)).select("hub_product_hash_key")
+    keys.coalesce(1).write.parquet(str(tmp_path / "export"))
+    assert bytes_per_product_key(tmp_path / "export") < 8
