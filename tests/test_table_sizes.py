@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.comparing import plan_of, rows_of
 from tests.making import RUN_TIME, line, raw_frame
+from vaultmart import Warehouse
 from vaultmart.schemas import LINE_KEY, LINE_MONTH
 from vaultmart.staging.cleaning import clean
 from vaultmart.staging.psa import stage
 from vaultmart.staging.queries import psa_build
 from vaultmart.storage.scratch import materialize
+from vaultmart.streaming.ingestion import start_psa_append
 from vaultmart.vault import loading
 
 
@@ -73,3 +75,14 @@ def test_an_export_spells_out_each_key_of_a_wide_range_once(spark, tmp_path, cod
     keys = psa_build(session, str(tmp_path)).select("hub_product_hash_key")
     keys.coalesce(1).write.parquet(str(tmp_path / "export"))
     assert bytes_per_product_key(tmp_path / "export") < 8
+
+
+def test_a_large_batch_is_staged_in_several_tasks_per_core(spark, tmp_path):
+    inbox, cores = str(tmp_path / "inbox"), spark.sparkContext.defaultParallelism
+    raw = many_lines(spark, 100_000, description="sha2(string(n), 512)")
+    raw.write.option("parquet.block.row.count.limit", 2000).parquet(inbox, compression="none")
+    warehouse = Warehouse(spark.newSession(), str(tmp_path / "warehouse"))
+    start_psa_append(warehouse, inbox).awaitTermination()
+    staged = warehouse.read("streamed_psa")
+    assert len(staged.inputFiles()) >= 3 * cores
+    assert staged.count() == 100_000
